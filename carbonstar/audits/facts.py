@@ -1,0 +1,88 @@
+"""Faults of single facts: broken keys and amounts, and bookings that were entered twice."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carbonstar.domain import KINDS
+from carbonstar.functions.measures import tonnes_or_zero, zero_filled
+from carbonstar.functions.parsing import parse_kg
+from carbonstar.operators.lookup import flag_known, lookup
+from carbonstar.plans.lineage import fresh_folder
+from carbonstar.sources.schemas import BOOKING, FACT_COLUMNS, FACTS
+from carbonstar.sources.star import Source, Star, open_star
+from carbonstar.sources.store import new_release
+
+
+def fact_validation(
+    spark: SparkSession, source: Source = None, out: str | None = None
+) -> DataFrame:
+    """Split the facts into a clean table and a quarantine table, and return the quarantine.
+
+    One pass writes both tables, as ``verdict=clean`` and ``verdict=quarantine`` of one release. It
+    is published only if the two together hold as many rows as the input.
+    """
+    star = open_star(spark, source)
+    judged = with_faults(star).withColumn(
+        "verdict", F.expr("IF(size(faults) = 0, 'clean', 'quarantine')")
+    )
+    with new_release(spark, out or fresh_folder(spark, "validation")) as folder:
+        judged.write.parquet(folder, partitionBy="verdict")
+        stored = spark.read.schema(judged.schema).parquet(folder)
+        read, kept = star.table(FACTS).count(), stored.count()
+        if read != kept:
+            raise RuntimeError(f"validation read {read} facts but stored {kept} in {folder}")
+    return stored.where("verdict = 'quarantine'").select(*FACT_COLUMNS, "faults")
+
+
+def with_faults(star: Star) -> DataFrame:
+    """Every raw fact, once, with the ``faults`` that make some report drop or miscount it."""
+    activities = star.activities.withColumnRenamed("kind", "type_emission").hint("merge")
+    rows = flag_known(star.table(FACTS), star.days(), ["date_id"], "has_day")
+    rows = flag_known(rows, star.staff, ["id_personnel"], "has_employee")
+    rows = flag_known(rows, activities, ["id_emission", "type_emission"], "has_source")
+
+    known_kind = F.col("type_emission").isin(*KINDS).eqNullSafe(True)
+    checks = {
+        "bad_amount": parse_kg(F.col("kg_co2e")).isNull(),
+        "no_day": ~F.col("has_day"),
+        "no_employee": ~F.col("has_employee"),
+        "no_source": known_kind & ~F.col("has_source"),
+        "unknown_kind": ~known_kind,
+    }
+    faults = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
+    return rows.select(*FACT_COLUMNS, "loaded_at", faults.alias("faults"))
+
+
+def double_booking_audit(spark: SparkSession, source: Source = None) -> DataFrame:
+    """Bookings with more than one fact, and the tonnes of all but the first to arrive.
+
+    Among facts that arrived together, the one with the smallest amount counts as the first.
+    """
+    facts = open_star(spark, source).facts.withColumnRenamed("kind", "type_emission")
+    bookings = facts.dropna(subset=BOOKING).withColumn("digest", F.xxhash64(*BOOKING))
+    # Few bookings repeat. Counting digests finds them with a narrow shuffle, and the exact
+    # grouping below discards any that got in through a collision.
+    repeated = bookings.groupBy("digest").count().where("count > 1")
+    variants = (
+        lookup(bookings, repeated, ["digest"], "left_semi")
+        .groupBy(*BOOKING, "date_id", "kg")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("loaded_at").alias("first"),
+            F.max("loaded_at").alias("last"),
+        )
+    )
+    original_kg = zero_filled(F.expr("min_by(kg, struct(first, kg IS NULL, kg))"))
+    return (
+        variants.groupBy(*BOOKING)
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("variants"),
+            F.min("first").alias("first_loaded_at"),
+            F.max("last").alias("last_loaded_at"),
+            tonnes_or_zero(F.expr("sum(kg * copies)") - original_kg).alias("excess_t"),
+        )
+        .where("copies > 1")
+    )

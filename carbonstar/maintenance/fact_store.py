@@ -1,0 +1,30 @@
+"""The stored fact table that deliveries and corrections change."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carbonstar.sources.schemas import FACT_COLUMNS, FACTS
+from carbonstar.sources.shards import ShardedTable, shards_for
+from carbonstar.sources.star import Star
+
+
+def open_fact_store(spark: SparkSession, path: str, star: Star) -> ShardedTable:
+    """The fact table under ``path``, created from the star's facts if there is none yet.
+
+    It is sharded by date key: deliveries and corrections mostly concern recent days, so they touch
+    few shards. Kept as ``<root>/dim_emission_fact``, it serves as that root's fact table.
+    """
+    store = ShardedTable(spark, path, key="date_id")
+    if store.exists:
+        return store
+    facts = star.table(FACTS)
+    return ShardedTable(spark, path, key="date_id", shards=shards_for(facts)).replace(
+        as_uncorrected(facts)
+    )
+
+
+def as_uncorrected(facts: DataFrame) -> DataFrame:
+    """Raw facts in the columns of the store."""
+    return facts.select(*FACT_COLUMNS, "loaded_at", F.expr("bigint(NULL) AS correction_id"))

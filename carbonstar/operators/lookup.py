@@ -1,12 +1,16 @@
-"""Join rows to a summary of their groups."""
+"""Match rows to a summary of their groups, to known keys, or to what is already stored."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonstar.plans.sizing import estimated_bytes, fits_broadcast
+
+_FAR_FEWER = 8
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,11 +32,30 @@ def flag_known(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, distinct in ``keys``, that a much larger ``stored`` table does not hold yet.
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before ``table`` is shuffled to meet ``rows``, drop what cannot match, if that is cheap.
+
+    It is when ``rows`` are few enough to broadcast and far fewer than the table, as one batch of a
+    stream often is. Otherwise the table is returned whole.
+    """
+    if fits_broadcast(rows) and _FAR_FEWER * estimated_bytes(rows) < estimated_bytes(table):
+        return lookup(table, F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+    return table
+
+
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """One row for each value of ``keys`` that is in ``rows`` but not ``stored``; null equals null.
 
-    An anti join would have to shuffle or broadcast all that is stored. Here the stored rows are
-    first thinned to those that match, for which only ``rows`` need travel if they are few.
+    Both sides go through one aggregation rather than a join, so any number of copies on either side
+    collapses before the shuffle. ``aggregates`` say what to keep of the copies in ``rows``.
     """
-    seen = lookup(stored.select(*keys), rows.select(*keys), keys, "left_semi").distinct()
-    return lookup(rows, seen, keys, "left_anti")
+    known = narrowed(stored, rows, keys).selectExpr(*keys, "true AS is_stored")
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("is_stored").alias("is_stored"), *aggregates)
+        .where("is_stored IS NULL")
+        .drop("is_stored")
+    )

@@ -6,6 +6,8 @@ the counts weight the fact. A key that is frequent on both sides therefore costs
 other key.
 
 Callers pass dimensions already filtered, and leave out those that must not restrict the facts.
+``details`` is the missions or the equipment. All joins are inner, except that ``keep_unmatched``
+keeps facts without details.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonstar.operators.lookup import narrowed
 from carbonstar.plans.sizing import fits_broadcast
 
 # What is measured of a group of facts, and how groups combine. Spark prunes those not used.
-_MEASURES = (
+_OF_ONE_FACT = ("1L AS facts", "bigint(kg IS NOT NULL) AS priced", "loaded_at AS last_loaded_at")
+_OF_A_GROUP = (
     "sum(facts) AS facts",
     "sum(priced) AS priced",
     "sum(kg) AS kg",
@@ -38,8 +42,7 @@ def tally(
     """One row per value of ``by``, whose columns may come from the facts or from any dimension.
 
     ``facts`` counts the joined rows, ``priced`` those with an amount, and ``kg`` is their exact
-    sum, null without any amount. ``details`` is the missions or the equipment. All joins are
-    inner, except that ``keep_unmatched`` keeps facts without details.
+    sum, null without any amount. ``last_loaded_at`` is the latest arrival among them.
     """
     joined = join_star(
         facts, by, staff=staff, days=days, details=details, keep_unmatched=keep_unmatched
@@ -49,7 +52,7 @@ def tally(
 
 def roll_up(measured: DataFrame, by: Sequence[str]) -> DataFrame:
     """Combine the rows of ``join_star`` or ``tally`` into coarser groups."""
-    return measured.groupBy(*by).agg(*map(F.expr, _MEASURES))
+    return measured.groupBy(*by).agg(*map(F.expr, _OF_A_GROUP))
 
 
 def join_star(
@@ -63,37 +66,49 @@ def join_star(
 ) -> DataFrame:
     """``tally`` before its last grouping, for callers that group by something derived.
 
-    Staff small enough to broadcast are joined first, which thins the facts before any shuffle.
-    Otherwise the facts are totalled per employee first, so that an account with a large share of
-    them reaches the join as a few rows.
+    If the staff are too many to broadcast, the facts are first totalled per employee, so that an
+    account with a large share of them reaches that join as a few rows.
     """
-    rows = facts.selectExpr(
-        "*",
-        "1L AS facts",
-        "bigint(kg IS NOT NULL) AS priced",
-        "loaded_at AS last_loaded_at",
-        "1L AS weight",
-    )
-    if days is not None:
-        counted = _counted(days, "date_id", columns)
-        rows = _weigh(rows, F.broadcast(counted) if fits_broadcast(days) else counted, "date_id")
-
-    few_staff = staff is not None and fits_broadcast(staff)
-    if few_staff:
-        rows = _weigh(rows, F.broadcast(_counted(staff, "id_personnel", columns)), "id_personnel")
+    rows = facts.selectExpr("*", *_OF_ONE_FACT)
+    others = {"days": days, "details": details, "keep_unmatched": keep_unmatched}
+    if staff is None or fits_broadcast(staff):
+        return _weighted(attach(rows, columns, staff=staff, **others), columns)
+    own = ["id_personnel", *(name for name in columns if name not in staff.columns)]
+    per_employee = roll_up(_weighted(attach(rows, own, **others), own), own)
+    counted = _counted(narrowed(staff, facts, ["id_personnel"]), "id_personnel", columns)
+    joined = per_employee.join(counted, "id_personnel")
+    return _weighted(joined.withColumnRenamed("copies", "weight"), columns)
+
+
+def attach(
+    facts: DataFrame,
+    columns: Sequence[str],
+    *,
+    staff: DataFrame | None = None,
+    days: DataFrame | None = None,
+    details: DataFrame | None = None,
+    keep_unmatched: bool = False,
+) -> DataFrame:
+    """Single facts with the given dimension columns. A row stands for ``weight`` joined rows.
 
+    Staff and calendar are broadcast if they are small. Missions and equipment grow with the facts
+    and always take a merge join, which can spill and whose hot keys adaptive execution splits.
+    """
+    rows = facts.selectExpr("*", "1L AS weight")
+    for dimension, key in ((days, "date_id"), (staff, "id_personnel")):
+        if dimension is not None:
+            counted = _counted(dimension, key, columns)
+            rows = _weigh(rows, F.broadcast(counted) if fits_broadcast(dimension) else counted, key)
     if details is not None:
-        # Missions and equipment grow with the facts. A merge join spills, and splits hot keys.
-        counted = _counted(_narrowed(details, facts, "id_emission"), "id_emission", columns)
+        counted = _counted(narrowed(details, facts, ["id_emission"]), "id_emission", columns)
         how = "left" if keep_unmatched else "inner"
         rows = _weigh(rows, counted.hint("merge"), "id_emission", how)
+    return rows
 
-    if staff is not None and not few_staff:
-        own = ["id_personnel", *(name for name in columns if name not in staff.columns)]
-        per_employee = roll_up(_weighted(rows, own), own).withColumn("weight", F.lit(1))
-        counted = _counted(_narrowed(staff, facts, "id_personnel"), "id_personnel", columns)
-        rows = _weigh(per_employee, counted, "id_personnel")
-    return _weighted(rows, columns)
+
+def unfolded(rows: DataFrame) -> DataFrame:
+    """Repeat each row of ``attach`` as often as its weight says."""
+    return rows.selectExpr("*", "explode(sequence(1L, weight)) AS copy").drop("weight", "copy")
 
 
 def _counted(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -102,13 +117,6 @@ def _counted(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     return dimension.groupBy(*used).agg(F.expr("count(*) AS copies"))
 
 
-def _narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Spare a large dimension its shuffle when the facts are few, as in one batch of a stream."""
-    if fits_broadcast(dimension) or not fits_broadcast(facts):
-        return dimension
-    return dimension.join(F.broadcast(facts.select(key).distinct()), key, "left_semi")
-
-
 def _weigh(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:
     joined = rows.join(counted, key, how)
     return joined.withColumn("weight", F.expr("weight * coalesce(copies, 1)")).drop("copies")

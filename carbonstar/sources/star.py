@@ -44,9 +44,12 @@ class Star:
     Typing drops no row and repairs no key: what is dirty in the source is still there.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], scope: Scope = Scope()) -> None:
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], scope: Scope = Scope(), root: str | None = None
+    ) -> None:
         self._open_table = cache(open_table)
         self.scope = scope
+        self.root = root
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], scope: Scope = Scope()) -> Star:
@@ -69,7 +72,7 @@ class Star:
     ) -> Star:
         """The star under ``root``, or else under ``$CARBONSTAR_DATA_ROOT``, or else ``data``."""
         folder = os.fspath(root or os.environ.get(ROOT_VARIABLE) or DEFAULT_ROOT).rstrip("/")
-        return cls(lambda name: _read_table(spark, folder, name, csv_format), scope)
+        return cls(lambda name: _read_table(spark, folder, name, csv_format), scope, folder)
 
     def table(self, name: str) -> DataFrame:
         """A source table as stored."""

@@ -28,6 +28,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class _Manifest:
     version: int = 0
     folders: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -47,6 +48,11 @@ def _new_folder() -> str:
     return f"write=w{uuid4().hex}"
 
 
+def _partition_of(folder: str) -> str | None:
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
 @contextmanager
 def new_release(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder for files that replace the previous release together, once the block has ended."""
@@ -85,6 +91,11 @@ class Table:
     def notes(self) -> Mapping[str, Any]:
         return self._manifest.notes
 
+    @property
+    def last_written(self) -> list[str | None]:
+        """The partitions to which the latest write added rows, as text."""
+        return [_partition_of(folder) for folder in self._manifest.added]
+
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
         if not self.exists:
@@ -121,16 +132,18 @@ class Table:
             return self._manifest.folders
         if self.partition_by is None:
             raise ValueError(f"the table under {self.path} was opened without a partition column")
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [f for f in self._manifest.folders if unquote(f.rpartition("=")[2]) in wanted]
+        wanted = {None if value is None else str(value) for value in partitions}
+        return [folder for folder in self._manifest.folders if _partition_of(folder) in wanted]
 
     def _publish(self, rows: DataFrame, kept: list[str], notes: Mapping[str, Any] | None) -> Table:
         schema = rows.schema.toNullable()
         if kept:
             self._require_same_columns(schema)
+        added = self._write(rows)
         manifest = _Manifest(
             version=self._manifest.version + 1,
-            folders=kept + self._write(rows),
+            folders=kept + added,
+            added=added,
             schema=schema.jsonValue(),
             notes={**self.notes, **(notes or {})},
         )
