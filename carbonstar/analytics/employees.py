@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.domain import PURCHASE, REPORT_YEAR, TRIP, Period
-from carbonstar.functions.measures import ratio, sum_where, tonnes, zero_filled
+from carbonstar.functions.measures import ratio, sum_kg, sum_where, tonnes, zero_filled
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.ranking import leader, ranked
 from carbonstar.operators.running import amount_at, distribution
-from carbonstar.operators.star_join import join_star, tally
+from carbonstar.operators.star_join import attach, tally
 from carbonstar.plans.lineage import checkpointed
 from carbonstar.sources.star import Source, Star, open_star
 
@@ -165,17 +165,17 @@ def _member_totals(star: Star, staff: DataFrame, groups: list[str], period: Peri
 
     ``trips``, ``purchases`` and ``kg`` cover the period's last year, ``previous_kg`` the rest.
     """
-    kind, last_year = F.col("kind"), F.col("year") == period.end.year
+    last_year = f"year = {period.end.year}"
     measures = {
-        "trips": F.when(last_year & (kind == TRIP), F.col("facts")),
-        "purchases": F.when(last_year & (kind == PURCHASE), F.col("facts")),
-        "kg": F.when(last_year, F.col("kg")),
-        "previous_kg": F.when(~last_year, F.col("kg")),
+        "trips": F.expr(f"sum(weight) FILTER (WHERE {last_year} AND kind = '{TRIP}')"),
+        "purchases": F.expr(f"sum(weight) FILTER (WHERE {last_year} AND kind = '{PURCHASE}')"),
+        "kg": sum_kg(last_year, "weight"),
+        "previous_kg": sum_kg(f"NOT {last_year}", "weight"),
     }
     totals = (
-        join_star(star.trips_and_purchases, ["id_personnel", "kind", "year"], days=star.days(period))
+        attach(star.trips_and_purchases, ["year"], days=star.days(period))
         .groupBy("id_personnel")
-        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     members = staff.where("id_personnel IS NOT NULL").groupBy("id_personnel", *groups).count()
     return members.join(totals, "id_personnel", "left").select(

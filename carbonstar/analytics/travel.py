@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonstar.functions.dates import age_band, age_on
-from carbonstar.functions.measures import sum_where, tonnes, tonnes_or_zero, zero_filled
+from carbonstar.functions.measures import sum_kg, sum_where, tonnes, tonnes_or_zero, zero_filled
 from carbonstar.operators.components import connected_components, links_through
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.ranking import ranked
-from carbonstar.operators.star_join import join_star, tally
+from carbonstar.operators.star_join import attach, tally
 from carbonstar.plans.lineage import checkpointed
 from carbonstar.sources.star import Source, open_star
 
@@ -25,7 +25,7 @@ def traveller_age_bands(spark: SparkSession, source: Source = None) -> DataFrame
     The band is null without a day or a birth date. Someone who ages into the next counts in both.
     """
     star = open_star(spark, source)
-    trips = join_star(
+    trips = attach(
         star.trips,
         ["mission_type", "id_personnel", "day", "birth_date"],
         staff=star.staff,
@@ -34,9 +34,9 @@ def traveller_age_bands(spark: SparkSession, source: Source = None) -> DataFrame
     )
     band = age_band(age_on("day", "birth_date")).alias("age_band")
     return trips.groupBy("mission_type", band).agg(
-        F.sum("facts").alias("trips"),
+        F.sum("weight").alias("trips"),
         F.count_distinct("id_personnel").alias("travellers"),
-        tonnes_or_zero(F.sum("kg")).alias("total_t"),
+        tonnes_or_zero(sum_kg(weight="weight")).alias("total_t"),
     )
 
 
@@ -94,7 +94,7 @@ def group_trips(spark: SparkSession, source: Source = None, min_travellers: int
     """Delegations: several employees of one office going to the same city on the same day."""
     star = open_star(spark, source)
     delegation = ["office", "destination", "day"]
-    trips = join_star(
+    trips = attach(
         star.trips,
         [*delegation, "id_personnel", "mission_type"],
         staff=star.listed_staff(),
@@ -106,7 +106,7 @@ def group_trips(spark: SparkSession, source: Source = None, min_travellers: int
         .agg(
             F.count_distinct("id_personnel").alias("travellers"),
             F.sort_array(F.collect_set("mission_type")).alias("mission_types"),
-            tonnes_or_zero(F.sum("kg")).alias("total_t"),
+            tonnes_or_zero(sum_kg(weight="weight")).alias("total_t"),
         )
         .where(F.col("travellers") >= min_travellers)
         .withColumnRenamed("day", "trip_day")

@@ -12,6 +12,7 @@ from carbonstar.functions.labels import mapped
 from carbonstar.functions.measures import tonnes_or_zero, zero_filled
 from carbonstar.functions.text import fold, folded
 from carbonstar.plans.lineage import written
+from carbonstar.plans.sizing import never_broadcast
 from carbonstar.sources.schemas import CALENDAR, EQUIPMENT, FACTS, MISSIONS, PERSONNEL, text_columns
 from carbonstar.sources.star import Source, Star, open_star
 
@@ -53,7 +54,7 @@ def unbooked_activity(spark: SparkSession, source: Source = None) -> DataFrame:
     known = star.activities.where("id_emission IS NOT NULL").select(*key, "category").distinct()
     booked = star.trips_and_purchases.groupBy(*key).agg(F.count("kg").alias("amounts"))
     return (
-        known.join(booked.hint("merge"), key, "left")
+        known.join(never_broadcast(booked), key, "left")
         .groupBy(mapped(F.col("kind"), _TABLE_OF_KIND).alias("table_name"), "category")
         .agg(
             F.expr("count(*) AS known"),

@@ -10,6 +10,7 @@ from carbonstar.functions.measures import tonnes_or_zero, zero_filled
 from carbonstar.functions.parsing import parse_kg
 from carbonstar.operators.lookup import flag_known, lookup
 from carbonstar.plans.lineage import fresh_folder
+from carbonstar.plans.sizing import never_broadcast
 from carbonstar.sources.schemas import BOOKING, FACT_COLUMNS, FACTS
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import new_release
@@ -38,14 +39,14 @@ def fact_validation(
 
 def with_faults(star: Star) -> DataFrame:
     """Every raw fact, once, with the ``faults`` that make some report drop or miscount it."""
-    activities = star.activities.withColumnRenamed("kind", "type_emission").hint("merge")
+    activities = never_broadcast(star.activities.selectExpr("id_emission", "kind AS type_emission"))
     rows = flag_known(star.table(FACTS), star.days(), ["date_id"], "has_day")
     rows = flag_known(rows, star.staff, ["id_personnel"], "has_employee")
     rows = flag_known(rows, activities, ["id_emission", "type_emission"], "has_source")
 
     known_kind = F.col("type_emission").isin(*KINDS).eqNullSafe(True)
     checks = {
-        "bad_amount": parse_kg(F.col("kg_co2e")).isNull(),
+        "bad_amount": parse_kg("kg_co2e").isNull(),
         "no_day": ~F.col("has_day"),
         "no_employee": ~F.col("has_employee"),
         "no_source": known_kind & ~F.col("has_source"),

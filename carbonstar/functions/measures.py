@@ -21,6 +21,27 @@ def zero_filled(measure: Column | str) -> Column:
     return F.coalesce(measure, F.lit(0))
 
 
+def sum_kg(where: str | None = None, weight: str = "1") -> Column:
+    """Aggregate: the exact sum of ``kg`` over single facts, null without any amount.
+
+    It equals ``sum(kg * weight)`` over the rows that meet ``where``, at about half the cost. Spark
+    adds wide decimals as objects, so amounts are added as whole milligrams in three 20-bit parts,
+    which no fewer than 8e12 facts can overflow. Use a plain sum for kg that are totals already.
+    """
+    milligrams = "bigint(kg * 1000000)"
+    parts = {
+        40: f"shiftright({milligrams}, 40)",
+        20: f"shiftright({milligrams}, 20) & {2**20 - 1}",
+        0: f"{milligrams} & {2**20 - 1}",
+    }
+    counts = f"IF({where}, {weight}, NULL)" if where else weight
+    total = " + ".join(
+        f"CAST(sum(({part}) * {counts}) AS decimal(19,0)) * {2**shift}BD"
+        for shift, part in parts.items()
+    )
+    return F.expr(f"CAST({total} AS decimal(31,0)) * 0.000001BD")
+
+
 def sum_where(condition: Column, measure: Column | str) -> Column:
     """Aggregate: the sum of ``measure`` over the rows that meet ``condition``, or 0."""
     return zero_filled(F.sum(F.when(condition, _column(measure))))

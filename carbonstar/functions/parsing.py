@@ -14,19 +14,20 @@ _SCIENTIFIC_NUMBER = _MANTISSA + r"[eE][+-]?[0-9]++ *\z"
 _ISO_DAY = r"\A *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]|\z)"
 
 
-def parse_kg(text: Column) -> Column:
+def parse_kg(column: str) -> Column:
     """A decimal number below 1e12 in size, to six places. ``12,5``, ``NaN`` or ``3 kg`` is null.
 
-    The patterns are stricter than a cast, which would accept tabs and non-ASCII digits.
+    The patterns are stricter than a cast, which accepts tabs and non-ASCII digits. Numbers that
+    vanish at six places skip the cast, which would expand ``1e-999999999`` digit by digit.
     """
-    exact = text.try_cast(KG_TYPE)
-    # A cast would expand a number such as 1e-999999999 digit by digit.
-    negligible = F.abs(text.try_cast("double")) < 1e-7
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(
-        text.rlike(_SCIENTIFIC_NUMBER), F.when(negligible, 0).otherwise(exact)
+    exact = f"try_cast({column} AS {KG_TYPE})"
+    return F.expr(
+        f"""CASE WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
+                 WHEN {column} RLIKE r'{_SCIENTIFIC_NUMBER}'
+                     THEN IF(abs(try_cast({column} AS double)) < 1e-7, 0, {exact}) END"""
     )
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(column: str) -> Column:
     """A real ``yyyy-MM-dd`` date, alone or followed by a time of day, which is ignored."""
-    return F.regexp_extract(text, _ISO_DAY, 1).try_cast("date")
+    return F.expr(f"try_cast(regexp_extract({column}, r'{_ISO_DAY}', 1) AS date)")

@@ -33,7 +33,7 @@ def fact_file_ingest(
     out = out or fresh_folder(spark, "ingest")
     parsed = parse_deliveries(open_star(spark, source).table(DELIVERED_LINES))
     parsed = checkpointed(parsed.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)")))
-    good = parsed.where("status = 'ok'").withColumn("kg", parse_kg(F.col("kg_co2e")))
+    good = parsed.where("status = 'ok'").withColumn("kg", parse_kg("kg_co2e"))
     facts = Table(spark, f"{out}/facts").replace(good.drop("line_text", "kg_co2e"))
     quarantine = Table(spark, f"{out}/quarantine").replace(
         parsed.where("status != 'ok'").drop(*FACT_COLUMNS)
@@ -67,7 +67,7 @@ def append_deliveries(store: ShardedTable, lines: DataFrame) -> DataFrame:
     store.append(as_uncorrected(new.withColumn("loaded_at", F.current_timestamp())))
 
     appended = new.select(
-        "file_name", F.lit("appended").alias("status"), parse_kg(F.col("kg_co2e")).alias("kg")
+        "file_name", F.lit("appended").alias("status"), parse_kg("kg_co2e").alias("kg")
     )
     return (
         parsed.unionByName(appended, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carbonstar.functions.dates import age_on
 from carbonstar.plans.lineage import fresh_folder
+from carbonstar.plans.sizing import never_broadcast
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import Table
 
@@ -38,7 +39,7 @@ def ledger_rows(star: Star, months: Sequence[str | None] | None = None) -> DataF
         dated = dated.where(month.isin(*filter(None, months)) | (month.isNull() & (None in months)))
     return (
         dated.join(star.staff, "id_personnel", "left")
-        .join(star.activities.hint("merge"), ["kind", "id_emission"], "left")
+        .join(never_broadcast(star.activities), ["kind", "id_emission"], "left")
         .select(
             "id_emission",
             "kind",

@@ -9,6 +9,7 @@ from carbonstar.domain import TRIP
 from carbonstar.functions.dates import utc_day
 from carbonstar.operators.lookup import lookup
 from carbonstar.plans.lineage import checkpointed, written
+from carbonstar.plans.sizing import never_broadcast
 from carbonstar.sources.star import Source, Star, open_star
 
 # For each aspect: the columns that define a fact's peers, and what is compared among them.
@@ -57,7 +58,7 @@ def _described(star: Star) -> DataFrame:
     facts = _with_first(facts, star.days(), ["date_id"], ["day"])
     staff = star.staff.withColumn("on_file", F.lit(True))
     facts = _with_first(facts, staff, ["id_personnel"], ["office", "job", "on_file"])
-    activities = star.activities.hint("merge")
+    activities = never_broadcast(star.activities)
     facts = _with_first(facts, activities, ["id_emission", "kind"], ["category", "destination"])
 
     is_trip = F.col("kind") == TRIP

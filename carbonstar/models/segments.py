@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.domain import PURCHASE, TRIP
-from carbonstar.functions.measures import sum_where, tonnes
+from carbonstar.functions.measures import sum_kg, tonnes
 from carbonstar.plans.lineage import checkpointed
 from carbonstar.sources.star import Source, Star, open_star
 
@@ -37,12 +37,12 @@ def employee_segments(
 
 
 def _habits(star: Star) -> DataFrame:
-    is_trip, is_purchase = F.col("kind") == TRIP, F.col("kind") == PURCHASE
+    is_trip, is_purchase = f"kind = '{TRIP}'", f"kind = '{PURCHASE}'"
     totals = star.trips_and_purchases.groupBy("id_personnel").agg(
-        F.count_if(is_trip).alias("trips"),
-        F.count_if(is_purchase).alias("purchases"),
-        tonnes(sum_where(is_trip, "kg")).alias("mission_t"),
-        tonnes(sum_where(is_purchase, "kg")).alias("equipment_t"),
+        F.expr(f"count_if({is_trip}) AS trips"),
+        F.expr(f"count_if({is_purchase}) AS purchases"),
+        tonnes(sum_kg(is_trip)).alias("mission_t"),
+        tonnes(sum_kg(is_purchase)).alias("equipment_t"),
     )
     on_file = star.staff.select("id_personnel").dropna().distinct()
     return on_file.join(totals, "id_personnel", "left").selectExpr(

@@ -1,9 +1,8 @@
 """Join facts to the dimensions that a report asks for, and total them.
 
-A fact counts once for every combination of dimension rows that it matches. Repeated dimension rows
-are not joined one by one, though: each dimension is reduced to its distinct rows with a count, and
-the counts weight the fact. A key that is frequent on both sides therefore costs no more than any
-other key.
+A fact counts once for every combination of dimension rows that it matches. Where a key has many
+copies, they are not joined one by one: the dimension is reduced to its distinct rows with a count,
+and that count weights the fact.
 
 Callers pass dimensions already filtered, and leave out those that must not restrict the facts.
 ``details`` is the missions or the equipment. All joins are inner, except that ``keep_unmatched``
@@ -17,17 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonstar.functions.measures import sum_kg
 from carbonstar.operators.lookup import narrowed
-from carbonstar.plans.sizing import fits_broadcast
-
-# What is measured of a group of facts, and how groups combine. Spark prunes those not used.
-_OF_ONE_FACT = ("1L AS facts", "bigint(kg IS NOT NULL) AS priced", "loaded_at AS last_loaded_at")
-_OF_A_GROUP = (
-    "sum(facts) AS facts",
-    "sum(priced) AS priced",
-    "sum(kg) AS kg",
-    "max(last_loaded_at) AS last_loaded_at",
-)
+from carbonstar.plans.sizing import fits_broadcast, has_frequent_key, never_broadcast
 
 
 def tally(
@@ -42,42 +33,31 @@ def tally(
     """One row per value of ``by``, whose columns may come from the facts or from any dimension.
 
     ``facts`` counts the joined rows, ``priced`` those with an amount, and ``kg`` is their exact
-    sum, null without any amount. ``last_loaded_at`` is the latest arrival among them.
-    """
-    joined = join_star(
-        facts, by, staff=staff, days=days, details=details, keep_unmatched=keep_unmatched
-    )
-    return roll_up(joined, by)
-
-
-def roll_up(measured: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Combine the rows of ``join_star`` or ``tally`` into coarser groups."""
-    return measured.groupBy(*by).agg(*map(F.expr, _OF_A_GROUP))
-
-
-def join_star(
-    facts: DataFrame,
-    columns: Sequence[str],
-    *,
-    staff: DataFrame | None = None,
-    days: DataFrame | None = None,
-    details: DataFrame | None = None,
-    keep_unmatched: bool = False,
-) -> DataFrame:
-    """``tally`` before its last grouping, for callers that group by something derived.
+    sum, null without any amount. ``last_loaded_at`` is the latest arrival among them. Spark skips
+    the measures that a caller does not use.
 
     If the staff are too many to broadcast, the facts are first totalled per employee, so that an
     account with a large share of them reaches that join as a few rows.
     """
-    rows = facts.selectExpr("*", *_OF_ONE_FACT)
     others = {"days": days, "details": details, "keep_unmatched": keep_unmatched}
     if staff is None or fits_broadcast(staff):
-        return _weighted(attach(rows, columns, staff=staff, **others), columns)
-    own = ["id_personnel", *(name for name in columns if name not in staff.columns)]
-    per_employee = roll_up(_weighted(attach(rows, own, **others), own), own)
-    counted = _counted(narrowed(staff, facts, ["id_personnel"]), "id_personnel", columns)
-    joined = per_employee.join(counted, "id_personnel")
-    return _weighted(joined.withColumnRenamed("copies", "weight"), columns)
+        return _measured(attach(facts, by, staff=staff, **others), by)
+
+    own = ["id_personnel", *(name for name in by if name not in staff.columns)]
+    members = _counted(narrowed(staff, facts, ["id_personnel"]), "id_personnel", by)
+    joined = _measured(attach(facts, own, **others), own).join(members, "id_personnel")
+    multiplied = {name: F.expr(f"{name} * copies") for name in ("facts", "priced", "kg")}
+    return roll_up(joined.withColumns(multiplied), by)
+
+
+def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine the rows of a ``tally`` into coarser groups."""
+    return totals.groupBy(*by).agg(
+        F.expr("sum(facts) AS facts"),
+        F.expr("sum(priced) AS priced"),
+        F.expr("sum(kg) AS kg"),
+        F.expr("max(last_loaded_at) AS last_loaded_at"),
+    )
 
 
 def attach(
@@ -91,8 +71,8 @@ def attach(
 ) -> DataFrame:
     """Single facts with the given dimension columns. A row stands for ``weight`` joined rows.
 
-    Staff and calendar are broadcast if they are small. Missions and equipment grow with the facts
-    and always take a merge join, which can spill and whose hot keys adaptive execution splits.
+    Calendar and staff come first, as they thin the facts before the large join, and are broadcast
+    if they are small. Where a join shuffles, adaptive execution splits its hot keys.
     """
     rows = facts.selectExpr("*", "1L AS weight")
     for dimension, key in ((days, "date_id"), (staff, "id_personnel")):
@@ -100,9 +80,8 @@ def attach(
             counted = _counted(dimension, key, columns)
             rows = _weigh(rows, F.broadcast(counted) if fits_broadcast(dimension) else counted, key)
     if details is not None:
-        counted = _counted(narrowed(details, facts, ["id_emission"]), "id_emission", columns)
         how = "left" if keep_unmatched else "inner"
-        rows = _weigh(rows, counted.hint("merge"), "id_emission", how)
+        rows = _weigh(rows, _details_for(facts, details, columns), "id_emission", how)
     return rows
 
 
@@ -111,22 +90,37 @@ def unfolded(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "explode(sequence(1L, weight)) AS copy").drop("weight", "copy")
 
 
+def _measured(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(
+        F.expr("sum(weight) AS facts"),
+        F.expr("sum(IF(kg IS NULL, 0, weight)) AS priced"),
+        sum_kg(weight="weight").alias("kg"),
+        F.expr("max(loaded_at) AS last_loaded_at"),
+    )
+
+
+def _details_for(facts: DataFrame, details: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Details are about as long as the facts, so counting their copies would cost a large shuffle.
+
+    It is spent only where a sample finds a frequent key. Small inputs need not even be sampled.
+    """
+    key = "id_emission"
+    details = details.select(*_in_use(details, key, columns))
+    small = fits_broadcast(facts) and fits_broadcast(details)
+    matching = details if small else narrowed(details, facts, [key])
+    if not small and has_frequent_key(details, key):
+        return _counted(matching, key, columns)
+    return never_broadcast(matching.selectExpr("*", "1L AS copies"))
+
+
 def _counted(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The distinct rows of a dimension over the columns in use, each with its number of copies."""
-    used = [name for name in dimension.columns if name == key or name in columns]
-    return dimension.groupBy(*used).agg(F.expr("count(*) AS copies"))
+    return dimension.groupBy(*_in_use(dimension, key, columns)).agg(F.expr("count(*) AS copies"))
+
+
+def _in_use(dimension: DataFrame, key: str, columns: Sequence[str]) -> list[str]:
+    return [name for name in dimension.columns if name == key or name in columns]
 
 
 def _weigh(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:
     joined = rows.join(counted, key, how)
     return joined.withColumn("weight", F.expr("weight * coalesce(copies, 1)")).drop("copies")
-
-
-def _weighted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *columns,
-        "facts * weight AS facts",
-        "priced * weight AS priced",
-        "kg * weight AS kg",
-        "last_loaded_at",
-    )

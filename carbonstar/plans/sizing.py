@@ -1,9 +1,13 @@
-"""Size checks. Every broadcast in this library goes through ``fits_broadcast``."""
+"""Checks of size and skew. Every broadcast hint in this library stands behind one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# A key counts as frequent if a sample of this fraction holds it this often: some 5,000 copies.
+_SAMPLED_FRACTION = 0.001
+_SAMPLED_COPIES = 5
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, from file sizes. It starts no job.
@@ -16,3 +20,19 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that has about as many keys as the other.
+
+    A few megabytes of compressed keys are millions of rows. Spark would gather them in one place to
+    broadcast them, whereas a shuffled hash join builds their table in parallel. A large side gets
+    no hint, and so a merge join, which can spill.
+    """
+    return rows.hint("shuffle_hash") if fits_broadcast(rows) else rows
+
+
+def has_frequent_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key has thousands of copies. It scans that one column and shuffles a sample."""
+    sampled = rows.select(key).dropna().sample(_SAMPLED_FRACTION, seed=0)
+    return not sampled.groupBy(key).count().where(f"count >= {_SAMPLED_COPIES}").isEmpty()

@@ -18,7 +18,7 @@ from carbonstar.functions.selections import resolved, upper_cased, widens
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.periods import period_totals
 from carbonstar.operators.ranking import ranked
-from carbonstar.operators.star_join import join_star, roll_up, tally
+from carbonstar.operators.star_join import roll_up, tally
 from carbonstar.plans.lineage import checkpointed
 from carbonstar.reports.forms import TOP_MISSION_TYPES, age_totals
 from carbonstar.sources.schemas import REQUESTS
@@ -57,8 +57,8 @@ def impact_batch(spark: SparkSession, source: Source = None) -> DataFrame:
     scope = {"staff": star.selected_staff(None, None), "days": star.days()}
     missions = star.selected_missions(None).withColumnRenamed("mission_type", "category")
     equipment = star.equipment.withColumnRenamed("equipment_type", "category")
-    trips = join_star(star.trips, [*cell, "day"], details=missions, **scope)
-    purchases = join_star(star.purchases, [*cell, "day"], details=equipment, **scope)
+    trips = tally(star.trips, [*cell, "day"], details=missions, **scope)
+    purchases = tally(star.purchases, [*cell, "day"], details=equipment, **scope)
 
     totals = period_totals(
         asked, trips.union(purchases), cell=cell, measures=["kg"], by=["request_id"]

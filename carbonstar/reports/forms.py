@@ -16,7 +16,7 @@ from carbonstar.domain import ALL_KINDS, Period
 from carbonstar.functions.dates import age_on
 from carbonstar.functions.measures import mean_to_hundredths, tonnes, tonnes_or_zero
 from carbonstar.operators.ranking import ranked
-from carbonstar.operators.star_join import join_star, tally
+from carbonstar.operators.star_join import attach, tally
 from carbonstar.sources.star import Selection, Source, Star, open_star
 
 TOP_MISSION_TYPES = 3
@@ -134,14 +134,14 @@ def age_totals(
     star: Star, by: list[str], missions: DataFrame, period: Period | None = None
 ) -> DataFrame:
     """The number of trips with an age, ``ages``, and the sum of those ages, ``years``."""
-    trips = join_star(
+    trips = attach(
         star.trips,
-        list(dict.fromkeys([*by, "day", "birth_date"])),
+        [*by, "day", "birth_date"],
         staff=star.staff.where("birth_date IS NOT NULL"),
         days=star.days(period),
         details=missions,
     )
     return trips.groupBy(*by).agg(
-        F.sum("facts").alias("ages"),
-        F.sum(F.col("facts") * age_on("day", "birth_date")).alias("years"),
+        F.sum("weight").alias("ages"),
+        F.sum(F.col("weight") * age_on("day", "birth_date")).alias("years"),
     )

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Results do not depend on the time zone; this only sets how timestamps are shown.
     "spark.sql.session.timeZone": "UTC",
+    # A session that serves many reports keeps their generated code, instead of compiling it anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column would take a third of the time to build a report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carbonstar.domain import Scope
 from carbonstar.functions.parsing import parse_day, parse_kg
 from carbonstar.sources import schemas
-from carbonstar.sources.csv_folders import CsvFormat
-from carbonstar.sources.star import Star
+from carbonstar.sources.star import Source, Star, open_star
 
 # The view under which SQL finds each table.
 VIEWS = {
@@ -42,19 +38,15 @@ class Catalog:
     def __init__(
         self,
         spark: SparkSession,
-        root: str | os.PathLike | None = None,
+        source: Source = None,
         *,
         tables: Sequence[str] = schemas.STAR_TABLES,
         cache: bool = True,
-        scope: Scope = Scope(),
-        csv_format: CsvFormat = CsvFormat(),
     ) -> None:
         self._spark = spark
-        self._root = root
+        self._source = open_star(spark, source)
         self._names = tables
         self._cache = cache
-        self._scope = scope
-        self._csv_format = csv_format
         self._star: Star | None = None
 
     def load(self, force: bool = False) -> Star:
@@ -63,7 +55,7 @@ class Catalog:
         A reload that fails on a missing folder or column leaves the previous star in service.
         """
         if self._star is None or force:
-            star = Star.at(self._spark, self._root, self._scope, self._csv_format)
+            star = self._source.reopened()
             tables = {name: star.table(name) for name in self._names}
             # Spark finds cached rows by path, so the old ones must go before the new are cached.
             self.close()
@@ -86,5 +78,5 @@ class Catalog:
 def _with_typed_twins(rows: DataFrame) -> DataFrame:
     for raw, (typed, parse) in TYPED_TWINS.items():
         if raw in rows.columns:
-            rows = rows.withColumn(typed, parse(F.col(raw)))
+            rows = rows.withColumn(typed, parse(raw))
     return rows

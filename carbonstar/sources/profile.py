@@ -42,7 +42,7 @@ def star_profile(spark: SparkSession, source: Source = None) -> DataFrame:
     value = F.col("value")
     unreadable = F.lit(False)
     for column, (_, parse) in TYPED_TWINS.items():
-        unreadable |= (F.col("column_name") == column) & parse(value).isNull()
+        unreadable |= (F.col("column_name") == column) & parse("value").isNull()
     return values.groupBy("table_name", "column_name").agg(
         F.sum("rows").alias("row_count"),
         sum_where(value.isNull(), "rows").alias("null_count"),

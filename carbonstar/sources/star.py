@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ Selection = Iterable[str] | None
 
 def typed_facts(raw: DataFrame) -> DataFrame:
     """Raw facts with ``kind`` and a numeric ``kg``. Further columns are kept."""
-    typed = raw.withColumn("kg", parse_kg(F.col("kg_co2e"))).drop("kg_co2e")
+    typed = raw.withColumn("kg", parse_kg("kg_co2e")).drop("kg_co2e")
     return typed.withColumnRenamed("type_emission", "kind")
 
 
@@ -47,7 +47,8 @@ class Star:
     def __init__(
         self, open_table: Callable[[str], DataFrame], scope: Scope = Scope(), root: str | None = None
     ) -> None:
-        self._open_table = cache(open_table)
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
         self.scope = scope
         self.root = root
 
@@ -76,7 +77,13 @@ class Star:
 
     def table(self, name: str) -> DataFrame:
         """A source table as stored."""
-        return self._open_table(name)
+        if name not in self._opened:
+            self._opened[name] = self._open_table(name)
+        return self._opened[name]
+
+    def reopened(self) -> Star:
+        """The same star with no table opened yet, which will see files that have arrived since."""
+        return Star(self._open_table, self.scope, self.root)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -86,11 +93,12 @@ class Star:
     @cached_property
     def staff(self) -> DataFrame:
         """``id_personnel, office, job, birth_date``"""
-        return self.table(schemas.PERSONNEL).select(
+        typed = self.table(schemas.PERSONNEL).withColumn("birth_date", parse_day("dt_naiss"))
+        return typed.selectExpr(
             "id_personnel",
-            F.col("office_localisation").alias("office"),
-            F.col("fonction_personnel").alias("job"),
-            parse_day(F.col("dt_naiss")).alias("birth_date"),
+            "office_localisation AS office",
+            "fonction_personnel AS job",
+            "birth_date",
         )
 
     @cached_property
@@ -123,14 +131,9 @@ class Star:
     @cached_property
     def calendar(self) -> DataFrame:
         """``date_id, day, month, month_start, year``"""
-        days = self.table(schemas.CALENDAR).select(
-            "date_id", parse_day(F.col("date_emission")).alias("day")
-        )
-        return days.select(
-            "*",
-            month_label("day").alias("month"),
-            F.trunc("day", "month").alias("month_start"),
-            F.year("day").alias("year"),
+        typed = self.table(schemas.CALENDAR).withColumn("day", parse_day("date_emission"))
+        return typed.withColumn("month", month_label("day")).selectExpr(
+            "date_id", "day", "month", "trunc(day, 'month') AS month_start", "year(day) AS year"
         )
 
     @property

@@ -11,6 +11,8 @@ from carbonstar.sources.schemas import SCHEMAS
 from carbonstar.sources.star import Star
 from carbonstar.sources.store import current_release, new_release
 
+_FILES_PER_BATCH = 4
+
 
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1_000
@@ -23,16 +25,23 @@ def read_feed(
 def replay(spark: SparkSession, star: Star, table: str, staging: str, batches: int) -> DataFrame:
     """Stream all rows of a stored table, unchanged, in about ``batches`` micro-batches.
 
-    A folder of several Parquet files is streamed where it lies. Any other table is first cut into
+    A folder of enough Parquet files is streamed where it lies. Any other table is first cut into
     files under ``staging``, once, so that a resumed stream finds the same files again.
     """
     rows, folder = star.table(table), f"{star.root}/{table}.parquet"
-    if star.root and Location(spark, folder).exists() and (files := len(rows.inputFiles())) > 1:
-        return read_feed(spark, table, folder, math.ceil(files / batches))
+    files = len(rows.inputFiles()) if star.root and Location(spark, folder).exists() else 0
+    if files < batches:
+        folder = _cut_into_files(rows, staging, batches * _FILES_PER_BATCH)
+        files = len(Location(spark, folder).names())
+    # Even shares, but never so large that the last batch would be left without a file.
+    share = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
+    return read_feed(spark, table, folder, max(1, share))
+
+
+def _cut_into_files(rows: DataFrame, staging: str, files: int) -> str:
     try:
-        folder = current_release(spark, staging)
+        return current_release(rows.sparkSession, staging)
     except FileNotFoundError:
-        with new_release(spark, staging) as folder:
-            rows_per_batch = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    return read_feed(spark, table, folder, math.ceil(len(Location(spark, folder).names()) / batches))
+        with new_release(rows.sparkSession, staging) as folder:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+        return folder

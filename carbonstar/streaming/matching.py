@@ -83,8 +83,8 @@ def _pairs(facts: DataFrame, corrections: DataFrame) -> DataFrame:
             "change_kind",
             "loaded_at",
             "issued_at",
-            parse_kg(F.col("kg_co2e")).cast("double").alias("old_kg"),
-            F.when(is_upsert, parse_kg(F.col("new_kg_co2e"))).cast("double").alias("new_kg"),
+            parse_kg("kg_co2e").cast("double").alias("old_kg"),
+            F.when(is_upsert, parse_kg("new_kg_co2e")).cast("double").alias("new_kg"),
             F.greatest("batch", "first_batch").alias("batch"),
         )
     )

@@ -9,17 +9,31 @@ from carbonstar.functions.parsing import parse_kg
 from carbonstar.maintenance.personnel import usable_changes
 from carbonstar.operators.lookup import unseen
 from carbonstar.operators.ranking import latest
-from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, PERSONNEL_CHANGES
+from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, PERSONNEL, PERSONNEL_CHANGES
 from carbonstar.sources.shards import ShardedTable, shards_for
-from carbonstar.sources.star import Source
+from carbonstar.sources.star import Source, Star
 from carbonstar.streaming.job import StreamJob, applied, lacks
 
 
-class FactIngest(StreamJob):
+class ShardedStreamJob(StreamJob):
+    """Without a number of ``shards``, a new table is sized like its counterpart in the star."""
+
+    def __init__(
+        self, spark: SparkSession, star: Star, path: str, shards: int | None = None
+    ) -> None:
+        super().__init__(spark, star, path)
+        self._shards = shards
+
+    def sharded(self, name: str, key: str, sized_like: str) -> ShardedTable:
+        self._shards = self._shards or shards_for(self.star.table(sized_like))
+        return ShardedTable(self.spark, f"{self.path}/{name}", key, self._shards)
+
+
+class FactIngest(ShardedStreamJob):
     """Holds each fact once, however often and however late it is sent again.
 
-    Rows are the same fact if their five text columns are equal. The table is sized for about as
-    many facts as the star has.
+    Rows are the same fact if their five text columns are equal. Copies therefore share a date key
+    and a shard, and a batch is compared only with the shards of the days that it concerns.
     """
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -28,17 +42,16 @@ class FactIngest(StreamJob):
             rows = batch.select(*FACT_COLUMNS)
             stored = facts.read(facts.touched_by(rows)) if facts.exists else rows.limit(0)
             new = unseen(rows, stored, FACT_COLUMNS)
-            facts.append(new.withColumn("kg", parse_kg(F.col("kg_co2e"))), applied(number))
+            facts.append(new.withColumn("kg", parse_kg("kg_co2e")), applied(number))
 
     def result(self) -> DataFrame:
         return self._facts().read().withColumn("kg", F.col("kg").cast("double"))
 
     def _facts(self) -> ShardedTable:
-        shards = shards_for(self.star.table(FACTS))
-        return ShardedTable(self.spark, f"{self.path}/facts", "date_id", shards)
+        return self.sharded("facts", key="date_id", sized_like=FACTS)
 
 
-class PersonnelUpsert(StreamJob):
+class PersonnelUpsert(ShardedStreamJob):
     """Holds each employee's latest office and job, starting from the star's personnel.
 
     A stored row keeps the order of the change behind it, so an older change that arrives later, or
@@ -65,8 +78,7 @@ class PersonnelUpsert(StreamJob):
         return stored.select("id_personnel", "office", "job", "effective_date", "change_id")
 
     def _employees(self) -> ShardedTable:
-        shards = shards_for(self.star.staff)
-        return ShardedTable(self.spark, f"{self.path}/employees", "id_personnel", shards)
+        return self.sharded("employees", key="id_personnel", sized_like=PERSONNEL)
 
     def _on_file(self) -> DataFrame:
         """Of an employee's personnel rows, the first by office and then job, nulls last."""

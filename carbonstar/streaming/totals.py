@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carbonstar.functions.dates import utc_day
 from carbonstar.functions.measures import sum_where
 from carbonstar.operators.lookup import flag_known
-from carbonstar.operators.star_join import join_star
+from carbonstar.operators.star_join import attach
 from carbonstar.reports import panels
 from carbonstar.sources.schemas import FACTS
 from carbonstar.sources.star import Source, Star
@@ -68,16 +68,16 @@ class MonthlyMissions(RunningTotals):
     keys = ("office", "month")
 
     def totals_of(self, batch: Star, first: bool) -> DataFrame:
-        trips = join_star(
-            batch.trips.withColumn("arrived_on", utc_day("loaded_at")),
-            [*self.keys, "month_start", "arrived_on"],
+        trips = attach(
+            batch.trips,
+            [*self.keys, "month_start"],
             staff=batch.listed_staff(),
             days=batch.days(),
             details=batch.missions,
         )
-        late = F.datediff("arrived_on", F.last_day("month_start")) > CLOSING_DAYS
+        late = F.datediff(utc_day("loaded_at"), F.last_day("month_start")) > CLOSING_DAYS
         return trips.groupBy(*self.keys).agg(
-            F.sum("facts").alias("missions"), sum_where(late, "facts").alias("late_missions")
+            F.sum("weight").alias("missions"), sum_where(late, "weight").alias("late_missions")
         )
 
 

@@ -11,7 +11,7 @@ from carbonstar.functions.dates import age_on, month_bounds, month_label
 from carbonstar.functions.labels import mapped, office_label
 from carbonstar.functions.parsing import parse_kg
 from carbonstar.functions.selections import upper_cased
-from carbonstar.operators.star_join import join_star, tally
+from carbonstar.operators.star_join import attach, tally
 from carbonstar.reports.forms import age_totals
 from carbonstar.sources.schemas import FACTS, REQUESTS
 from carbonstar.sources.star import Source, open_star
@@ -21,7 +21,7 @@ def amount_readings(spark: SparkSession, source: Source = None) -> DataFrame:
     """Every distinct raw amount, with the number of its facts and the kg it is read as."""
     facts = open_star(spark, source).table(FACTS)
     texts = facts.groupBy("kg_co2e").agg(F.count("*").alias("facts"))
-    return texts.withColumn("kg", parse_kg(F.col("kg_co2e")).cast("double"))
+    return texts.withColumn("kg", parse_kg("kg_co2e").cast("double"))
 
 
 def kind_weights(spark: SparkSession, source: Source = None) -> DataFrame:
@@ -41,7 +41,9 @@ def employee_tonnes(spark: SparkSession, source: Source = None) -> DataFrame:
 
 def account_footprints(spark: SparkSession, source: Source = None) -> DataFrame:
     """Tonnes from trips, from purchases and from both, for every account that was charged."""
-    trips, purchases = (measures.sum_where(F.col("kind") == k, "kg") for k in (TRIP, PURCHASE))
+    trips, purchases = (
+        measures.zero_filled(measures.sum_kg(f"kind = '{kind}'")) for kind in (TRIP, PURCHASE)
+    )
     accounts = open_star(spark, source).trips_and_purchases.groupBy("id_personnel")
     return accounts.agg(
         measures.tonnes(trips).alias("mission_t"),
@@ -60,9 +62,9 @@ def daily_fact_counts(spark: SparkSession, source: Source = None) -> DataFrame:
 def trips_by_age(spark: SparkSession, source: Source = None) -> DataFrame:
     """Trips per age of the traveller on the day, which shows up implausible birth dates."""
     star = open_star(spark, source)
-    trips = join_star(star.trips, ["day", "birth_date"], staff=star.staff, days=star.calendar)
+    trips = attach(star.trips, ["day", "birth_date"], staff=star.staff, days=star.calendar)
     ages = trips.groupBy(age_on("day", "birth_date").alias("age"))
-    return ages.agg(F.sum("facts").alias("trips"))
+    return ages.agg(F.sum("weight").alias("trips"))
 
 
 def mean_age_by_purpose(spark: SparkSession, source: Source = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonstar.plans.lineage import checkpointed
 from carbonstar.sources.catalog import VIEWS, Catalog
+from carbonstar.sources.star import Source
 
 _FULLY_MATCHED = """
 SELECT type_emission AS kind, count(*) AS facts, double(sum(kg)) / 1000 AS total_t
@@ -21,13 +22,13 @@ GROUP BY type_emission
 """
 
 
-def fully_matched_totals(spark: SparkSession, source: str | None = None) -> DataFrame:
+def fully_matched_totals(spark: SparkSession, source: Source = None) -> DataFrame:
     """Register the five views, and total in SQL the facts whose keys all find a dimension row."""
     Catalog(spark, source, cache=False).load()
     return spark.sql(_FULLY_MATCHED)
 
 
-def reload_receipt(spark: SparkSession, source: str | None = None) -> DataFrame:
+def reload_receipt(spark: SparkSession, source: Source = None) -> DataFrame:
     """Load and cache the star, force a reload, and report each view's rows before and after.
 
     A difference means that files arrived in between. The cache is released afterwards.
