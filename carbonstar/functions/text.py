@@ -29,17 +29,13 @@ def folded(text: Column | str) -> Column:
     return F.udf(fold, "string", useArrow=True)(text)
 
 
-def wildcard_keys(text: Column | str) -> Column:
+def keys_one_edit_away(text: str | None) -> list[bytes]:
     """Keys that two different texts share exactly when they are one edit apart.
 
     A key stands for the text with a wildcard in place of one character, or inserted at one place.
     It is made of digests of what precedes and what follows the wildcard, so the work and the size
     of the keys grow in proportion to the length of the text.
     """
-    return F.udf(_wildcard_keys, "array<binary>", useArrow=True)(text)
-
-
-def _wildcard_keys(text: str | None) -> list[bytes]:
     if text is None:
         return []
     heads = _prefix_digests(text)
@@ -49,6 +45,11 @@ def _wildcard_keys(text: str | None) -> list[bytes]:
     return inserted + replaced
 
 
+def wildcard_keys(text: Column | str) -> Column:
+    """``keys_one_edit_away`` for a column."""
+    return F.udf(keys_one_edit_away, "array<binary>", useArrow=True)(text)
+
+
 def _prefix_digests(text: str) -> list[bytes]:
     state = blake2b(digest_size=16)
     digests = [state.digest()]

@@ -77,10 +77,10 @@ SMALL_STAR = {
 _AMOUNTS = ["5", "250", "250.0", "500", "750.005", "1000", "3000", "1.5E3", " 20 ", "-250", "0"]
 _ODD_AMOUNTS = [None, "", " ", "12,5", "NaN", "3 kg", "\t7", "1e12", ".5", "0.0000005", "-9000"]
 _CITIES = ["Lima", "Oslo", "Tokyo", "Bogotá"]
-_ODD_CITIES = [None, "", "lima", "Bogotá", "Ｚurich", "\U0001d419urich", 'a;"b"\\']
+_ODD_CITIES = [None, "", "lima", "Bogota\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}urich", "\U0001d419urich", 'a;"b"\\']
 _HEADERS = [
     "id_emission;type_emission;id_personnel;date_id;kg_co2e",
-    '﻿"KG_CO2E";DATE_ID;note;ID_EMISSION;type_emission;ID_PERSONNEL',
+    '\N{BYTE ORDER MARK}"KG_CO2E";DATE_ID;note;ID_EMISSION;type_emission;ID_PERSONNEL',
     "id_emission;type_emission;id_personnel;kg_co2e",
     "id_emission;type_emission;id_personnel;date_id;kg_co2e;DATE_ID",
 ]
@@ -158,7 +158,7 @@ def awkward_tables(seed: int, facts: int = 1500) -> dict[str, list[tuple]]:
     def line(header: str) -> str:
         columns = ["id_emission", "type_emission", "id_personnel", "date_id", "kg_co2e"]
         values = dict(zip(columns, rng.choice([fact(), rng.choice(fact_rows)])))
-        names = (name.strip('﻿"').lower() for name in header.split(";"))
+        names = (name.strip('\N{BYTE ORDER MARK}"').lower() for name in header.split(";"))
         text = ";".join(
             mostly(["{}"], ['"{}"']).format(values.get(name) or "") if name != "note" else '"a;b"'
             for name in names

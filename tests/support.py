@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from carbonstar import Star
+from carbonstar.definitions import over_typed_star
 from carbonstar.sources import schemas
+from carbonstar.sources.files import Location
 
 TABLE_OF_ARGUMENT = {
     "facts": schemas.FACTS,
@@ -120,6 +126,51 @@ def assert_matches_sql(result: DataFrame, root: str, statement: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def query(root: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the typed tables of the SQL definitions."""
+    return rows_of(run_sql(root, over_typed_star(statement)))
+
+
+def edit_distance(first: str, second: str) -> int:
+    previous = list(range(len(second) + 1))
+    for row, left in enumerate(first, start=1):
+        current = [row]
+        for column, right in enumerate(second):
+            current.append(
+                min(previous[column] + (left != right), previous[column + 1] + 1, current[-1] + 1)
+            )
+        previous = current
+    return previous[-1]
+
+
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The connected groups of the linked nodes, by merging sets."""
+    group_of: dict = {}
+    for link in links:
+        merged = frozenset(link).union(*(group_of.get(node, ()) for node in link))
+        group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(number: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped after writing its data, just before its nth commit."""
+    commits, create_text = itertools.count(1), Location.create_text
+
+    def create_or_stop(location: Location, text: str) -> None:
+        if next(commits) == number:
+            raise Stop("stopped before a commit")
+        create_text(location, text)
+
+    with mock.patch.object(Location, "create_text", create_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped before a commit"):
+            yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def family(kind: pa.DataType) -> str:
         return str(kind).removeprefix("large_").split("<")[0].split("[")[0]
