@@ -1 +1 @@
-"""Exact analyses beyond the dashboard: over time, per employee, per route and per equipment type."""
+"""Exact analyses beyond the dashboard: over time, and per employee, route and equipment type."""

@@ -15,7 +15,7 @@ from carbonstar.domain import PURCHASE, REPORT_YEAR, TRIP, Period
 from carbonstar.functions.measures import ratio, sum_kg, sum_where, tonnes, zero_filled
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.ranking import leader, ranked
-from carbonstar.operators.running import amount_at, distribution
+from carbonstar.operators.running import distribution
 from carbonstar.operators.star_join import attach, tally
 from carbonstar.plans.lineage import checkpointed
 from carbonstar.sources.star import Source, Star, open_star
@@ -74,13 +74,14 @@ def emission_concentration(
     members = _member_totals(star, star.listed_staff(), ["office"], Period.years(year))
     amounts = distribution(members.withColumn("kg", F.expr("greatest(kg, 0)")), "kg", ["office"])
 
+    median = F.expr("min(kg) FILTER (WHERE 2 * running_members >= overall_members)")
     below_top_tenth = "overall_members - (overall_members + 9) div 10"
     in_top_tenth = f"greatest(0, least(members, running_members - ({below_top_tenth})))"
     # The Gini weight of place i is 2i - n - 1. This is its mean over the places of one amount.
     mean_weight = "2 * running_members - members - overall_members"
     return amounts.groupBy("office").agg(
         F.sum("members").alias("employees"),
-        tonnes(amount_at("kg", 1, 2)).alias("median_t"),
+        tonnes(median).alias("median_t"),
         ratio(F.expr(f"sum(kg * {in_top_tenth})"), F.sum("mass")).alias("top_tenth_share"),
         ratio(
             F.expr(f"sum(mass * ({mean_weight}))"), F.expr("sum(members) * sum(mass)")

@@ -102,10 +102,11 @@ def _trimmed(amounts: DataFrame, add_sums: _AddRouteSums) -> DataFrame:
     centred = add_sums(amounts, {"n": "facts", "total": "facts * amount"}).selectExpr(
         "*", "pow(amount - total / n, 2) AS square"
     )
-    return (
-        add_sums(centred, {"squares": "facts * square"})
-        .where(f"square * (n - 1) <= {DEVIATIONS**2 * _SLACK}D * squares")
-        .selectExpr(*ROUTE, "amount", "facts", "trips", "n AS kept", "trims + int(n < kept) AS trims")
+    within = add_sums(centred, {"squares": "facts * square"}).where(
+        f"square * (n - 1) <= {DEVIATIONS**2 * _SLACK}D * squares"
+    )
+    return within.selectExpr(
+        *ROUTE, "amount", "facts", "trips", "trims + int(n < kept) AS trims", "n AS kept"
     )
 
 

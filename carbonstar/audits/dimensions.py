@@ -11,6 +11,7 @@ from carbonstar.domain import KINDS, PURCHASE, TRIP
 from carbonstar.functions.labels import mapped
 from carbonstar.functions.measures import tonnes_or_zero, zero_filled
 from carbonstar.functions.text import fold, folded
+from carbonstar.operators.lookup import lookup
 from carbonstar.plans.lineage import written
 from carbonstar.plans.sizing import never_broadcast
 from carbonstar.sources.schemas import CALENDAR, EQUIPMENT, FACTS, MISSIONS, PERSONNEL, text_columns
@@ -32,7 +33,7 @@ def dimension_key_audit(spark: SparkSession, source: Source = None) -> DataFrame
         f"""stack(3, '{PERSONNEL}', id_personnel, '{CALENDAR}', date_id, details, id_emission)
             AS (table_name, key_value)""",
     )
-    charged = uses.join(repeated, key, "left_semi").groupBy(*key)
+    charged = lookup(uses, repeated, key, "left_semi").groupBy(*key)
     return repeated.join(
         charged.agg(F.count("*").alias("facts"), F.sum("kg").alias("kg")), key, "left"
     ).select(

@@ -52,8 +52,8 @@ def with_faults(star: Star) -> DataFrame:
         "no_source": known_kind & ~F.col("has_source"),
         "unknown_kind": ~known_kind,
     }
-    faults = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
-    return rows.select(*FACT_COLUMNS, "loaded_at", faults.alias("faults"))
+    found = (F.when(failed, F.lit([name])).otherwise(F.array()) for name, failed in checks.items())
+    return rows.select(*FACT_COLUMNS, "loaded_at", F.concat(*found).alias("faults"))
 
 
 def double_booking_audit(spark: SparkSession, source: Source = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.operators.lookup import lookup
-from carbonstar.operators.running import amount_at, distribution
+from carbonstar.operators.running import exact_quantiles
 from carbonstar.operators.star_join import attach, unfolded
 from carbonstar.plans.lineage import checkpointed, written
 from carbonstar.sources.star import Source, open_star
@@ -31,12 +33,8 @@ def amount_outliers(
     joined = trips.unionByName(purchases, allowMissingColumns=True).select(*columns)
     priced = checkpointed(joined).where("kg IS NOT NULL")
 
-    quartiles = (
-        distribution(priced, "kg", _PEERS, weight="weight", block_width=0.05)
-        .where(F.col("overall_members") >= min_peers)
-        .groupBy(*_PEERS)
-        .agg(amount_at("kg", 1, 4).alias("q1"), amount_at("kg", 3, 4).alias("q3"))
-    )
+    quartiles = exact_quantiles(priced, "kg", _PEERS, q1=Fraction(1, 4), q3=Fraction(3, 4))
+    quartiles = quartiles.where(F.col("members") >= min_peers)
     outliers = lookup(priced, written(quartiles, "quartiles"), _PEERS).where(
         f"greatest(q1 - kg, kg - q3) > {spreads} * (q3 - q1)"
     )

@@ -1,5 +1,6 @@
 WITH joined AS (
-    SELECT kind, id_emission, id_personnel, office, destination AS category, kg::DECIMAL(30, 6) AS kg
+    SELECT kind, id_emission, id_personnel, office, destination AS category,
+           kg::DECIMAL(30, 6) AS kg
     FROM trips JOIN staff USING (id_personnel) JOIN missions USING (id_emission)
     UNION ALL
     SELECT kind, id_emission, id_personnel, NULL, equipment_type, kg

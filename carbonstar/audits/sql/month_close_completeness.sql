@@ -1,6 +1,6 @@
 WITH waited AS (
     SELECT *, loaded_utc::DATE <= last_day(day) + wait_days AS known
-    FROM (SELECT *, unnest([0, 5, 10, 30, 90]) AS wait_days FROM facts JOIN calendar USING (date_id))
+    FROM facts JOIN calendar USING (date_id), unnest([0, 5, 10, 30, 90]) AS waits (wait_days)
     WHERE day IS NOT NULL
 )
 SELECT month, wait_days, count(*) FILTER (known) AS known_facts, count(*) AS final_facts,

@@ -38,9 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     spark = build_session(options.master)
     csv_format = CsvFormat(dict(options.csv_column), options.csv_escape)
+    star = Star.at(spark, options.root, csv_format=csv_format)
     parameters = {name: getattr(options, name) for name in options.parameters}
     try:
-        result = options.job(spark, Star.at(spark, options.root, csv_format=csv_format), **parameters)
+        result = options.job(spark, star, **parameters)
     except ValueError as error:
         parser.exit(2, f"carbonstar: error: {error}\n")
     if options.save:

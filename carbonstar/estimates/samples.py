@@ -23,7 +23,7 @@ def sampled_footprint_estimate(
 
 
 def sampled(facts: DataFrame, one_in: int) -> DataFrame:
-    """Choose rows by a hash of their content, so neither order nor a retried task has any effect."""
+    """Choose rows by a hash of their content, so that order and task retries cannot matter."""
     if one_in < 1:
         raise ValueError(f"cannot sample one fact in {one_in}")
     return facts.where(F.pmod(F.xxhash64(*facts.columns), F.lit(one_in)) == 0)
@@ -41,7 +41,8 @@ def estimate_footprints(sample: Table, star: Star) -> DataFrame:
             F.sum(tonnes("kg") ** 2).alias("squares"),
         )
     )
-    members = star.listed_staff().groupBy("id_personnel", "office").agg(F.expr("count(*) AS copies"))
+    staff = star.listed_staff()
+    members = staff.groupBy("id_personnel", "office").agg(F.count("*").alias("copies"))
     variance = one_in * (one_in - 1) * zero_filled(F.expr("sum(squares * copies * copies)"))
     return (
         members.join(per_employee, "id_personnel", "left")

@@ -89,12 +89,19 @@ def approx_frequent_journeys(
     )
     # The sketch takes one text per item. The length of the account tells where to cut it again.
     journey = "concat(lpad(length(id_personnel), 10, '0'), id_personnel, destination)"
-    sketch = (
+    sketches = (
         unfolded(trips)
         .selectExpr(f"{journey} AS journey", f"spark_partition_id() % {_MERGE_GROUPS} AS merger")
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(journey, {tracked}) AS sketch"), F.expr("count(*) n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS all_trips")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(journey, {tracked}) AS sketch"),
+            F.count("*").alias("trips"),
+        )
+    )
+    # Without a grouping key, Spark fails to combine these sketches if any partition is empty.
+    sketch = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("trips").alias("all_trips"),
     )
     return (
         sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "all_trips")

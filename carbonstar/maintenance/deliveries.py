@@ -32,7 +32,8 @@ def fact_file_ingest(
     """
     out = out or fresh_folder(spark, "ingest")
     parsed = parse_deliveries(open_star(spark, source).table(DELIVERED_LINES))
-    parsed = checkpointed(parsed.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)")))
+    text_if_bad = F.expr("IF(status = 'ok', NULL, line_text)")
+    parsed = checkpointed(parsed.withColumn("line_text", text_if_bad))
     good = parsed.where("status = 'ok'").withColumn("kg", parse_kg("kg_co2e"))
     facts = Table(spark, f"{out}/facts").replace(good.drop("line_text", "kg_co2e"))
     quarantine = Table(spark, f"{out}/quarantine").replace(

@@ -11,6 +11,7 @@ WITH winners AS (
         lag([office, job]) OVER (PARTITION BY id_personnel ORDER BY effective_date)
 )
 SELECT id_personnel, effective_date AS valid_from,
-       lead(effective_date) OVER (PARTITION BY id_personnel ORDER BY effective_date) - 1 AS valid_to,
+       lead(effective_date) OVER (PARTITION BY id_personnel ORDER BY effective_date) - 1
+           AS valid_to,
        office, job
 FROM real_changes

@@ -100,8 +100,9 @@ def _with_first(
     facts: DataFrame, dimension: DataFrame, keys: list[str], attributes: list[str]
 ) -> DataFrame:
     """Add attributes without multiplying: of a repeated key, the row that sorts first is used."""
-    firsts = dimension.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct(*attributes)).alias("f"))
-    return lookup(facts, firsts.select(*keys, "f.*"), keys, "left")
+    first = F.min(F.struct(*attributes)).alias("first")
+    firsts = dimension.dropna(subset=keys).groupBy(*keys).agg(first)
+    return lookup(facts, firsts.select(*keys, "first.*"), keys, "left")
 
 
 def _doublings(value: Column) -> Column:

@@ -87,6 +87,7 @@ def _company_forecast(history: DataFrame, months: int) -> DataFrame:
 
 
 def _office_shares(history: DataFrame) -> DataFrame:
-    recent = history.where("step >= -24").groupBy("office", "kind").agg(F.sum("actual_t").alias("t"))
+    last_two_years = history.where("step >= -24")
+    recent = last_two_years.groupBy("office", "kind").agg(F.sum("actual_t").alias("t"))
     share = ratio("t", F.sum("t").over(Window.partitionBy("kind")))
     return recent.select("office", "kind", share.alias("share"))

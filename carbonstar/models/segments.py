@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carbonstar.domain import PURCHASE, TRIP
 from carbonstar.functions.measures import sum_kg, tonnes
 from carbonstar.plans.lineage import checkpointed
+from carbonstar.plans.parallel import side_by_side
 from carbonstar.sources.star import Source, Star, open_star
 
 HABITS = ["trips", "purchases", "mission_t", "equipment_t"]
@@ -31,7 +32,8 @@ def employee_segments(
         " + ".join(f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centre))
         for centre in centres
     )
-    return located.selectExpr("*", f"array({', '.join(distances) or '0D'}) AS distances").selectExpr(
+    measured = located.selectExpr("*", f"array({', '.join(distances) or '0D'}) AS distances")
+    return measured.selectExpr(
         "id_personnel", *HABITS, "int(array_position(distances, array_min(distances))) AS segment"
     )
 
@@ -68,9 +70,10 @@ def _centres(located: DataFrame, segments: int, starts: int) -> list[list[float]
     if len(few) <= segments:
         return few
     features = points.select(array_to_vector("point").alias("features"), "count")
-    fits = (
-        KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(features)
-        for seed in range(starts)
-    )
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(features)
+
+    models = side_by_side(located.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in tightest.clusterCenters()]

@@ -17,9 +17,9 @@ def lookup(
 ) -> DataFrame:
     """Join on ``keys``, with null equal to null, as it is when grouping.
 
-    This is also the join to use when ``summary`` was just grouped by the same keys. A plain join
-    would reuse that grouping's partitions, and Spark cannot split a hot key of such a join. This
-    one shuffles the summary anew, so adaptive execution spreads a hot key over many tasks.
+    This is also the join to use next to a grouping by the same keys, before or after it. A plain
+    join would share that grouping's partitions, and Spark cannot split a hot key of such a join.
+    This one has shuffles of its own, so adaptive execution spreads a hot key over many tasks.
     """
     twins = {key: f"summary_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))

@@ -22,7 +22,7 @@ def period_totals(
     """For each value of ``by``, sum the measures of the cells and periods that it asks for.
 
     ``asked`` has the ``cell`` columns, ``start_date`` and ``end_date``; reversed periods and null
-    bounds are dropped. ``daily`` has the ``cell`` columns, ``day`` and the measures.
+    bounds are dropped. ``daily`` holds the measures, already totalled per cell and ``day``.
 
     A period's total is the running total at its last day minus that at the day before its first,
     so it costs two lookups whatever its length. The running totals are kept per cell and distinct
@@ -31,16 +31,15 @@ def period_totals(
     bounds = asked.where("start_date <= end_date").selectExpr(
         "*", "stack(2, end_date, 1, date_sub(start_date, 1), -1) AS (day, sign)"
     )
-    timeline = (
-        daily.select(*cell, "day", *measures)
-        .unionByName(bounds.select(*cell, "day"), allowMissingColumns=True)
-        .groupBy(*cell, "day")
-        .agg(*(F.sum(m).alias(m) for m in measures))
-    )
-    so_far = Window.partitionBy(*cell).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    running = timeline.withColumns({m: zero_filled(F.sum(m).over(so_far)) for m in measures})
+    points = bounds.select(*cell, "day").distinct().selectExpr("*", "true AS is_asked")
+    timeline = daily.select(*cell, "day", *measures).unionByName(points, allowMissingColumns=True)
+    up_to_that_day = Window.partitionBy(*cell).orderBy("day")
+    running = timeline.withColumns(
+        {m: zero_filled(F.sum(m).over(up_to_that_day)) for m in measures}
+    ).where("is_asked")
+    # Spark underestimates rows that were exploded from lists, and might broadcast ``asked``.
     return (
-        lookup(bounds, running, [*cell, "day"])
+        lookup(bounds, running.hint("shuffle_hash"), [*cell, "day"])
         .groupBy(*by)
         .agg(*(F.expr(f"sum(sign * {m}) AS {m}") for m in measures))
     )

@@ -1,4 +1,4 @@
-"""Exact running totals over groups that are too large to sort in one task.
+"""Exact running totals and quantiles of groups that are too large to sort in one task.
 
 A window over an office would put all its employees in one task. Here a group is cut into blocks
 that follow its order. Each block is summed on its own, and starts from the total of the blocks
@@ -8,13 +8,14 @@ before it. The only window over a whole group sees one row per block.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonstar.functions.measures import zero_filled
 from carbonstar.operators.lookup import lookup
-from carbonstar.plans.lineage import checkpointed
+from carbonstar.plans.lineage import checkpointed, written
 
 
 def running_totals(
@@ -67,32 +68,57 @@ def range_blocks(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def distribution(
-    rows: DataFrame,
-    amount: str,
-    within: Sequence[str],
-    *,
-    weight: str | None = None,
-    block_width: float = 0.002,
-) -> DataFrame:
+def distribution(rows: DataFrame, amount: str, within: Sequence[str]) -> DataFrame:
     """Each group's distinct amounts in ascending order, with what lies at and up to each.
 
-    ``members`` counts the rows at an amount, or adds up their ``weight``, and ``mass`` is the
-    amount times that. Both come with their ``running_`` and ``overall_`` totals. Ranks, quantiles
-    and shares follow from these without sorting a group in one task.
+    ``members`` counts the rows at an amount, and ``mass`` is the amount times that. Both come with
+    their ``running_`` and ``overall_`` totals. Ranks and shares follow from these without sorting a
+    group in one task.
     """
-    members = F.sum(weight) if weight else F.count("*")
-    counted = checkpointed(rows.groupBy(*within, amount).agg(members.alias("members")))
+    counted = checkpointed(rows.groupBy(*within, amount).agg(F.count("*").alias("members")))
     return running_totals(
         counted.withColumn("mass", F.col(amount) * F.col("members")),
         ["members", "mass"],
         order=[amount],
-        block=magnitude_block(amount, block_width),
+        block=magnitude_block(amount),
         within=within,
     )
 
 
-def amount_at(amount: str, numerator: int, denominator: int) -> Column:
-    """Aggregate over a ``distribution``: the amount at place ceil(n * numerator / denominator)."""
-    reached = f"running_members * {denominator} >= overall_members * {numerator}"
-    return F.expr(f"min({amount}) FILTER (WHERE {reached})")
+def exact_quantiles(
+    rows: DataFrame, amount: str, within: Sequence[str], **fractions: Fraction
+) -> DataFrame:
+    """Per group: its ``members`` n, and for each fraction the amount at place ceil(n * fraction).
+
+    A row counts ``weight`` times. Counts per block show in which block each place falls, and only
+    those blocks are put in order. ``rows`` is read twice, and its amounts must not be null.
+    """
+    keys = [*within, "block"]
+    rows = rows.select(*within, amount, "weight", magnitude_block(amount, 0.02).alias("block"))
+    group = Window.partitionBy(*within)
+    blocks = (
+        rows.groupBy(*keys)
+        .agg(F.sum("weight").alias("size"))
+        .withColumn("before", F.sum("size").over(group.orderBy("block")) - F.col("size"))
+        .withColumn("members", F.sum("size").over(group))
+    )
+
+    def reaches(place: str, fraction: Fraction) -> str:
+        return f"({place}) * {fraction.denominator} >= members * {fraction.numerator}"
+
+    holds_a_place = " OR ".join(
+        f"{reaches('before + size', f)} AND NOT {reaches('before', f)}" for f in fractions.values()
+    )
+    in_block = Window.partitionBy(*keys).orderBy(amount)
+    placed = (
+        lookup(rows, written(blocks.where(holds_a_place), "blocks"), keys)
+        .groupBy(*keys, "before", "members", amount)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("place", F.col("before") + F.sum("weight").over(in_block))
+    )
+    return placed.groupBy(*within, "members").agg(
+        *(
+            F.expr(f"min({amount}) FILTER (WHERE {reaches('place', fraction)}) AS {name}")
+            for name, fraction in fractions.items()
+        )
+    )

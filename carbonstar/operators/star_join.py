@@ -5,8 +5,8 @@ copies, they are not joined one by one: the dimension is reduced to its distinct
 and that count weights the fact.
 
 Callers pass dimensions already filtered, and leave out those that must not restrict the facts.
-``details`` is the missions or the equipment. All joins are inner, except that ``keep_unmatched``
-keeps facts without details.
+``details`` is the missions, the equipment, or both as one table with a ``kind``. All joins are
+inner, except that ``keep_unmatched`` keeps facts without details.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonstar.functions.measures import sum_kg
-from carbonstar.operators.lookup import narrowed
+from carbonstar.operators.lookup import lookup, narrowed
 from carbonstar.plans.sizing import fits_broadcast, has_frequent_key, never_broadcast
 
 
@@ -43,9 +43,10 @@ def tally(
     if staff is None or fits_broadcast(staff):
         return _measured(attach(facts, by, staff=staff, **others), by)
 
-    own = ["id_personnel", *(name for name in by if name not in staff.columns)]
-    members = _counted(narrowed(staff, facts, ["id_personnel"]), "id_personnel", by)
-    joined = _measured(attach(facts, own, **others), own).join(members, "id_personnel")
+    employee = ["id_personnel"]
+    own = [*employee, *(name for name in by if name not in staff.columns)]
+    members = _counted(narrowed(staff, facts, employee), employee, by)
+    joined = _measured(attach(facts, own, **others), own).join(members, employee)
     multiplied = {name: F.expr(f"{name} * copies") for name in ("facts", "priced", "kg")}
     return roll_up(joined.withColumns(multiplied), by)
 
@@ -75,13 +76,12 @@ def attach(
     if they are small. Where a join shuffles, adaptive execution splits its hot keys.
     """
     rows = facts.selectExpr("*", "1L AS weight")
-    for dimension, key in ((days, "date_id"), (staff, "id_personnel")):
-        if dimension is not None:
-            counted = _counted(dimension, key, columns)
-            rows = _weigh(rows, F.broadcast(counted) if fits_broadcast(dimension) else counted, key)
+    if days is not None:
+        rows = _join_dimension(rows, days, ["date_id"], columns)
+    if staff is not None:
+        rows = _join_dimension(rows, staff, ["id_personnel"], columns)
     if details is not None:
-        how = "left" if keep_unmatched else "inner"
-        rows = _weigh(rows, _details_for(facts, details, columns), "id_emission", how)
+        rows = _join_details(rows, facts, details, columns, "left" if keep_unmatched else "inner")
     return rows
 
 
@@ -99,28 +99,39 @@ def _measured(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _details_for(facts: DataFrame, details: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _join_dimension(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], columns: Sequence[str]
+) -> DataFrame:
+    counted = _counted(dimension, keys, columns)
+    if fits_broadcast(dimension):
+        return _weighted(rows.join(F.broadcast(counted), keys))
+    return _weighted(lookup(rows, counted.dropna(subset=keys), keys))
+
+
+def _join_details(
+    rows: DataFrame, facts: DataFrame, details: DataFrame, columns: Sequence[str], how: str
+) -> DataFrame:
     """Details are about as long as the facts, so counting their copies would cost a large shuffle.
 
     It is spent only where a sample finds a frequent key. Small inputs need not even be sampled.
     """
-    key = "id_emission"
-    details = details.select(*_in_use(details, key, columns))
-    small = fits_broadcast(facts) and fits_broadcast(details)
-    matching = details if small else narrowed(details, facts, [key])
-    if not small and has_frequent_key(details, key):
-        return _counted(matching, key, columns)
-    return never_broadcast(matching.selectExpr("*", "1L AS copies"))
+    keys = [name for name in ("id_emission", "kind") if name in details.columns]
+    details = matching = details.select(*_in_use(details, keys, columns))
+    if not (fits_broadcast(facts) and fits_broadcast(details)):
+        matching = narrowed(details, facts, keys)
+        if has_frequent_key(details, "id_emission"):
+            counted = _counted(matching.dropna(subset=keys), keys, columns)
+            return _weighted(lookup(rows, never_broadcast(counted), keys, how))
+    return rows.join(never_broadcast(matching), keys, how)
 
 
-def _counted(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    return dimension.groupBy(*_in_use(dimension, key, columns)).agg(F.expr("count(*) AS copies"))
+def _counted(dimension: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
+    return dimension.groupBy(*_in_use(dimension, keys, columns)).agg(F.expr("count(*) AS copies"))
 
 
-def _in_use(dimension: DataFrame, key: str, columns: Sequence[str]) -> list[str]:
-    return [name for name in dimension.columns if name == key or name in columns]
+def _in_use(dimension: DataFrame, keys: list[str], columns: Sequence[str]) -> list[str]:
+    return [name for name in dimension.columns if name in keys or name in columns]
 
 
-def _weigh(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    joined = rows.join(counted, key, how)
+def _weighted(joined: DataFrame) -> DataFrame:
     return joined.withColumn("weight", F.expr("weight * coalesce(copies, 1)")).drop("copies")

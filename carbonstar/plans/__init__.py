@@ -1 +1 @@
-"""Choices about how a job runs: what may be broadcast, and where lineage is cut."""
+"""Choices about how a job runs: what may be broadcast, where lineage is cut, what runs at once."""

@@ -54,15 +54,14 @@ def impact_batch(spark: SparkSession, source: Source = None) -> DataFrame:
     )
 
     cell = ["kind", "category", "job", "office"]
-    scope = {"staff": star.selected_staff(None, None), "days": star.days()}
-    missions = star.selected_missions(None).withColumnRenamed("mission_type", "category")
-    equipment = star.equipment.withColumnRenamed("equipment_type", "category")
-    trips = tally(star.trips, [*cell, "day"], details=missions, **scope)
-    purchases = tally(star.purchases, [*cell, "day"], details=equipment, **scope)
-
-    totals = period_totals(
-        asked, trips.union(purchases), cell=cell, measures=["kg"], by=["request_id"]
+    daily = tally(
+        star.trips_and_purchases,
+        [*cell, "day"],
+        staff=star.selected_staff(None, None),
+        days=star.days(),
+        details=star.activities,
     )
+    totals = period_totals(asked, daily, cell=cell, measures=["kg"], by=["request_id"])
     return requests.join(totals, "request_id", "left").select(
         "request_id", tonnes_or_zero("kg").alias("total_t")
     )
@@ -81,7 +80,10 @@ def top_mission_types_batch(spark: SparkSession, source: Source = None) -> DataF
         days=star.days(),
         details=star.missions,
     )
-    answered = asked.withColumnRenamed("start_date", "month_start").join(monthly, cell)
+    # Spark underestimates rows that were exploded from lists, and might broadcast ``asked``.
+    answered = asked.withColumnRenamed("start_date", "month_start").join(
+        monthly.hint("shuffle_hash"), cell
+    )
     totals = roll_up(answered, ["request_id", "top_n", "mission_type"])
     return (
         ranked(totals, "kg", "mission_type", within=["request_id"])
@@ -153,14 +155,14 @@ def resolved_requests(star: Star, *forms: str) -> DataFrame:
     selects_missions = form.isin(MISSION_FORM, AGE_FORM)
     means_a_month = form == TOP_TYPES_FORM
     first_day, last_day = month_bounds("start_date")
-    one_equipment_type = F.when(form == EQUIPMENT_FORM, F.array_compact(F.array(F.get(categories, 0))))
+    first_category = F.array_compact(F.array(F.get(categories, 0)))
     staff_widens = selects_staff & (widens(jobs, scope.jobs) | widens(offices, scope.offices))
 
     return (requests.where(form.isin(*forms)) if forms else requests).withColumns(
         {
-            "categories": F.when(
+            "categories": F.when(form == EQUIPMENT_FORM, first_category).when(
                 selects_missions, resolved(categories, scope.mission_types)
-            ).otherwise(one_equipment_type),
+            ),
             "jobs": F.when(selects_staff, resolved(jobs, scope.jobs)),
             "offices": F.when(selects_staff, resolved(offices, scope.offices)),
             "start_date": F.when(means_a_month, first_day).otherwise(F.col("start_date")),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonstar.plans.lineage import checkpointed, fresh_folder
+from carbonstar.plans.parallel import side_by_side
 from carbonstar.reports import panels
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import current_release, new_release
@@ -84,8 +85,11 @@ def write_snapshot(spark: SparkSession, star: Star, path: str) -> None:
         "destinations": panels.most_visited(destinations, within=["office"]),
     }
     with new_release(spark, path) as folder:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{folder}/{name}", partitionBy="office")
+
+        def write(name: str) -> None:
+            tables[name].write.parquet(f"{folder}/{name}", partitionBy="office")
+
+        side_by_side(spark, write, tables)
 
 
 def read_snapshot(
@@ -93,11 +97,13 @@ def read_snapshot(
 ) -> dict[str, DataFrame]:
     """The panel tables of the last complete snapshot, optionally only one office's rows."""
     folder = current_release(spark, path)
-    wanted = F.lit(True) if office is None else F.col("office") == office
-    return {
-        name: spark.read.schema(f"{schema}, office string").parquet(f"{folder}/{name}").where(wanted)
+    tables = {
+        name: spark.read.schema(f"{schema}, office string").parquet(f"{folder}/{name}")
         for name, schema in SNAPSHOT_SCHEMAS.items()
     }
+    if office is None:
+        return tables
+    return {name: rows.where(F.col("office") == office) for name, rows in tables.items()}
 
 
 def _as_panel_rows(

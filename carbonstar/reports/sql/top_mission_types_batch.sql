@@ -1,5 +1,6 @@
 SELECT request_id,
-       row_number() OVER (PARTITION BY request_id ORDER BY sum(kg) DESC, mission_type)::INT AS place,
+       row_number() OVER (PARTITION BY request_id ORDER BY sum(kg) DESC, mission_type)::INT
+           AS place,
        mission_type, sum(kg) / 1000 AS total_t
 FROM trips JOIN missions USING (id_emission) JOIN staff USING (id_personnel)
 JOIN calendar USING (date_id)

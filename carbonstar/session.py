@@ -10,6 +10,7 @@ SETTINGS = {
     # Joins that keep every fact rely on adaptive execution to split a hot key over tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Results do not depend on the time zone; this only sets how timestamps are shown.

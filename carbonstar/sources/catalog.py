@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonstar.functions.parsing import parse_day, parse_kg
+from carbonstar.plans.parallel import side_by_side
 from carbonstar.sources import schemas
 from carbonstar.sources.star import Source, Star, open_star
 
@@ -56,10 +57,10 @@ class Catalog:
         """
         if self._star is None or force:
             star = self._source.reopened()
-            tables = {name: star.table(name) for name in self._names}
+            tables = side_by_side(self._spark, star.table, self._names)
             # Spark finds cached rows by path, so the old ones must go before the new are cached.
             self.close()
-            for name, rows in tables.items():
+            for name, rows in zip(self._names, tables):
                 if self._cache:
                     rows.persist()
                 _with_typed_twins(rows).createOrReplaceTempView(VIEWS[name])

@@ -18,13 +18,18 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (date_id, date_emission))
 )
 SELECT table_name, column_name,
-       count(*) AS row_count,
-       count(*) - count(cell) AS null_count,
+       count(present) AS row_count,
+       count(present) - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count,
        coalesce(sum(length(cell)), 0)::BIGINT AS char_count,
        count(cell) FILTER (column_name = 'kg_co2e' AND kg IS NULL
            OR column_name IN ('dt_naiss', 'date_emission') AND parsed IS NULL) AS unreadable
-FROM (SELECT table_name, column_name, nullif(cell, '') AS cell FROM cells)
+FROM (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE starts_with(table_name, 'dim_') AND data_type = 'VARCHAR'
+)
+LEFT JOIN (SELECT table_name, column_name, nullif(cell, '') AS cell, true AS present FROM cells)
+    USING (table_name, column_name)
 LEFT JOIN amounts ON cell = kg_co2e
 LEFT JOIN dates ON cell = raw
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- The typed tables on which every definition is written.
 WITH split_lines AS (
     SELECT *, if(regexp_full_match(unmarked, '("[^"]*"|[^";]*)(;("[^"]*"|[^";]*))*'),
-                 [trim(f, '"') FOR f IN regexp_extract_all(unmarked || ';', '("[^"]*"|[^";]*);', 1)],
+                 [trim(f, '"')
+                  FOR f IN regexp_extract_all(unmarked || ';', '("[^"]*"|[^";]*);', 1)],
                  NULL) AS fields
     FROM (
         SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,

@@ -45,7 +45,10 @@ class Star:
     """
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], scope: Scope = Scope(), root: str | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        scope: Scope = Scope(),
+        root: str | None = None,
     ) -> None:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}

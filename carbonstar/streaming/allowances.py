@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.functions.dates import SECONDS_PER_DAY, time_slot
+from carbonstar.functions.dates import SECONDS_PER_HOUR, time_slot
 from carbonstar.functions.measures import tonnes
+from carbonstar.operators.lookup import lookup
 from carbonstar.operators.running import running_totals
 from carbonstar.operators.star_join import tally
 from carbonstar.plans.lineage import written
@@ -26,20 +27,21 @@ class AllowanceAlerts(StreamJob):
     """
 
     allowance_kg = 20_000
+    # An account with more arrivals than this in a year is summed hour by hour, in many tasks.
+    arrivals_per_task = 100_000
 
     def apply(self, batch: DataFrame, number: int) -> None:
         history = self.table("arrivals", partition_by="year")
         if lacks(history, number):
-            history.append(self._arrivals(batch).withColumn("batch", F.lit(number)), applied(number))
+            new = self._arrivals(batch).withColumn("batch", F.lit(number))
+            history.append(new, applied(number))
 
         alerts = self.table("alerts", partition_by="year")
         if lacks(alerts, number):
             years = history.last_written
             arrivals = history.read(years)
-            at_risk = f"max(batch) = {number} AND sum(greatest(kg, 0)) > {self.allowance_kg}"
-            judged = arrivals.groupBy(*_ACCOUNT).agg(F.expr(f"{at_risk} AS at_risk"))
-            revised = written(judged.where("at_risk"), "revised-accounts")
-            rows = self._crossings(arrivals.join(revised, _ACCOUNT, "left_semi"))
+            revised = written(self._at_risk(arrivals, number), "accounts")
+            rows = self._crossings(lookup(arrivals, revised, _ACCOUNT))
             if alerts.exists:
                 rows = rows.unionByName(alerts.read(years).join(revised, _ACCOUNT, "left_anti"))
             alerts.replace(rows, years, applied(number))
@@ -52,13 +54,21 @@ class AllowanceAlerts(StreamJob):
         arrivals = tally(trips, [*_ACCOUNT, "loaded_at"], days=self.star.days())
         return arrivals.where("kg IS NOT NULL").select(*_ACCOUNT, "loaded_at", "kg")
 
+    def _at_risk(self, arrivals: DataFrame, number: int) -> DataFrame:
+        judged = arrivals.groupBy(*_ACCOUNT).agg(
+            F.expr(f"max(batch) = {number} AS touched"),
+            F.expr(f"sum(kg) FILTER (WHERE kg > 0) > {self.allowance_kg} AS could_cross"),
+            F.expr(f"count(*) > {self.arrivals_per_task} AS busy"),
+        )
+        return judged.where("touched AND could_cross").select(*_ACCOUNT, "busy")
+
     def _crossings(self, arrivals: DataFrame) -> DataFrame:
-        """Rows of one instant count together. Each day is summed apart, which spreads an account."""
+        """Rows of one instant count together, even if they came in different batches."""
         running = running_totals(
-            arrivals.groupBy(*_ACCOUNT, "loaded_at").agg(F.sum("kg").alias("kg")),
+            arrivals.groupBy(*_ACCOUNT, "busy", "loaded_at").agg(F.sum("kg").alias("kg")),
             ["kg"],
             order=["loaded_at"],
-            block=time_slot("loaded_at", SECONDS_PER_DAY),
+            block=F.when(F.col("busy"), time_slot("loaded_at", SECONDS_PER_HOUR)),
             within=_ACCOUNT,
         )
         return (

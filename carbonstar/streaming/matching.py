@@ -30,7 +30,8 @@ class CorrectionMatch(StreamJob):
     feeds = (FACTS, CORRECTIONS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        loaded = batch.dropna(subset=[*BOOKING, "loaded_at"]).select(*BOOKING, "loaded_at", "kg_co2e")
+        fact_key = [*BOOKING, "loaded_at"]
+        loaded = batch.dropna(subset=fact_key).select(*fact_key, "kg_co2e")
         issued = usable_corrections(batch).drop("loaded_at", "date_id")
         facts = self._stored("facts", loaded, "loaded_at", number)
         corrections = self._stored("corrections", issued, "issued_at", number)

@@ -77,7 +77,9 @@ SMALL_STAR = {
 _AMOUNTS = ["5", "250", "250.0", "500", "750.005", "1000", "3000", "1.5E3", " 20 ", "-250", "0"]
 _ODD_AMOUNTS = [None, "", " ", "12,5", "NaN", "3 kg", "\t7", "1e12", ".5", "0.0000005", "-9000"]
 _CITIES = ["Lima", "Oslo", "Tokyo", "Bogotá"]
-_ODD_CITIES = [None, "", "lima", "Bogota\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}urich", "\U0001d419urich", 'a;"b"\\']
+_ODD_CITIES = [None, "", "lima", "Bogota\N{COMBINING ACUTE ACCENT}", 'a;"b"\\']
+# These two sort one way by code point and the other way in UTF-16.
+_ODD_CITIES += ["\N{FULLWIDTH LATIN CAPITAL LETTER Z}ug", "\N{MATHEMATICAL BOLD CAPITAL Z}ug"]
 _HEADERS = [
     "id_emission;type_emission;id_personnel;date_id;kg_co2e",
     '\N{BYTE ORDER MARK}"KG_CO2E";DATE_ID;note;ID_EMISSION;type_emission;ID_PERSONNEL',
@@ -97,7 +99,8 @@ def awkward_tables(seed: int, facts: int = 1500) -> dict[str, list[tuple]]:
         return mostly([f"{prefix}{n}" for n in range(count)], [None, "", f" {prefix}1", "unknown"])
 
     def keys_with_repeats(prefix: str, count: int) -> list:
-        return [f"{prefix}{n}" for n in range(count)] + [key(prefix, count) for _ in range(count // 4)]
+        repeats = [key(prefix, count) for _ in range(count // 4)]
+        return [f"{prefix}{n}" for n in range(count)] + repeats
 
     def day():
         return date(2022, 11, 1) + timedelta(days=rng.randrange(850))
@@ -121,7 +124,8 @@ def awkward_tables(seed: int, facts: int = 1500) -> dict[str, list[tuple]]:
         )
 
     def some(values):
-        return mostly([rng.sample(values, k) for k in (1, 1, 2, 3)], [None, [], [None], ["nothing"]])
+        selections = [rng.sample(values, size) for size in (1, 1, 2, 3)]
+        return mostly(selections, [None, [], [None], ["nothing"]])
 
     def with_copies(rows: list[tuple]) -> list[tuple]:
         rows = rows + rng.sample(rows, len(rows) // 8)
@@ -133,24 +137,28 @@ def awkward_tables(seed: int, facts: int = 1500) -> dict[str, list[tuple]]:
     def correction(number: int) -> tuple:
         *booking, _, _, loaded_at = rng.choice(fact_rows[:150])
         issued_at = loaded_at + timedelta(hours=rng.choice([-12, 0, 12, 360, 720, 732]))
-        return (number, issued_at, mostly(["upsert", "delete"], [None, "Upsert"]), *booking, *fact()[3:])
+        change_kind = mostly(["upsert", "delete"], [None, "Upsert"])
+        return (number, issued_at, change_kind, *booking, *fact()[3:])
 
     def change(number: int) -> tuple:
         effective = mostly([date(2023, month, 1) for month in (2, 6, 11)] + [day()], [None])
-        return (number, utc(f"2024-01-0{rng.randint(1, 3)}"), key("P", 45), effective, office(), job())
+        recorded_at = utc(f"2024-01-0{rng.randint(1, 3)}")
+        return (number, recorded_at, key("P", 45), effective, office(), job())
 
     def request(number: int) -> tuple:
         form = rng.choice(
             ["equipment_impact", "mission_impact", "top_mission_types"]
             + ["mean_traveller_age", "office_ranking", "retired_form"]
         )
-        start, end = mostly([sorted([day(), day()])], [(day(), day()), (None, day()), (day(), None)])
+        period = mostly([sorted([day(), day()])], [(day(), day()), (None, day()), (day(), None)])
         return (
-            *(number, instant(), form),
+            number,
+            instant(),
+            form,
             some(EQUIPMENT_TYPES + ("Tablette",) if form == "equipment_impact" else MISSION_TYPES),
             some(JOBS),
             some((*OFFICES, "paris", "New York", None)),
-            *(start, end),
+            *period,
             rng.choice(["all", "mission", "materiel", PURCHASE, None]),
             rng.choice([None, -1, 0, 1, 2, 10]),
         )

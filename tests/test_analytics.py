@@ -28,7 +28,9 @@ from tests.support import (
 
 
 def circles_by_brute_force(root: str) -> list[tuple]:
-    trips = query(root, "SELECT id_emission, id_personnel, kg FROM trips WHERE id_personnel NOTNULL")
+    trips = query(
+        root, "SELECT id_emission, id_personnel, kg FROM trips WHERE id_personnel IS NOT NULL"
+    )
     companions, emitted = defaultdict(set), Counter()
     for trip, employee, kg in trips:
         companions[trip].add(employee)

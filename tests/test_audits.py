@@ -31,13 +31,14 @@ def test_validation_splits_the_facts_into_two_tables(spark, small_root, tmp_path
             ("Z1", ["unknown_kind"]),
         ],
     )
-    assert spark.read.parquet(f"{current_release(spark, str(tmp_path))}/verdict=clean").count() == 14
+    clean = spark.read.parquet(f"{current_release(spark, str(tmp_path))}/verdict=clean")
+    assert clean.count() == 14
 
 
 def test_suggestions_come_only_from_the_columns_own_list(spark):
     star = star_of(
         spark,
-        staff=[("P1", "Los-Angeles", "H.R.D."), ("P2", "Los-Angeles", "HRD"), ("P3", None, "paris")],
+        staff=[("1", "Los-Angeles", "H.R.D."), ("2", "Los-Angeles", "HRD"), ("3", None, "paris")],
         missions=[("M1", "Conference"), ("M2", "Séminaire")],
         equipment=[("E1", "E\N{COMBINING ACUTE ACCENT}cran "), ("E2", "")],
         facts=[("M1", TRIP), ("E1", "Matériel informatique"), ("E2", "materiel")],
@@ -76,7 +77,8 @@ def test_a_draw_that_falls_exactly_between_two_facts_takes_the_first(spark):
 
 
 def test_a_heavy_fact_is_drawn_in_proportion_among_facts_of_one_instant(spark):
-    facts = [(f"M{n}", TRIP, "P", "D", "1") for n in range(3_000)] + [("M5x", TRIP, "P", "D", "1000")]
+    facts = [(f"M{n}", TRIP, "P", "D", "1") for n in range(3_000)]
+    facts.append(("M5x", TRIP, "P", "D", "1000"))
     drawn = rows_of(audit_sample(spark, star_of(spark, facts=facts)))
     assert sorted(row[0] for row in drawn) == list(range(1, 201))
     assert Counter(row[1] for row in drawn).most_common(2)[0] == ("M5x", 50)

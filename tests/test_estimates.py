@@ -6,7 +6,6 @@ import math
 
 import pytest
 
-from carbonstar import open_star
 from carbonstar.domain import TRIP
 from carbonstar.estimates.samples import sampled, sampled_footprint_estimate
 from carbonstar.estimates.sketches import (
@@ -17,7 +16,15 @@ from carbonstar.estimates.sketches import (
 )
 from carbonstar.sources.schemas import FACTS
 from carbonstar.sources.store import Table
-from tests.support import assert_same_rows, data_folder, query, rows_of, star_of, write_root
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    query,
+    rows_of,
+    settings,
+    star_of,
+    write_root,
+)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -35,7 +42,8 @@ def test_distinct_travellers_are_within_three_percent(spark, root, tmp_path):
            WHERE day IS NOT NULL GROUP BY ALL""",
     )
     found = rows_of(approx_distinct_travellers(spark, root, str(tmp_path)))
-    for (*cell, estimate), (*exact_cell, travellers) in zip(sorted(found), sorted(exact), strict=True):
+    pairs = zip(sorted(found), sorted(exact), strict=True)
+    for (*cell, estimate), (*exact_cell, travellers) in pairs:
         assert cell == exact_cell
         assert abs(estimate - travellers) <= max(1, 0.03 * travellers)
     assert_same_rows(pooled_travellers(Table(spark, tmp_path).read()), found)
@@ -79,9 +87,16 @@ def test_frequent_journeys_are_all_found(spark, root):
     assert_frequent_journeys(spark, root)
 
 
+def test_frequent_journeys_cope_with_empty_partitions(spark, awkward_root, empty_root):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_frequent_journeys(spark, awkward_root)
+    assert_frequent_journeys(spark, empty_root)
+
+
 def test_a_thinly_spread_journey_is_found_among_more_pairs_than_the_sketch_holds(spark, tmp_path):
     facts = [("M", TRIP, "regular" if n % 500 == 0 else f"P{n}") for n in range(100_000)]
-    assert_frequent_journeys(spark, write_root(tmp_path, facts=facts, missions=[("M", None, "Lima")]))
+    root = write_root(tmp_path, facts=facts, missions=[("M", None, "Lima")])
+    assert_frequent_journeys(spark, root)
 
 
 def test_the_sampled_footprint_is_within_six_standard_errors(spark, root):
@@ -107,5 +122,6 @@ def test_the_estimate_and_its_error_follow_from_the_stored_sample(spark, tmp_pat
     found = sampled_footprint_estimate(spark, star, str(tmp_path))
     stored = Table(spark, tmp_path).read()
     n = stored.count()
-    assert_same_rows(found, [("PARIS", n, 30.0 * n, math.sqrt(90 * 9 * n)), ("BERLIN", 0, 0.0, 0.0)])
+    expected = [("PARIS", n, 10 * 3.0 * n, math.sqrt(90 * 3.0**2 * n)), ("BERLIN", 0, 0.0, 0.0)]
+    assert_same_rows(found, expected)
     assert_same_rows(sampled(star.table(FACTS).repartition(7), 10), stored)

@@ -60,7 +60,8 @@ def test_days_must_be_real_iso_dates(spark):
 
 def test_summing_in_parts_is_exact_beyond_the_range_of_whole_numbers(spark):
     rng = random.Random(3)
-    rows = [(Decimal(rng.randrange(-(10**17), 10**18)).scaleb(-6), rng.randint(1, 9)) for _ in range(500)]
+    milligrams = [rng.randrange(-(10**17), 10**18) for _ in range(500)]
+    rows = [(Decimal(mg).scaleb(-6), rng.randint(1, 9)) for mg in milligrams]
     facts = spark.createDataFrame([*rows, (None, 5)], "kg decimal(18,6), weight long")
     sums = facts.agg(
         measures.sum_kg(weight="weight"), measures.sum_kg("kg < 0"), measures.sum_kg("kg IS NULL")

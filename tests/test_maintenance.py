@@ -89,7 +89,8 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, star, awkward_root
 
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, star, sharded_store):
     before = set(open_fact_store(spark, sharded_store, star).read().inputFiles())
-    feed = frame(spark, CORRECTIONS, [(1, utc("2024-01-01"), "upsert", "new", TRIP, "P1", "D1", "5")])
+    upsert = (1, utc("2024-01-01"), "upsert", "new", TRIP, "P1", "D1", "5")
+    feed = frame(spark, CORRECTIONS, [upsert])
     merged = fact_corrections_merge(spark, star.with_table(CORRECTIONS, feed), sharded_store)
     assert len(before - set(merged.inputFiles())) == 1
 

@@ -84,7 +84,8 @@ def test_a_repeated_employee_multiplies_tonnes_but_not_the_headcount(spark):
         facts=[("M1", TRIP, "P1", "D1", "100")],
         staff=[("P1", "PARIS"), ("P1", "PARIS"), ("P1", "BERLIN"), (None, "LONDON")],
     )
-    assert rows_of(panels.office_footprint(spark, star).select("office", "employees", "total_t")) == [
+    footprint = panels.office_footprint(spark, star)
+    assert rows_of(footprint.select("office", "employees", "total_t")) == [
         ("PARIS", 1, 0.2),
         ("BERLIN", 1, 0.1),
         ("LONDON", 0, 0.0),

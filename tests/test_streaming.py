@@ -17,7 +17,12 @@ from carbonstar.streaming.allowances import AllowanceAlerts
 from carbonstar.streaming.feeds import read_feed
 from carbonstar.streaming.matching import CorrectionMatch
 from carbonstar.streaming.tables import FactIngest, PersonnelUpsert, stream_fact_ingest
-from carbonstar.streaming.totals import FeedHealth, MonthlyMissions, OfficeFootprint, TopDestinations
+from carbonstar.streaming.totals import (
+    FeedHealth,
+    MonthlyMissions,
+    OfficeFootprint,
+    TopDestinations,
+)
 from tests.support import arrow_table, assert_matches_sql, rows_of, star_of, stopped_at_commit, utc
 
 
@@ -76,6 +81,15 @@ def test_a_batch_that_is_repeated_after_its_commits_changes_nothing(
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_busy_accounts_get_the_same_alerts_when_summed_hour_by_hour(spark, awkward_root, tmp_path):
+    star = open_star(spark, awkward_root)
+    job = AllowanceAlerts(spark, star, tmp_path)
+    job.arrivals_per_task = 3
+    job.apply(star.table(FACTS), 0)
+    statement = definition("streaming", "stream_allowance_alerts")
+    assert_matches_sql(job.result(), awkward_root, statement)
+
+
 def test_late_rows_move_and_then_withdraw_an_alert(spark, tmp_path):
     job = AllowanceAlerts(spark, star_of(spark, calendar=[("D", "2024-01-01")]), tmp_path / "out")
 
