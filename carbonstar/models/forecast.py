@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from carbonstar.analytics.trends import listed_totals
 from carbonstar.domain import KINDS
 from carbonstar.functions.dates import month_label
-from carbonstar.functions.measures import ratio, sum_where, tonnes_or_zero, zero_filled
-from carbonstar.plans.lineage import checkpointed
+from carbonstar.functions.measures import ratio, tonnes_or_zero, zero_filled
+from carbonstar.plans.lineage import written
 from carbonstar.sources.star import Source, open_star
 
 HISTORY_MONTHS = 36
-# Growth from one year to the next is not extrapolated beyond these factors.
+# Growth from one year to the next is not extrapolated beyond halving or doubling.
 _MIN_GROWTH, _MAX_GROWTH = 0.5, 2.0
 
 
@@ -27,67 +27,77 @@ def monthly_emission_forecast(
 ) -> DataFrame:
     """Forecast and actual tonnes for every listed office and kind, from ``first_month`` on.
 
-    Only earlier days inform the forecast. Single offices are noisy, so season and growth are learnt
-    per kind from all offices together, and each office takes its share of the last two years.
+    Only earlier days inform the forecast. A single series is noisy, so each part of it is learnt
+    where there is most evidence: yearly growth per office from both kinds, and the season per kind
+    from all offices. A forecast is the season, times the office's share, times its growth.
     """
     star = open_star(spark, source)
     start = F.lit(first_month.replace(day=1))
-    series = checkpointed(
-        listed_totals(star, ["office", "kind", "month_start"]).select(
-            "office",
-            "kind",
-            F.months_between("month_start", start).cast("int").alias("step"),
-            tonnes_or_zero("kg").alias("actual_t"),
-        )
+    monthly = listed_totals(star, ["office", "kind", "month_start"]).select(
+        "office",
+        "kind",
+        F.months_between("month_start", start).cast("int").alias("step"),
+        tonnes_or_zero("kg").alias("actual_t"),
     )
-    history = series.where(F.col("step").between(-HISTORY_MONTHS, -1)).withColumn(
-        "actual_t", F.expr("greatest(actual_t, 0D)")
+    series = written(monthly, "series")
+    history = series.where(F.col("step").between(-HISTORY_MONTHS, -1)).selectExpr(
+        "office", "kind", "step", "greatest(actual_t, 0D) AS t"
     )
+    # Every past month as it would be at its office's size of today.
+    level = history.join(_yearly_growth(history), "office").withColumn(
+        "t", F.expr("t * pow(growth, -step / 12)")
+    )
+
     horizon = (
         spark.range(months, numPartitions=1)
-        .selectExpr("int(id) AS step")
+        .selectExpr("int(id) AS step", "int(id % 12) AS season")
         .withColumn("kind", F.explode(F.lit(list(KINDS))))
         .withColumn("office", F.explode(F.lit(list(star.scope.offices))))
     )
+    forecast = F.expr("coalesce(season_t, usual_t) * share * pow(growth, step / 12)")
     return (
-        horizon.join(_company_forecast(history, months), ["kind", "step"], "left")
-        .join(_office_shares(history), ["office", "kind"], "left")
+        horizon.join(_seasons(level), ["kind", "season"], "left")
+        .join(_office_shares(level), ["office", "kind"], "left")
         .join(series, ["office", "kind", "step"], "left")
         .select(
             "office",
             "kind",
             month_label(F.add_months(start, "step")).alias("month"),
             zero_filled("actual_t").alias("actual_t"),
-            zero_filled(F.col("company_t") * F.col("share")).alias("forecast_t"),
+            zero_filled(forecast).alias("forecast_t"),
         )
     )
 
 
-def _company_forecast(history: DataFrame, months: int) -> DataFrame:
-    """Per kind and step: the mean of the same month in earlier years, each grown to the present.
-
-    A month that has not been seen yet gets the mean of all months.
-    """
-    totals = history.groupBy("kind", "step").agg(F.sum("actual_t").alias("t"))
-    a_year_earlier = Window.partitionBy("kind").orderBy("step").rangeBetween(-12, -12)
-    compared = totals.withColumn("earlier_t", F.sum("t").over(a_year_earlier))
-    growth = ratio(sum_where(F.col("earlier_t").isNotNull(), "t"), F.sum("earlier_t"))
-    trends = compared.groupBy("kind").agg(F.coalesce(growth, F.lit(1.0)).alias("growth"))
-
-    bounded_growth = f"least(greatest(growth, {_MIN_GROWTH}D), {_MAX_GROWTH}D)"
-    grown = f"t * pow({bounded_growth}, (step - past) / 12)"
+def _yearly_growth(history: DataFrame) -> DataFrame:
+    """Per office: its months against the same months a year earlier; 1 without a second year."""
+    observed = """try_divide(
+        sum(t) FILTER (WHERE step >= first_step + 12), sum(t) FILTER (WHERE step < -12)
+    )"""
+    bounded = f"least(greatest(coalesce({observed}, 1), {_MIN_GROWTH}), {_MAX_GROWTH})"
     return (
-        totals.withColumnRenamed("step", "past")
-        .join(trends, "kind")
-        .withColumn("step", F.explode(F.lit(list(range(months)))))
-        .groupBy("kind", "step")
-        .agg(F.expr(f"coalesce(avg({grown}) FILTER (WHERE (step - past) % 12 = 0), avg(t))"))
-        .toDF("kind", "step", "company_t")
+        history.withColumn("first_step", F.min("step").over(Window.partitionBy("office")))
+        .groupBy("office")
+        .agg(F.expr(f"{bounded} AS growth"))
     )
 
 
-def _office_shares(history: DataFrame) -> DataFrame:
-    last_two_years = history.where("step >= -24")
-    recent = last_two_years.groupBy("office", "kind").agg(F.sum("actual_t").alias("t"))
-    share = ratio("t", F.sum("t").over(Window.partitionBy("kind")))
-    return recent.select("office", "kind", share.alias("share"))
+def _seasons(level: DataFrame) -> DataFrame:
+    """Per kind and month of the year: the mean tonnes of all offices together."""
+    seasons = level.groupBy("kind", F.expr("pmod(step, 12) AS season"))
+    return seasons.agg(F.expr("sum(t) / count(DISTINCT step) AS season_t"))
+
+
+def _office_shares(level: DataFrame) -> DataFrame:
+    """Each office's share of a kind, and the kind's mean month for seasons not seen yet."""
+    kind = Window.partitionBy("kind")
+    totals = level.groupBy("office", "kind", "growth").agg(
+        F.sum("t").alias("t"), (-F.min("step")).alias("months")
+    )
+    return totals.select(
+        "office",
+        "kind",
+        "growth",
+        ratio("t", F.sum("t").over(kind)).alias("share"),
+        ratio(F.sum("t").over(kind), F.max("months").over(kind)).alias("usual_t"),
+    )
