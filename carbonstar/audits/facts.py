@@ -11,9 +11,9 @@ from carbonstar.functions.parsing import parse_kg
 from carbonstar.operators.lookup import flag_known, lookup
 from carbonstar.plans.lineage import fresh_folder
 from carbonstar.plans.sizing import never_broadcast
-from carbonstar.sources.schemas import BOOKING, FACT_COLUMNS, FACTS
+from carbonstar.sources.schemas import BOOKING, FACT_COLUMNS, FACTS, SCHEMAS
 from carbonstar.sources.star import Source, Star, open_star
-from carbonstar.sources.store import new_release
+from carbonstar.sources.store import current_release, new_release
 
 
 def fact_validation(
@@ -21,8 +21,8 @@ def fact_validation(
 ) -> DataFrame:
     """Split the facts into a clean table and a quarantine table, and return the quarantine.
 
-    One pass writes both tables, as ``verdict=clean`` and ``verdict=quarantine`` of one release. It
-    is published only if the two together hold as many rows as the input.
+    One pass writes both tables, which ``read_validated`` reads. They are published together, and
+    only if they hold as many rows as the input.
     """
     star = open_star(spark, source)
     judged = with_faults(star).withColumn(
@@ -30,11 +30,23 @@ def fact_validation(
     )
     with new_release(spark, out or fresh_folder(spark, "validation")) as folder:
         judged.write.parquet(folder, partitionBy="verdict")
-        stored = spark.read.schema(judged.schema).parquet(folder)
-        read, kept = star.table(FACTS).count(), stored.count()
-        if read != kept:
-            raise RuntimeError(f"validation read {read} facts but stored {kept} in {folder}")
-    return stored.where("verdict = 'quarantine'").select(*FACT_COLUMNS, "faults")
+        clean, quarantine = _validated_in(spark, folder)
+        read, stored = star.table(FACTS).count(), clean.count() + quarantine.count()
+        if read != stored:
+            raise RuntimeError(f"validation read {read} facts but stored {stored} in {folder}")
+    return quarantine.drop("loaded_at")
+
+
+def read_validated(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The clean table and the quarantine table of the last validation."""
+    return _validated_in(spark, current_release(spark, path))
+
+
+def _validated_in(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    schema = f"{SCHEMAS[FACTS].toDDL()}, faults array<string>, verdict string"
+    judged = spark.read.schema(schema).parquet(folder)
+    clean = judged.where("verdict = 'clean'").drop("verdict", "faults")
+    return clean, judged.where("verdict = 'quarantine'").drop("verdict")
 
 
 def with_faults(star: Star) -> DataFrame:

@@ -28,12 +28,7 @@ def employee_segments(
     employees = checkpointed(_habits(open_star(spark, source)))
     located = employees.withColumn("point", _standardised(employees))
     centres = sorted(_centres(located, segments, starts), key=sum)
-    distances = (
-        " + ".join(f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centre))
-        for centre in centres
-    )
-    measured = located.selectExpr("*", f"array({', '.join(distances) or '0D'}) AS distances")
-    return measured.selectExpr(
+    return located.withColumn("distances", _distances(centres)).selectExpr(
         "id_personnel", *HABITS, "int(array_position(distances, array_min(distances))) AS segment"
     )
 
@@ -76,4 +71,18 @@ def _centres(located: DataFrame, segments: int, starts: int) -> list[list[float]
 
     models = side_by_side(located.sparkSession, fit, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in tightest.clusterCenters()]
+    sized = zip(tightest.clusterCenters(), tightest.summary.clusterSizes)
+    centres = [centre.tolist() for centre, size in sized if size]
+    # k-means can leave a segment empty. The worst served point then founds it.
+    while len(centres) < segments:
+        centres.append(points.orderBy(F.array_min(_distances(centres)).desc()).first().point)
+    return centres
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    """The squared distance from ``point`` to each centre."""
+    squares = (
+        " + ".join(f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centre))
+        for centre in centres
+    )
+    return F.array(*map(F.expr, squares)).cast("array<double>")

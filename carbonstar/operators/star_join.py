@@ -20,6 +20,8 @@ from carbonstar.functions.measures import sum_kg
 from carbonstar.operators.lookup import lookup, narrowed
 from carbonstar.plans.sizing import fits_broadcast, has_frequent_key, never_broadcast
 
+_MAX_NAMED_DAYS = 800
+
 
 def tally(
     facts: DataFrame,
@@ -77,7 +79,7 @@ def attach(
     """
     rows = facts.selectExpr("*", "1L AS weight")
     if days is not None:
-        rows = _join_dimension(rows, days, ["date_id"], columns)
+        rows = _join_dimension(_scanning_only(days, rows), days, ["date_id"], columns)
     if staff is not None:
         rows = _join_dimension(rows, staff, ["id_personnel"], columns)
     if details is not None:
@@ -99,6 +101,20 @@ def _measured(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _scanning_only(days: DataFrame, facts: DataFrame) -> DataFrame:
+    """Name the date keys of a short period in a filter, which unlike a join reaches the scan.
+
+    Facts are stored roughly in order of arrival, so most Parquet row groups hold none of the keys
+    and are skipped unread. That is worth a look at the calendar only if the facts are large.
+    """
+    if fits_broadcast(facts):
+        return facts
+    keys = days.select("date_id").take(_MAX_NAMED_DAYS + 1)
+    if len(keys) > _MAX_NAMED_DAYS:
+        return facts
+    return facts.where(F.col("date_id").isin([key for (key,) in keys if key is not None]))
+
+
 def _join_dimension(
     rows: DataFrame, dimension: DataFrame, keys: list[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonstar.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,9 +46,11 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, for a result that a large table is then joined to.
 
     Unlike a checkpoint, the files have a known size. Spark can therefore broadcast them if they
-    are small, without first shuffling the large side to find out.
+    are small, without first shuffling the large side to find out. The folder is made here, under a
+    random name, and lasts until the application ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
     rows.write.parquet(path)
+    Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

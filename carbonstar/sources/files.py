@@ -26,6 +26,10 @@ class Location:
         entries = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for scratch that it has made."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -177,10 +177,9 @@ class Star:
 
     def days(self, period: Period | None = None) -> DataFrame:
         """Calendar rows with a readable day, optionally only those of a period."""
-        day = F.col("day")
-        return self.calendar.where(
-            day.between(period.start, period.end) if period else day.isNotNull()
-        )
+        if period is None:
+            return self.calendar.where("day IS NOT NULL")
+        return self.calendar.where(f"day BETWEEN DATE '{period.start}' AND DATE '{period.end}'")
 
     def with_table(self, name: str, rows: DataFrame) -> Star:
         """The same star with one raw table swapped, such as the facts for one batch of them."""

@@ -34,14 +34,21 @@ class _Manifest:
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> _Manifest:
-        names = Location(spark, f"{path}/_versions").names()
-        if not names:
-            return cls()
-        return cls(**json.loads(Location(spark, f"{path}/_versions/{names[-1]}").read_text()))
+        """Versions have no gaps, so a few probes find the last of a stream's many thousands."""
+        version, step = 0, 1
+        while step:
+            if cls._file(spark, path, version + step).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return cls(**json.loads(cls._file(spark, path, version).read_text())) if version else cls()
 
     def publish(self, spark: SparkSession, path: str) -> None:
-        target = Location(spark, f"{path}/_versions/{self.version:012d}.json")
-        target.create_text(json.dumps(asdict(self)))
+        self._file(spark, path, self.version).create_text(json.dumps(asdict(self)))
+
+    @staticmethod
+    def _file(spark: SparkSession, path: str, version: int) -> Location:
+        return Location(spark, f"{path}/_versions/{version:012d}.json")
 
 
 def _new_folder() -> str:

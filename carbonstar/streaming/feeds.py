@@ -25,11 +25,13 @@ def read_feed(
 def replay(spark: SparkSession, star: Star, table: str, staging: str, batches: int) -> DataFrame:
     """Stream all rows of a stored table, unchanged, in about ``batches`` micro-batches.
 
-    A folder of enough Parquet files is streamed where it lies. Any other table is first cut into
-    files under ``staging``, once, so that a resumed stream finds the same files again.
+    A folder of enough Parquet files is streamed where it lies, and a resumed stream also takes in
+    its new files. Any other table is first cut into files under ``staging``, once, and a resumed
+    stream keeps to those.
     """
     rows, folder = star.table(table), f"{star.root}/{table}.parquet"
-    files = len(rows.inputFiles()) if star.root and Location(spark, folder).exists() else 0
+    in_place = star.root and Location(spark, folder).exists()
+    files = len(rows.inputFiles()) if in_place and not Location(spark, staging).exists() else 0
     if files < batches:
         folder = _cut_into_files(rows, staging, batches * _FILES_PER_BATCH)
         files = len(Location(spark, folder).names())

@@ -7,8 +7,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonstar.domain import PURCHASE, TRIP
 from carbonstar.functions.dates import utc_day
-from carbonstar.functions.measures import sum_where
+from carbonstar.functions.measures import sum_where, tonnes_or_zero
 from carbonstar.operators.lookup import flag_known
 from carbonstar.operators.star_join import attach
 from carbonstar.reports import panels
@@ -24,7 +25,11 @@ ALERT_PERCENT = 5
 
 
 class RunningTotals(StreamJob):
-    """Keeps the table ``totals``: one row per value of ``keys``, with the other columns summed."""
+    """Keeps the table ``totals``: one row per value of ``keys``, with the other columns summed.
+
+    A batch inserts new keys and adds to those it shares with the table. Earlier facts are never
+    read again, and the table is small enough to be published whole.
+    """
 
     keys: tuple[str, ...]
 
@@ -48,18 +53,23 @@ class RunningTotals(StreamJob):
 class OfficeFootprint(RunningTotals):
     """Headcount and tonnes per listed office."""
 
-    keys = ("office", "kind")
+    keys = ("office",)
 
     def totals_of(self, batch: Star, first: bool) -> DataFrame:
-        totals = panels.kind_totals(batch)
+        emitted = panels.kind_totals(batch).selectExpr(
+            "office",
+            f"IF(kind = '{TRIP}', kg, 0) AS mission_kg",
+            f"IF(kind = '{PURCHASE}', kg, 0) AS equipment_kg",
+            "kg AS total_kg",
+        )
         if first:
-            return totals.unionByName(panels.headcounts(batch), allowMissingColumns=True)
-        return totals
+            return panels.headcounts(batch).unionByName(emitted, allowMissingColumns=True)
+        return emitted
 
     def result(self) -> DataFrame:
-        totals = super().result()
-        staffed = totals.select("office", "employees")
-        return panels.footprints(staffed, totals.drop("employees")).drop("place")
+        parts = ("mission", "equipment", "total")
+        figures = (tonnes_or_zero(f"{part}_kg").alias(f"{part}_t") for part in parts)
+        return super().result().select("office", "employees", *figures)
 
 
 class MonthlyMissions(RunningTotals):

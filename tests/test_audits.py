@@ -6,15 +6,15 @@ from collections import Counter
 
 import pytest
 
+from carbonstar.audits import facts as facts_module
 from carbonstar.audits.closing import report_reconciliation
 from carbonstar.audits.dimensions import unlisted_value_audit
-from carbonstar.audits.facts import fact_validation
+from carbonstar.audits.facts import fact_validation, read_validated, with_faults
 from carbonstar.audits.outliers import amount_outliers
 from carbonstar.audits.sampling import audit_sample
 from carbonstar.domain import PURCHASE, TRIP
 from carbonstar.reports.forms import office_ranking
 from carbonstar.reports.panels import office_footprint
-from carbonstar.sources.store import current_release
 from tests.support import assert_same_rows, rows_of, star_of
 
 
@@ -31,8 +31,15 @@ def test_validation_splits_the_facts_into_two_tables(spark, small_root, tmp_path
             ("Z1", ["unknown_kind"]),
         ],
     )
-    clean = spark.read.parquet(f"{current_release(spark, str(tmp_path))}/verdict=clean")
-    assert clean.count() == 14
+    assert [table.count() for table in read_validated(spark, str(tmp_path))] == [14, 6]
+
+
+def test_a_validation_that_loses_facts_is_not_published(spark, small_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts_module, "with_faults", lambda star: with_faults(star).limit(19))
+    with pytest.raises(RuntimeError, match="read 20 facts but stored 19"):
+        fact_validation(spark, small_root, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_validated(spark, str(tmp_path))
 
 
 def test_suggestions_come_only_from_the_columns_own_list(spark):

@@ -1,35 +1,54 @@
-"""Every job with a SQL definition returns exactly what that definition states."""
+"""Every job with a SQL definition returns exactly what that definition states.
+
+On small data a job leaves most cores idle, so the jobs of a package are checked side by side.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from carbonstar.definitions import definition
-from carbonstar.jobs import PACKAGES, jobs_of
+from carbonstar.jobs import PACKAGES, Job, jobs_of
 from tests.support import NO_BROADCAST, assert_matches_sql, data_folder, settings
 
-DEFINED = [
-    pytest.param(job, definition(package, job.__name__), id=job.__name__)
+SQL_FILES = {path.stem for path in files("carbonstar").glob("*/sql/*.sql")} - {"typed_star"}
+DEFINED = {
+    package: defined
     for package in PACKAGES
-    for job in jobs_of(package)
-    if (files("carbonstar") / package / "sql" / f"{job.__name__}.sql").is_file()
-]
+    if (defined := [job for job in jobs_of(package) if job.__name__ in SQL_FILES])
+}
+
+
+def check_package(spark, subtests, package: str, root: str) -> None:
+    def check(job: Job) -> None:
+        assert_matches_sql(job(spark, root), root, definition(package, job.__name__))
+
+    # Jobs that register views under fixed names have to take turns.
+    with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
+        checks = {
+            job: (in_turn if job.__module__.endswith(".loaded") else together).submit(check, job)
+            for job in DEFINED[package]
+        }
+    for job, outcome in checks.items():
+        with subtests.test(job.__name__):
+            outcome.result()
 
 
-@pytest.mark.parametrize(("job", "statement"), DEFINED)
-def test_on_the_sample_data(spark, job, statement):
-    root = data_folder("sf0.001")
-    assert_matches_sql(job(spark, root), root, statement)
+@pytest.mark.parametrize("package", DEFINED)
+def test_on_the_sample_data(spark, subtests, package):
+    check_package(spark, subtests, package, data_folder("sf0.001"))
 
 
-@pytest.mark.parametrize(("job", "statement"), DEFINED)
-def test_on_awkward_data_planned_as_if_every_table_were_large(spark, awkward_root, job, statement):
+@pytest.mark.parametrize("package", DEFINED)
+def test_on_awkward_data_planned_as_if_every_table_were_large(
+    spark, subtests, awkward_root, package
+):
     with settings(spark, NO_BROADCAST):
-        assert_matches_sql(job(spark, awkward_root), awkward_root, statement)
+        check_package(spark, subtests, package, awkward_root)
 
 
 def test_every_definition_belongs_to_a_job():
-    defined = {path.name for path in files("carbonstar").glob("*/sql/*.sql")}
-    assert defined == {f"{case.id}.sql" for case in DEFINED} | {"typed_star.sql"}
+    assert {job.__name__ for jobs in DEFINED.values() for job in jobs} == SQL_FILES

@@ -13,7 +13,7 @@ from carbonstar.sources.profile import star_profile
 from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, MISSIONS, STAR_TABLES, text_columns
 from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.star import ROOT_VARIABLE
-from carbonstar.sources.store import Table
+from carbonstar.sources.store import Table, current_release, new_release
 from tests.support import assert_same_rows, frame, rows_of, stopped_at_commit
 
 HEADER = ";".join(FACT_COLUMNS)
@@ -123,6 +123,13 @@ def test_a_stopped_write_leaves_the_previous_table(spark, tmp_path):
     assert len(table.unused_folders()) == 1
 
 
+def test_the_latest_of_many_releases_is_current(spark, tmp_path):
+    for _ in range(20):
+        with new_release(spark, str(tmp_path)) as folder:
+            pass
+        assert current_release(spark, str(tmp_path)) == folder
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
     table = Table(spark, tmp_path).replace(spark.range(3))
     before = table.read()
