@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from carbonstar.jobs import PACKAGES, Job, jobs_of
 from carbonstar.session import build_session
 from carbonstar.sources.csv_folders import CsvFormat
@@ -42,12 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = {name: getattr(options, name) for name in options.parameters}
     try:
         result = options.job(spark, star, **parameters)
-    except ValueError as error:
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.show, truncate=False)
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"carbonstar: error: {error}\n")
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -15,8 +15,8 @@ from carbonstar.sources.store import Table
 
 ALL_PERIODS = "ALL"
 
-# A HyperLogLog sketch of 2^16 registers takes at most 64 kB, for a standard error of 0.4%.
-_REGISTER_BITS = 16
+# A HyperLogLog sketch of 2^15 registers takes at most 32 kB, for a standard error of 0.6%.
+_REGISTER_BITS = 15
 # A quantile's rank is off by at most 1 / _RANK_ACCURACY of its group.
 _RANK_ACCURACY = 2_000
 # Frequency sketches are merged in this many groups first, so no task gets one from every other.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.domain import TRIP
@@ -14,85 +14,94 @@ from carbonstar.sources.star import Source, Star, open_star
 
 # For each aspect: the columns that define a fact's peers, and what is compared among them.
 ASPECTS = {
-    "amount": (["kind", "departure", "item"], ["amount_class"]),
-    "traveller": (["kind", "category"], ["on_file", "office", "job"]),
+    "amount": (["kind"], ["sign(kg)", "doublings_from_typical"]),
+    "traveller": (["kind"], ["on_file", "office", "job"]),
     "destination": (["kind", "office"], ["destination"]),
-    "day": (["kind"], ["weekday"]),
-    "delay": (["kind"], ["delay_class"]),
+    "day": (["kind"], ["weekday(day)"]),
+    "delay": (["kind", "isnull(day)"], ["sign(delay_days) * ceil(log2(1 + abs(delay_days)))"]),
 }
 
-_SHOWN = ["id_emission", "kind", "id_personnel", "date_id", "loaded_at", "kg"]
-_CONTEXT = ["office", "destination", "day", "delay_days"]
+_FACT = ["id_emission", "kind", "id_personnel", "date_id", "loaded_at", "kg"]
+_CONTEXT = ["typical_kg", "office", "destination", "day", "delay_days"]
 
 
 def fact_anomaly_scores(spark: SparkSession, source: Source = None) -> DataFrame:
     """One row per fact with its ``score``, the part of each aspect, and the ``main_reason``.
 
-    An aspect's part is the fact's surprise among its peers, in bits, beyond the surprise that is
-    usual there: every further bit means half as common. Parts add up, so a fact that is somewhat
-    odd in several ways can outrank one that is very odd in one. A missing value is a value like any
-    other, and is as surprising as it is rare.
+    A value's surprise is minus the logarithm of its share among the fact's peers. An aspect's part
+    is by how many standard deviations that exceeds the peers' usual surprise, so a rare city counts
+    for little where rare cities are normal. Parts add up: a fact that is somewhat odd in several
+    ways can outrank one that is very odd in one. A missing value is as surprising as it is rare.
     """
-    facts = checkpointed(_described(open_star(spark, source)))
-    surprises = written(_surprises(facts), "surprises")
+    facts = _with_typical_amount(checkpointed(_described(open_star(spark, source))))
+    for aspect, (peers, compared) in ASPECTS.items():
+        facts = facts.selectExpr(
+            "*",
+            f"{_digest(peers)} AS {aspect}_peers",
+            f"{_digest(peers + compared)} AS {aspect}_cell",
+        )
+    parts = written(_parts(facts), "anomaly-parts")
     for aspect in ASPECTS:
-        of_aspect = surprises.where(F.col("aspect") == aspect).selectExpr(
-            f"cell AS {aspect}_cell", f"bits AS {aspect}_bits"
+        of_aspect = parts.where(F.col("aspect") == aspect).selectExpr(
+            f"cell AS {aspect}_cell", f"part AS {aspect}_part"
         )
         facts = facts.join(of_aspect, f"{aspect}_cell", "left")
 
-    parts = [f"{aspect}_bits" for aspect in ASPECTS]
-    named = ", ".join(f"struct({aspect}_bits AS bits, '{aspect}' AS aspect)" for aspect in ASPECTS)
-    return facts.fillna(0.0, subset=parts).selectExpr(
-        *_SHOWN,
+    names = [f"{aspect}_part" for aspect in ASPECTS]
+    named = ", ".join(f"struct({aspect}_part AS part, '{aspect}' AS aspect)" for aspect in ASPECTS)
+    return facts.fillna(0.0, subset=names).selectExpr(
+        *_FACT,
         *_CONTEXT,
-        f"{' + '.join(parts)} AS score",
+        f"{' + '.join(names)} AS score",
         f"IF(score > 0, greatest({named}).aspect, NULL) AS main_reason",
-        *parts,
+        *names,
     )
 
 
 def _described(star: Star) -> DataFrame:
-    """Each fact once, with a digest of its peers and of its own cell among them per aspect."""
+    """Each fact once, with what its dimensions know about it."""
     facts = star.facts.withColumn("kg", F.col("kg").cast("double"))
     facts = _with_first(facts, star.days(), ["date_id"], ["day"])
     staff = star.staff.withColumn("on_file", F.lit(True))
     facts = _with_first(facts, staff, ["id_personnel"], ["office", "job", "on_file"])
     activities = never_broadcast(star.activities)
     facts = _with_first(facts, activities, ["id_emission", "kind"], ["category", "destination"])
+    return facts.withColumn("delay_days", F.datediff(utc_day("loaded_at"), "day"))
+
 
-    is_trip = F.col("kind") == TRIP
-    delay = F.datediff(utc_day("loaded_at"), "day")
-    facts = facts.withColumns(
-        {
-            "departure": F.when(is_trip, F.col("office")),
-            "item": F.when(is_trip, F.col("destination")).otherwise(F.col("category")),
-            "amount_class": _doublings(F.col("kg")),
-            "weekday": F.weekday("day"),
-            "delay_days": delay,
-            "delay_class": _doublings(delay),
-        }
+def _with_typical_amount(facts: DataFrame) -> DataFrame:
+    """Compare each amount with the median of its route, or of its type of equipment.
+
+    The median is taken on a grid of sixteen steps per doubling, which bounds its state.
+    """
+    route, item = _digest(["office", "destination"]), _digest(["kind", "category"])
+    facts = facts.selectExpr("*", f"IF(kind = '{TRIP}', {route}, {item}) AS product")
+    medians = facts.groupBy("product").agg(
+        F.expr("pow(2, median(int(rint(16 * log2(kg)))) / 16) AS typical_kg")
+    )
+    return facts.join(written(medians, "typical-amounts"), "product").selectExpr(
+        "*", "int(log2(abs(kg) / typical_kg)) AS doublings_from_typical"
     )
-    digests = []
-    for aspect, (peers, compared) in ASPECTS.items():
-        digests.append(f"{_digest(peers)} AS {aspect}_peers")
-        digests.append(f"{_digest(peers + compared)} AS {aspect}_cell")
-    return facts.selectExpr(*_SHOWN, *_CONTEXT, *digests)
 
 
-def _surprises(facts: DataFrame) -> DataFrame:
-    """``aspect, cell, bits`` for the cells that are rarer than is usual among their peers."""
+def _parts(facts: DataFrame) -> DataFrame:
+    """``aspect, cell, part`` for the cells that are rarer than is usual among their peers."""
     stacked = ", ".join(f"'{aspect}', {aspect}_peers, {aspect}_cell" for aspect in ASPECTS)
     cells = (
         facts.selectExpr(f"stack({len(ASPECTS)}, {stacked}) AS (aspect, peers, cell)")
         .groupBy("aspect", "peers", "cell")
         .agg(F.count("*").alias("n"))
     )
-    usual = cells.groupBy("aspect", "peers").agg(F.expr("sum(n * log2(n)) / sum(n) AS usual"))
+    usual = cells.groupBy("aspect", "peers").agg(
+        F.expr("sum(n * log2(n)) / sum(n) AS mean"),
+        F.expr("sum(n * pow(log2(n), 2)) / sum(n) AS mean_square"),
+    )
+    # Among peers that hardly vary, a deviation is measured in plain bits.
+    deviation = "sqrt(greatest(1, mean_square - mean * mean))"
     return (
         lookup(cells, usual, ["aspect", "peers"])
-        .selectExpr("aspect", "cell", "round(usual - log2(n), 4) AS bits")
-        .where("bits > 0")
+        .selectExpr("aspect", "cell", f"bround((mean - log2(n)) / {deviation}, 4) AS part")
+        .where("part > 0")
     )
 
 
@@ -105,10 +114,6 @@ def _with_first(
     return lookup(facts, firsts.select(*keys, "first.*"), keys, "left")
 
 
-def _doublings(value: Column) -> Column:
-    """A signed class on a scale on which each class is twice as wide as the last."""
-    return F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))
-
-
-def _digest(columns: list[str]) -> str:
-    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+def _digest(values: list[str]) -> str:
+    """A number that stands for the values. The hash skips nulls, so they are marked as well."""
+    return f"xxhash64({', '.join(f'{value}, isnull({value})' for value in values)})"

@@ -7,16 +7,20 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carbonstar.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, text_columns
 
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_Header = tuple[str, ...]
+
 
 class SourceError(ValueError):
     """A source table is missing or does not have the columns that reports need."""
@@ -35,10 +39,12 @@ class CsvFormat:
     escape: str = '"'
     multi_line: bool = True
 
-    def column_names(self, header: str) -> list[str]:
-        aliases = {old.lower(): new for old, new in self.aliases.items()}
-        (names,) = csv.reader([header.removeprefix(BYTE_ORDER_MARK).lower()], delimiter=SEPARATOR)
-        return [aliases.get(name, name) for name in names]
+    def columns_of(self, header: _Header) -> list[str]:
+        aliases = {name.lower(): column for name, column in self.aliases.items()}
+        return [aliases.get(name, name) for name in header]
+
+    def names_of(self, column: str) -> list[str]:
+        return [column, *(name.lower() for name, to in self.aliases.items() if to == column)]
 
     def options(self) -> dict[str, str | bool]:
         return {
@@ -66,53 +72,63 @@ def read_csv_table(
     group is read on its own. Extra columns are ignored and empty text becomes null. A fact's
     ``loaded_at`` is the time at which its file was last modified.
     """
-    layouts = _files_by_layout(spark, folder, csv_format)
-    if not layouts:
+    files = _files_by_header(spark, folder, csv_format.names_of(text_columns(table)[0]))
+    if not files:
         raise SourceError(f"table {table}: {folder} holds no CSV file with a header")
     parts = []
-    for names, paths in layouts.items():
-        _require_columns(table, names, paths[0])
-        parts.append(_read_layout(spark, paths, table, names, csv_format))
+    for header, paths in files.items():
+        require_columns(table, csv_format.columns_of(header), paths[0])
+        parts.append(_read_files(spark, paths, table, header, csv_format))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _files_by_layout(
-    spark: SparkSession, folder: str, csv_format: CsvFormat
-) -> dict[tuple[str, ...], list[str]]:
-    """Executors find each file's first line. One short row per file comes back, like a listing."""
-    headers = (
+def require_columns(table: str, columns: list[str], path: str) -> None:
+    for column in text_columns(table):
+        if columns.count(column) > 1:
+            raise SourceError(f"table {table}: {path} has the column {column} more than once")
+        if column not in columns and column not in OPTIONAL_COLUMNS:
+            raise SourceError(f"table {table}: {path} lacks the required column {column}")
+
+
+def _files_by_header(
+    spark: SparkSession, folder: str, key_names: list[str]
+) -> dict[_Header, list[str]]:
+    """Executors find each file's first line. One short row per file comes back, like a listing.
+
+    Lines that do not name the table's key cannot be a header, and all count as one empty line.
+    """
+    line = F.lower("value")
+    could_be_header = reduce(or_, map(line.contains, key_names))
+    first_lines = (
         spark.read.text(folder)
         .where("_metadata.file_block_start = 0 AND value != ''")
         .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
+        .groupBy("file_path", F.when(could_be_header, line).otherwise("").alias("line"))
+        .agg(F.min("position").alias("position"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
+        .agg(F.min_by("line", "position"))
     )
-    layouts = defaultdict(list)
-    for uri, header in sorted(headers.collect()):
-        layouts[tuple(csv_format.column_names(header))].append(unquote(uri))
-    return layouts
-
-
-def _require_columns(table: str, names: tuple[str, ...], example: str) -> None:
-    for column in text_columns(table):
-        if names.count(column) > 1:
-            raise SourceError(f"table {table}: {example} has the column {column} more than once")
-        if column not in names and column not in OPTIONAL_COLUMNS:
-            raise SourceError(f"table {table}: {example} lacks the required column {column}")
+    files = defaultdict(list)
+    for uri, first_line in sorted(first_lines.collect()):
+        (header,) = csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)], delimiter=SEPARATOR)
+        files[tuple(header)].append(unquote(uri))
+    return files
 
 
-def _read_layout(
-    spark: SparkSession, paths: list[str], table: str, names: tuple[str, ...], csv_format: CsvFormat
+def _read_files(
+    spark: SparkSession, paths: list[str], table: str, header: _Header, csv_format: CsvFormat
 ) -> DataFrame:
-    by_position = ", ".join(f"c{position} string" for position in range(len(names)))
-    values = {
-        column: f"nullif(c{names.index(column)}, '')" if column in names else "string(NULL)"
-        for column in text_columns(table)
-    }
-    values["loaded_at"] = "_metadata.file_modification_time"
-    reader = spark.read.schema(by_position).options(**csv_format.options())
+    fields = [name if header.count(name) == 1 else f"{name} {n}" for n, name in enumerate(header)]
+    columns = csv_format.columns_of(header)
+    values = {column: F.lit(None).cast("string") for column in text_columns(table)}
+    for name, column in zip(fields, columns):
+        values[column] = F.nullif(F.col(f"`{name.replace('`', '``')}`"), F.lit(""))
+    values["loaded_at"] = F.col("_metadata.file_modification_time")
+
+    schema = StructType([StructField(name, StringType()) for name in fields])
+    reader = spark.read.schema(schema).options(**csv_format.options())
     rows = reader.csv([_literal_path(path) for path in paths])
-    return rows.selectExpr(*(f"{values[column]} AS {column}" for column in SCHEMAS[table].names))
+    return rows.select(*(values[column].alias(column) for column in SCHEMAS[table].names))
 
 
 def _literal_path(path: str) -> str:

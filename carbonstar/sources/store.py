@@ -99,21 +99,17 @@ class Table:
         return self._manifest.notes
 
     @property
-    def last_written(self) -> list[str | None]:
+    def added(self) -> list[str | None]:
         """The partitions to which the latest write added rows, as text."""
         return [_partition_of(folder) for folder in self._manifest.added]
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table is published under {self.path}")
-        schema = StructType.fromJson(self._manifest.schema)
-        paths = [f"{self.path}/{folder}" for folder in self._folders_of(partitions)]
-        if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read(self._folders_of(partitions))
+
+    def read_added(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self._read(self._manifest.added)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Table:
         return self._publish(rows, self._manifest.folders, notes)
@@ -134,6 +130,16 @@ class Table:
         names = Location(self.spark, self.path).names()
         return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table is published under {self.path}")
+        schema = StructType.fromJson(self._manifest.schema)
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+
     def _folders_of(self, partitions: Collection[Any] | None) -> list[str]:
         if partitions is None:
             return self._manifest.folders

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonstar.functions.dates import SECONDS_PER_HOUR, time_slot
 from carbonstar.functions.measures import tonnes
-from carbonstar.operators.lookup import lookup
+from carbonstar.operators.lookup import lookup, narrowed
 from carbonstar.operators.running import running_totals
 from carbonstar.operators.star_join import tally
 from carbonstar.plans.lineage import written
@@ -38,8 +38,8 @@ class AllowanceAlerts(StreamJob):
 
         alerts = self.table("alerts", partition_by="year")
         if lacks(alerts, number):
-            years = history.last_written
-            arrivals = history.read(years)
+            years = history.added
+            arrivals = narrowed(history.read(years), history.read_added(), _ACCOUNT)
             revised = written(self._at_risk(arrivals, number), "accounts")
             rows = self._crossings(lookup(arrivals, revised, _ACCOUNT))
             if alerts.exists:

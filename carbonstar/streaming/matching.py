@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from carbonstar.functions.dates import SECONDS_PER_HOUR, time_slot
 from carbonstar.functions.parsing import parse_kg
 from carbonstar.maintenance.corrections import usable_corrections
+from carbonstar.operators.lookup import narrowed
+from carbonstar.plans.parallel import side_by_side
 from carbonstar.sources.schemas import BOOKING, CORRECTIONS, FACTS
 from carbonstar.sources.star import Source
 from carbonstar.sources.store import Table
@@ -24,33 +26,26 @@ class CorrectionMatch(StreamJob):
 
     Either side may come first, by any margin, which a stream-to-stream join could allow only by
     holding every fact in its state. Here both sides are stored by time. A batch reads just the
-    spans around its own rows, and emits the pairs whose later half it brought.
+    spans around its own rows, and appends the pairs whose later half it brought.
     """
 
     feeds = (FACTS, CORRECTIONS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         fact_key = [*BOOKING, "loaded_at"]
-        loaded = batch.dropna(subset=fact_key).select(*fact_key, "kg_co2e")
-        issued = usable_corrections(batch).drop("loaded_at", "date_id")
-        facts = self._stored("facts", loaded, "loaded_at", number)
-        corrections = self._stored("corrections", issued, "issued_at", number)
-
+        sides = [
+            ("facts", batch.dropna(subset=fact_key).select(*fact_key, "kg_co2e"), "loaded_at"),
+            ("corrections", usable_corrections(batch).drop("loaded_at", "date_id"), "issued_at"),
+        ]
+        stored = side_by_side(self.spark, lambda side: self._store(*side, number), sides)
         pairs = self.table("pairs")
         if lacks(pairs, number):
-            new_facts = {int(span) for span in facts.last_written}
-            new_corrections = {int(span) for span in corrections.last_written}
-            touched = new_facts | new_corrections
-            candidates = _pairs(
-                facts.read(touched | {span - 1 for span in new_corrections}),
-                corrections.read(touched | {span + 1 for span in new_facts}),
-            )
-            pairs.append(candidates.where(F.col("batch") == number).drop("batch"), applied(number))
+            pairs.append(_completed_pairs(*stored, number), applied(number))
 
     def result(self) -> DataFrame:
         return self.table("pairs").read()
 
-    def _stored(self, name: str, rows: DataFrame, instant: str, number: int) -> Table:
+    def _store(self, name: str, rows: DataFrame, instant: str, number: int) -> Table:
         table = self.table(name, partition_by="span")
         if lacks(table, number):
             marks = {"batch": F.lit(number), "span": time_slot(instant, _SPAN_SECONDS)}
@@ -58,35 +53,48 @@ class CorrectionMatch(StreamJob):
         return table
 
 
-def _pairs(facts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """All pairs, each with the ``batch`` that completed it. Copies of a correction count once.
+def _completed_pairs(facts: Table, corrections: Table, number: int) -> DataFrame:
+    """New facts with all corrections, and earlier facts with corrections not seen before."""
+    new_facts, new_corrections = facts.read_added(), corrections.read_added()
+    later = narrowed(corrections.read(_spans_around(facts, +1)), new_facts, BOOKING)
+    earlier = narrowed(facts.read(_spans_around(corrections, -1)), new_corrections, BOOKING)
+    with_copies = narrowed(corrections.read(corrections.added), new_corrections, ["correction_id"])
+    first_seen = _once_each(with_copies).where(F.col("first_batch") == number)
+    return _pairs(new_facts, _once_each(later)).unionByName(
+        _pairs(earlier.where(F.col("batch") < number), first_seen)
+    )
 
-    The join key includes a slot of time, so a busy booking is not paired across its whole history.
-    """
-    slot = time_slot("issued_at", _MATCH_SECONDS)
-    issued = (
+
+def _spans_around(table: Table, direction: int) -> set[int]:
+    """The spans of a table's newest rows, each with its neighbour in one direction."""
+    return {int(span) + step for span in table.added for step in (0, direction)}
+
+
+def _once_each(corrections: DataFrame) -> DataFrame:
+    return (
         corrections.withColumnRenamed("kg_co2e", "new_kg_co2e")
         .groupBy("correction_id", "change_kind", "issued_at", "new_kg_co2e", *BOOKING)
         .agg(F.min("batch").alias("first_batch"))
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
     )
-    is_upsert = F.col("change_kind") == "upsert"
+
+
+def _pairs(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The join key includes a slot of time, so a busy booking is not paired across its history."""
+    slot = time_slot("issued_at", _MATCH_SECONDS)
+    slotted = corrections.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    waited = F.unix_micros("issued_at") - F.unix_micros("loaded_at")
+    new_kg = F.when(F.col("change_kind") == "upsert", parse_kg("new_kg_co2e"))
     return (
         facts.withColumn("slot", time_slot("loaded_at", _MATCH_SECONDS))
-        .join(issued, [*BOOKING, "slot"])
-        .where(
-            (F.unix_micros("issued_at") - F.unix_micros("loaded_at")).between(
-                0, _MATCH_SECONDS * 1_000_000
-            )
-        )
+        .join(slotted, [*BOOKING, "slot"])
+        .where(waited.between(0, _MATCH_SECONDS * 1_000_000))
         .select(
             "correction_id",
             "change_kind",
             "loaded_at",
             "issued_at",
             parse_kg("kg_co2e").cast("double").alias("old_kg"),
-            F.when(is_upsert, parse_kg("new_kg_co2e")).cast("double").alias("new_kg"),
-            F.greatest("batch", "first_batch").alias("batch"),
+            new_kg.cast("double").alias("new_kg"),
         )
     )
 

@@ -48,8 +48,8 @@ def test_a_whole_star_has_the_same_profile_as_csv(spark, awkward_root, tmp_path)
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    deliver(tmp_path, "a.csv", HEADER, "M1;mission;P1;D1;1")
-    reordered = '\N{BYTE ORDER MARK}KG_CO2E;note;"DATE_ID";ID_PERSONNEL;type_emission;ID_EMISSION'
+    deliver(tmp_path, "a.csv", HEADER + ";note;NOTE;", "M1;mission;P1;D1;1;x;y;")
+    reordered = '\N{BYTE ORDER MARK}KG_CO2E;a.b;"DATE_ID";ID_PERSONNEL;type_emission;ID_EMISSION'
     deliver(tmp_path, "b [100% new].csv", reordered, '2;"x;y";D2;P2;mission;M2', line_end="\r\n")
     deliver(tmp_path, "only a header.csv", HEADER)
     deliver(tmp_path, "empty.csv")
@@ -74,6 +74,13 @@ def test_a_missing_folder_or_column_is_named(spark, tmp_path):
         facts_under(spark, tmp_path)
 
 
+def test_a_file_without_a_header_is_not_skipped_silently(spark, tmp_path):
+    deliver(tmp_path, "good.csv", HEADER)
+    deliver(tmp_path, "bare.csv", "M1;mission;P1;D1;1", HEADER)
+    with pytest.raises(SourceError, match="bare.csv lacks the required column id_emission"):
+        facts_under(spark, tmp_path)
+
+
 def test_the_environment_names_the_root_unless_one_is_given(
     spark, small_root, empty_root, monkeypatch
 ):
@@ -143,7 +150,7 @@ def test_partitions_are_replaced_one_by_one_even_by_nothing(spark, tmp_path):
     assert rows_of(table.read(["a=b/c"])) == [("a=b/c", 1)]
     table.replace(rows.where("part IS NULL").withColumn("n", F.lit(9)), [None, "a=b/c"])
     assert_same_rows(table.read(), [(None, 9), ("007", 3)])
-    assert table.last_written == [None]
+    assert (table.added, rows_of(table.read_added())) == ([None], [(None, 9)])
     assert table.read(["absent"]).dtypes == rows.dtypes
 
 

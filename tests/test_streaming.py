@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -12,7 +13,8 @@ import pytest
 from carbonstar import open_star
 from carbonstar.definitions import definition
 from carbonstar.domain import TRIP
-from carbonstar.sources.schemas import FACTS
+from carbonstar.plans.sizing import fits_broadcast
+from carbonstar.sources.schemas import CORRECTIONS, FACTS
 from carbonstar.streaming.allowances import AllowanceAlerts
 from carbonstar.streaming.feeds import read_feed
 from carbonstar.streaming.matching import CorrectionMatch
@@ -23,7 +25,15 @@ from carbonstar.streaming.totals import (
     OfficeFootprint,
     TopDestinations,
 )
-from tests.support import arrow_table, assert_matches_sql, rows_of, star_of, stopped_at_commit, utc
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    rows_of,
+    star_of,
+    stopped_at_commit,
+    utc,
+)
 
 
 def arrive(folder: Path, table: str, rows: list[tuple]) -> None:
@@ -50,22 +60,23 @@ def arrive(folder: Path, table: str, rows: list[tuple]) -> None:
 def test_a_stream_resumes_after_a_stop_in_the_middle_of_a_batch(
     spark, awkward_root, tmp_path, job_class, options, name, stop_at
 ):
-    """The stop comes just before the last commit of the first batch."""
+    """The stop comes just before the first batch's last commit. The second batch is small."""
 
     def catch_up():
         job = job_class(spark, open_star(spark, awkward_root), tmp_path / "out", **options)
         return job.catch_up(*(read_feed(spark, feed, str(tmp_path / feed)) for feed in job.feeds))
 
-    def deliver(half: int) -> None:
+    def deliver(first: bool) -> None:
         for feed in job_class.feeds:
             rows = rows_of(pq.read_table(f"{awkward_root}/{feed}.parquet"))
             random.Random(8).shuffle(rows)
-            arrive(tmp_path / feed, feed, rows[half::2])
+            cut = len(rows) * 4 // 5
+            arrive(tmp_path / feed, feed, rows[:cut] if first else rows[cut:])
 
-    deliver(0)
+    deliver(first=True)
     with stopped_at_commit(stop_at):
         catch_up()
-    deliver(1)
+    deliver(first=False)
     assert_matches_sql(catch_up(), awkward_root, definition("streaming", name))
 
 
@@ -105,6 +116,31 @@ def test_late_rows_move_and_then_withdraw_an_alert(spark, tmp_path):
     assert after(("2024-03-01", "-501")) == []
 
 
+def test_a_pair_is_found_once_whichever_side_comes_first(spark, tmp_path):
+    job = CorrectionMatch(spark, star_of(spark), tmp_path)
+    loads = [utc("2024-01-01") + timedelta(days=10 * n) for n in range(20)]
+    facts = [(f"M{n}", TRIP, "P", "D", "1", at) for n, at in enumerate(loads)]
+    corrections = [
+        (n, at + timedelta(hours=720), "delete", f"M{n}", TRIP, "P") for n, at in enumerate(loads)
+    ]
+    too_late = (99, loads[0] + timedelta(hours=720, microseconds=1), "delete", "M0", TRIP, "P")
+    batches = [(facts[::2], corrections[1::2]), (facts[1::2], []), ([], [*corrections, too_late])]
+    for number, (loaded, issued) in enumerate(batches):
+        both = frame(spark, FACTS, loaded).unionByName(frame(spark, CORRECTIONS, issued), True)
+        job.apply(both, number)
+    assert sorted(row.correction_id for row in job.result().collect()) == list(range(20))
+
+
+def test_a_small_batch_has_a_known_size_and_can_spare_large_tables_a_shuffle(spark, tmp_path):
+    arrive(tmp_path / "feed", FACTS, [("M1",)])
+    job, verdicts = OfficeFootprint(spark, star_of(spark), tmp_path / "out"), []
+    job.apply = lambda batch, number: verdicts.append(
+        (fits_broadcast(batch), batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+    )
+    job.start(read_feed(spark, FACTS, str(tmp_path / "feed"))).awaitTermination()
+    assert verdicts == [(True, "true")]
+
+
 def test_a_city_drops_off_the_leaderboard_of_a_running_stream(spark, tmp_path):
     star = star_of(
         spark,
