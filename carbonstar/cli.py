@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException
 from carbonstar.jobs import PACKAGES, Job, jobs_of
 from carbonstar.session import build_session
 from carbonstar.sources.csv_folders import CsvFormat
-from carbonstar.sources.star import DEFAULT_ROOT, ROOT_VARIABLE, Star
+from carbonstar.sources.roots import DEFAULT_ROOT, ROOT_VARIABLE
+from carbonstar.sources.star import Star
 
 
 def _instant(text: str) -> datetime:

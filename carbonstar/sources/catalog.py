@@ -56,7 +56,7 @@ class Catalog:
         A reload that fails on a missing folder or column leaves the previous star in service.
         """
         if self._star is None or force:
-            star = self._source.reopened()
+            star = self._source.pinned()
             tables = side_by_side(self._spark, star.table, self._names)
             # Spark finds cached rows by path, so the old ones must go before the new are cached.
             self.close()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from carbonstar.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, text_columns
+from carbonstar.sources.files import literal_path
+from carbonstar.sources.schemas import SCHEMAS, SourceError, require_columns, text_columns
 
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -22,10 +23,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _Header = tuple[str, ...]
 
 
-class SourceError(ValueError):
-    """A source table is missing or does not have the columns that reports need."""
-
-
 @dataclass(frozen=True)
 class CsvFormat:
     """What may differ between producers of CSV files.
@@ -77,19 +74,11 @@ def read_csv_table(
         raise SourceError(f"table {table}: {folder} holds no CSV file with a header")
     parts = []
     for header, paths in files.items():
-        require_columns(table, csv_format.columns_of(header), paths[0])
+        require_columns(table, csv_format.columns_of(header), paths[0], but_not=["loaded_at"])
         parts.append(_read_files(spark, paths, table, header, csv_format))
     return reduce(DataFrame.unionByName, parts)
 
 
-def require_columns(table: str, columns: list[str], path: str) -> None:
-    for column in text_columns(table):
-        if columns.count(column) > 1:
-            raise SourceError(f"table {table}: {path} has the column {column} more than once")
-        if column not in columns and column not in OPTIONAL_COLUMNS:
-            raise SourceError(f"table {table}: {path} lacks the required column {column}")
-
-
 def _files_by_header(
     spark: SparkSession, folder: str, key_names: list[str]
 ) -> dict[_Header, list[str]]:
@@ -127,10 +116,5 @@ def _read_files(
 
     schema = StructType([StructField(name, StringType()) for name in fields])
     reader = spark.read.schema(schema).options(**csv_format.options())
-    rows = reader.csv([_literal_path(path) for path in paths])
+    rows = reader.csv([literal_path(path) for path in paths])
     return rows.select(*(values[column].alias(column) for column in SCHEMAS[table].names))
-
-
-def _literal_path(path: str) -> str:
-    """Keep Spark from taking brackets and stars in a file's name for a pattern."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_PATH = "org.apache.hadoop.fs.Path"
+_PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``rows.inputFiles()``, but without copying what may be a million names into Python."""
+    return rows._jdf.inputFiles()
+
+
+def literal_path(path: str) -> str:
+    """Keep Spark's readers from taking brackets and stars in a file's name for a pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
 class Location:
     """A file or folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, _PATH)(path)
+        self._system = self._path.getFileSystem(self._configuration)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The visible entries of a folder, sorted; none if the folder does not exist."""
         if not self.exists():
@@ -34,9 +52,15 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def parquet_columns(self) -> list[str]:
+        reader_class = getattr(self._jvm, _PARQUET_READER)
+        with closing(reader_class.open(self._configuration, self._path)) as reader:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
     def create_text(self, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._path_class(self._path.getParent(), f"_draft-{uuid4().hex}")
+        draft = getattr(self._jvm, _PATH)(self._path.getParent(), f"_draft-{uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._system.rename(draft, self._path):

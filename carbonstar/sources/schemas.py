@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -76,9 +78,22 @@ SCHEMAS = {
     ),
 }
 
-# Columns that no report uses, and that a CSV file may therefore lack.
-OPTIONAL_COLUMNS = frozenset({"commentaire"})
+# Columns that no report uses, and that a source may therefore lack.
+OPTIONAL_COLUMNS = ("commentaire",)
+
+
+class SourceError(ValueError):
+    """A source table is missing or does not have the columns that jobs need."""
 
 
 def text_columns(table: str) -> list[str]:
     return [field.name for field in SCHEMAS[table] if field.dataType == _TEXT]
+
+
+def require_columns(table: str, found: list[str], path: str, but_not: Collection[str] = ()) -> None:
+    """Check that the file at ``path`` has each of the table's required columns exactly once."""
+    for column in SCHEMAS[table].names:
+        if found.count(column) > 1:
+            raise SourceError(f"table {table}: {path} has the column {column} more than once")
+        if column not in (*found, *OPTIONAL_COLUMNS, *but_not):
+            raise SourceError(f"table {table}: {path} lacks the required column {column}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
@@ -22,12 +23,8 @@ from carbonstar.domain import (
 from carbonstar.functions.dates import month_label
 from carbonstar.functions.parsing import parse_day, parse_kg
 from carbonstar.sources import schemas
-from carbonstar.sources.csv_folders import CsvFormat, SourceError, read_csv_table
-from carbonstar.sources.files import Location
-from carbonstar.sources.store import Table
-
-ROOT_VARIABLE = "CARBONSTAR_DATA_ROOT"
-DEFAULT_ROOT = "data"
+from carbonstar.sources.csv_folders import CsvFormat
+from carbonstar.sources.roots import DataRoot, root_path
 
 Selection = Iterable[str] | None
 
@@ -48,7 +45,7 @@ class Star:
         self,
         open_table: Callable[[str], DataFrame],
         scope: Scope = Scope(),
-        root: str | None = None,
+        root: DataRoot | None = None,
     ) -> None:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
@@ -61,7 +58,7 @@ class Star:
 
         def given(name: str) -> DataFrame:
             if name not in tables:
-                raise SourceError(f"table {name} is not part of this star")
+                raise schemas.SourceError(f"table {name} is not part of this star")
             return tables[name]
 
         return cls(given, scope)
@@ -75,8 +72,8 @@ class Star:
         csv_format: CsvFormat = CsvFormat(),
     ) -> Star:
         """The star under ``root``, or else under ``$CARBONSTAR_DATA_ROOT``, or else ``data``."""
-        folder = os.fspath(root or os.environ.get(ROOT_VARIABLE) or DEFAULT_ROOT).rstrip("/")
-        return cls(lambda name: _read_table(spark, folder, name, csv_format), scope, folder)
+        data_root = DataRoot(spark, root_path(root), csv_format)
+        return cls(data_root.read, scope, data_root)
 
     def table(self, name: str) -> DataFrame:
         """A source table as stored."""
@@ -84,9 +81,12 @@ class Star:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
-    def reopened(self) -> Star:
-        """The same star with no table opened yet, which will see files that have arrived since."""
-        return Star(self._open_table, self.scope, self.root)
+    def pinned(self) -> Star:
+        """The same star opened anew, with each table keeping to the files that it finds first."""
+        if self.root is None:
+            return Star(self._open_table, self.scope)
+        root = dataclasses.replace(self.root, pin_files=True)
+        return Star(root.read, self.scope, root)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -196,16 +196,3 @@ def of_kind(facts: DataFrame, *kinds: str) -> DataFrame:
 def open_star(spark: SparkSession, source: Source = None) -> Star:
     """Every job takes a data root or a star that is already open; this gives the star."""
     return source if isinstance(source, Star) else Star.at(spark, source)
-
-
-def _read_table(spark: SparkSession, root: str, name: str, csv_format: CsvFormat) -> DataFrame:
-    """Read ``<name>.parquet``, or else the folder ``<name>``: a published table or CSV files."""
-    path, schema = f"{root}/{name}", schemas.SCHEMAS[name]
-    if Location(spark, f"{path}.parquet").exists():
-        return spark.read.schema(schema).parquet(f"{path}.parquet")
-    published = Table(spark, path)
-    if published.exists:
-        return published.read().select(*schema.names)
-    if name in schemas.STAR_TABLES and Location(spark, path).exists():
-        return read_csv_table(spark, path, name, csv_format)
-    raise SourceError(f"table {name} is missing: {root} has neither {name}.parquet nor {name}/")

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonstar.sources.files import Location
+from carbonstar.sources.files import Location, input_files
 from carbonstar.sources.schemas import SCHEMAS
 from carbonstar.sources.star import Star
 from carbonstar.sources.store import current_release, new_release
@@ -29,9 +29,9 @@ def replay(spark: SparkSession, star: Star, table: str, staging: str, batches: i
     its new files. Any other table is first cut into files under ``staging``, once, and a resumed
     stream keeps to those.
     """
-    rows, folder = star.table(table), f"{star.root}/{table}.parquet"
-    in_place = star.root and Location(spark, folder).exists()
-    files = len(rows.inputFiles()) if in_place and not Location(spark, staging).exists() else 0
+    rows = star.table(table)
+    folder = star.root.parquet_path(table) if star.root else None
+    files = len(input_files(rows)) if folder and not Location(spark, staging).exists() else 0
     if files < batches:
         folder = _cut_into_files(rows, staging, batches * _FILES_PER_BATCH)
         files = len(Location(spark, folder).names())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonstar.plans.lineage import checkpointed
@@ -33,14 +35,11 @@ def reload_receipt(spark: SparkSession, source: Source = None) -> DataFrame:
 
     A difference means that files arrived in between. The cache is released afterwards.
     """
-    catalog = Catalog(spark, source)
-    try:
+    with closing(Catalog(spark, source)) as catalog:
         catalog.load()
         before = checkpointed(_row_counts(spark, "rows_before"))
         catalog.load(force=True)
         return before.join(checkpointed(_row_counts(spark, "rows_after")), "view")
-    finally:
-        catalog.close()
 
 
 def _row_counts(spark: SparkSession, name: str) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from carbonstar import Catalog, Star, open_star
-from carbonstar.sources.csv_folders import CsvFormat, SourceError, write_csv
+from carbonstar.sources.csv_folders import CsvFormat, write_csv
 from carbonstar.sources.profile import star_profile
-from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, MISSIONS, STAR_TABLES, text_columns
+from carbonstar.sources.roots import ROOT_VARIABLE
+from carbonstar.sources.schemas import (
+    FACT_COLUMNS,
+    FACTS,
+    MISSIONS,
+    STAR_TABLES,
+    SourceError,
+    text_columns,
+)
 from carbonstar.sources.shards import ShardedTable
-from carbonstar.sources.star import ROOT_VARIABLE
 from carbonstar.sources.store import Table, current_release, new_release
 from tests.support import assert_same_rows, frame, rows_of, stopped_at_commit
 
@@ -81,6 +89,15 @@ def test_a_file_without_a_header_is_not_skipped_silently(spark, tmp_path):
         facts_under(spark, tmp_path)
 
 
+def test_a_parquet_column_may_be_a_partition_but_may_not_be_missing(spark, small_root, tmp_path):
+    facts = open_star(spark, small_root).table(FACTS)
+    facts.write.parquet(f"{tmp_path}/by day/{FACTS}.parquet", partitionBy="date_id")
+    facts.drop("kg_co2e").write.parquet(f"{tmp_path}/short/{FACTS}.parquet")
+    assert_same_rows(open_star(spark, tmp_path / "by day").table(FACTS), facts)
+    with pytest.raises(SourceError, match="lacks the required column kg_co2e"):
+        open_star(spark, tmp_path / "short").table(FACTS)
+
+
 def test_the_environment_names_the_root_unless_one_is_given(
     spark, small_root, empty_root, monkeypatch
 ):
@@ -90,23 +107,19 @@ def test_the_environment_names_the_root_unless_one_is_given(
 
 
 def test_the_catalog_serves_five_cached_views_and_loads_only_once(spark, small_root):
-    catalog = Catalog(spark, small_root)
-    try:
+    with closing(Catalog(spark, small_root)) as catalog:
         star = catalog.load()
         assert catalog.load() is star
         assert all(star.table(table).is_cached for table in STAR_TABLES)
         views = ("mission", "materiel", "personnel", "date")
         assert [spark.table(view).count() for view in views] == [10, 6, 7, 8]
         assert spark.sql("SELECT sum(kg) FROM emission_fact").first()[0] == 23_500
-    finally:
-        catalog.close()
     assert not spark.catalog.tableExists("emission_fact")
 
 
 def test_only_a_forced_load_takes_in_new_files(spark, tmp_path):
     deliver(tmp_path, "1.csv", HEADER, "M1;mission;P1;D1;1")
-    catalog = Catalog(spark, tmp_path, tables=[FACTS])
-    try:
+    with closing(Catalog(spark, tmp_path, tables=[FACTS])) as catalog:
         assert catalog.load().facts.count() == 1
         deliver(tmp_path, "2.csv", HEADER, "M2;mission;P1;D1;1")
         spark.catalog.clearCache()
@@ -117,8 +130,18 @@ def test_only_a_forced_load_takes_in_new_files(spark, tmp_path):
         with pytest.raises(SourceError):
             catalog.load(force=True)
         assert spark.table("emission_fact").count() == 2
-    finally:
-        catalog.close()
+
+
+def test_the_sessions_own_writes_also_wait_for_a_forced_load(spark, tmp_path):
+    def append() -> None:
+        frame(spark, FACTS, [("M1",)]).write.mode("append").parquet(f"{tmp_path}/{FACTS}.parquet")
+
+    append()
+    with closing(Catalog(spark, tmp_path, tables=[FACTS])) as catalog:
+        assert catalog.load().facts.count() == 1
+        append()
+        assert catalog.load().facts.count() == 1
+        assert catalog.load(force=True).facts.count() == 2
 
 
 def test_a_stopped_write_leaves_the_previous_table(spark, tmp_path):
