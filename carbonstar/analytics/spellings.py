@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonstar.domain import ALL_OFFICES
 from carbonstar.functions.text import folded, wildcard_keys
 from carbonstar.operators.components import connected_components, links_through
 from carbonstar.operators.lookup import lookup
-from carbonstar.operators.ranking import leader
+from carbonstar.operators.ranking import leader, ranked
 from carbonstar.plans.lineage import checkpointed, fresh_folder
+from carbonstar.reports.panels import TOP_DESTINATIONS, trip_counts
 from carbonstar.sources.star import Source, open_star
 from carbonstar.sources.store import Table
 
@@ -23,9 +25,37 @@ def destination_spelling_groups(
     have at least ``min_typo_length`` characters and are one edit apart, directly or in a chain.
     Such forms meet on a shared key, so spellings are never compared in pairs.
     """
+    mapping = _spelling_groups(open_star(spark, source).missions, min_typo_length)
+    return Table(spark, out or fresh_folder(spark, "spellings")).replace(mapping).read()
+
+
+def merged_top_destinations(
+    spark: SparkSession,
+    source: Source = None,
+    office: str = ALL_OFFICES,
+    top_n: int = TOP_DESTINATIONS,
+    mapping: str | None = None,
+) -> DataFrame:
+    """The dashboard's top destinations once the spellings of each city are counted together.
+
+    ``mapping`` is where ``destination_spelling_groups`` has stored its result. Without it, that job
+    runs first.
+    """
+    star = open_star(spark, source)
+    groups = Table(spark, mapping).read() if mapping else destination_spelling_groups(spark, star)
+    cities = (
+        trip_counts(star, ["destination"], office)
+        .join(groups.selectExpr("spelling AS destination", "canonical"), "destination", "left")
+        .groupBy(F.col("canonical").alias("destination"))
+        .agg(F.sum("missions").alias("missions"), F.count("*").alias("spellings"))
+    )
+    top = ranked(cities, "missions", "destination", limit=top_n)
+    return top.select("place", "destination", "missions", "spellings").orderBy("place")
+
+
+def _spelling_groups(missions: DataFrame, min_typo_length: int) -> DataFrame:
     spellings = checkpointed(
-        open_star(spark, source)
-        .missions.where("destination IS NOT NULL")
+        missions.where("destination IS NOT NULL")
         .groupBy(F.col("destination").alias("spelling"))
         .agg(F.count("*").alias("missions"))
         .withColumn("form", folded("spelling"))
@@ -44,5 +74,4 @@ def destination_spelling_groups(
     groups = members.groupBy("component").agg(
         leader("missions", "spelling").alias("canonical"), F.sum("missions").alias("group_missions")
     )
-    mapping = lookup(members, groups, ["component"]).drop("component")
-    return Table(spark, out or fresh_folder(spark, "spellings")).replace(mapping).read()
+    return lookup(members, groups, ["component"]).drop("component")

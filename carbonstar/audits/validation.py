@@ -1,4 +1,4 @@
-"""Faults of single facts: broken keys and amounts, and bookings that were entered twice."""
+"""Find the facts whose keys or amounts make reports drop or miscount them."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.domain import KINDS
-from carbonstar.functions.measures import tonnes_or_zero, zero_filled
 from carbonstar.functions.parsing import parse_kg
-from carbonstar.operators.lookup import flag_known, lookup
+from carbonstar.operators.lookup import flag_known
 from carbonstar.plans.lineage import fresh_folder
 from carbonstar.plans.sizing import never_broadcast
-from carbonstar.sources.schemas import BOOKING, FACT_COLUMNS, FACTS, SCHEMAS
+from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, SCHEMAS
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import current_release, new_release
 
@@ -66,36 +65,3 @@ def with_faults(star: Star) -> DataFrame:
     }
     found = (F.when(failed, F.lit([name])).otherwise(F.array()) for name, failed in checks.items())
     return rows.select(*FACT_COLUMNS, "loaded_at", F.concat(*found).alias("faults"))
-
-
-def double_booking_audit(spark: SparkSession, source: Source = None) -> DataFrame:
-    """Bookings with more than one fact, and the tonnes of all but the first to arrive.
-
-    Among facts that arrived together, the one with the smallest amount counts as the first.
-    """
-    facts = open_star(spark, source).facts.withColumnRenamed("kind", "type_emission")
-    bookings = facts.dropna(subset=BOOKING).withColumn("digest", F.xxhash64(*BOOKING))
-    # Few bookings repeat. Counting digests finds them with a narrow shuffle, and the exact
-    # grouping below discards any that got in through a collision.
-    repeated = bookings.groupBy("digest").count().where("count > 1")
-    variants = (
-        lookup(bookings, repeated, ["digest"], "left_semi")
-        .groupBy(*BOOKING, "date_id", "kg")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("loaded_at").alias("first"),
-            F.max("loaded_at").alias("last"),
-        )
-    )
-    original_kg = zero_filled(F.expr("min_by(kg, struct(first, kg IS NULL, kg))"))
-    return (
-        variants.groupBy(*BOOKING)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("variants"),
-            F.min("first").alias("first_loaded_at"),
-            F.max("last").alias("last_loaded_at"),
-            tonnes_or_zero(F.expr("sum(kg * copies)") - original_kg).alias("excess_t"),
-        )
-        .where("copies > 1")
-    )

@@ -7,10 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonstar.functions.measures import ratio, sum_kg, sum_where, tonnes_or_zero
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.star_join import attach, unfolded
 from carbonstar.plans.lineage import checkpointed, written
-from carbonstar.sources.star import Source, open_star
+from carbonstar.sources.star import Source, Star, open_star
 
 # The effects in the order in which they are fitted. The first, on ``kind``, covers all trips.
 _EFFECTS = (["kind"], ["destination"], ["office", "destination"], ["job"])
@@ -31,24 +32,48 @@ def trip_amount_imputation(
     what the effects before them left unexplained. Medians shrug off refunds and unit slips, and an
     unseen value simply has no effect.
     """
-    star = open_star(spark, source)
-    trips = checkpointed(
-        attach(star.trips, _FEATURES, staff=star.staff, details=star.missions).drop("date_id")
-    )
+    trips = _joined_trips(open_star(spark, source))
     trains = F.col("kg").isNotNull() & (F.col("loaded_at") < trained_before)
-    open_trips = trips.where(~trains).withColumn("level", F.lit(0.0))
-    for keys, effects in zip(_EFFECTS, _fit_effects(trips.where(trains))):
-        open_trips = _shifted(open_trips, effects, keys, +1)
-    return unfolded(open_trips).selectExpr(
-        "id_emission",
-        "id_personnel",
-        "office",
-        "destination",
-        "double(kg) AS kg",
-        "greatest(0D, expm1(level)) AS predicted_kg",
+    return unfolded(_predicted(trips.where(~trains), trips.where(trains))).selectExpr(
+        "id_emission", "id_personnel", "office", "destination", "double(kg) AS kg", "predicted_kg"
+    )
+
+
+def gap_filled_travel(spark: SparkSession, source: Source = None) -> DataFrame:
+    """Each office's booked travel tonnes, beside an estimate of what its unpriced trips add.
+
+    The model of ``trip_amount_imputation`` learns here from every trip that has an amount. Medians
+    understate a sum of skewed amounts, so an office's estimate is scaled by the factor that makes
+    the model right for the total of its priced trips.
+    """
+    trips = _joined_trips(open_star(spark, source))
+    priced, predicted = F.col("kg").isNotNull(), F.expr("predicted_kg * weight")
+    booked = sum_kg(weight="weight")
+    factor = F.coalesce(ratio(F.greatest(booked, F.lit(0)), sum_where(priced, predicted)), F.lit(1))
+    return (
+        _predicted(trips, trips.where(priced))
+        .groupBy("office")
+        .agg(
+            F.sum("weight").alias("trips"),
+            sum_where(~priced, "weight").alias("unpriced_trips"),
+            tonnes_or_zero(booked).alias("booked_t"),
+            tonnes_or_zero(factor * sum_where(~priced, predicted)).alias("estimated_t"),
+        )
     )
 
 
+def _joined_trips(star: Star) -> DataFrame:
+    trips = attach(star.trips, _FEATURES, staff=star.staff, details=star.missions)
+    return checkpointed(trips.drop("date_id"))
+
+
+def _predicted(trips: DataFrame, training: DataFrame) -> DataFrame:
+    trips = trips.withColumn("level", F.lit(0.0))
+    for keys, effects in zip(_EFFECTS, _fit_effects(training)):
+        trips = _shifted(trips, effects, keys, +1)
+    return trips.withColumn("predicted_kg", F.expr("greatest(0D, expm1(level))")).drop("level")
+
+
 def _fit_effects(training: DataFrame) -> list[DataFrame]:
     """One table per effect. Levels are cut to hundredths, which bounds the state of a median."""
     residuals = checkpointed(

@@ -1,9 +1,9 @@
 """Find who or what is connected through shared keys, over chains of any length.
 
-This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass, every node takes the name of the node with the lowest hash among
-itself and its neighbours, and nodes with the same name merge. The graph is expected to shrink by a
-constant factor per pass, so even a long chain needs only a logarithmic number of passes.
+The method follows randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). Each pass orders the nodes by a fresh hash. A node steps to its lowest
+neighbour, and from there once more if that leads lower still. Nodes that end at the same place
+merge. A star collapses in one pass, and a long chain in a logarithmic number of them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carbonstar.operators.lookup import lookup
 from carbonstar.plans.lineage import written
+from carbonstar.plans.sizing import never_broadcast
 
 
 def links_through(rows: DataFrame, node: str, key: str) -> DataFrame:
@@ -26,7 +27,8 @@ def links_through(rows: DataFrame, node: str, key: str) -> DataFrame:
         .agg(F.min(node).alias("b"), F.max(node).alias("last"))
         .where("b != last")
     )
-    return lookup(rows.select(key, F.col(node).alias("a")), shared, [key]).select("a", "b")
+    nodes = rows.select(key, F.col(node).alias("a"))
+    return lookup(nodes, never_broadcast(shared), [key]).select("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,12 +49,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _renaming(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS name"
-    return (
-        links.selectExpr("explode(array(a, b)) AS node", lower_end)
+    """``node, name``: the member of its component under which each node goes on."""
+
+    def rank(column: str) -> str:
+        return f"struct(xxhash64({seed}, {column}) AS hash, {column} AS id)"
+
+    steps = (
+        links.selectExpr("stack(2, a, b, b, a) AS (node, next)")
         .groupBy("node")
-        .agg(F.expr(f"min_by(name, struct(xxhash64({seed}, name), name)) AS name"))
+        .agg(F.expr(f"min({rank('next')}).id AS next"))
     )
+    ends = steps.selectExpr(f"least({rank('node')}, {rank('next')}).id AS name", "node AS next")
+    return written(lookup(steps, ends, ["next"]).drop("next"), "names")
 
 
 def _contracted(links: DataFrame, renaming: DataFrame) -> DataFrame:

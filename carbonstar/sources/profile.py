@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from carbonstar.sources.catalog import TYPED_TWINS
 from carbonstar.sources.schemas import STAR_TABLES, text_columns
 from carbonstar.sources.star import Source, open_star
 
+_COLUMNS = [(table, column) for table in STAR_TABLES for column in text_columns(table)]
+
 
 def star_profile(spark: SparkSession, source: Source = None) -> DataFrame:
     """Rows, nulls, distinct values, characters and unreadable values of every text column.
@@ -20,33 +23,35 @@ def star_profile(spark: SparkSession, source: Source = None) -> DataFrame:
     first, so each distinct one is measured and parsed only once.
     """
     star = open_star(spark, source)
-    cells = [
-        star.table(table)
-        .unpivot([], text_columns(table), "column_name", "value")
-        .selectExpr(
-            f"'{table}' AS table_name", "column_name", "nullif(value, '') AS value", "1L AS rows"
-        )
-        for table in STAR_TABLES
-    ]
-    # A cell of no weight for every column keeps the columns of an empty table in the result.
-    blanks = ", ".join(
-        f"('{table}', '{column}', string(NULL), 0L)"
-        for table in STAR_TABLES
-        for column in text_columns(table)
-    )
-    values = (
-        reduce(DataFrame.union, [*cells, spark.sql(f"VALUES {blanks}")])
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    cells = reduce(DataFrame.union, (_cells(star.table(table), table) for table in STAR_TABLES))
     value = F.col("value")
-    unreadable = F.lit(False)
-    for column, (_, parse) in TYPED_TWINS.items():
-        unreadable |= (F.col("column_name") == column) & parse("value").isNull()
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("row_count"),
-        sum_where(value.isNull(), "rows").alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        sum_where(value.isNotNull(), F.length(value) * F.col("rows")).alias("char_count"),
-        sum_where(value.isNotNull() & unreadable, "rows").alias("unreadable"),
+    unreadable = [
+        (F.col("number") == number) & value.isNotNull() & TYPED_TWINS[column][1]("value").isNull()
+        for number, (_, column) in enumerate(_COLUMNS)
+        if column in TYPED_TWINS
+    ]
+    measured = (
+        cells.groupBy("number", "value")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("number")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_where(value.isNull(), "rows").alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.expr("sum(length(value) * rows) AS char_count"),
+            sum_where(reduce(or_, unreadable), "rows").alias("unreadable"),
+        )
     )
+    numbered = ", ".join(str((number, *names)) for number, names in enumerate(_COLUMNS))
+    columns = spark.sql(f"VALUES {numbered} AS columns (number, table_name, column_name)")
+    return columns.join(measured, "number", "left").drop("number").fillna(0)
+
+
+def _cells(rows: DataFrame, table: str) -> DataFrame:
+    """One row per cell. Its column goes by number, which keeps the shuffle narrow."""
+    cells = [
+        f"{number}, nullif({column}, '')"
+        for number, (owner, column) in enumerate(_COLUMNS)
+        if owner == table
+    ]
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (number, value)")

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from carbonstar.sources.files import Location
 
+# Named like a partition, the folders of several writes can be read as one table.
+_FOLDER_PREFIX = "write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,7 +54,7 @@ class _Manifest:
 
 
 def _new_folder() -> str:
-    return f"write=w{uuid4().hex}"
+    return _FOLDER_PREFIX + uuid4().hex
 
 
 def _partition_of(folder: str) -> str | None:
@@ -105,14 +107,16 @@ class Table:
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        return self._read(self._folders_of(partitions))
+        folders = self._manifest.folders
+        return self._read(folders if partitions is None else self._among(folders, partitions))
 
     def read_added(self) -> DataFrame:
         """The rows of the latest write."""
         return self._read(self._manifest.added)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Table:
-        return self._publish(rows, self._manifest.folders, notes)
+        self._require_same_columns(rows)
+        return self._publish(rows, self._manifest.folders, self._write(rows), notes)
 
     def replace(
         self,
@@ -121,14 +125,25 @@ class Table:
         notes: Mapping[str, Any] | None = None,
     ) -> Table:
         """Put ``rows`` in place of the whole table, or of the given partitions."""
-        kept = set(self._manifest.folders).difference(self._folders_of(partitions))
-        return self._publish(rows, sorted(kept), notes)
+        if partitions is None:
+            return self._publish(rows, [], self._write(rows), notes)
+        self._require_same_columns(rows)
+        present, added = self._manifest.folders, self._write(rows)
+        if added != self._among(added, partitions):
+            raise ValueError(f"some rows lie outside the partitions {list(partitions)}")
+        kept = set(present).difference(self._among(present, partitions))
+        return self._publish(rows, sorted(kept), added, notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job to remove."""
-        used = {folder.partition("/")[0] for folder in self._manifest.folders}
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
+        """What replaced or unfinished writes left behind, for a retention job to remove."""
+        used, unused = set(self._manifest.folders), []
+        partly_used = {folder.partition("/")[0] for folder in used if "/" in folder}
+        for folder in Location(self.spark, self.path).names():
+            if folder in partly_used:
+                unused += [part for part in self._partitions_in(folder) if part not in used]
+            elif folder.startswith(_FOLDER_PREFIX) and folder not in used:
+                unused.append(folder)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not self.exists:
@@ -140,42 +155,39 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
-    def _folders_of(self, partitions: Collection[Any] | None) -> list[str]:
-        if partitions is None:
-            return self._manifest.folders
+    def _among(self, folders: list[str], partitions: Collection[Any]) -> list[str]:
         if self.partition_by is None:
             raise ValueError(f"the table under {self.path} was opened without a partition column")
         wanted = {None if value is None else str(value) for value in partitions}
-        return [folder for folder in self._manifest.folders if _partition_of(folder) in wanted]
+        return [folder for folder in folders if _partition_of(folder) in wanted]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = _new_folder()
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        return self._partitions_in(folder) if self.partition_by else [folder]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names]
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: Mapping[str, Any] | None) -> Table:
-        schema = rows.schema.toNullable()
-        if kept:
-            self._require_same_columns(schema)
-        added = self._write(rows)
+    def _publish(
+        self, rows: DataFrame, kept: list[str], added: list[str], notes: Mapping[str, Any] | None
+    ) -> Table:
         manifest = _Manifest(
             version=self._manifest.version + 1,
             folders=kept + added,
             added=added,
-            schema=schema.jsonValue(),
+            schema=rows.schema.toNullable().jsonValue(),
             notes={**self.notes, **(notes or {})},
         )
         manifest.publish(self.spark, self.path)
         self._manifest = manifest
         return self
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
-        target = f"{self.path}/{folder}"
-        rows.write.parquet(target, partitionBy=self.partition_by)
-        if self.partition_by is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in Location(self.spark, target).names()]
-
-    def _require_same_columns(self, schema: StructType) -> None:
-        stored = StructType.fromJson(self._manifest.schema)
-        if {c.simpleString() for c in schema} != {c.simpleString() for c in stored}:
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        stored = StructType.fromJson(self._manifest.schema) if self.exists else rows.schema
+        if {c.simpleString() for c in rows.schema} != {c.simpleString() for c in stored}:
             raise ValueError(
-                f"rows of {schema.simpleString()} do not fit the table under {self.path}, "
+                f"rows of {rows.schema.simpleString()} do not fit the table under {self.path}, "
                 f"which holds {stored.simpleString()}"
             )

@@ -11,7 +11,7 @@ import pytest
 
 from carbonstar.analytics.employees import travel_cap_for_target
 from carbonstar.analytics.routes import robust_route_factors, route_pareto
-from carbonstar.analytics.spellings import destination_spelling_groups
+from carbonstar.analytics.spellings import destination_spelling_groups, merged_top_destinations
 from carbonstar.analytics.travel import co_travel_groups
 from carbonstar.domain import PURCHASE, TRIP
 from carbonstar.functions.text import fold
@@ -84,6 +84,23 @@ def test_spelling_groups_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(destination_spelling_groups(spark, star), expected)
 
 
+def test_a_city_split_over_spellings_rises_once_they_are_merged(spark, tmp_path):
+    visits = {"Lima": 4, "Valdorne": 3, "VALDORNE": 1, "Valdorme": 1, None: 2}
+    star = star_of(
+        spark,
+        facts=[(str(city), TRIP, "P", "D") for city, trips in visits.items() for _ in range(trips)],
+        staff=[("P", "PARIS")],
+        missions=[(str(city), None, city) for city in visits] + [("unbooked", None, "Valdorne")],
+        calendar=[("D", None)],
+    )
+    destination_spelling_groups(spark, star, str(tmp_path))
+    assert rows_of(merged_top_destinations(spark, star, mapping=str(tmp_path))) == [
+        (1, "Valdorne", 5, 3),
+        (2, "Lima", 4, 1),
+        (3, None, 2, 1),
+    ]
+
+
 def trimmed_exactly(amounts: list[str]) -> tuple[int, int, float, int]:
     kept, trims = [Fraction(amount) for amount in amounts], 0
     for _ in range(10):

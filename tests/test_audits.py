@@ -6,12 +6,12 @@ from collections import Counter
 
 import pytest
 
-from carbonstar.audits import facts as facts_module
+from carbonstar.audits import validation
 from carbonstar.audits.closing import report_reconciliation
 from carbonstar.audits.dimensions import unlisted_value_audit
-from carbonstar.audits.facts import fact_validation, read_validated, with_faults
 from carbonstar.audits.outliers import amount_outliers
 from carbonstar.audits.sampling import audit_sample
+from carbonstar.audits.validation import fact_validation, read_validated, with_faults
 from carbonstar.domain import PURCHASE, TRIP
 from carbonstar.reports.forms import office_ranking
 from carbonstar.reports.panels import office_footprint
@@ -35,7 +35,7 @@ def test_validation_splits_the_facts_into_two_tables(spark, small_root, tmp_path
 
 
 def test_a_validation_that_loses_facts_is_not_published(spark, small_root, tmp_path, monkeypatch):
-    monkeypatch.setattr(facts_module, "with_faults", lambda star: with_faults(star).limit(19))
+    monkeypatch.setattr(validation, "with_faults", lambda star: with_faults(star).limit(19))
     with pytest.raises(RuntimeError, match="read 20 facts but stored 19"):
         fact_validation(spark, small_root, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from carbonstar import open_star
 from carbonstar.domain import MISSION_TYPES, PURCHASE, TRIP
+from carbonstar.functions.parsing import parse_kg
 from carbonstar.models.anomalies import fact_anomaly_scores
 from carbonstar.models.effects import trip_emission_drivers
 from carbonstar.models.forecast import monthly_emission_forecast
-from carbonstar.models.imputation import trip_amount_imputation
+from carbonstar.models.imputation import gap_filled_travel, trip_amount_imputation
 from carbonstar.models.purposes import mission_type_inference
 from carbonstar.models.segments import employee_segments
 from carbonstar.sources.schemas import FACTS
@@ -50,6 +51,18 @@ def test_imputation_ignores_the_held_out_amounts(spark, awkward_root):
     assert_same_rows(*(trip_amount_imputation(spark, s).drop("kg") for s in (star, altered)))
 
 
+def test_filled_gaps_come_close_to_amounts_that_were_hidden(spark):
+    star = open_star(spark, data_folder("sf0.01"))
+    priced = star.table(FACTS).where(parse_kg("kg_co2e").isNotNull())
+    shown = F.when(F.pmod(F.xxhash64("id_emission"), F.lit(5)) > 0, F.col("kg_co2e"))
+    whole, gapped = (
+        gap_filled_travel(spark, star.with_table(FACTS, facts)).drop("office").toPandas().sum()
+        for facts in (priced, priced.withColumn("kg_co2e", shown))
+    )
+    assert (whole.unpriced_trips, whole.estimated_t, whole.trips) == (0, 0, gapped.trips)
+    assert gapped.estimated_t == pytest.approx(whole.booked_t - gapped.booked_t, rel=0.1)
+
+
 def test_inferred_purposes_beat_the_commonest_type(spark, root):
     found = rows_of(mission_type_inference(spark, root))
     dated = f"{JOINED_TRIPS} JOIN calendar USING (date_id) WHERE day IS NOT NULL"

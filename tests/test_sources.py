@@ -106,6 +106,13 @@ def test_the_environment_names_the_root_unless_one_is_given(
     assert open_star(spark, empty_root).facts.count() == 0
 
 
+def test_a_star_can_be_made_of_dataframes(spark):
+    star = Star.of({FACTS: frame(spark, FACTS, [("M1", "mission", "P1", "D1", "2.5")])})
+    assert star.trips.first().kg == 2.5
+    with pytest.raises(SourceError, match=MISSIONS):
+        star.table(MISSIONS)
+
+
 def test_the_catalog_serves_five_cached_views_and_loads_only_once(spark, small_root):
     with closing(Catalog(spark, small_root)) as catalog:
         star = catalog.load()
@@ -175,6 +182,9 @@ def test_partitions_are_replaced_one_by_one_even_by_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [(None, 9), ("007", 3)])
     assert (table.added, rows_of(table.read_added())) == ([None], [(None, 9)])
     assert table.read(["absent"]).dtypes == rows.dtypes
+    assert len(table.unused_folders()) == 2
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.replace(rows, ["007"])
 
 
 def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
