@@ -20,6 +20,7 @@ from carbonstar.functions.measures import sum_kg
 from carbonstar.operators.lookup import lookup, narrowed
 from carbonstar.plans.sizing import fits_broadcast, has_frequent_key, never_broadcast
 
+# A period of up to this many date keys, a little over two years, is named in a filter.
 _MAX_NAMED_DAYS = 800
 
 
@@ -49,7 +50,7 @@ def tally(
     own = [*employee, *(name for name in by if name not in staff.columns)]
     members = _counted(narrowed(staff, facts, employee), employee, by)
     joined = _measured(attach(facts, own, **others), own).join(members, employee)
-    multiplied = {name: F.expr(f"{name} * copies") for name in ("facts", "priced", "kg")}
+    multiplied = {m: F.expr(f"{m} * id_personnel_copies") for m in ("facts", "priced", "kg")}
     return roll_up(joined.withColumns(multiplied), by)
 
 
@@ -77,14 +78,16 @@ def attach(
     Calendar and staff come first, as they thin the facts before the large join, and are broadcast
     if they are small. Where a join shuffles, adaptive execution splits its hot keys.
     """
-    rows = facts.selectExpr("*", "1L AS weight")
+    rows = facts
     if days is not None:
-        rows = _join_dimension(_scanning_only(days, rows), days, ["date_id"], columns)
+        rows = _join_dimension(_scanning_only(days, facts), days, ["date_id"], columns)
     if staff is not None:
         rows = _join_dimension(rows, staff, ["id_personnel"], columns)
     if details is not None:
         rows = _join_details(rows, facts, details, columns, "left" if keep_unmatched else "inner")
-    return rows
+    counts = [name for name in rows.columns if name.endswith("_copies")]
+    weight = " * ".join(f"coalesce({name}, 1)" for name in counts) or "1L"
+    return rows.selectExpr(*(n for n in rows.columns if n not in counts), f"{weight} AS weight")
 
 
 def unfolded(rows: DataFrame) -> DataFrame:
@@ -120,8 +123,8 @@ def _join_dimension(
 ) -> DataFrame:
     counted = _counted(dimension, keys, columns)
     if fits_broadcast(dimension):
-        return _weighted(rows.join(F.broadcast(counted), keys))
-    return _weighted(lookup(rows, counted.dropna(subset=keys), keys))
+        return rows.join(F.broadcast(counted), keys)
+    return lookup(rows, counted.dropna(subset=keys), keys)
 
 
 def _join_details(
@@ -137,17 +140,15 @@ def _join_details(
         matching = narrowed(details, facts, keys)
         if has_frequent_key(details, "id_emission"):
             counted = _counted(matching.dropna(subset=keys), keys, columns)
-            return _weighted(lookup(rows, never_broadcast(counted), keys, how))
+            return lookup(rows, never_broadcast(counted), keys, how)
     return rows.join(never_broadcast(matching), keys, how)
 
 
 def _counted(dimension: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
-    return dimension.groupBy(*_in_use(dimension, keys, columns)).agg(F.expr("count(*) AS copies"))
+    """The distinct rows over the columns in use, each with its number of ``<key>_copies``."""
+    distinct = dimension.groupBy(*_in_use(dimension, keys, columns))
+    return distinct.agg(F.expr(f"count(*) AS {keys[0]}_copies"))
 
 
 def _in_use(dimension: DataFrame, keys: list[str], columns: Sequence[str]) -> list[str]:
     return [name for name in dimension.columns if name in keys or name in columns]
-
-
-def _weighted(joined: DataFrame) -> DataFrame:
-    return joined.withColumn("weight", F.expr("weight * coalesce(copies, 1)")).drop("copies")

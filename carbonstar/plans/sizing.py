@@ -14,7 +14,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
     Where Spark knows nothing about an input, the estimate is huge.
     """
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(rows._jdf.queryExecution().withCachedData().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

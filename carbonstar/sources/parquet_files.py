@@ -22,7 +22,8 @@ def read_parquet_table(
     Spark lists a cached folder anew whenever its session writes there. With ``pin_files`` the files
     are named one by one instead, so that the rows stay those of this moment.
     """
-    reader = spark.read.schema(SCHEMAS[table])
+    schema = SCHEMAS[table]
+    reader = spark.read.schema(schema)
     rows = reader.parquet(path)
     files = input_files(rows)
     if len(files):
@@ -32,4 +33,4 @@ def read_parquet_table(
         if pin_files and Location(spark, path).is_folder():
             paths = (literal_path(unquote(uri)) for uri in files)
             rows = reader.option("basePath", path).parquet(*paths)
-    return rows.select(*SCHEMAS[table].names)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)

@@ -31,8 +31,11 @@ Selection = Iterable[str] | None
 
 def typed_facts(raw: DataFrame) -> DataFrame:
     """Raw facts with ``kind`` and a numeric ``kg``. Further columns are kept."""
-    typed = raw.withColumn("kg", parse_kg("kg_co2e")).drop("kg_co2e")
-    return typed.withColumnRenamed("type_emission", "kind")
+    typed = {
+        "type_emission": F.expr("type_emission AS kind"),
+        "kg_co2e": parse_kg("kg_co2e").alias("kg"),
+    }
+    return raw.select(*(typed.get(column, column) for column in raw.columns))
 
 
 class Star:
@@ -90,7 +93,7 @@ class Star:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """``id_emission, kind, id_personnel, date_id, loaded_at, kg``"""
+        """``id_emission, kind, id_personnel, date_id, kg, loaded_at``"""
         return typed_facts(self.table(schemas.FACTS))
 
     @cached_property
