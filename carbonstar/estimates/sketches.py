@@ -1,4 +1,8 @@
-"""Distinct counts, quantiles and frequent pairs from sketches, which merge instead of shuffling."""
+"""Distinct counts, quantiles and frequent pairs from sketches, which merge instead of shuffling.
+
+Spark's sketches take no weights. Facts that repeated keys multiply therefore go into one sketch per
+weight, of which there are few, and the sketches' answers are weighted when they are combined.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.functions.labels import office_choices
-from carbonstar.operators.star_join import attach, unfolded
+from carbonstar.operators.star_join import attach
 from carbonstar.plans.lineage import fresh_folder
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import Table
@@ -17,8 +21,9 @@ ALL_PERIODS = "ALL"
 
 # A HyperLogLog sketch of 2^15 registers takes at most 32 kB, for a standard error of 0.6%.
 _REGISTER_BITS = 15
-# A quantile's rank is off by at most 1 / _RANK_ACCURACY of its group.
+# A quantile's rank is off by at most 1 / _RANK_ACCURACY + 1 / _GRID_POINTS of its group.
 _RANK_ACCURACY = 2_000
+_GRID_POINTS = 500
 # Frequency sketches are merged in this many groups first, so no task gets one from every other.
 _MERGE_GROUPS = 256
 
@@ -54,18 +59,26 @@ def pooled_travellers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source = None) -> DataFrame:
-    """The median, 90th and 99th percentile of kg per office, kind and year."""
+    """The median, 90th and 99th percentile of kg per office, kind and year, to 0.25% in rank."""
     star = open_star(spark, source)
     group = ["office", "kind", "year"]
-    rows = attach(star.trips_and_purchases, group, staff=star.listed_staff(), days=star.days())
+    grid = ", ".join(f"{(point + 1) / _GRID_POINTS}D" for point in range(_GRID_POINTS))
+    grids = (
+        attach(star.trips_and_purchases, group, staff=star.listed_staff(), days=star.days())
+        .groupBy(*group, "weight")
+        .agg(
+            F.expr("count(kg) * weight AS facts"),
+            F.expr(f"percentile_approx(double(kg), array({grid}), {_RANK_ACCURACY}) AS points"),
+        )
+    )
+    # Each point of a grid stands for an equal share of the facts behind that grid.
     return (
-        unfolded(rows.withColumn("kg", F.col("kg").cast("double")))
+        grids.withColumn("kg", F.explode("points"))
         .groupBy(*group)
         .agg(
-            F.count("kg").alias("facts"),
-            F.percentile_approx("kg", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("kg"),
+            F.expr(f"sum(facts) div {_GRID_POINTS} AS facts"),
+            F.expr("percentile(kg, array(0.5, 0.9, 0.99), facts) AS kg"),
         )
-        .where("facts > 0")
         .selectExpr(*group, "facts", "kg[0] AS p50_kg", "kg[1] AS p90_kg", "kg[2] AS p99_kg")
     )
 
@@ -80,7 +93,7 @@ def approx_frequent_journeys(
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"the share must lie between 0.0001 and 1, got {share}")
-    reported, tracked = math.ceil(2 / share), math.ceil(12 / share)
+    tracked = math.ceil(12 / share)
     star = open_star(spark, source)
     trips = attach(
         star.trips.where("id_personnel IS NOT NULL"),
@@ -90,26 +103,27 @@ def approx_frequent_journeys(
     # The sketch takes one text per item. The length of the account tells where to cut it again.
     journey = "concat(lpad(length(id_personnel), 10, '0'), id_personnel, destination)"
     sketches = (
-        unfolded(trips)
-        .selectExpr(f"{journey} AS journey", f"spark_partition_id() % {_MERGE_GROUPS} AS merger")
-        .groupBy("merger")
+        trips.withColumn("merger", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("weight", "merger")
         .agg(
-            F.expr(f"approx_top_k_accumulate(journey, {tracked}) AS sketch"),
-            F.count("*").alias("trips"),
+            F.expr(f"approx_top_k_accumulate({journey}, {tracked}) AS sketch"),
+            F.sum("weight").alias("trips"),
+        )
+        .groupBy("weight")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(sum(trips)) OVER () AS all_trips"),
         )
-    )
-    # Without a grouping key, Spark fails to combine these sketches if any partition is empty.
-    sketch = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-        F.sum("trips").alias("all_trips"),
     )
     return (
-        sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "all_trips")
-        .where(F.col("count") >= 0.75 * share * F.col("all_trips"))
+        sketches.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {tracked}))")
+        .groupBy("item", "all_trips")
+        .agg(F.expr("sum(count * weight) AS trips"))
+        .where(F.col("trips") >= 0.75 * share * F.col("all_trips"))
         .selectExpr(
             "substr(item, 11, int(left(item, 10))) AS id_personnel",
             "substr(item, 11 + int(left(item, 10))) AS destination",
-            "count AS trips",
+            "trips",
             "all_trips",
         )
     )

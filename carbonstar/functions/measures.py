@@ -24,15 +24,15 @@ def zero_filled(measure: Column | str) -> Column:
 def sum_kg(where: str | None = None, weight: str = "1") -> Column:
     """Aggregate: the exact sum of ``kg`` over single facts, null without any amount.
 
-    It equals ``sum(kg * weight)`` over the rows that meet ``where``, at about half the cost. Spark
-    adds wide decimals as objects, so amounts are added as whole milligrams in three 20-bit parts,
-    which no fewer than 8e12 facts can overflow. Use a plain sum for kg that are totals already.
+    It equals ``sum(kg * weight)`` over the rows that meet ``where``, but is faster. Spark adds wide
+    decimals as objects, so amounts are added as whole milligrams, in three parts. Those have room
+    for 2.8e14 weighted rows and 9e21 kg per group. Use a plain sum for kg that are totals already.
     """
     milligrams = "bigint(kg * 1000000)"
     parts = {
-        40: f"shiftright({milligrams}, 40)",
-        20: f"shiftright({milligrams}, 20) & {2**20 - 1}",
-        0: f"{milligrams} & {2**20 - 1}",
+        30: f"shiftright({milligrams}, 30)",
+        15: f"shiftright({milligrams}, 15) & {2**15 - 1}",
+        0: f"{milligrams} & {2**15 - 1}",
     }
     counts = f"IF({where}, {weight}, NULL)" if where else weight
     total = " + ".join(

@@ -130,17 +130,22 @@ def _join_dimension(
 def _join_details(
     rows: DataFrame, facts: DataFrame, details: DataFrame, columns: Sequence[str], how: str
 ) -> DataFrame:
-    """Details are about as long as the facts, so counting their copies would cost a large shuffle.
+    """Details are about as long as the facts, so counting their copies must not cost a shuffle.
 
-    It is spent only where a sample finds a frequent key. Small inputs need not even be sampled.
+    Small inputs are counted within the partitions of the join, one per core. For large ones that
+    would keep Spark from splitting a hot key, so they are joined as they are, unless a sample
+    shows that the extra shuffle is needed.
     """
     keys = [name for name in ("id_emission", "kind") if name in details.columns]
-    details = matching = details.select(*_in_use(details, keys, columns))
-    if not (fits_broadcast(facts) and fits_broadcast(details)):
-        matching = narrowed(details, facts, keys)
-        if has_frequent_key(details, "id_emission"):
-            counted = _counted(matching.dropna(subset=keys), keys, columns)
-            return lookup(rows, never_broadcast(counted), keys, how)
+    details = details.select(*_in_use(details, keys, columns))
+    if fits_broadcast(facts) and fits_broadcast(details):
+        spread = details.repartition(details.sparkSession.sparkContext.defaultParallelism, *keys)
+        return rows.join(_counted(spread, keys, columns).hint("shuffle_hash"), keys, how)
+
+    matching = narrowed(details, facts, keys)
+    if has_frequent_key(details, "id_emission"):
+        counted = _counted(matching.dropna(subset=keys), keys, columns)
+        return lookup(rows, never_broadcast(counted), keys, how)
     return rows.join(never_broadcast(matching), keys, how)
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A key counts as frequent if a sample of this fraction holds it this often: some 5,000 copies.
-_SAMPLED_FRACTION = 0.001
+# A key counts as frequent if a sample of this fraction holds it this often: some 500 copies.
+_SAMPLED_FRACTION = 0.01
 _SAMPLED_COPIES = 5
 
 
@@ -33,6 +33,6 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def has_frequent_key(rows: DataFrame, key: str) -> bool:
-    """Whether some key has thousands of copies. It scans that one column and shuffles a sample."""
+    """Whether some key has hundreds of copies. It scans that one column and shuffles a sample."""
     sampled = rows.select(key).dropna().sample(_SAMPLED_FRACTION, seed=0)
     return not sampled.groupBy(key).count().where(f"count >= {_SAMPLED_COPIES}").isEmpty()

@@ -30,7 +30,7 @@ def store_bucketed(
 
     Add ``date_id`` to ``partition_facts_by`` if a day fills a file per bucket: reports on a period
     then read only its days. A bucket is joined in one task and cannot be split, so a star in which
-    one trip or item has thousands of rows is refused. The usual layout serves it better.
+    one trip or item has hundreds of rows is refused. The usual layout serves it better.
     """
     for table, key in _BUCKET_KEYS.items():
         if has_frequent_key(star.table(table), key):

@@ -73,6 +73,12 @@ def test_summing_in_parts_is_exact_beyond_the_range_of_whole_numbers(spark):
     )
 
 
+def test_summing_in_parts_has_room_for_two_hundred_trillion_facts(spark):
+    kg, weight = Decimal("1073.741823"), 2 * 10**14
+    facts = spark.createDataFrame([(kg, weight)], "kg decimal(18,6), weight long")
+    assert facts.agg(measures.sum_kg(weight="weight")).first()[0] == kg * weight
+
+
 def test_tonnes_are_worded_with_exact_halves_to_even(spark):
     expected = {
         Decimal("1234500"): "1,234.50 t CO₂e",
