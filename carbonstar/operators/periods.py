@@ -21,15 +21,15 @@ def period_totals(
 ) -> DataFrame:
     """For each value of ``by``, sum the measures of the cells and periods that it asks for.
 
-    ``asked`` has the ``cell`` columns, ``start_date`` and ``end_date``; reversed periods and null
-    bounds are dropped. ``daily`` holds the measures, already totalled per cell and ``day``.
+    ``asked`` has the ``cell`` columns, ``start_date`` and ``end_date``. A reversed period or a null
+    bound gives 0. ``daily`` holds the measures, already totalled per cell and ``day``.
 
     A period's total is the running total at its last day minus that at the day before its first,
     so it costs two lookups whatever its length. The running totals are kept per cell and distinct
     day, which the calendar bounds.
     """
-    bounds = asked.where("start_date <= end_date").selectExpr(
-        "*", "stack(2, end_date, 1, date_sub(start_date, 1), -1) AS (day, sign)"
+    bounds = asked.selectExpr("*", "IF(start_date <= end_date, 1, 0) AS valid").selectExpr(
+        "*", "stack(2, end_date, valid, date_sub(start_date, 1), -valid) AS (day, sign)"
     )
     points = bounds.select(*cell, "day").distinct().selectExpr("*", "true AS is_asked")
     timeline = daily.select(*cell, "day", *measures).unionByName(points, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carbonstar.domain import ALL_KINDS, KIND_OF_CHOICE, PURCHASE, TRIP
 from carbonstar.functions.dates import month_bounds
 from carbonstar.functions.labels import kind_choices, mapped
-from carbonstar.functions.measures import mean_to_hundredths, tonnes, tonnes_or_zero, zero_filled
+from carbonstar.functions.measures import mean_to_hundredths, tonnes
 from carbonstar.functions.selections import resolved, upper_cased, widens
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.periods import period_totals
@@ -59,12 +59,10 @@ def impact_batch(spark: SparkSession, source: Source = None) -> DataFrame:
         [*cell, "day"],
         staff=star.selected_staff(None, None),
         days=star.days(),
-        details=star.activities,
+        details=star.activities.where("category IS NOT NULL"),
     )
     totals = period_totals(asked, daily, cell=cell, measures=["kg"], by=["request_id"])
-    return requests.join(totals, "request_id", "left").select(
-        "request_id", tonnes_or_zero("kg").alias("total_t")
-    )
+    return totals.select("request_id", tonnes("kg").alias("total_t"))
 
 
 def top_mission_types_batch(spark: SparkSession, source: Source = None) -> DataFrame:
@@ -103,11 +101,8 @@ def traveller_age_batch(spark: SparkSession, source: Source = None) -> DataFrame
         measures=["ages", "years"],
         by=["request_id"],
     )
-    return requests.join(totals, "request_id", "left").select(
-        "request_id",
-        zero_filled("ages").alias("ages"),
-        mean_to_hundredths("years", "ages").alias("mean_age"),
-    )
+    mean_age = mean_to_hundredths("years", "ages")
+    return totals.select("request_id", "ages", mean_age.alias("mean_age"))
 
 
 def office_ranking_batch(spark: SparkSession, source: Source = None) -> DataFrame:
@@ -173,7 +168,7 @@ def resolved_requests(star: Star, *forms: str) -> DataFrame:
 
 
 def _one_row_per_cell(requests: DataFrame, **lists: str) -> DataFrame:
-    """Spread resolved lists over rows. They hold listed values only, which bounds the rows."""
+    """Spread resolved lists, which are short, over rows. An empty list leaves one null cell."""
     for element, selection in lists.items():
-        requests = requests.withColumn(element, F.explode(selection))
+        requests = requests.withColumn(element, F.explode_outer(selection))
     return requests

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonstar.plans.lineage import checkpointed, fresh_folder
+from carbonstar.plans.lineage import checkpointed, fresh_folder, written
 from carbonstar.plans.parallel import side_by_side
 from carbonstar.reports import panels
+from carbonstar.sources.schemas import FACTS
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import current_release, new_release
 
@@ -36,7 +37,7 @@ def office_dashboard(
     per office. Those rows carry the office's place by total tonnes, and the footprint rows are
     labelled with the office.
     """
-    star = open_star(spark, source)
+    star = _loaded_once(open_star(spark, source))
     footprint = panels.footprints(panels.headcounts(star, office), panels.kind_totals(star, office))
     leaders = panels.leaders(panels.purchase_totals(star, office))
     if office in star.scope.offices:
@@ -76,6 +77,7 @@ def dashboard_snapshot(
 
 def write_snapshot(spark: SparkSession, star: Star, path: str) -> None:
     """Publish the four panel tables together, each divided by office choice."""
+    star = _loaded_once(star)
     trips = checkpointed(panels.trip_counts(star, ["office", "month", "destination"]))
     destinations = panels.per_office_choice(trips, "destination")
     tables = {
@@ -106,6 +108,13 @@ def read_snapshot(
     return {name: rows.where(F.col("office") == office) for name, rows in tables.items()}
 
 
+def _loaded_once(star: Star) -> Star:
+    """Parse CSV facts once for all panels. Parquet and cached facts are cheaper to scan again."""
+    if star.root and star.root.holds_csv(FACTS) and not star.table(FACTS).is_cached:
+        return star.with_table(FACTS, written(star.table(FACTS), "facts"))
+    return star
+
+
 def _as_panel_rows(
     key: str, footprint: DataFrame, leaders: DataFrame, months: DataFrame, destinations: DataFrame
 ) -> DataFrame:

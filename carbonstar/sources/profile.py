@@ -25,10 +25,10 @@ def star_profile(spark: SparkSession, source: Source = None) -> DataFrame:
     star = open_star(spark, source)
     cells = reduce(DataFrame.union, (_cells(star.table(table), table) for table in STAR_TABLES))
     value = F.col("value")
+    number_of = {column: number for number, (_, column) in enumerate(_COLUMNS)}
     unreadable = [
-        (F.col("number") == number) & value.isNotNull() & TYPED_TWINS[column][1]("value").isNull()
-        for number, (_, column) in enumerate(_COLUMNS)
-        if column in TYPED_TWINS
+        (F.col("number") == number_of[column]) & value.isNotNull() & parse("value").isNull()
+        for column, (_, parse) in TYPED_TWINS.items()
     ]
     measured = (
         cells.groupBy("number", "value")

@@ -34,10 +34,10 @@ class DataRoot:
         if parquet := self.parquet_path(table):
             return read_parquet_table(self.spark, parquet, table, self.pin_files)
         folder = f"{self.path}/{table}"
+        if self.holds_csv(table):
+            return read_csv_table(self.spark, folder, table, self.csv_format)
         if (published := Table(self.spark, folder)).exists:
             return published.read().select(*SCHEMAS[table].names)
-        if table in STAR_TABLES and Location(self.spark, folder).exists():
-            return read_csv_table(self.spark, folder, table, self.csv_format)
         raise SourceError(
             f"table {table} is missing: {self.path} has neither {table}.parquet nor {table}/"
         )
@@ -45,3 +45,12 @@ class DataRoot:
     def parquet_path(self, table: str) -> str | None:
         path = f"{self.path}/{table}.parquet"
         return path if Location(self.spark, path).exists() else None
+
+    def holds_csv(self, table: str) -> bool:
+        folder = f"{self.path}/{table}"
+        return (
+            table in STAR_TABLES
+            and not self.parquet_path(table)
+            and Location(self.spark, folder).exists()
+            and not Table(self.spark, folder).exists
+        )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carbonstar.plans.sizing import estimated_bytes
 from carbonstar.sources.store import Table
 
-SHARD_BYTES = 1 << 30
+SHARD_BYTES = 128 * 1024 * 1024
 MAX_SHARDS = 4096
 
 

@@ -11,7 +11,8 @@ import pytest
 from carbonstar import ALL_OFFICES, Scope, Star
 from carbonstar.domain import TRIP
 from carbonstar.reports import batches, dashboard, export, forms, panels
-from carbonstar.sources.schemas import FACTS, REQUESTS
+from carbonstar.sources.csv_folders import write_csv
+from carbonstar.sources.schemas import FACTS, REQUESTS, STAR_TABLES
 from carbonstar.sources.store import current_release
 from tests.datasets import SMALL_STAR
 from tests.support import assert_same_rows, frame, rows_of, star_of, stopped_at_commit, utc
@@ -186,6 +187,14 @@ def test_the_dashboard_of_all_offices_lists_each_office_and_pools_the_trips(spar
     assert figures["destination", 1] == ("Lima", 2.0)
 
 
+def test_the_dashboard_is_the_same_from_csv_whose_facts_it_parses_once(spark, star, tmp_path):
+    for table in STAR_TABLES:
+        write_csv(star.table(table), str(tmp_path / table))
+    from_csv = dashboard.office_dashboard(spark, tmp_path)
+    assert not [path for path in from_csv.inputFiles() if f"/{FACTS}/" in path]
+    assert_same_rows(from_csv, dashboard.office_dashboard(spark, star))
+
+
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, star, tmp_path):
     def paris_total() -> float:
         footprint = dashboard.read_snapshot(spark, str(tmp_path), "PARIS")["footprint"]
