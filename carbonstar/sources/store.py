@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from carbonstar.sources.files import Location
 
 # Named like a partition, the folders of several writes can be read as one table.
-_FOLDER_PREFIX = "write=w"
+_FOLDER_PREFIX = "write="
+_WHOLE, _APPENDED = f"{_FOLDER_PREFIX}whole-", f"{_FOLDER_PREFIX}appended-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,10 +54,6 @@ class _Manifest:
         return Location(spark, f"{path}/_versions/{version:012d}.json")
 
 
-def _new_folder() -> str:
-    return _FOLDER_PREFIX + uuid4().hex
-
-
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value
@@ -66,7 +63,7 @@ def _partition_of(folder: str) -> str | None:
 def new_release(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder for files that replace the previous release together, once the block has ended."""
     version = _Manifest.latest(spark, path).version + 1
-    folder = _new_folder()
+    folder = _WHOLE + uuid4().hex
     yield f"{path}/{folder}"
     _Manifest(version, [folder]).publish(spark, path)
 
@@ -86,6 +83,8 @@ class Table:
     with the rows, which lets a repeated job see that its work is already done.
     """
 
+    appends_per_merge = 64
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = str(path)
@@ -116,7 +115,8 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Table:
         self._require_same_columns(rows)
-        return self._publish(rows, self._manifest.folders, self._write(rows), notes)
+        self._merge_appends()
+        return self._publish(rows, self._manifest.folders, self._write(rows, _APPENDED), notes)
 
     def replace(
         self,
@@ -161,8 +161,16 @@ class Table:
         wanted = {None if value is None else str(value) for value in partitions}
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
+    def _merge_appends(self) -> None:
+        """Keep a stream from piling up small files. Each appended row is rewritten only once."""
+        appended = [folder for folder in self._manifest.folders if folder.startswith(_APPENDED)]
+        if len({folder.partition("/")[0] for folder in appended}) >= self.appends_per_merge:
+            rows = self._read(appended).hint("rebalance", *filter(None, [self.partition_by]))
+            kept = [folder for folder in self._manifest.folders if folder.startswith(_WHOLE)]
+            self._publish(rows, kept, self._write(rows), notes=None)
+
+    def _write(self, rows: DataFrame, prefix: str = _WHOLE) -> list[str]:
+        folder = prefix + uuid4().hex
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         return self._partitions_in(folder) if self.partition_by else [folder]
 

@@ -187,6 +187,17 @@ def test_partitions_are_replaced_one_by_one_even_by_nothing(spark, tmp_path):
         table.replace(rows, ["007"])
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_many_appends_are_merged_into_few_files(spark, tmp_path, partition_by):
+    table = Table(spark, tmp_path, partition_by)
+    table.appends_per_merge = 3
+    for batch in range(7):
+        table.append(spark.sql(f"SELECT {batch} AS n, 'p' AS part"), notes={"batch": batch})
+    assert_same_rows(table.read(), [(batch, "p") for batch in range(7)])
+    assert len(table.read().inputFiles()) == 3
+    assert (rows_of(table.read_added()), table.notes) == ([(6, "p")], {"batch": 6})
+
+
 def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
     first, second = Table(spark, tmp_path), Table(spark, tmp_path)
     first.append(spark.range(1))
