@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ def emission_ledger(
     With ``months``, such as ``["2024-06"]``, only those are rebuilt and the files of the others
     stay as they are. The month ``None`` holds the facts without a readable day.
     """
+    if not all(month is None or re.fullmatch(r"\d{4}-\d{2}", month) for month in months or ()):
+        raise ValueError(f"months must be a list of yyyy-MM, got {months!r}")
     ledger = Table(spark, out or fresh_folder(spark, "ledger"), partition_by="month")
     rows = ledger_rows(open_star(spark, source), months)
     # Rebalancing gives each month few files, and spreads a large month over several tasks.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonstar.domain import ALL_OFFICES
 from carbonstar.plans.lineage import checkpointed, fresh_folder, written
 from carbonstar.plans.parallel import side_by_side
 from carbonstar.reports import panels
@@ -40,12 +41,12 @@ def office_dashboard(
     star = _loaded_once(open_star(spark, source))
     footprint = panels.footprints(panels.headcounts(star, office), panels.kind_totals(star, office))
     leaders = panels.leaders(panels.purchase_totals(star, office))
-    if office in star.scope.offices:
-        footprint = footprint.withColumn("label", F.lit(None).cast("string"))
-        leaders = leaders.withColumn("place", F.lit(1))
-    else:
+    if office == ALL_OFFICES:
         footprint = checkpointed(footprint).withColumn("label", F.col("office"))
         leaders = leaders.join(footprint.select("office", "place"), "office")
+    else:
+        footprint = footprint.withColumn("label", F.lit(None).cast("string"))
+        leaders = leaders.withColumn("place", F.lit(1))
 
     trips = panels.trip_counts(star, ["month", "destination"], office)
     missions = F.sum("missions").alias("missions")

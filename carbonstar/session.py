@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spark drops a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Results do not depend on the time zone; this only sets how timestamps are shown.

@@ -10,7 +10,8 @@ from tests.support import write_root
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

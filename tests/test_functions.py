@@ -6,8 +6,8 @@ import random
 from datetime import date
 from decimal import Decimal
 
+import hypothesis
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -150,7 +150,8 @@ def test_folding_ignores_case_accents_spaces_and_punctuation():
     assert fold("--") == ""
 
 
-@given(st.text("abé", max_size=5), st.text("abé", max_size=5))
+@hypothesis.settings(deadline=None, derandomize=True, max_examples=500)
+@hypothesis.given(st.text("abé", max_size=5), st.text("abé", max_size=5))
 def test_texts_share_a_wildcard_key_exactly_when_at_most_one_edit_apart(first, second):
     share_a_key = not set(keys_one_edit_away(first)).isdisjoint(keys_one_edit_away(second))
     assert share_a_key == (edit_distance(first, second) <= 1)

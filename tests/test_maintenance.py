@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from carbonstar import Star, open_star
@@ -87,6 +88,24 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, star, awkward_root
         assert_matches_sql(merged, awkward_root, statement)
 
 
+@pytest.mark.parametrize("job", [fact_corrections_merge, emission_ledger])
+def test_a_task_that_is_lost_halfway_changes_nothing(spark, star, awkward_root, tmp_path, job):
+    loss = tmp_path / "a task was lost"
+
+    def fail_once(batches):
+        for batch in batches:
+            yield batch.slice(0, 500)
+            if TaskContext.get().attemptNumber() == 0:
+                loss.touch()
+                raise RuntimeError("the executor is gone")
+            yield batch.slice(500)
+
+    facts = star.table(FACTS)
+    result = job(spark, star.with_table(FACTS, facts.mapInArrow(fail_once, facts.schema)))
+    assert_matches_sql(result, awkward_root, definition("maintenance", job.__name__))
+    assert loss.exists()
+
+
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, star, sharded_store):
     before = set(open_fact_store(spark, sharded_store, star).read().inputFiles())
     upsert = (1, utc("2024-01-01"), "upsert", "new", TRIP, "P1", "D1", "5")
@@ -128,6 +147,12 @@ def test_rebuilding_some_months_of_the_ledger_leaves_the_others(spark, small_roo
     assert len(set(before.inputFiles()) - set(after.inputFiles())) == 2
 
 
+@pytest.mark.parametrize("months", ["2024-06", ["June"]])
+def test_months_that_would_silently_rebuild_nothing_are_refused(spark, small_root, months):
+    with pytest.raises(ValueError, match="yyyy-MM"):
+        emission_ledger(spark, small_root, months=months)
+
+
 def test_the_history_drops_changes_that_change_nothing(spark):
     entered = utc("2024-01-01")
     changes = [
