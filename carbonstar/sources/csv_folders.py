@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,7 +11,7 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,7 +21,7 @@ from carbonstar.sources.schemas import SCHEMAS, SourceError, require_columns, te
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_Header = tuple[str, ...]
+Header = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -28,28 +29,36 @@ class CsvFormat:
     """What may differ between producers of CSV files.
 
     ``aliases`` maps header names to this library's column names. ``escape`` is the character that
-    precedes a quote inside a quoted value. Turn ``multi_line`` off if no value holds a line break:
-    Spark can then split a large file over several tasks.
+    precedes a quote inside a quoted value. ``multi_line`` says whether values hold line breaks,
+    which keeps Spark from splitting a file over tasks. By default that is found out for each file.
     """
 
     aliases: Mapping[str, str] = field(default_factory=dict)
     escape: str = '"'
-    multi_line: bool = True
+    multi_line: bool | None = None
 
-    def columns_of(self, header: _Header) -> list[str]:
+    def columns_of(self, header: Header) -> list[str]:
         aliases = {name.lower(): column for name, column in self.aliases.items()}
         return [aliases.get(name, name) for name in header]
 
     def names_of(self, column: str) -> list[str]:
         return [column, *(name.lower() for name, to in self.aliases.items() if to == column)]
 
+    def may_continue(self, line: Column) -> Column:
+        """Whether a quoted value may run on from this line into the next."""
+        if self.multi_line is not None:
+            return F.lit(self.multi_line)
+        escape = re.escape(self.escape)
+        escaped = '""' if self.escape == '"' else f"{escape}."
+        value = f'(?:"(?:[^"{escape}]++|{escaped})*+"|[^";][^;]*+)?+'
+        return line.contains('"') & ~line.rlike(rf"(?s)\A{value}(?:;{value})*+\z")
+
     def options(self) -> dict[str, str | bool]:
         return {
             "sep": SEPARATOR,
             "header": True,
             "encoding": "UTF-8",
             "escape": self.escape,
-            "multiLine": self.multi_line,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -65,56 +74,63 @@ def read_csv_table(
 ) -> DataFrame:
     """Read a star table, binding the columns of each file by that file's own header.
 
-    Spark binds every file of a folder by position, so files are grouped by header first and each
+    Spark binds every file of a folder by position, so files are grouped by layout first and each
     group is read on its own. Extra columns are ignored and empty text becomes null. A fact's
     ``loaded_at`` is the time at which its file was last modified.
     """
-    files = _files_by_header(spark, folder, csv_format.names_of(text_columns(table)[0]))
+    files = _files_by_layout(spark, folder, text_columns(table)[0], csv_format)
     if not files:
         raise SourceError(f"table {table}: {folder} holds no CSV file with a header")
     parts = []
-    for header, paths in files.items():
-        require_columns(table, csv_format.columns_of(header), paths[0], but_not=["loaded_at"])
-        parts.append(_read_files(spark, paths, table, header, csv_format))
+    for (header, multi_line), paths in files.items():
+        schema, columns = header_binding(table, header, csv_format, paths[0])
+        reader = spark.read.schema(schema).options(**csv_format.options(), multiLine=multi_line)
+        parts.append(reader.csv([literal_path(path) for path in paths]).select(*columns))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _files_by_header(
-    spark: SparkSession, folder: str, key_names: list[str]
-) -> dict[_Header, list[str]]:
-    """Executors find each file's first line. One short row per file comes back, like a listing.
+def header_binding(
+    table: str, header: Header, csv_format: CsvFormat, path: str
+) -> tuple[StructType, list[Column]]:
+    """The schema of files with this lower-case header, and the table's columns in terms of it."""
+    columns = csv_format.columns_of(header)
+    require_columns(table, columns, path, but_not=["loaded_at"])
+    fields = [name if header.count(name) == 1 else f"{name} {n}" for n, name in enumerate(header)]
+    values = {column: F.lit(None).cast("string") for column in text_columns(table)}
+    for name, column in zip(fields, columns):
+        values[column] = F.nullif(F.col(f"`{name.replace('`', '``')}`"), F.lit(""))
+    values["loaded_at"] = F.col("_metadata.file_modification_time")
+
+    schema = StructType([StructField(name, StringType()) for name in fields])
+    return schema, [values[column].alias(column) for column in SCHEMAS[table].names]
+
+
+def _files_by_layout(
+    spark: SparkSession, folder: str, key: str, csv_format: CsvFormat
+) -> dict[tuple[Header, bool], list[str]]:
+    """Executors find each file's first line, and whether one of its values spans several lines.
 
-    Lines that do not name the table's key cannot be a header, and all count as one empty line.
+    One short row per file comes back, like a listing. Lines that do not name the table's key cannot
+    be a header, and all count as one empty line.
     """
-    line = F.lower("value")
-    could_be_header = reduce(or_, map(line.contains, key_names))
-    first_lines = (
+    line, in_first_block = F.lower("value"), F.expr("_metadata.file_block_start = 0")
+    could_be_header = in_first_block & reduce(or_, map(line.contains, csv_format.names_of(key)))
+    layouts = (
         spark.read.text(folder)
-        .where("_metadata.file_block_start = 0 AND value != ''")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("file_path", F.when(could_be_header, line).otherwise("").alias("line"))
-        .agg(F.min("position").alias("position"))
+        .where("value != ''")
+        .select(
+            "_metadata.file_path",
+            F.when(could_be_header, line).otherwise("").alias("line"),
+            F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
+            csv_format.may_continue(F.col("value")).alias("continues"),
+        )
+        .groupBy("file_path", "line")
+        .agg(F.min("position").alias("position"), F.max("continues").alias("continues"))
         .groupBy("file_path")
-        .agg(F.min_by("line", "position"))
+        .agg(F.coalesce(F.min_by("line", "position"), F.lit("")), F.max("continues"))
     )
     files = defaultdict(list)
-    for uri, first_line in sorted(first_lines.collect()):
+    for uri, first_line, multi_line in sorted(layouts.collect()):
         (header,) = csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)], delimiter=SEPARATOR)
-        files[tuple(header)].append(unquote(uri))
+        files[tuple(header), multi_line].append(unquote(uri))
     return files
-
-
-def _read_files(
-    spark: SparkSession, paths: list[str], table: str, header: _Header, csv_format: CsvFormat
-) -> DataFrame:
-    fields = [name if header.count(name) == 1 else f"{name} {n}" for n, name in enumerate(header)]
-    columns = csv_format.columns_of(header)
-    values = {column: F.lit(None).cast("string") for column in text_columns(table)}
-    for name, column in zip(fields, columns):
-        values[column] = F.nullif(F.col(f"`{name.replace('`', '``')}`"), F.lit(""))
-    values["loaded_at"] = F.col("_metadata.file_modification_time")
-
-    schema = StructType([StructField(name, StringType()) for name in fields])
-    reader = spark.read.schema(schema).options(**csv_format.options())
-    rows = reader.csv([literal_path(path) for path in paths])
-    return rows.select(*(values[column].alias(column) for column in SCHEMAS[table].names))

@@ -22,7 +22,7 @@ from carbonstar.sources.schemas import (
 )
 from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.store import Table, current_release, new_release
-from tests.support import assert_same_rows, frame, rows_of, stopped_at_commit
+from tests.support import assert_same_rows, frame, rows_of, settings, stopped_at_commit
 
 HEADER = ";".join(FACT_COLUMNS)
 
@@ -73,6 +73,29 @@ def test_other_header_names_and_escapes_can_be_declared(spark, tmp_path):
     assert facts_under(spark, tmp_path, csv_format) == [('M"1', "mission", "P1", "D1", "1")]
 
 
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_a_large_file_is_split_unless_one_of_its_values_spans_lines(spark, tmp_path, escape):
+    def facts(text: str) -> list[tuple]:
+        return [(f"M{number}", text, "P", "D", "1") for number in range(500)]
+
+    def lines(field: str) -> list[str]:
+        return [HEADER, *map(";".join, facts(field))]
+
+    csv_format = CsvFormat(escape=escape)
+    deliver(tmp_path, "quoted.csv", *lines(f'"a;{escape}"b"'))
+    deliver(tmp_path, "stray.csv", *lines('27" screen'))
+    deliver(tmp_path, "wrapped.csv", *lines(f'"a{escape}"\n{escape}"b"'))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        read = Star.at(spark, tmp_path, csv_format=csv_format).table(FACTS)
+        tasks = read.select("type_emission", F.spark_partition_id()).distinct()
+        tasks_of = dict(rows_of(tasks.groupBy("type_emission").count()))
+        assert tasks_of.pop('a"\n"b') == 1
+        assert len(tasks_of) == 2 and min(tasks_of.values()) > 3
+        assert facts_under(spark, tmp_path, csv_format) == sorted(
+            facts('a;"b') + facts('27" screen') + facts('a"\n"b')
+        )
+
+
 def test_a_missing_folder_or_column_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match=f"table {FACTS} is missing"):
         facts_under(spark, tmp_path)
