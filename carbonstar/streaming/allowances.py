@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonstar.functions.dates import SECONDS_PER_HOUR, time_slot
-from carbonstar.functions.measures import tonnes
-from carbonstar.operators.lookup import lookup, narrowed
+from carbonstar.functions.measures import sum_where, tonnes, zero_filled
+from carbonstar.operators.lookup import lookup
 from carbonstar.operators.running import running_totals
 from carbonstar.operators.star_join import tally
 from carbonstar.plans.lineage import written
 from carbonstar.sources.schemas import FACTS
 from carbonstar.sources.star import Source
+from carbonstar.sources.store import Table
 from carbonstar.streaming.job import StreamJob, applied, lacks
 
 _ACCOUNT = ["id_personnel", "year"]
+# What is kept of an account between batches. Instants are microseconds since 1970, because Parquet
+# can always skip files by a number, but by a timestamp only under some session settings.
+_STANDING = {"total_kg": "decimal(38,6)", "crossed": "bigint", "crossed_kg": "decimal(38,6)"}
 
 
 class AllowanceAlerts(StreamJob):
     """One alert per employee and year: the first arrival that took their total past the allowance.
 
     A row that comes out of order can move that moment or, as a refund, withdraw the alert. The job
-    therefore keeps the kg of every arrival, by year. After a batch it judges anew only the
-    employees whom the batch touched and whose positive amounts could reach the allowance.
+    therefore keeps the kg of every arrival, beside each account's total and alert. A batch winds
+    the totals back to its earliest row and replays only what arrived since. In a feed that is in
+    order, that is the batch itself.
     """
 
     allowance_kg = 20_000
-    # An account with more arrivals than this in a year is summed hour by hour, in many tasks.
+    # An account with more arrivals than this to replay is summed hour by hour, in many tasks.
     arrivals_per_task = 100_000
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -36,49 +41,98 @@ class AllowanceAlerts(StreamJob):
             new = self._arrivals(batch).withColumn("batch", F.lit(number))
             history.append(new, applied(number))
 
-        alerts = self.table("alerts", partition_by="year")
-        if lacks(alerts, number):
-            years = history.added
-            arrivals = narrowed(history.read(years), history.read_added(), _ACCOUNT)
-            revised = written(self._at_risk(arrivals, number), "accounts")
-            rows = self._crossings(lookup(arrivals, revised, _ACCOUNT))
-            if alerts.exists:
-                rows = rows.unionByName(alerts.read(years).join(revised, _ACCOUNT, "left_anti"))
-            alerts.replace(rows, years, applied(number))
+        accounts = self.table("accounts", partition_by="year")
+        if lacks(accounts, number):
+            recent = _since_latest_batch_began(history)
+            stored = accounts.read(history.added) if accounts.exists else _no_accounts(recent)
+            rewound = written(self._rewound(stored, recent, number), "accounts")
+            settled = rewound.where("NOT at_risk").select(*_ACCOUNT, *_STANDING)
+            judged = self._judged(rewound.where("at_risk"), recent)
+            accounts.replace(settled.unionByName(judged), history.added, applied(number))
 
     def result(self) -> DataFrame:
-        return self.table("alerts").read()
+        alerts = self.table("accounts").read().where("crossed IS NOT NULL")
+        return alerts.select(
+            *_ACCOUNT,
+            F.timestamp_micros("crossed").alias("crossed_at"),
+            tonnes("crossed_kg").alias("crossed_t"),
+        )
 
     def _arrivals(self, batch: DataFrame) -> DataFrame:
         trips = self.star.with_table(FACTS, batch).trips.where("id_personnel IS NOT NULL")
         arrivals = tally(trips, [*_ACCOUNT, "loaded_at"], days=self.star.days())
-        return arrivals.where("kg IS NOT NULL").select(*_ACCOUNT, "loaded_at", "kg")
-
-    def _at_risk(self, arrivals: DataFrame, number: int) -> DataFrame:
-        judged = arrivals.groupBy(*_ACCOUNT).agg(
-            F.expr(f"max(batch) = {number} AS touched"),
-            F.expr(f"sum(kg) FILTER (WHERE kg > 0) > {self.allowance_kg} AS could_cross"),
-            F.expr(f"count(*) > {self.arrivals_per_task} AS busy"),
+        return arrivals.where("priced > 0").selectExpr(
+            *_ACCOUNT, "unix_micros(loaded_at) AS arrived", "kg"
         )
-        return judged.where("touched AND could_cross").select(*_ACCOUNT, "busy")
-
-    def _crossings(self, arrivals: DataFrame) -> DataFrame:
-        """Rows of one instant count together, even if they came in different batches."""
-        running = running_totals(
-            arrivals.groupBy(*_ACCOUNT, "busy", "loaded_at").agg(F.sum("kg").alias("kg")),
-            ["kg"],
-            order=["loaded_at"],
-            block=F.when(F.col("busy"), time_slot("loaded_at", SECONDS_PER_HOUR)),
-            within=_ACCOUNT,
-        )
-        return (
-            running.where(F.col("running_kg") > self.allowance_kg)
+
+    def _rewound(self, stored: DataFrame, recent: DataFrame, number: int) -> DataFrame:
+        """Each account's new total, and as ``opening_kg`` its total before the recent arrivals.
+
+        An alert stands unless the batch brought a row from its instant or earlier. Without one that
+        stands, an account is ``at_risk`` if the batch touched it and its positive amounts suffice.
+        """
+        is_new = F.col("batch") == number
+        total_kg = zero_filled(F.sum("total_kg"))
+        accounts = (
+            stored.unionByName(recent, allowMissingColumns=True)
             .groupBy(*_ACCOUNT)
             .agg(
-                F.min("loaded_at").alias("crossed_at"),
-                tonnes(F.min_by("running_kg", "loaded_at")).alias("crossed_t"),
+                (total_kg + sum_where(is_new, "kg")).alias("total_kg"),
+                (total_kg - sum_where(~is_new, "kg")).alias("opening_kg"),
+                sum_where(F.col("kg") > 0, "kg").alias("rise_kg"),
+                F.min(F.when(is_new, F.col("arrived"))).alias("first_new"),
+                F.max("crossed").alias("crossed"),
+                F.max("crossed_kg").alias("crossed_kg"),
+                (F.count("kg") > self.arrivals_per_task).alias("busy"),
             )
         )
+        undecided = F.expr("first_new IS NOT NULL AND (crossed < first_new) IS NOT TRUE")
+        return accounts.withColumns(
+            {
+                "at_risk": undecided & (F.expr("opening_kg + rise_kg") > self.allowance_kg),
+                "crossed": F.when(~undecided, F.col("crossed")),
+                "crossed_kg": F.when(~undecided, F.col("crossed_kg")),
+            }
+        ).drop("rise_kg", "first_new")
+
+    def _judged(self, accounts: DataFrame, recent: DataFrame) -> DataFrame:
+        """Replay the recent arrivals. Rows of one instant count together, whatever their batch."""
+        up_to_that_instant = Window.partitionBy(*_ACCOUNT).orderBy("arrived")
+        running = lookup(recent, accounts.where("NOT busy"), _ACCOUNT).withColumn(
+            "running_kg", F.sum("kg").over(up_to_that_instant)
+        )
+        busy = accounts.where("busy")
+        if not busy.isEmpty():
+            spread = _running_by_hour(lookup(recent, busy, _ACCOUNT))
+            running = running.unionByName(spread, allowMissingColumns=True)
+
+        reached = F.expr("opening_kg + running_kg")
+        beyond = F.when(reached > self.allowance_kg, F.col("arrived"))
+        return running.groupBy(*_ACCOUNT, "total_kg").agg(
+            F.min(beyond).alias("crossed"), F.min_by(reached, beyond).alias("crossed_kg")
+        )
+
+
+def _since_latest_batch_began(history: Table) -> DataFrame:
+    """The latest batch's arrivals, and the stored ones that are not older than all of them."""
+    (earliest,) = history.read_added().agg(F.min("arrived")).first()
+    return history.read(history.added).where(F.col("arrived") >= F.lit(earliest))
+
+
+def _no_accounts(arrivals: DataFrame) -> DataFrame:
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in _STANDING.items())
+    return arrivals.select(*_ACCOUNT, *nulls).limit(0)
+
+
+def _running_by_hour(arrivals: DataFrame) -> DataFrame:
+    instants = arrivals.groupBy(*_ACCOUNT, "total_kg", "opening_kg", "arrived")
+    return running_totals(
+        instants.agg(F.sum("kg").alias("kg")),
+        ["kg"],
+        order=["arrived"],
+        block=time_slot(F.timestamp_micros("arrived"), SECONDS_PER_HOUR),
+        within=_ACCOUNT,
+    )
 
 
 def stream_allowance_alerts(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonstar.sources.csv_folders import CsvFormat, header_binding
 from carbonstar.sources.files import Location, input_files
-from carbonstar.sources.schemas import SCHEMAS
+from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, SCHEMAS
 from carbonstar.sources.star import Star
 from carbonstar.sources.store import current_release, new_release
 
@@ -22,6 +24,28 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def read_csv_feed(
+    spark: SparkSession,
+    folder: str,
+    header: Sequence[str] = tuple(FACT_COLUMNS),
+    csv_format: CsvFormat = CsvFormat(),
+    files_per_batch: int = 1_000,
+) -> DataFrame:
+    """Stream the CSV files of facts that arrive in ``folder``, loaded as of their modification.
+
+    A stream has one schema, so all files must have the given ``header``, in any case. A file with
+    another one stops the stream before its batch is applied, and is never read by position.
+    """
+    schema, columns = header_binding(FACTS, tuple(map(str.lower, header)), csv_format, folder)
+    reader = spark.readStream.schema(schema).options(
+        **csv_format.options(),
+        multiLine=bool(csv_format.multi_line),
+        enforceSchema=False,
+        maxFilesPerTrigger=files_per_batch,
+    )
+    return reader.csv(folder).select(*columns)
+
+
 def replay(spark: SparkSession, star: Star, table: str, staging: str, batches: int) -> DataFrame:
     """Stream all rows of a stored table, unchanged, in about ``batches`` micro-batches.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from itertools import accumulate
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from carbonstar import open_star
 from carbonstar.definitions import definition
@@ -16,7 +18,7 @@ from carbonstar.domain import TRIP
 from carbonstar.plans.sizing import fits_broadcast
 from carbonstar.sources.schemas import CORRECTIONS, FACTS
 from carbonstar.streaming.allowances import AllowanceAlerts
-from carbonstar.streaming.feeds import read_feed
+from carbonstar.streaming.feeds import read_csv_feed, read_feed
 from carbonstar.streaming.matching import CorrectionMatch
 from carbonstar.streaming.tables import FactIngest, PersonnelUpsert, stream_fact_ingest
 from carbonstar.streaming.totals import (
@@ -28,6 +30,7 @@ from carbonstar.streaming.totals import (
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    assert_same_rows,
     frame,
     rows_of,
     star_of,
@@ -116,6 +119,47 @@ def test_late_rows_move_and_then_withdraw_an_alert(spark, tmp_path):
     assert after(("2024-03-01", "-501")) == []
 
 
+@pytest.mark.parametrize("arrivals_per_task", [4, 100_000])
+def test_alerts_equal_a_replay_of_everything_after_each_overlapping_batch(
+    spark, tmp_path, arrivals_per_task
+):
+    job = AllowanceAlerts(spark, star_of(spark, calendar=[("D", "2024-01-01")]), tmp_path)
+    job.arrivals_per_task = arrivals_per_task
+    rng, facts = random.Random(3), []
+
+    def fact(hour: int) -> tuple:
+        kg, at = rng.randint(-6, 10) * 1_000, utc("2024-01-01") + timedelta(hours=hour)
+        return ("M", TRIP, f"P{rng.randrange(60)}", "D", str(kg), at)
+
+    def alerts_of(employee: str) -> list[tuple]:
+        own = sorted((at, int(kg)) for _, _, who, _, kg, at in facts if who == employee)
+        totals = dict(zip((at for at, _ in own), accumulate(kg for _, kg in own)))
+        return [(employee, 2024, at, kg / 1000) for at, kg in totals.items() if kg > 20_000][:1]
+
+    for number, hours in enumerate([range(10), range(7, 17), range(0), range(17, 27), range(3, 9)]):
+        batch = [fact(hour) for hour in hours for _ in range(25)]
+        facts += batch
+        job.apply(frame(spark, FACTS, batch), number)
+        assert_same_rows(job.result(), [row for n in range(60) for row in alerts_of(f"P{n}")])
+
+
+def test_a_csv_feed_is_followed_until_a_file_has_another_header(spark, tmp_path):
+    job = OfficeFootprint(spark, star_of(spark, staff=[("P", "PARIS")]), tmp_path / "out")
+    header = ["KG_CO2E", "note", "id_emission", "type_emission", "id_personnel", "date_id"]
+    feed = tmp_path / "feed"
+    feed.mkdir()
+
+    def after(columns: list[str], line: str) -> list[tuple]:
+        (feed / f"{uuid4().hex}.csv").write_text(f"{';'.join(columns)}\n{line}\n", "utf-8-sig")
+        return rows_of(job.catch_up(read_csv_feed(spark, str(feed), header)))
+
+    assert after(header, '1500;"a;b";M;mission;P;D') == [("PARIS", 1, 1.5, 0.0, 1.5)]
+    assert after(header, "500;;M;mission;P;D") == [("PARIS", 1, 2.0, 0.0, 2.0)]
+    with pytest.raises(StreamingQueryException, match="CSV header does not conform"):
+        after(header[::-1], "D;P;mission;M;;500")
+    assert rows_of(job.result()) == [("PARIS", 1, 2.0, 0.0, 2.0)]
+
+
 def test_a_pair_is_found_once_whichever_side_comes_first(spark, tmp_path):
     job = CorrectionMatch(spark, star_of(spark), tmp_path)
     loads = [utc("2024-01-01") + timedelta(days=10 * n) for n in range(20)]
