@@ -34,10 +34,10 @@ def amount_outliers(
     priced = checkpointed(joined).where("kg IS NOT NULL")
 
     quartiles = exact_quantiles(priced, "kg", _PEERS, q1=Fraction(1, 4), q3=Fraction(3, 4))
-    quartiles = quartiles.where(F.col("members") >= min_peers)
-    outliers = lookup(priced, written(quartiles, "quartiles"), _PEERS).where(
-        f"greatest(q1 - kg, kg - q3) > {spreads} * (q3 - q1)"
+    fences = quartiles.where(F.col("members") >= min_peers).selectExpr(
+        "*", f"q1 - {spreads} * (q3 - q1) AS low", f"q3 + {spreads} * (q3 - q1) AS high"
     )
+    outliers = lookup(priced, written(fences, "fences"), _PEERS).where("kg < low OR kg > high")
     return unfolded(outliers).selectExpr(
         "kind",
         "id_emission",

@@ -133,8 +133,8 @@ def _join_details(
     """Details are about as long as the facts, so counting their copies must not cost a shuffle.
 
     Small inputs are counted within the partitions of the join, one per core. For large ones that
-    would keep Spark from splitting a hot key, so they are joined as they are, unless a sample
-    shows that the extra shuffle is needed.
+    would keep Spark from splitting a hot key, so they are joined as they are, unless few of them
+    can match or a sample shows that the extra shuffle is needed.
     """
     keys = [name for name in ("id_emission", "kind") if name in details.columns]
     details = details.select(*_in_use(details, keys, columns))
@@ -143,7 +143,7 @@ def _join_details(
         return rows.join(_counted(spread, keys, columns).hint("shuffle_hash"), keys, how)
 
     matching = narrowed(details, facts, keys)
-    if has_frequent_key(details, "id_emission"):
+    if matching is not details or has_frequent_key(details, "id_emission"):
         counted = _counted(matching.dropna(subset=keys), keys, columns)
         return lookup(rows, never_broadcast(counted), keys, how)
     return rows.join(never_broadcast(matching), keys, how)

@@ -13,7 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Spark drops a checkpoint once no DataFrame needs it.
+    # A join whose partitions are measured to be small builds hash tables instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark's default timestamps carry no statistics, so a filter on arrival would skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Checkpoints can be as long as the facts. Spark drops one once no DataFrame needs it.
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Results do not depend on the time zone; this only sets how timestamps are shown.
     "spark.sql.session.timeZone": "UTC",
