@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.domain import KINDS, PURCHASE, TRIP
+from carbonstar.domain import KINDS, PURCHASE, TRIP, Scope
 from carbonstar.functions.labels import mapped
 from carbonstar.functions.measures import tonnes_or_zero, zero_filled
 from carbonstar.functions.text import fold, folded
@@ -73,11 +73,9 @@ def unlisted_value_audit(spark: SparkSession, source: Source = None) -> DataFram
     """
     star = open_star(spark, source)
     examined = [
-        (PERSONNEL, "office_localisation", star.scope.offices),
-        (PERSONNEL, "fonction_personnel", star.scope.jobs),
-        (MISSIONS, "type_mission", star.scope.mission_types),
-        (EQUIPMENT, "type_materiel", star.scope.equipment_types),
-        (FACTS, "type_emission", KINDS),
+        (table, column, listed)
+        for table, columns in listed_columns(star.scope).items()
+        for column, listed in columns.items()
     ]
     unlisted = [
         star.table(table)
@@ -95,6 +93,16 @@ def unlisted_value_audit(spark: SparkSession, source: Source = None) -> DataFram
     )
 
 
+def listed_columns(scope: Scope) -> dict[str, dict[str, tuple[str, ...]]]:
+    """By table, the raw columns that have a list of values, each with that list."""
+    return {
+        PERSONNEL: {"office_localisation": scope.offices, "fonction_personnel": scope.jobs},
+        MISSIONS: {"type_mission": scope.mission_types},
+        EQUIPMENT: {"type_materiel": scope.equipment_types},
+        FACTS: {"type_emission": KINDS},
+    }
+
+
 def _repeated_keys(star: Star) -> DataFrame:
     rows = []
     for table in (PERSONNEL, MISSIONS, EQUIPMENT, CALENDAR):

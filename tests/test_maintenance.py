@@ -9,6 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from carbonstar import Star, open_star
+from carbonstar.audits.bookings import double_booking_audit
+from carbonstar.audits.dimensions import dimension_key_audit, unlisted_value_audit
 from carbonstar.definitions import definition
 from carbonstar.domain import TRIP
 from carbonstar.maintenance.corrections import fact_corrections_merge
@@ -17,9 +19,18 @@ from carbonstar.maintenance.fact_store import as_uncorrected, open_fact_store
 from carbonstar.maintenance.increments import incremental_monthly_totals
 from carbonstar.maintenance.ledger import emission_ledger
 from carbonstar.maintenance.personnel import personnel_history
-from carbonstar.sources.schemas import CORRECTIONS, FACT_COLUMNS, FACTS
+from carbonstar.maintenance.repairs import star_repair
+from carbonstar.sources.schemas import (
+    CALENDAR,
+    CORRECTIONS,
+    EQUIPMENT,
+    FACT_COLUMNS,
+    FACTS,
+    MISSIONS,
+    PERSONNEL,
+)
 from carbonstar.sources.shards import ShardedTable
-from carbonstar.sources.store import Table
+from carbonstar.sources.store import Table, current_release
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -169,3 +180,43 @@ def test_the_history_drops_changes_that_change_nothing(spark):
             ("P1", date(2023, 3, 1), None, "PARIS", "HRD"),
         ],
     )
+
+
+def test_a_repair_keeps_originals_and_the_most_complete_rows(spark, tmp_path):
+    early, late = utc("2024-01-01"), utc("2024-02-01")
+    original, colleague = ("M", TRIP, "P", "D", "9", early), ("M", TRIP, "Q", None, "x", late)
+    no_booking = [(None, TRIP, "P", "D", "1", early)] * 2 + [("M", None, "P", "D", "1", early)]
+    star = star_of(
+        spark,
+        facts=[
+            ("M", TRIP, "P", "D", "1", late),
+            ("M", TRIP, "P", "D", "10", early),
+            ("M", TRIP, "P", "D", None, early),
+            (" M", "Mission ", "P ", " D ", "9", early),
+            ("M", TRIP, "Q", " ", "x", late),
+            *no_booking,
+        ],
+        staff=[("P", "BERLIN", "HRD", "31/01/90"), ("P ", "New York", "cook", "1990-01-31"), ("",)],
+        equipment=[("E", "Serveur"), ("E", "écran"), (None, "Ecran")],
+        calendar=[("D", "01/02/2024"), ("D", "2024-02-01"), ("D", "2024-02-01")],
+    )
+    receipt = [(FACTS, 8, 5, 3), (PERSONNEL, 3, 1, 2), (MISSIONS, 0, 0, 0)]
+    receipt += [(EQUIPMENT, 3, 1, 2), (CALENDAR, 3, 1, 2)]
+    assert_same_rows(star_repair(spark, star, str(tmp_path)), receipt)
+
+    repaired = open_star(spark, current_release(spark, str(tmp_path)))
+    assert_same_rows(repaired.table(FACTS), [original, colleague, *no_booking])
+    assert rows_of(repaired.table(PERSONNEL)) == [("P", "NEWYORK", "cook", "1990-01-31")]
+    assert rows_of(repaired.table(EQUIPMENT)) == [("E", "Ecran")]
+    assert rows_of(repaired.table(CALENDAR)) == [("D", "2024-02-01")]
+
+
+def test_the_audits_find_nothing_to_mend_in_a_repaired_star(spark, star, tmp_path):
+    def findings(source) -> list[int]:
+        misspelt = unlisted_value_audit(spark, source).where("suggestion IS NOT NULL")
+        audits = [misspelt, dimension_key_audit(spark, source), double_booking_audit(spark, source)]
+        return [audit.count() for audit in audits]
+
+    star_repair(spark, star, str(tmp_path))
+    assert all(findings(star))
+    assert findings(current_release(spark, str(tmp_path))) == [0, 0, 0]

@@ -17,6 +17,7 @@ from carbonstar.models.anomalies import fact_anomaly_scores
 from carbonstar.models.effects import trip_emission_drivers
 from carbonstar.models.forecast import monthly_emission_forecast
 from carbonstar.models.imputation import gap_filled_travel, trip_amount_imputation
+from carbonstar.models.nowcast import open_month_nowcast
 from carbonstar.models.purposes import mission_type_inference
 from carbonstar.models.segments import employee_segments
 from carbonstar.sources.schemas import FACTS
@@ -223,3 +224,28 @@ def test_planted_anomalies_head_the_queue_with_their_reasons(spark):
     assert len(queue) == len(facts)
     assert queue[0][0] == "several"
     assert sorted(queue[1:6]) == sorted((fact[0], fact[0]) for fact in planted)
+
+
+def test_the_nowcast_comes_closer_to_the_final_tonnes_than_what_is_known(spark):
+    months = open_month_nowcast(spark, data_folder("sf0.01")).collect()
+    assert len(months) == 36
+    missed = sum(abs(month.final_t - month.known_t) for month in months)
+    assert sum(abs(month.final_t - month.expected_t) for month in months) < missed
+
+
+def test_the_nowcast_learns_delays_only_from_what_had_arrived(spark):
+    arrivals = {
+        "January": ["2024-01-10", "2024-01-11", "2024-02-01", "2024-03-10", "2024-03-11"],
+        "March": ["2024-03-10", "2024-03-11"],
+        "unreadable": ["2024-01-01"],
+        None: ["2024-01-01"],
+    }
+    star = star_of(
+        spark,
+        facts=[("M", TRIP, "P", key, "500", utc(at)) for key in arrivals for at in arrivals[key]],
+        staff=[("P", "PARIS"), ("P", None)],
+        calendar=[("January", "2024-01-05"), ("March", "2024-03-05"), ("unreadable", "5/3/24")],
+    )
+    assert rows_of(open_month_nowcast(spark, star, date(2024, 3, 10), open_months=2)) == [
+        ("PARIS", "2024-03", 0.5, 0.25, 2.0, 1.0)
+    ]
