@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.functions.measures import ratio, tonnes
@@ -19,10 +20,10 @@ from carbonstar.sources.star import Source, open_star
 ROUTE = ["office", "destination"]
 
 DEVIATIONS = 3
-# Keeps an amount that lies exactly on the limit from being lost to floating-point error.
-_SLACK = 1 + 1e-12
+# The slack keeps an amount that lies exactly on the limit from being lost to floating-point error.
+_VARIANCES = DEVIATIONS**2 * (1 + 1e-12)
 
-_AddRouteSums = Callable[[DataFrame, dict[str, str]], DataFrame]
+_FACTORS = "office string, destination string, trips long, kept long, mean_kg double, rounds int"
 
 
 def route_pareto(spark: SparkSession, source: Source = None, core_share: float = 0.8) -> DataFrame:
@@ -61,7 +62,7 @@ def robust_route_factors(
 
     Equal amounts are counted first. A route with up to ``amounts_per_task`` distinct amounts is
     then shuffled once and goes through all passes in one task. Larger routes stay spread over the
-    cluster and get their sums joined back in each pass. Both ways give the same result.
+    cluster, and each pass only narrows their range of amounts. Both ways give the same result.
     """
     star = open_star(spark, source)
     counts = tally(
@@ -73,48 +74,65 @@ def robust_route_factors(
     amounts = checkpointed(counts.select(*ROUTE, "amount", "facts")).where("amount > 0")
     routes = written(
         amounts.groupBy(*ROUTE)
-        .agg(F.sum("facts").alias("trips"), (F.count("*") > amounts_per_task).alias("large"))
+        .agg(*_range_summary(), (F.count("*") > amounts_per_task).alias("large"))
+        .selectExpr("*", "kept AS trips", "0 AS rounds")
         .where(F.col("trips") >= min_trips),
         "routes",
     )
-
-    def untrimmed(chosen: DataFrame) -> DataFrame:
-        return lookup(amounts, chosen, ROUTE).selectExpr("*", "trips AS kept", "0 AS trims")
-
-    remaining = untrimmed(routes.where("NOT large"))
-    for _ in range(max_passes):
-        remaining = _trimmed(remaining, _sums_by_window)
-    if not routes.where("large").isEmpty():
-        spread = untrimmed(routes.where("large"))
-        for _ in range(max_passes):
-            spread = checkpointed(_trimmed(spread, _sums_by_join))
-        remaining = remaining.unionByName(spread)
-
-    return remaining.groupBy(*ROUTE, "trips").agg(
+    small = lookup(amounts, routes.where("NOT large"), ROUTE, "left_semi")
+    factors = _trimmed_in_one_task(small, max_passes)
+    large = _trimmed_spread_out(amounts, routes.where("large").drop("large"), max_passes)
+    return factors.unionByName(large.select(*factors.columns))
+
+
+def _trimmed_in_one_task(amounts: DataFrame, max_passes: int) -> DataFrame:
+    def trim(route: pa.Table) -> pa.Table:
+        kg, facts = route["amount"].to_numpy(), route["facts"].to_numpy()
+        trips, passes = facts.sum(), 0
+        while passes < max_passes:
+            squares = (kg - np.average(kg, weights=facts)) ** 2
+            near = squares * (facts.sum() - 1) <= _VARIANCES * (facts * squares).sum()
+            if near.all():
+                break
+            kg, facts, passes = kg[near], facts[near], passes + 1
+        figures = {
+            "trips": [trips],
+            "kept": [facts.sum()],
+            "mean_kg": [np.average(kg, weights=facts)],
+            "rounds": pa.array([passes], pa.int32()),
+        }
+        return pa.table({name: route[name][:1] for name in ROUTE} | figures)
+
+    return amounts.groupBy(*ROUTE).applyInArrow(trim, _FACTORS)
+
+
+def _trimmed_spread_out(amounts: DataFrame, routes: DataFrame, max_passes: int) -> DataFrame:
+    """A pass takes two aggregations, over the routes from which every earlier pass took rows."""
+
+    def remaining(ranges: DataFrame) -> DataFrame:
+        in_range = lookup(amounts, ranges, ROUTE).where("amount BETWEEN low AND high")
+        return in_range.withColumn("square", F.expr("pow(amount - mean_kg, 2)"))
+
+    for passes in range(max_passes):
+        shrinking = routes.where(F.col("rounds") == passes)
+        if shrinking.isEmpty():
+            break
+        squares = F.expr("sum(facts * square) AS squares")
+        spreads = written(remaining(shrinking).groupBy(*routes.columns).agg(squares), "spreads")
+        trimmed = (
+            remaining(spreads)
+            .where(f"square * (kept - 1) <= {_VARIANCES}D * squares")
+            .groupBy(*ROUTE, "trips")
+            .agg(*_range_summary(), F.expr(f"{passes} + int(sum(facts) < max(kept)) AS rounds"))
+        )
+        routes = written(routes.where(F.col("rounds") < passes).unionByName(trimmed), "routes")
+    return routes
+
+
+def _range_summary() -> list[Column]:
+    return [
         F.expr("sum(facts) AS kept"),
         F.expr("sum(facts * amount) / sum(facts) AS mean_kg"),
-        F.expr("max(trims) + int(sum(facts) < max(kept)) AS rounds"),
-    )
-
-
-def _trimmed(amounts: DataFrame, add_sums: _AddRouteSums) -> DataFrame:
-    """One pass. ``kept`` is a route's size before it; ``trims`` counts earlier shrinkings."""
-    centred = add_sums(amounts, {"n": "facts", "total": "facts * amount"}).selectExpr(
-        "*", "pow(amount - total / n, 2) AS square"
-    )
-    within = add_sums(centred, {"squares": "facts * square"}).where(
-        f"square * (n - 1) <= {DEVIATIONS**2 * _SLACK}D * squares"
-    )
-    return within.selectExpr(
-        *ROUTE, "amount", "facts", "trips", "trims + int(n < kept) AS trims", "n AS kept"
-    )
-
-
-def _sums_by_window(rows: DataFrame, terms: dict[str, str]) -> DataFrame:
-    route = Window.partitionBy(*ROUTE)
-    return rows.withColumns({name: F.sum(F.expr(term)).over(route) for name, term in terms.items()})
-
-
-def _sums_by_join(rows: DataFrame, terms: dict[str, str]) -> DataFrame:
-    sums = rows.groupBy(*ROUTE).agg(*(F.expr(f"sum({t}) AS {name}") for name, t in terms.items()))
-    return lookup(rows, written(sums, "route-sums"), ROUTE)
+        F.expr("min(amount) AS low"),
+        F.expr("max(amount) AS high"),
+    ]
