@@ -25,8 +25,12 @@ def fold(text: str | None) -> str | None:
 
 
 def folded(text: Column | str) -> Column:
-    """``fold`` for a column."""
-    return F.udf(fold, "string", useArrow=True)(text)
+    """``fold`` for a column.
+
+    Unless it is marked as nondeterministic, Spark moves a filter on the result below the grouping,
+    and then calls Python for every row.
+    """
+    return F.udf(fold, "string", useArrow=True).asNondeterministic()(text)
 
 
 def keys_one_edit_away(text: str | None) -> list[bytes]:

@@ -6,6 +6,8 @@ the reports would say without them. The source is left as it is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def star_repair(spark: SparkSession, source: Source = None, out: str | None = No
             rows.write.parquet(f"{root}/{table}.parquet")
 
         side_by_side(spark, repair, STAR_TABLES)
-    return _receipt(spark, star, open_star(spark, root))
+    return _receipt(star, open_star(spark, root))
 
 
 def _respelled(star: Star, table: str, spellings: DataFrame) -> DataFrame:
@@ -89,12 +91,14 @@ def _originals(facts: DataFrame) -> DataFrame:
     return lookup(digests, repeated, ["digest"], "left_anti").drop("digest").unionByName(originals)
 
 
-def _receipt(spark: SparkSession, given: Star, repaired: Star) -> DataFrame:
-    def counts(table: str) -> tuple[str, int, int]:
-        return table, given.table(table).count(), repaired.table(table).count()
+def _receipt(given: Star, repaired: Star) -> DataFrame:
+    def counts(table: str) -> DataFrame:
+        before = given.table(table).selectExpr("false AS is_repaired")
+        return before.union(repaired.table(table).selectExpr("true")).selectExpr(
+            f"'{table}' AS table_name",
+            "count_if(NOT is_repaired) AS rows_read",
+            "count_if(is_repaired) AS rows_written",
+        )
 
-    receipt = spark.createDataFrame(
-        side_by_side(spark, counts, STAR_TABLES),
-        "table_name string, rows_read bigint, rows_written bigint",
-    )
+    receipt = reduce(DataFrame.union, map(counts, STAR_TABLES))
     return receipt.withColumn("rows_dropped", F.expr("rows_read - rows_written"))

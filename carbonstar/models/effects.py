@@ -7,6 +7,7 @@ from datetime import date
 from types import MappingProxyType
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ BASELINES = MappingProxyType(
     {"office": "PARIS", "job": "Data Engineer", "mission_type": "Team Meeting"}
 )
 
+_COEFFICIENTS = pa.schema({"term": pa.string(), "term_value": pa.string(), "factor": pa.float64()})
+
 _Term = tuple[str, str | None]
 
 
@@ -42,8 +45,8 @@ def trip_emission_drivers(
     ]
     terms = [("intercept", None), ("years", None), *indicators]
     factors = np.exp(_least_squares(cells, indicators)).tolist() if cells else []
-    rows = [(*term, factor) for term, factor in zip(terms, factors)]
-    return spark.createDataFrame(rows, "term string, term_value string, factor double")
+    rows = [dict(zip(_COEFFICIENTS.names, (*term, factor))) for term, factor in zip(terms, factors)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _COEFFICIENTS))
 
 
 def _moments(star: Star, origin: date) -> DataFrame:

@@ -9,7 +9,7 @@ from carbonstar.functions.dates import SECONDS_PER_HOUR, time_slot
 from carbonstar.functions.measures import sum_where, tonnes, zero_filled
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.running import running_totals
-from carbonstar.operators.star_join import tally
+from carbonstar.operators.star_join import attach
 from carbonstar.plans.lineage import written
 from carbonstar.sources.schemas import FACTS
 from carbonstar.sources.star import Source
@@ -60,9 +60,9 @@ class AllowanceAlerts(StreamJob):
 
     def _arrivals(self, batch: DataFrame) -> DataFrame:
         trips = self.star.with_table(FACTS, batch).trips.where("id_personnel IS NOT NULL")
-        arrivals = tally(trips, [*_ACCOUNT, "loaded_at"], days=self.star.days())
-        return arrivals.where("priced > 0").selectExpr(
-            *_ACCOUNT, "unix_micros(loaded_at) AS arrived", "kg"
+        arrivals = attach(trips.where("kg IS NOT NULL"), ["year"], days=self.star.days())
+        return arrivals.selectExpr(
+            *_ACCOUNT, "unix_micros(loaded_at) AS arrived", "kg * weight AS kg"
         )
 
     def _rewound(self, stored: DataFrame, recent: DataFrame, number: int) -> DataFrame:
