@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
 
@@ -41,6 +43,10 @@ def over_texts(
     return F.arrow_udf(mapped, returns).asNondeterministic()(text)
 
 
+def arrow_type(sql_type: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(sql_type))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -8,8 +8,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.llm import embeddings, quality, secrets, simhash, urls
+from carbonstar.llm import (
+    embeddings,
+    licenses,
+    packing,
+    quality,
+    secrets,
+    sentence_pieces,
+    simhash,
+    toxicity,
+    urls,
+)
 from carbonstar.llm.inputs import read_table
+from carbonstar.llm.license_texts import BASE_PHRASES
 
 # The standing URL policy, as host, path and verdict.
 URL_RULES = (
@@ -41,6 +52,15 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its toxicity, the verdict, and whether its label was held out of the fit."""
+    documents = read_table(spark, root, "documents")
+    model = toxicity.fit_toxicity(documents, read_table(spark, root, "labels"))
+    held_out = toxicity.is_held_out(F.col("doc_id")).alias("held_out")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.98 within its label, its group, and whether it stays."""
     return embeddings.embedding_groups(read_table(spark, root, "embeddings"))
@@ -60,6 +80,41 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("doc_id", *REPORTED_MEASURES, failed.alias("base_failed"), "kept")
 
 
+def packing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document: where it comes from, the checksum of its ids, and its sequence."""
+    pieces = packing.decompose(read_table(spark, root, "documents"))
+    return packing.into_buckets(
+        pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    )
+
+
+def license_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: where the broad statements about rights stand, all its labels, and a score."""
+    base = F.filter("mentions", lambda one: one.phrase.isin([text for _, text in BASE_PHRASES]))
+    found = licenses.scan_licenses(read_table(spark, root, "documents")).withColumn("base", base)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(licenses.sorted_set(F.col("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def sentence_piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the number of its ids, their digest, and that of the text they decode to."""
+    documents = read_table(spark, root, "documents")
+    return sentence_pieces.encode_pieces(documents, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its fingerprint of three-word shingles, and its group within two bits."""
     groups = simhash.simhash_groups(read_table(spark, root, "documents"))
