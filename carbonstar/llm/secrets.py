@@ -50,10 +50,10 @@ FORMAT_RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
         r"(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
-    SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abp]-[A-Za-z0-9-]{10,}"),
-    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
-    SecretRule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abp]-[A-Za-z0-9-]{10,}"),
+    SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("stripe", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("url_login", r"://[^\s:/@]++:[^\s/@]++@"),
 )
