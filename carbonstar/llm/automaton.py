@@ -72,10 +72,10 @@ class SuffixAutomaton:
 
     def _split(self, source: int, word: Hashable) -> int:
         """The state whose longest run is that of ``source`` and then ``word``, made if need be."""
-        target = self._next[source][word]
-        if self._longest[target] == self._longest[source] + 1:
+        target, longest = self._next[source][word], self._longest[source] + 1
+        if self._longest[target] == longest:
             return target
-        part = self._add_state({**self._next[target]}, self._link[target], self._longest[source] + 1)
+        part = self._add_state({**self._next[target]}, self._link[target], longest)
         self._link[target] = part
         while source >= 0 and self._next[source].get(word) == target:
             self._next[source][word] = part

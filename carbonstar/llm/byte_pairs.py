@@ -35,7 +35,7 @@ class BytePairEncoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
         )
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.LargeListArray:

@@ -109,7 +109,7 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """``conv_id, part, whole`` and the struct ``chat`` of ``text``, ``input_ids`` and ``loss_mask``.
+    """``conv_id, part, whole`` and ``chat``, a struct of ``text, input_ids, loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are ignored. A
     conversation is one row, unless it renders to more than ``part_chars`` characters. It is then
@@ -143,7 +143,7 @@ def format_chats(
 def read_back(
     chat: Column, tokenizer_path: str | None = None, template: ChatTemplate = ChatTemplate()
 ) -> Column:
-    """What a model would see of ``chat``: its ``turns``, its ``loss_text`` and its length, ``chars``.
+    """What a model would see of ``chat``: its ``turns``, ``loss_text`` and length in ``chars``.
 
     All three are decoded from the ids and the mask alone.
     """
@@ -165,7 +165,8 @@ def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     """Add ``part`` and ``whole``. Only long conversations are put in order, in ranges of turns."""
     totals = turns.groupBy("conv_id").agg(F.sum("chars").alias("chars"))
     long = written(totals.where(F.col("chars") > part_chars).select("conv_id"), "long-chats")
-    short = lookup(turns, long, ["conv_id"], "left_anti").selectExpr("*", "0L AS part", "true AS whole")
+    short = lookup(turns, long, ["conv_id"], "left_anti")
+    short = short.selectExpr("*", "0L AS part", "true AS whole")
     if long.isEmpty():
         return short
 
@@ -175,7 +176,9 @@ def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
         "serial", F.monotonically_increasing_id()
     )
     ranged = range_blocks(written(numbered, "long-turns"), order)
-    summed = running_totals(ranged, ["chars"], order=order, block=F.col("block"), within=["conv_id"])
+    summed = running_totals(
+        ranged, ["chars"], order=order, block=F.col("block"), within=["conv_id"]
+    )
     part = f"(running_chars - chars) div {part_chars} AS part"
     return short.unionByName(summed.selectExpr(*turns.columns, part, "false AS whole"))
 

@@ -116,7 +116,7 @@ def embedding_groups(
         payload=["embedding", "copies"],
         shared=["label", "dimensions", "table"],
     )
-    checked = tiles.drop("label").mapInArrow(partial(_linked, hashing), "a long, b long, links long")
+    checked = tiles.mapInArrow(partial(_linked, hashing), "a long, b long, links long")
     links = written(checked.groupBy("a", "b").agg(F.sum("links").alias("links")), "links")
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -61,7 +61,7 @@ class _Chain(NamedTuple):
 
 
 def scan_licenses(documents: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFrame:
-    """Add ``n_words``, the ``mentions`` of phrases, the ``notices``, their ``labels`` and a ``score``.
+    """Add ``n_words``, ``mentions`` of phrases, ``notices``, their ``labels`` and a ``score``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
     Places count words from 0, and ends are exclusive. Of notices that overlap, the one that covers
@@ -125,10 +125,10 @@ class _Scanner:
                     continue
                 first = last - (end - start)
                 options = [_Chain(end - start, template, start, end, first, last)]
-                for chain in reachable:
+                for chain in (one for one in reachable if one.template == template):
                     # Words that the chain has already, in the text or the template, count once.
                     gain = min(end - start, end - chain.end, last - chain.template_end)
-                    if chain.template == template and gain > 0 and first - chain.template_end <= gap:
+                    if gain > 0 and first - chain.template_end <= gap:
                         longer = {"covered": chain.covered + gain, "end": end, "template_end": last}
                         options.append(chain._replace(**longer))
                 grown.append(max(options))

@@ -67,11 +67,11 @@ def decompose(
 
 
 def into_buckets(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int = 0) -> DataFrame:
-    """Make each piece a sequence: add ``sequence_id``, its ``offset`` of 0, ``bucket`` and ``batch``.
+    """Make each piece a sequence: add ``sequence_id``, an ``offset`` of 0, ``bucket, batch``.
 
     ``bucket`` is the binary logarithm of ``length``. Ids run from 0 without gaps, bucket by bucket,
-    in a shuffled order that depends only on the pieces and ``seed``. Within a bucket, each ``batch``
-    but the last holds ``batch_tokens`` ids.
+    in a shuffled order that depends only on the pieces and ``seed``. Within a bucket, each
+    ``batch`` but the last holds ``batch_tokens`` ids.
 
     The longest bucket has most of the corpus, so it is not sorted in one task. Short keys are cut
     into ranges and counted there, and the pieces move at most once, to meet their numbers.
@@ -81,7 +81,9 @@ def into_buckets(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int
     stored = written(pieces.withColumns(marks), "pieces")
     order = [F.col("length"), F.col(draw), F.col(key)]
     ranged = range_blocks(stored.select(*order), order).withColumn("pieces", F.lit(1))
-    counted = running_totals(ranged, ["pieces"], order=order, block=F.col("block"), within=["length"])
+    counted = running_totals(
+        ranged, ["pieces"], order=order, block=F.col("block"), within=["length"]
+    )
     places = counted.select(key, (F.col("running_pieces") - 1).alias(place))
 
     sizes = dict(stored.groupBy("length").count().collect())
@@ -105,11 +107,13 @@ def _pieces(documents: pa.LargeListArray, max_length: int) -> pa.Array:
     counts[:, 1:] &= 1
     lengths = np.repeat(np.tile(powers, len(totals)), counts.ravel())
     bounds, per_document = offsets_of(lengths), counts.sum(axis=1)
-    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(documents.values.to_numpy().astype("<u4"))]
+    ids = documents.values.to_numpy().astype("<u4")
+    buffers = [None, pa.py_buffer(ids.itemsize * bounds), pa.py_buffer(ids)]
     fields = {
         "start": bounds[:-1] - np.repeat(offsets_of(totals)[:-1], per_document),
         "length": lengths,
         "doc_tokens": np.repeat(totals, per_document),
         "token_ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast("binary"),
     }
-    return pa.ListArray.from_arrays(offsets_of(per_document), pa.record_batch(fields).to_struct_array())
+    pieces = pa.record_batch(fields).to_struct_array()
+    return pa.ListArray.from_arrays(offsets_of(per_document), pieces)

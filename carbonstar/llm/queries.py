@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Per vector: its links at a cosine of 0.98 within its label, its group, and whether it stays."""
+    """Per vector: its links at a cosine of 0.98 in its label, its group, and whether it stays."""
     return embeddings.embedding_groups(read_table(spark, root, "embeddings"))
 
 

@@ -1,4 +1,4 @@
-"""Encode a corpus with a SentencePiece model by way of a table of its distinct words, and decode it.
+"""Encode a corpus with SentencePiece by way of a table of its distinct words, and decode it.
 
 SentencePiece marks each space with a sign of its own, and in most models no piece continues from a
 word into the next marker. A text's ids are then those of its marked words, one after the other.
@@ -112,7 +112,7 @@ def word_table(documents: DataFrame, model: bytes, max_bytes: int = TABLE_BYTES)
 
 def _require_separate_words(processor: SentencePieceProcessor) -> None:
     pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
-    if crossing := next((piece for piece in pieces if re.search(f"[^{_MARKER}]{_MARKER}", piece)), ""):
+    if crossing := next(filter(re.compile(f"[^{_MARKER}]{_MARKER}").search, pieces), None):
         raise ValueError(f"the model's piece {crossing!r} runs from one word into the next")
     probe = "  a  " + "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)])) + " "
     if processor.normalize(probe) != _MARKER + probe.replace(" ", _MARKER):

@@ -1,8 +1,8 @@
 """A linear classifier over averaged subword vectors (Joulin et al., "Bag of Tricks", 2017).
 
 A word is a bag of itself and its character n-grams, each hashed to a row of an embedding table. A
-text is the mean of all vectors in its bags, and a softmax over that mean gives its class. A spelling
-that was never seen still shares most n-grams, and so their vectors, with the one that was.
+text is the mean of all vectors in its bags, and a softmax over that mean gives its class. A
+spelling that was never seen still shares most n-grams, and so their vectors, with one that was.
 """
 
 from __future__ import annotations

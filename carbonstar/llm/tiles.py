@@ -98,7 +98,7 @@ def unpacked(batch: pa.RecordBatch) -> tuple[pa.StructArray, Iterator[Tile]]:
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``component`` of each ``node``, and the smallest ``first_id`` in it, ``component_id``.
+    """Add each ``node``'s ``component``, and as ``component_id`` the smallest ``first_id`` there.
 
     ``links`` has the nodes ``a`` and ``b``. A node without links is its own component.
     """

@@ -30,7 +30,7 @@ class SampleBound:
 
 
 def is_held_out(doc_id: Column) -> Column:
-    """Marks a fixed fifth of the ids, whose labels are kept for measuring. Null is not among them."""
+    """Marks a fixed fifth of the ids, whose labels are kept for measuring. Null is not one."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
 
 

@@ -41,7 +41,8 @@ class Query:
             term.holds(present) if isinstance(term, Query) else F.array_contains(present, term)
             for term in self.terms
         )
-        return reduce(operator.and_ if self.needs_all else operator.or_, tests, F.lit(self.needs_all))
+        combine = operator.and_ if self.needs_all else operator.or_
+        return reduce(combine, tests, F.lit(self.needs_all))
 
 
 EVERY_DOCUMENT = Query(True, frozenset())

@@ -35,7 +35,7 @@ def judge_urls(
     error_rate: float = LEVEL_ERROR_RATE,
     max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     The host follows the first ``://`` and has A-Z in lower case. The path ends at ``?`` or ``#``.
     Both are empty for a null URL or one without ``://``. Every row is judged, repeated ones too.

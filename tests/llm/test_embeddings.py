@@ -30,10 +30,12 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_size):
     crowd = strangers[0] + 0.13 * chance.standard_normal((70, 24))
     angles = 0.15 * np.arange(25)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 22)])
-    values = chance.permutation(np.vstack([strangers, crowd, crowd[[0] * 20], 3 * crowd[:5], chain]))
+    copies = [crowd[[0] * 20], 3 * crowd[:5]]
+    values = chance.permutation(np.vstack([strangers, crowd, *copies, chain]))
     labels = (chance.random(len(values)) < 0.1).astype(int)
     rows = zip(range(len(values)), values.tolist(), labels.tolist())
-    groups = embedding_groups(table(spark, rows, VECTOR), StableHashing(recall=1 - 1e-7), block_size)
+    thorough = StableHashing(recall=1 - 1e-7)
+    groups = embedding_groups(table(spark, rows, VECTOR), thorough, block_size)
     assert_same_rows(groups, groups_by_all_pairs(values, labels))
 
 

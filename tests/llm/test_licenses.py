@@ -49,9 +49,9 @@ def test_matching_statistics_equal_a_search_of_every_suffix(texts, document):
             assert end not in found
             continue
         length, state = found[end]
-        places = [(n, at) for n, t in enumerate(texts) for at in range(10) if at <= len(t)]
+        heads = {(n, at): t[:at] for n, t in enumerate(texts) for at in range(len(t) + 1)}
         assert length == len(run)
-        assert sorted(automaton.ends[state]) == [p for p in places if texts[p[0]][: p[1]].endswith(run)]
+        assert sorted(automaton.ends[state]) == [place for place in heads if heads[place].endswith(run)]
         whole = {n for n in automaton.whole[state] if len(texts[n]) <= length}
         assert whole == {n for n, text in enumerate(texts) if text and run.endswith(text)}
 
@@ -88,7 +88,7 @@ def test_labels_and_scores(spark):
 
 def test_the_report_equals_a_search_of_every_place(spark, tmp_path):
     sample = read_table(spark, data_folder("sf0.001"), "documents")
-    tricky = ["CC_BY cc\ncc-by", "écc by, cc byé", "all rights, RESERVED", "general public licenses"]
+    tricky = ["CC_BY cc\ncc-by", "écc by, cc byé", "all rights:RESERVED", "general public licenses"]
     long = f"{prose(5, 50_000)} {dict(TEMPLATES)['lgpl'] * 200} all rights reserved"
     rows = with_odd_ids([*(row.text for row in sample.collect()), *AWKWARD_TEXTS, long, *tricky])
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

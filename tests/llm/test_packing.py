@@ -69,7 +69,8 @@ def test_every_id_lies_in_one_piece_and_every_piece_is_a_sequence(spark, tokeniz
     assert set(packed["offset"].to_pylist()) == {0}
     batches = Counter(rows_of(packed.select(["length", "batch"])))
     for (length, batch), count in batches.items():
-        assert count * length == 4_096 if (length, batch + 1) in batches else count * length <= 4_096
+        is_last = (length, batch + 1) not in batches
+        assert count * length == 4_096 or (is_last and count * length < 4_096)
 
     again = pack_documents(documents.repartition(3), batch_tokens=4_096)
     assert_same_rows(again, packed)

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     junk = [(300, None), (301, ""), (302, "buy now " * 40), (None, None)]
     toxic = [row for row, (_, label) in zip(TEXTS, LABELS) if label] + [(310, abusive(310))]
     copies = [(320, prose(1)), (321, prose(2).replace(" ", "  ")), TEXTS[3]]
-    clean = [row for row in TEXTS if row not in toxic] + [(None, prose(400)), (401, prose(401, 20_000))]
+    clean = [row for row in TEXTS if row not in toxic]
+    clean += [(None, prose(400)), (401, prose(401, 20_000))]
     leaked = (330, f"{prose(330)} password=made-up-value {prose(331)}")
     redacted = (330, f"{prose(330)} [REDACTED] {prose(331)}")
     root = corpus(spark, tmp_path, [*junk, *toxic, *copies, *clean, leaked], LABELS)

@@ -75,5 +75,6 @@ def test_the_digests_of_the_sample_corpus(spark, processor):
     for doc_id, text in rows_of(read_table(spark, root, "documents").select("doc_id", "text")):
         ids = processor.encode(text, add_eos=True)
         texts = (" ".join(map(str, ids)), processor.decode(ids))
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = (hashlib.sha256(one.encode()).hexdigest() for one in texts)
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.sentence_piece_digests(spark, root), expected)
