@@ -28,7 +28,7 @@ def equipment_amortization(
         staff=star.listed_staff(),
         days=star.days(),
         details=star.equipment,
-        keep_unmatched=True,
+        optional=["details"],
     )
     in_service = bought.withColumn(
         "months_old", F.explode(F.sequence(F.lit(0), F.lit(service_months - 1)))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ DEVIATIONS = 3
 # The slack keeps an amount that lies exactly on the limit from being lost to floating-point error.
 _VARIANCES = DEVIATIONS**2 * (1 + 1e-12)
 
-_FACTORS = "office string, destination string, trips long, kept long, mean_kg double, rounds int"
-
 
 def route_pareto(spark: SparkSession, source: Source = None, core_share: float = 0.8) -> DataFrame:
     """Each office's routes by tonnes. The ``core`` ones are needed to reach ``core_share``."""
@@ -50,19 +46,13 @@ def route_pareto(spark: SparkSession, source: Source = None, core_share: float =
 
 
 def robust_route_factors(
-    spark: SparkSession,
-    source: Source = None,
-    min_trips: int = 10,
-    max_passes: int = 10,
-    amounts_per_task: int = 200_000,
+    spark: SparkSession, source: Source = None, min_trips: int = 10, max_passes: int = 10
 ) -> DataFrame:
     """A typical kg per trip for each route, after repeatedly trimming far-off amounts.
 
     A pass removes what lies more than three standard deviations from the mean of what remains.
-
-    Equal amounts are counted first. A route with up to ``amounts_per_task`` distinct amounts is
-    then shuffled once and goes through all passes in one task. Larger routes stay spread over the
-    cluster, and each pass only narrows their range of amounts. Both ways give the same result.
+    Equal amounts are counted first. They then stay spread over the cluster, and each pass only
+    narrows the range of amounts that its route keeps.
     """
     star = open_star(spark, source)
     counts = tally(
@@ -74,39 +64,16 @@ def robust_route_factors(
     amounts = checkpointed(counts.select(*ROUTE, "amount", "facts")).where("amount > 0")
     routes = written(
         amounts.groupBy(*ROUTE)
-        .agg(*_range_summary(), (F.count("*") > amounts_per_task).alias("large"))
+        .agg(*_range_summary())
         .selectExpr("*", "kept AS trips", "0 AS rounds")
         .where(F.col("trips") >= min_trips),
         "routes",
     )
-    small = lookup(amounts, routes.where("NOT large"), ROUTE, "left_semi")
-    factors = _trimmed_in_one_task(small, max_passes)
-    large = _trimmed_spread_out(amounts, routes.where("large").drop("large"), max_passes)
-    return factors.unionByName(large.select(*factors.columns))
-
-
-def _trimmed_in_one_task(amounts: DataFrame, max_passes: int) -> DataFrame:
-    def trim(route: pa.Table) -> pa.Table:
-        kg, facts = route["amount"].to_numpy(), route["facts"].to_numpy()
-        trips, passes = facts.sum(), 0
-        while passes < max_passes:
-            squares = (kg - np.average(kg, weights=facts)) ** 2
-            near = squares * (facts.sum() - 1) <= _VARIANCES * (facts * squares).sum()
-            if near.all():
-                break
-            kg, facts, passes = kg[near], facts[near], passes + 1
-        figures = {
-            "trips": [trips],
-            "kept": [facts.sum()],
-            "mean_kg": [np.average(kg, weights=facts)],
-            "rounds": pa.array([passes], pa.int32()),
-        }
-        return pa.table({name: route[name][:1] for name in ROUTE} | figures)
-
-    return amounts.groupBy(*ROUTE).applyInArrow(trim, _FACTORS)
-
-
-def _trimmed_spread_out(amounts: DataFrame, routes: DataFrame, max_passes: int) -> DataFrame:
+    trimmed = _trimmed(amounts, routes, max_passes)
+    return trimmed.select(*ROUTE, "trips", "kept", "mean_kg", "rounds")
+
+
+def _trimmed(amounts: DataFrame, routes: DataFrame, max_passes: int) -> DataFrame:
     """A pass takes two aggregations, over the routes from which every earlier pass took rows."""
 
     def remaining(ranges: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def _validated_in(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     return clean, judged.where("verdict = 'quarantine'").drop("verdict")
 
 
-def with_faults(star: Star) -> DataFrame:
+def with_faults(star: Star, *carried: str) -> DataFrame:
     """Every raw fact, once, with the ``faults`` that make some report drop or miscount it."""
     activities = never_broadcast(star.activities.selectExpr("id_emission", "kind AS type_emission"))
     rows = flag_known(star.table(FACTS), star.days(), ["date_id"], "has_day")
@@ -64,4 +64,4 @@ def with_faults(star: Star) -> DataFrame:
         "unknown_kind": ~known_kind,
     }
     found = (F.when(failed, F.lit([name])).otherwise(F.array()) for name, failed in checks.items())
-    return rows.select(*FACT_COLUMNS, "loaded_at", F.concat(*found).alias("faults"))
+    return rows.select(*FACT_COLUMNS, "loaded_at", *carried, F.concat(*found).alias("faults"))

@@ -1,4 +1,4 @@
-"""Compare spellings. Spark has no Unicode normalisation, so these two helpers run in Python.
+"""Compare spellings. Spark has no Unicode normalisation, so these helpers run on Arrow batches.
 
 Apply them to distinct values only, after grouping.
 """
@@ -6,9 +6,10 @@ Apply them to distinct values only, after grouping.
 from __future__ import annotations
 
 import sys
-import unicodedata
-from hashlib import blake2b
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 # The helpers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The shifts and multipliers of the SplitMix64 hash.
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
-def fold(text: str | None) -> str | None:
-    """Reduce text to its lower-case letters and digits, without accents."""
-    if text is None:
-        return None
-    return "".join(filter(str.isalnum, unicodedata.normalize("NFKD", text).lower()))
+
+def fold(texts: pa.Array) -> pa.Array:
+    """Reduce texts to their lower-case letters and digits, without accents. Both sigmas are one."""
+    lowered = pc.replace_substring(pc.utf8_lower(pc.utf8_normalize(texts, "NFKD")), "ς", "σ")
+    return pc.replace_substring_regex(lowered, r"[^\p{L}\p{N}]+", "")
 
 
 def folded(text: Column | str) -> Column:
@@ -30,34 +33,41 @@ def folded(text: Column | str) -> Column:
     Unless it is marked as nondeterministic, Spark moves a filter on the result below the grouping,
     and then calls Python for every row.
     """
-    return F.udf(fold, "string", useArrow=True).asNondeterministic()(text)
+    return F.arrow_udf(fold, "string").asNondeterministic()(text)
 
 
-def keys_one_edit_away(text: str | None) -> list[bytes]:
-    """Keys that two different texts share exactly when they are one edit apart.
+def keys_one_edit_away(texts: pa.Array) -> pa.Array:
+    """For each text, 128-bit keys that it shares with another just if they are one edit apart.
 
     A key stands for the text with a wildcard in place of one character, or inserted at one place.
-    It is made of digests of what precedes and what follows the wildcard, so the work and the size
-    of the keys grow in proportion to the length of the text.
+    It adds up a hash of each character with its distance from the start, if it precedes the
+    wildcard, or else from the end. Running sums give all keys in time proportional to the length.
+    A null text counts as empty.
     """
-    if text is None:
-        return []
-    heads = _prefix_digests(text)
-    tails = _prefix_digests(text[::-1])[::-1]
-    inserted = [head + tail for head, tail in zip(heads, tails)]
-    replaced = [head + tail for head, tail in zip(heads, tails[1:])]
-    return inserted + replaced
+    texts = texts.fill_null("")
+    # Every text gets one more character. A wildcard before it is an insertion at the end.
+    codes = np.frombuffer("\0".join([*texts.to_pylist(), ""]).encode("utf-32-le"), "<u4")
+    sizes = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
+    at = np.arange(len(codes))
+    last = np.repeat(np.cumsum(sizes) - 1, sizes)
+    first = last - np.repeat(sizes - 1, sizes)
+    heads, tails = _running_hashes(codes, at - first), _running_hashes(codes, at - last - 1)
+
+    around = heads[at] - heads[first] + tails[last]
+    inserted_and_replaced = np.stack([around - tails[at], around - tails[at + 1]], axis=1)
+    keys = inserted_and_replaced[np.column_stack([at <= last, at < last])]
+    values = pa.Array.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys.tobytes())])
+    return pa.ListArray.from_arrays(np.cumsum([0, *(2 * sizes - 1)]), values.cast(pa.binary()))
 
 
 def wildcard_keys(text: Column | str) -> Column:
     """``keys_one_edit_away`` for a column."""
-    return F.udf(keys_one_edit_away, "array<binary>", useArrow=True)(text)
+    return F.arrow_udf(keys_one_edit_away, "array<binary>")(text)
 
 
-def _prefix_digests(text: str) -> list[bytes]:
-    state = blake2b(digest_size=16)
-    digests = [state.digest()]
-    for character in text:
-        state.update(character.encode())
-        digests.append(state.digest())
-    return digests
+def _running_hashes(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Two independent sums, of the hashes of all characters before each one with their places."""
+    hashes = ((places << 23 | codes + 1)[:, None] | [0, 1 << 22]).view(np.uint64)
+    for shift, multiplier in _MIXING:
+        hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(multiplier)
+    return np.pad(hashes, [(1, 0), (0, 0)]).cumsum(axis=0)

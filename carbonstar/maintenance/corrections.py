@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.functions.measures import sum_where, tonnes
-from carbonstar.maintenance.fact_store import open_fact_store
-from carbonstar.operators.lookup import flag_known, lookup
+from carbonstar.operators.lookup import flag_known
 from carbonstar.operators.ranking import latest
 from carbonstar.operators.star_join import tally
 from carbonstar.plans.lineage import fresh_folder
+from carbonstar.sources.fact_store import FactStore, upserted_facts
 from carbonstar.sources.schemas import BOOKING, CORRECTIONS, FACT_COLUMNS, FACTS
-from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.star import Source, open_star, typed_facts
-from carbonstar.sources.store import Table
 
 
 def fact_corrections_merge(
@@ -26,32 +24,19 @@ def fact_corrections_merge(
 ) -> DataFrame:
     """Merge the corrections into the stored fact table, and return that table.
 
-    ``correction_id`` names the correction behind a fact, and is null for untouched facts.
+    ``correction_id`` names the correction behind a fact, and is null for untouched facts. A merge
+    writes only the feed's winners. They are kept from feed to feed, so an old correction that
+    arrives late cannot undo a newer one.
     """
     star = open_star(spark, source)
-    out = out or fresh_folder(spark, "facts")
-    store = open_fact_store(spark, out, star)
-    merge_corrections(store, Table(spark, f"{out}/decisions"), star.table(CORRECTIONS))
+    store = open_fact_store(spark, out, star).correct(winning_corrections(star.table(CORRECTIONS)))
     return store.read().select(*FACT_COLUMNS, "correction_id")
 
 
-def merge_corrections(store: ShardedTable, decisions: Table, feed: DataFrame) -> None:
-    """Rewrite the shards that the feed touches, in a single commit.
-
-    ``decisions`` keeps the winner of each booking from feed to feed, so that an old correction that
-    arrives late cannot undo a newer one.
-    """
-    feed = usable_corrections(feed)
-    if decisions.exists:
-        decisions.replace(_winners(decisions.read().unionByName(feed)))
-        winners = lookup(decisions.read(), feed.select(*BOOKING).distinct(), BOOKING, "left_semi")
-    else:
-        winners = decisions.replace(_winners(feed)).read()
-
-    upserts = _upserted_facts(winners)
-    shards = store.touched_by(store.read().join(winners, BOOKING, "left_semi").unionByName(upserts))
-    untouched = store.read(shards).join(winners, BOOKING, "left_anti")
-    store.replace(upserts.unionByName(untouched), shards)
+def open_fact_store(spark: SparkSession, path: str | None, star: Star) -> FactStore:
+    """The fact table under ``path``, created from the star's facts if there is none yet."""
+    store = FactStore(spark, path or fresh_folder(spark, "facts"))
+    return store if store.exists else store.add(star.table(FACTS))
 
 
 def restatement_report(spark: SparkSession, source: Source = None) -> DataFrame:
@@ -64,7 +49,7 @@ def restatement_report(spark: SparkSession, source: Source = None) -> DataFrame:
     present = flag_known(star.table(FACTS), feed, BOOKING, "corrected").withColumn(
         "fate", F.expr("IF(corrected, 'removed', 'kept')")
     )
-    added = _upserted_facts(_winners(feed)).withColumn("fate", F.lit("added"))
+    added = upserted_facts(winning_corrections(feed)).withColumn("fate", F.lit("added"))
     facts = typed_facts(present.unionByName(added, allowMissingColumns=True))
 
     before, after = F.col("fate") != "added", F.col("fate") != "removed"
@@ -95,10 +80,5 @@ def usable_corrections(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("change_kind").isin("upsert", "delete")).dropna(subset=BOOKING)
 
 
-def _winners(feed: DataFrame) -> DataFrame:
-    return latest(feed, BOOKING, ["issued_at", "correction_id"])
-
-
-def _upserted_facts(winners: DataFrame) -> DataFrame:
-    upserts = winners.where("change_kind = 'upsert'")
-    return upserts.selectExpr(*FACT_COLUMNS, "issued_at AS loaded_at", "correction_id")
+def winning_corrections(feed: DataFrame) -> DataFrame:
+    return latest(usable_corrections(feed), BOOKING, ["issued_at", "correction_id"])

@@ -12,60 +12,73 @@ from pyspark.sql import functions as F
 from carbonstar.functions.delimited import split_fields
 from carbonstar.functions.measures import tonnes_or_zero
 from carbonstar.functions.parsing import parse_kg
-from carbonstar.maintenance.fact_store import as_uncorrected, open_fact_store
+from carbonstar.maintenance.corrections import open_fact_store
 from carbonstar.operators.lookup import lookup, unseen
 from carbonstar.plans.lineage import checkpointed, fresh_folder, written
 from carbonstar.sources.csv_folders import BYTE_ORDER_MARK
+from carbonstar.sources.fact_store import FactStore
 from carbonstar.sources.schemas import DELIVERED_LINES, FACT_COLUMNS
-from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.star import Source, open_star
-from carbonstar.sources.store import Table
+from carbonstar.sources.store import current_release, new_release
+
+_INGESTED = """
+    file_name string, line_no bigint, status string, line_text string, id_emission string,
+    type_emission string, id_personnel string, date_id string, kg decimal(18,6), verdict string"""
 
 
 def fact_file_ingest(
     spark: SparkSession, source: Source = None, out: str | None = None
 ) -> DataFrame:
-    """Type the good lines into ``<out>/facts`` and set the others aside in ``<out>/quarantine``.
+    """Type the good lines, set the others aside, and publish both tables together.
 
     Returns every data line with its status, as stored. An unreadable amount is null and does not
-    make its line bad.
+    make its line bad. One pass writes both tables, which ``read_ingested`` reads.
     """
     out = out or fresh_folder(spark, "ingest")
     parsed = parse_deliveries(open_star(spark, source).table(DELIVERED_LINES))
-    text_if_bad = F.expr("IF(status = 'ok', NULL, line_text)")
-    parsed = checkpointed(parsed.withColumn("line_text", text_if_bad))
-    good = parsed.where("status = 'ok'").withColumn("kg", parse_kg("kg_co2e"))
-    facts = Table(spark, f"{out}/facts").replace(good.drop("line_text", "kg_co2e"))
-    quarantine = Table(spark, f"{out}/quarantine").replace(
-        parsed.where("status != 'ok'").drop(*FACT_COLUMNS)
+    judged = parsed.where("status IS NOT NULL").withColumns(
+        {
+            "line_text": F.expr("IF(status = 'ok', NULL, line_text)"),
+            "kg": parse_kg("kg_co2e"),
+            "verdict": F.expr("IF(status = 'ok', 'facts', 'quarantine')"),
+        }
     )
-    return (
-        facts.read()
-        .withColumn("kg", F.col("kg").cast("double"))
-        .unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
+    with new_release(spark, out) as folder:
+        judged.drop("kg_co2e").write.parquet(folder, partitionBy="verdict")
+    facts, quarantine = read_ingested(spark, out)
+    return facts.withColumn("kg", F.col("kg").cast("double")).unionByName(
+        quarantine.drop("line_text"), allowMissingColumns=True
     )
 
 
+def read_ingested(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The typed facts and the quarantined lines of the last ingest."""
+    stored = spark.read.schema(_INGESTED).parquet(current_release(spark, path))
+    facts = stored.where("verdict = 'facts'").drop("verdict", "line_text")
+    quarantine = stored.where("verdict = 'quarantine'")
+    return facts, quarantine.select("file_name", "line_no", "status", "line_text")
+
+
 def fact_delivery_append(
     spark: SparkSession, source: Source = None, out: str | None = None
 ) -> DataFrame:
     """Append delivered facts to the stored fact table, and return a receipt per file."""
     star = open_star(spark, source)
-    store = open_fact_store(spark, out or fresh_folder(spark, "facts"), star)
-    return append_deliveries(store, star.table(DELIVERED_LINES))
+    return append_deliveries(open_fact_store(spark, out, star), star.table(DELIVERED_LINES))
 
 
-def append_deliveries(store: ShardedTable, lines: DataFrame) -> DataFrame:
-    """Append each delivered fact that is not stored yet, once, in a single commit.
+def append_deliveries(store: FactStore, lines: DataFrame) -> DataFrame:
+    """Append each delivered fact that the store has never held, once, in a single commit.
 
-    Facts are compared as exact text, with null equal to null. Of the files that deliver the same
-    new fact, the first by name gets it on its receipt.
+    Facts are compared as exact text, with null equal to null. One that a correction has replaced or
+    deleted is skipped too. Of the files that deliver the same new fact, the first by name gets it
+    on its receipt.
     """
     parsed = written(parse_deliveries(lines).select("file_name", "status", *FACT_COLUMNS), "lines")
     good = parsed.where("status = 'ok'").drop("status")
-    stored = store.read(store.touched_by(good))
+    stored = store.ever_held(good)
     new = checkpointed(unseen(good, stored, FACT_COLUMNS, F.min("file_name").alias("file_name")))
-    store.append(as_uncorrected(new.withColumn("loaded_at", F.current_timestamp())))
+    store.add(new.withColumn("loaded_at", F.current_timestamp()))
 
     appended = new.select(
         "file_name", F.lit("appended").alias("status"), parse_kg("kg_co2e").alias("kg")

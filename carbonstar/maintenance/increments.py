@@ -1,4 +1,4 @@
-"""Keep monthly totals up to date from newly loaded facts alone."""
+"""Keep monthly totals up to date, joining and totalling only the increments that have changed."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from carbonstar.functions.dates import utc_day
 from carbonstar.functions.measures import tonnes_or_zero
+from carbonstar.operators.differences import fingerprint
 from carbonstar.operators.star_join import tally
 from carbonstar.plans.lineage import fresh_folder
+from carbonstar.sources.schemas import CALENDAR, FACTS, PERSONNEL
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import Table
 
 _KEY = ["office", "kind", "month"]
+# The increment of the facts that have no time of arrival.
+_UNDATED = "undated"
 
 
 def incremental_monthly_totals(
@@ -21,64 +25,53 @@ def incremental_monthly_totals(
     """Bring the stored totals per office, kind and month up to date, and return them.
 
     Facts are taken in increments, one per UTC year of arrival. A late fact revises the month it
-    belongs to, and ``increments`` tells how many increments a month has drawn on.
+    belongs to, and ``increments`` tells how many years of arrival a month has drawn on.
     """
-    totals = Table(spark, out or fresh_folder(spark, "monthly-totals"))
+    totals = Table(spark, out or fresh_folder(spark, "monthly-totals"), partition_by="increment")
     update_monthly_totals(totals, open_star(spark, source))
-    return totals.read().select(
-        *_KEY,
-        "facts",
-        tonnes_or_zero("kg").alias("total_t"),
-        F.size("arrival_years").alias("increments"),
-        "last_loaded_at",
-    )
-
-
-def update_monthly_totals(totals: Table, star: Star) -> None:
-    """Merge the facts that arrived after all those merged before, oldest increment first.
-
-    Each increment is committed together with the last arrival that it covers. A stopped run resumes
-    from there, a finished increment is never added again, and the current year can be topped up.
-    Facts must therefore become visible in the order of their ``loaded_at``.
-    """
-    done = dict(totals.notes.get("increments", {}))
-    pending = (
-        _arrived_after(star.facts, done)
-        .groupBy(F.year(utc_day("loaded_at")))
-        .agg(F.unix_micros(F.max("loaded_at")))
-    )
-    for year, last_arrival in sorted(pending.collect()):
-        increment = _arrived_after(star.facts, done).where(
-            f"loaded_at <= timestamp_micros({last_arrival})"
-        )
-        rows = _monthly_totals(star, increment, year)
-        done = {**done, str(year): last_arrival}
-        totals.replace(
-            _merged(totals.read(), rows) if totals.exists else rows, notes={"increments": done}
-        )
-    if not totals.exists:
-        totals.replace(_monthly_totals(star, star.facts.limit(0), year=0))
-
-
-def _arrived_after(facts: DataFrame, done: dict[str, int]) -> DataFrame:
-    """The bound is a constant, so the scan skips files and row groups that hold older arrivals."""
-    return facts.where(f"loaded_at > timestamp_micros({max(done.values())})") if done else facts
-
-
-def _monthly_totals(star: Star, facts: DataFrame, year: int) -> DataFrame:
-    return tally(facts, _KEY, staff=star.staff, days=star.calendar).selectExpr(
-        *_KEY, "facts", "kg", f"array({year}) AS arrival_years", "last_loaded_at"
-    )
-
-
-def _merged(stored: DataFrame, increment: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(increment)
+        totals.read()
         .groupBy(*_KEY)
         .agg(
             F.sum("facts").alias("facts"),
-            F.sum("kg").alias("kg"),
-            F.array_distinct(F.flatten(F.collect_list("arrival_years"))).alias("arrival_years"),
+            tonnes_or_zero(F.sum("kg")).alias("total_t"),
+            F.count("last_loaded_at").cast("int").alias("increments"),
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
     )
+
+
+def update_monthly_totals(totals: Table, star: Star) -> None:
+    """Store each increment's own totals, oldest first, unless they are stored already.
+
+    An increment is committed together with a fingerprint of its facts and of the two dimensions.
+    It is totalled again only if that changes, and dropped if its facts are gone. The table thus
+    equals one computation over all facts, in whatever order they became visible. The fingerprints
+    take one scan of the facts, without a join or a shuffle of rows.
+    """
+    wanted, done = _fingerprints(star), dict(totals.notes.get("increments", {}))
+    for increment, mark in sorted(wanted.items()):
+        if done.get(increment) != mark:
+            done = {**done, increment: mark}
+            totals.replace(_monthly_totals(star, increment), [increment], {"increments": done})
+    if not totals.exists or done != wanted:
+        nothing = _monthly_totals(star, _UNDATED).limit(0)
+        totals.replace(nothing, done.keys() - wanted.keys(), {"increments": wanted})
+
+
+def _fingerprints(star: Star) -> dict[str, str]:
+    facts, staff, calendar = map(star.table, (FACTS, PERSONNEL, CALENDAR))
+    dimensions = [rows.agg(fingerprint(rows)).first()[0] for rows in (staff, calendar)]
+    increment = F.coalesce(F.year(utc_day("loaded_at")).cast("string"), F.lit(_UNDATED))
+    marks = facts.groupBy(increment).agg(fingerprint(facts)).collect()
+    return {name: " ".join([mark, *dimensions]) for name, mark in marks}
+
+
+def _monthly_totals(star: Star, increment: str) -> DataFrame:
+    """The bounds are constants, so the scan skips files and row groups of other years."""
+    arrived = "loaded_at IS NULL"
+    if increment != _UNDATED:
+        start, end = (f"make_timestamp({increment} + {n}, 1, 1, 0, 0, 0, 'UTC')" for n in (0, 1))
+        arrived = f"loaded_at >= {start} AND loaded_at < {end}"
+    totals = tally(star.facts.where(arrived), _KEY, staff=star.staff, days=star.calendar)
+    return totals.drop("priced").withColumn("increment", F.lit(increment))

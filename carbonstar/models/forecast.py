@@ -14,9 +14,8 @@ from carbonstar.functions.measures import ratio, tonnes_or_zero, zero_filled
 from carbonstar.plans.lineage import written
 from carbonstar.sources.star import Source, open_star
 
-HISTORY_MONTHS = 36
-# Growth from one year to the next is not extrapolated beyond halving or doubling.
-_MIN_GROWTH, _MAX_GROWTH = 0.5, 2.0
+# Measured from its peak, the trend is at most 1 in the past, however far back that goes.
+_TREND = "pow(growth, (step - peak) / 12)"
 
 
 def monthly_emission_forecast(
@@ -24,12 +23,14 @@ def monthly_emission_forecast(
     source: Source = None,
     first_month: date = date(2024, 10, 1),
     months: int = 6,
+    half_life_months: float = 60,
 ) -> DataFrame:
     """Forecast and actual tonnes for every listed office and kind, from ``first_month`` on.
 
-    Only earlier days inform the forecast. A single series is noisy, so each part of it is learnt
+    All earlier months inform the forecast, and no later day does. A month's weight halves with
+    every ``half_life_months`` of its age. A single series is noisy, so each part of it is learnt
     where there is most evidence: yearly growth per office from both kinds, and the season per kind
-    from all offices. A forecast is the season, times the office's share, times its growth.
+    from all offices. A forecast is the series' level, times its growth, times the season.
     """
     star = open_star(spark, source)
     start = F.lit(first_month.replace(day=1))
@@ -40,64 +41,64 @@ def monthly_emission_forecast(
         tonnes_or_zero("kg").alias("actual_t"),
     )
     series = written(monthly, "series")
-    history = series.where(F.col("step").between(-HISTORY_MONTHS, -1)).selectExpr(
-        "office", "kind", "step", "greatest(actual_t, 0D) AS t"
+    offices = F.explode(F.lit(list(star.scope.offices)))
+    # In a month in which some office has a kind of emission, the other offices have 0 of it.
+    history = (
+        series.where("step < 0")
+        .select("kind", "step")
+        .distinct()
+        .withColumn("office", offices)
+        .join(series, ["office", "kind", "step"], "left")
+        .selectExpr("office", "kind", "step", "greatest(actual_t, 0D) AS t")
+        .withColumn("weight", F.pow(2, F.col("step") / half_life_months))
     )
-    # Every past month as it would be at its office's size of today.
-    level = history.join(_yearly_growth(history), "office").withColumn(
-        "t", F.expr("t * pow(growth, -step / 12)")
+    fitted = written(_with_levels(history.join(_yearly_growth(history), "office")), "fitted")
+    levels = fitted.groupBy("office", "kind", "growth", "peak").agg(F.max("level").alias("level"))
+    seasons = fitted.groupBy("kind", F.expr("pmod(step, 12) AS season")).agg(
+        F.expr(f"try_divide(sum(weight * t), sum(weight * level * {_TREND})) AS factor")
     )
 
     horizon = (
         spark.range(months, numPartitions=1)
         .selectExpr("int(id) AS step", "int(id % 12) AS season")
         .withColumn("kind", F.explode(F.lit(list(KINDS))))
-        .withColumn("office", F.explode(F.lit(list(star.scope.offices))))
+        .withColumn("office", offices)
     )
-    forecast = F.expr("coalesce(season_t, usual_t) * share * pow(growth, step / 12)")
     return (
-        horizon.join(_seasons(level), ["kind", "season"], "left")
-        .join(_office_shares(level), ["office", "kind"], "left")
+        horizon.join(seasons, ["kind", "season"], "left")
+        .join(levels, ["office", "kind"], "left")
         .join(series, ["office", "kind", "step"], "left")
         .select(
             "office",
             "kind",
             month_label(F.add_months(start, "step")).alias("month"),
             zero_filled("actual_t").alias("actual_t"),
-            zero_filled(forecast).alias("forecast_t"),
+            zero_filled(F.expr(f"level * {_TREND} * coalesce(factor, 1)")).alias("forecast_t"),
         )
     )
 
 
 def _yearly_growth(history: DataFrame) -> DataFrame:
-    """Per office: its months against the same months a year earlier; 1 without a second year."""
-    observed = """try_divide(
-        sum(t) FILTER (WHERE step >= first_step + 12), sum(t) FILTER (WHERE step < -12)
-    )"""
-    bounded = f"least(greatest(coalesce({observed}, 1), {_MIN_GROWTH}), {_MAX_GROWTH})"
+    """Per office: its months against the same months a year earlier, where both have emissions.
+
+    Without such a pair, ``growth`` is 1. ``peak`` is the past month in which the trend is highest.
+    """
+    a_year_earlier = Window.partitionBy("office").orderBy("step").rangeBetween(-12, -12)
+    growth = """coalesce(
+        sum(weight * t) FILTER (WHERE t > 0 AND before > 0)
+        / nullif(sum(weight * before) FILTER (WHERE t > 0 AND before > 0), 0), 1)"""
+    peak = f"IF({growth} < 1, min(step), max(step))"
     return (
-        history.withColumn("first_step", F.min("step").over(Window.partitionBy("office")))
+        history.groupBy("office", "step", "weight")
+        .agg(F.sum("t").alias("t"))
+        .withColumn("before", F.sum("t").over(a_year_earlier))
         .groupBy("office")
-        .agg(F.expr(f"{bounded} AS growth"))
+        .agg(F.expr(f"{growth} AS growth"), F.expr(f"{peak} AS peak"))
     )
 
 
-def _seasons(level: DataFrame) -> DataFrame:
-    """Per kind and month of the year: the mean tonnes of all offices together."""
-    seasons = level.groupBy("kind", F.expr("pmod(step, 12) AS season"))
-    return seasons.agg(F.expr("sum(t) / count(DISTINCT step) AS season_t"))
-
-
-def _office_shares(level: DataFrame) -> DataFrame:
-    """Each office's share of a kind, and the kind's mean month for seasons not seen yet."""
-    kind = Window.partitionBy("kind")
-    totals = level.groupBy("office", "kind", "growth").agg(
-        F.sum("t").alias("t"), (-F.min("step")).alias("months")
-    )
-    return totals.select(
-        "office",
-        "kind",
-        "growth",
-        ratio("t", F.sum("t").over(kind)).alias("share"),
-        ratio(F.sum("t").over(kind), F.max("months").over(kind)).alias("usual_t"),
-    )
+def _with_levels(history: DataFrame) -> DataFrame:
+    """Add each series' ``level``: its tonnes in an average season, with the trend at its peak."""
+    series = Window.partitionBy("office", "kind")
+    observed, trend = (F.sum(F.expr(f"weight * {term}")).over(series) for term in ("t", _TREND))
+    return history.withColumn("level", ratio(observed, trend))

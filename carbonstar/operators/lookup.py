@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonstar.plans.sizing import estimated_bytes, fits_broadcast
+from carbonstar.plans.sizing import broadcast_limit, estimated_bytes, fits_broadcast
 
 _FAR_FEWER = 8
+# A broadcast row of a bitmap has 64 bits and their place. Very few rows would sieve nothing.
+_BITMAP_ROW_BYTES, _LEAST_BITMAP_ROWS = 24, 64
 
 
 def lookup(
@@ -43,6 +45,22 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table
 
 
+def sieved(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``narrowed``, for ``rows`` that are expected to be few but whose number is not known.
+
+    The hashes of their keys are set in a bitmap of the size that the session lets be broadcast.
+    However many they turn out to be, no match is lost. ``rows`` is computed once more for this.
+    """
+    words = broadcast_limit(rows) // _BITMAP_ROW_BYTES
+    if words < _LEAST_BITMAP_ROWS:
+        return table
+    digest = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = rows.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    is_set = F.expr(f"word = {word} AND (bits & {bit}) != 0")
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def unseen(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], *aggregates: Column
 ) -> DataFrame:

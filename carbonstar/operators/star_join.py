@@ -2,26 +2,40 @@
 
 A fact counts once for every combination of dimension rows that it matches. Where a key has many
 copies, they are not joined one by one: the dimension is reduced to its distinct rows with a count,
-and that count weights the fact.
+and that count weights the fact. So does any column of the facts whose name ends in ``_copies``.
 
 Callers pass dimensions already filtered, and leave out those that must not restrict the facts.
-``details`` is the missions, the equipment, or both as one table with a ``kind``. All joins are
-inner, except that ``keep_unmatched`` keeps facts without details.
+``details`` is the missions, the equipment, or both as one table with a ``kind``. A fact must match
+each dimension that is not named in ``optional``. ``selective`` says that the days and staff leave
+few of the facts, so that most details need not be shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonstar.functions.measures import sum_kg
-from carbonstar.operators.lookup import lookup, narrowed
-from carbonstar.plans.sizing import fits_broadcast, has_frequent_key, never_broadcast
+from carbonstar.operators.lookup import lookup, narrowed, sieved
+from carbonstar.plans.sizing import (
+    fits_broadcast,
+    has_frequent_key,
+    never_broadcast,
+    once_per_table,
+)
+
+# The dimensions, and the key on which facts meet each.
+DIMENSIONS = {"staff": "id_personnel", "days": "date_id", "details": "id_emission"}
 
 # A period of up to this many date keys, a little over two years, is named in a filter.
 _MAX_NAMED_DAYS = 800
+# Columns of which an employee's facts have only a few values.
+_COARSE = {"kind", "year"}
+# A heavy row is repeated in runs of this length.
+_COPIES_PER_RUN = 4_096
 
 
 def tally(
@@ -31,7 +45,8 @@ def tally(
     staff: DataFrame | None = None,
     days: DataFrame | None = None,
     details: DataFrame | None = None,
-    keep_unmatched: bool = False,
+    optional: Collection[str] = (),
+    selective: bool = False,
 ) -> DataFrame:
     """One row per value of ``by``, whose columns may come from the facts or from any dimension.
 
@@ -39,19 +54,20 @@ def tally(
     sum, null without any amount. ``last_loaded_at`` is the latest arrival among them. Spark skips
     the measures that a caller does not use.
 
-    If the staff are too many to broadcast, the facts are first totalled per employee, so that an
-    account with a large share of them reaches that join as a few rows.
+    Where a large staff is the only join to shuffle and the groups are coarse, the facts are first
+    totalled per employee, which leaves that join a few rows for each.
     """
-    others = {"days": days, "details": details, "keep_unmatched": keep_unmatched}
-    if staff is None or fits_broadcast(staff):
-        return _measured(attach(facts, by, staff=staff, **others), by)
-
     employee = ["id_personnel"]
-    own = [*employee, *(name for name in by if name not in staff.columns)]
-    members = _counted(narrowed(staff, facts, employee), employee, by)
-    joined = _measured(attach(facts, own, **others), own).join(members, employee)
-    multiplied = {m: F.expr(f"{m} * id_personnel_copies") for m in ("facts", "priced", "kg")}
-    return roll_up(joined.withColumns(multiplied), by)
+    if staff is not None and details is None and not optional and not fits_broadcast(staff):
+        own = [name for name in by if name not in staff.columns]
+        if _COARSE.issuperset(own):
+            members = _counted(narrowed(staff, facts, employee), employee, by)
+            totals = _measured(attach(facts, own, days=days), [*employee, *own])
+            weighted = {m: F.expr(f"{m} * id_personnel_copies") for m in ("facts", "priced", "kg")}
+            return roll_up(totals.join(members, employee).withColumns(weighted), by)
+    dimensions = {"staff": staff, "days": days, "details": details}
+    rows = attach(facts, by, **dimensions, optional=optional, selective=selective)
+    return _measured(rows, by)
 
 
 def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,28 +87,49 @@ def attach(
     staff: DataFrame | None = None,
     days: DataFrame | None = None,
     details: DataFrame | None = None,
-    keep_unmatched: bool = False,
+    optional: Collection[str] = (),
+    selective: bool = False,
 ) -> DataFrame:
     """Single facts with the given dimension columns. A row stands for ``weight`` joined rows.
 
-    Calendar and staff come first, as they thin the facts before the large join, and are broadcast
-    if they are small. Where a join shuffles, adaptive execution splits its hot keys.
+    Calendar and staff come first, as they thin the facts before the large join. Each is broadcast
+    if its table is small, or if adaptive execution measures that what is selected of it is. Where
+    a join shuffles, adaptive execution splits its hot keys.
     """
-    rows = facts
+    rows, how = facts, {name: "left" if name in optional else "inner" for name in DIMENSIONS}
     if days is not None:
-        rows = _join_dimension(_scanning_only(days, facts), days, ["date_id"], columns)
+        rows = facts if "days" in optional else _scanning_only(days, facts)
+        rows = _join_dimension(rows, days, ["date_id"], columns, how["days"])
     if staff is not None:
-        rows = _join_dimension(rows, staff, ["id_personnel"], columns)
+        staff = staff if fits_broadcast(staff) else narrowed(staff, facts, ["id_personnel"])
+        rows = _join_dimension(rows, staff, ["id_personnel"], columns, how["staff"])
     if details is not None:
-        rows = _join_details(rows, facts, details, columns, "left" if keep_unmatched else "inner")
+        rows = _join_details(rows, facts, details, columns, how["details"], selective)
     counts = [name for name in rows.columns if name.endswith("_copies")]
     weight = " * ".join(f"coalesce({name}, 1)" for name in counts) or "1L"
     return rows.selectExpr(*(n for n in rows.columns if n not in counts), f"{weight} AS weight")
 
 
-def unfolded(rows: DataFrame) -> DataFrame:
-    """Repeat each row of ``attach`` as often as its weight says."""
-    return rows.selectExpr("*", "explode(sequence(1L, weight)) AS copy").drop("weight", "copy")
+def unfolded(rows: DataFrame, spread: bool = True) -> DataFrame:
+    """Repeat each row as often as its ``weight`` says, in runs of bounded length.
+
+    With ``spread``, the runs are first dealt out evenly, so that no task makes all copies of a
+    heavy row. That costs a shuffle.
+    """
+    runs = rows.withColumn("done", F.expr(f"explode(sequence(0L, weight - 1, {_COPIES_PER_RUN}))"))
+    runs = runs.hint("rebalance") if spread else runs
+    copies = f"explode(sequence(1L, least(weight - done, {_COPIES_PER_RUN}))) AS copy"
+    return runs.selectExpr("*", copies).drop("weight", "done", "copy")
+
+
+def joined(facts: DataFrame, columns: Sequence[str], **options: Any) -> DataFrame:
+    """``attach`` with one row per match. Only a hot key in a large dimension costs a shuffle."""
+    spread = any(
+        not fits_broadcast(options[name]) and has_frequent_key(options[name], key)
+        for name, key in DIMENSIONS.items()
+        if name in options
+    )
+    return unfolded(attach(facts, columns, **options), spread)
 
 
 def _measured(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -110,43 +147,50 @@ def _scanning_only(days: DataFrame, facts: DataFrame) -> DataFrame:
     Facts are stored roughly in order of arrival, so most Parquet row groups hold none of the keys
     and are skipped unread. That is worth a look at the calendar only if the facts are large.
     """
-    if fits_broadcast(facts):
+    if fits_broadcast(facts) or len(keys := _first_date_keys(days)) > _MAX_NAMED_DAYS:
         return facts
-    keys = days.select("date_id").take(_MAX_NAMED_DAYS + 1)
-    if len(keys) > _MAX_NAMED_DAYS:
-        return facts
-    return facts.where(F.col("date_id").isin([key for (key,) in keys if key is not None]))
+    return facts.where(F.col("date_id").isin([key for key in keys if key is not None]))
+
+
+@once_per_table
+def _first_date_keys(days: DataFrame) -> list[str | None]:
+    return [key for (key,) in days.select("date_id").take(_MAX_NAMED_DAYS + 1)]
 
 
 def _join_dimension(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], columns: Sequence[str]
+    rows: DataFrame, dimension: DataFrame, keys: list[str], columns: Sequence[str], how: str
 ) -> DataFrame:
     counted = _counted(dimension, keys, columns)
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(counted), keys)
-    return lookup(rows, counted.dropna(subset=keys), keys)
+        return rows.join(F.broadcast(counted), keys, how)
+    return lookup(rows, counted.dropna(subset=keys), keys, how)
 
 
 def _join_details(
-    rows: DataFrame, facts: DataFrame, details: DataFrame, columns: Sequence[str], how: str
+    rows: DataFrame,
+    facts: DataFrame,
+    details: DataFrame,
+    columns: Sequence[str],
+    how: str,
+    selective: bool,
 ) -> DataFrame:
     """Details are about as long as the facts, so counting their copies must not cost a shuffle.
 
     Small inputs are counted within the partitions of the join, one per core. For large ones that
     would keep Spark from splitting a hot key, so they are joined as they are, unless few of them
-    can match or a sample shows that the extra shuffle is needed.
+    can match or a sample, taken once per table, shows that the extra shuffle is needed.
     """
     keys = [name for name in ("id_emission", "kind") if name in details.columns]
-    details = details.select(*_in_use(details, keys, columns))
-    if fits_broadcast(facts) and fits_broadcast(details):
-        spread = details.repartition(details.sparkSession.sparkContext.defaultParallelism, *keys)
+    used = details.select(*_in_use(details, keys, columns))
+    if fits_broadcast(facts) and fits_broadcast(used):
+        spread = used.repartition(details.sparkSession.sparkContext.defaultParallelism, *keys)
         return rows.join(_counted(spread, keys, columns).hint("shuffle_hash"), keys, how)
 
-    matching = narrowed(details, facts, keys)
-    if matching is not details or has_frequent_key(details, "id_emission"):
+    matching = sieved(used, rows, keys) if selective else narrowed(used, facts, keys)
+    if selective or matching is not used or has_frequent_key(details, "id_emission"):
         counted = _counted(matching.dropna(subset=keys), keys, columns)
         return lookup(rows, never_broadcast(counted), keys, how)
-    return rows.join(never_broadcast(matching), keys, how)
+    return rows.join(never_broadcast(used), keys, how)
 
 
 def _counted(dimension: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from carbonstar.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[Location]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -24,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carbonstar-"))
+    folder = tempfile.mkdtemp(prefix="carbonstar-")
+    Location(spark, folder).remove_at_exit()
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -47,10 +54,25 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the files have a known size. Spark can therefore broadcast them if they
     are small, without first shuffling the large side to find out. The folder is made here, under a
-    random name, and lasts until the application ends.
+    random name, and lasts until the application, or the enclosing ``scratch`` block, ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
     rows.write.parquet(path)
-    Location(spark, path).remove_at_exit()
+    folder = Location(spark, path)
+    folder.remove_at_exit()
+    _scratch_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove the folders that ``written`` makes within the block, for a job that never ends."""
+    folders: list[Location] = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in folders:
+            folder.remove_early()

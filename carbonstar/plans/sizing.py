@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from functools import wraps
+from typing import TypeVar
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
+Finding = TypeVar("Finding")
+
 # A key counts as frequent if a sample of this fraction holds it this often: some 500 copies.
 _SAMPLED_FRACTION = 0.01
 _SAMPLED_COPIES = 5
@@ -17,9 +24,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().withCachedData().stats().sizeInBytes())
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The ``spark.sql.autoBroadcastJoinThreshold`` of the session of ``rows``, in bytes."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -32,6 +43,24 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash") if fits_broadcast(rows) else rows
 
 
+def once_per_table(probe: Callable[..., Finding]) -> Callable[..., Finding]:
+    """Remember what a job found out about a DataFrame, for as long as that object is in use.
+
+    A star hands out the same object for a dimension each time, so all its reports share one probe.
+    """
+    findings: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+    @wraps(probe)
+    def remembered(rows: DataFrame, *arguments: Hashable) -> Finding:
+        own = findings.setdefault(rows, {})
+        if arguments not in own:
+            own[arguments] = probe(rows, *arguments)
+        return own[arguments]
+
+    return remembered
+
+
+@once_per_table
 def has_frequent_key(rows: DataFrame, key: str) -> bool:
     """Whether some key has hundreds of copies. It scans that one column and shuffles a sample."""
     sampled = rows.select(key).dropna().sample(_SAMPLED_FRACTION, seed=0)

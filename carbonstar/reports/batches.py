@@ -59,8 +59,8 @@ def impact_batch(spark: SparkSession, source: Source = None) -> DataFrame:
         [*cell, "day"],
         staff=star.selected_staff(None, None),
         days=star.days(),
-        details=star.activities.where("category IS NOT NULL"),
-    )
+        details=star.activities,
+    ).where("category IS NOT NULL")
     totals = period_totals(asked, daily, cell=cell, measures=["kg"], by=["request_id"])
     return totals.select("request_id", tonnes("kg").alias("total_t"))
 

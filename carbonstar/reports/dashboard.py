@@ -1,19 +1,22 @@
-"""The whole dashboard: live for one office choice, or stored for every choice."""
+"""The whole dashboard: live for one office choice, or stored for every choice and then served."""
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonstar.domain import ALL_OFFICES
-from carbonstar.plans.lineage import checkpointed, fresh_folder, written
+from carbonstar.domain import ALL_OFFICES, PURCHASE, TRIP
+from carbonstar.operators.star_join import attach, tally
+from carbonstar.plans.lineage import checkpointed, fresh_folder, scratch, written
 from carbonstar.plans.parallel import side_by_side
 from carbonstar.reports import panels
-from carbonstar.sources.schemas import FACTS
-from carbonstar.sources.star import Source, Star, open_star
-from carbonstar.sources.store import current_release, new_release
+from carbonstar.sources.star import Source, Star, of_kind, open_star
+from carbonstar.sources.store import Release, latest_release, new_release
+
+PAGE_LIFETIME_SECONDS = 3_600
 
 _FOOTPRINT_FIGURES = ["employees", "mission_t", "equipment_t", "total_t"]
 
@@ -28,36 +31,23 @@ SNAPSHOT_SCHEMAS = {
     "destinations": "place int, destination string, missions bigint",
 }
 
+Tables = dict[str, DataFrame]
+
 
 def office_dashboard(
-    spark: SparkSession, source: Source = None, office: str = "PARIS"
+    spark: SparkSession, source: Source = None, office: str = ALL_OFFICES
 ) -> DataFrame:
-    """Every panel of one office choice, as rows of ``panel, place, label, figure``.
+    """Every panel of one office choice, as rows of ``panel, place, office, label, figure``.
 
-    Under ``ALL_OFFICES`` trips are pooled, while the footprint and equipment panels have one row
-    per office. Those rows carry the office's place by total tonnes, and the footprint rows are
-    labelled with the office.
+    The footprint and equipment panels have a row per chosen office, placed by total tonnes. Months
+    and destinations are pooled, and their office is the choice. An unlisted code gives no rows.
     """
-    star = _loaded_once(open_star(spark, source))
-    footprint = panels.footprints(panels.headcounts(star, office), panels.kind_totals(star, office))
-    leaders = panels.leaders(panels.purchase_totals(star, office))
-    if office == ALL_OFFICES:
-        footprint = checkpointed(footprint).withColumn("label", F.col("office"))
-        leaders = leaders.join(footprint.select("office", "place"), "office")
-    else:
-        footprint = footprint.withColumn("label", F.lit(None).cast("string"))
-        leaders = leaders.withColumn("place", F.lit(1))
-
-    trips = panels.trip_counts(star, ["month", "destination"], office)
-    missions = F.sum("missions").alias("missions")
-    months = trips.groupBy("month").agg(missions)
-    return _as_panel_rows(
-        "place",
-        footprint,
-        leaders.withColumn("most_emitting_t", F.lit(None).cast("double")),
-        months.withColumn("place", F.row_number().over(Window.orderBy("month"))),
-        panels.most_visited(trips.groupBy("destination").agg(missions)),
-    ).select("panel", "place", "label", "figure")
+    return _page(_of_choice(_panel_tables(open_star(spark, source), office), office))
+
+
+def paris_dashboard(spark: SparkSession, source: Source = None) -> DataFrame:
+    """Every panel of the Paris office."""
+    return office_dashboard(spark, source, "PARIS")
 
 
 def dashboard_snapshot(
@@ -66,28 +56,36 @@ def dashboard_snapshot(
     """Store every panel of every office choice, and return ``office, panel, label, figure``."""
     out = out or fresh_folder(spark, "snapshot")
     write_snapshot(spark, open_star(spark, source), out)
-    stored = read_snapshot(spark, out)
-    return _as_panel_rows(
-        "office",
-        stored["footprint"].withColumn("label", F.lit(None).cast("string")),
-        stored["equipment"],
-        stored["monthly"],
-        stored["destinations"],
-    )
+    return _as_panel_rows(read_snapshot(spark, out)).select("office", "panel", "label", "figure")
 
 
-def write_snapshot(spark: SparkSession, star: Star, path: str) -> None:
-    """Publish the four panel tables together, each divided by office choice."""
-    star = _loaded_once(star)
-    trips = checkpointed(panels.trip_counts(star, ["office", "month", "destination"]))
-    destinations = panels.per_office_choice(trips, "destination")
-    tables = {
-        "footprint": panels.footprints(panels.headcounts(star), panels.kind_totals(star)),
-        "equipment": panels.leaders(panels.purchase_totals(star)),
-        "monthly": panels.per_office_choice(trips, "month"),
-        "destinations": panels.most_visited(destinations, within=["office"]),
-    }
-    with new_release(spark, path) as folder:
+def serve_dashboard(
+    spark: SparkSession,
+    source: Source = None,
+    out: str | None = None,
+    office: str = ALL_OFFICES,
+    now: int | None = None,
+    lifetime: int = PAGE_LIFETIME_SECONDS,
+) -> DataFrame:
+    """The page of ``office_dashboard`` from the snapshot under ``out``, with its ``built_at``.
+
+    Times are seconds, by default since 1970. A snapshot younger than ``lifetime`` is served without
+    opening the star. A missing or older one is first rebuilt, for all office choices at once.
+    """
+    out, now = out or fresh_folder(spark, "snapshot"), int(time.time()) if now is None else now
+    release = latest_release(spark, out)
+    if release is None or now - release.notes["built_at"] >= lifetime:
+        write_snapshot(spark, open_star(spark, source).reopened(), out, now)
+        release = latest_release(spark, out)
+    page = _page(_of_choice(_stored_tables(spark, release), office))
+    return page.withColumn("built_at", F.lit(release.notes["built_at"]).cast("bigint"))
+
+
+def write_snapshot(spark: SparkSession, star: Star, path: str, built_at: int | None = None) -> None:
+    """Publish the four panel tables together, each divided by office choice, with the time."""
+    notes = {"built_at": int(time.time()) if built_at is None else built_at}
+    with scratch(), new_release(spark, path, notes) as folder:
+        tables = _panel_tables(star, ALL_OFFICES)
 
         def write(name: str) -> None:
             tables[name].write.parquet(f"{folder}/{name}", partitionBy="office")
@@ -95,41 +93,89 @@ def write_snapshot(spark: SparkSession, star: Star, path: str) -> None:
         side_by_side(spark, write, tables)
 
 
-def read_snapshot(
-    spark: SparkSession, path: str, office: str | None = None
-) -> dict[str, DataFrame]:
-    """The panel tables of the last complete snapshot, optionally only one office's rows."""
-    folder = current_release(spark, path)
-    tables = {
-        name: spark.read.schema(f"{schema}, office string").parquet(f"{folder}/{name}")
+def read_snapshot(spark: SparkSession, path: str, office: str | None = None) -> Tables:
+    """The panel tables of the last complete snapshot, optionally only what one choice shows."""
+    if (release := latest_release(spark, path)) is None:
+        raise FileNotFoundError(f"no snapshot is published under {path}")
+    tables = _stored_tables(spark, release)
+    return tables if office is None else _of_choice(tables, office)
+
+
+def _panel_tables(star: Star, office: str) -> Tables:
+    """The source's facts are read, and joined to the chosen staff, once for all panels."""
+    own = attach(star.trips_and_purchases, ["office"], staff=star.listed_staff(office))
+    needed = ["office", "kind", "id_emission", "date_id", "kg", "weight AS staff_copies"]
+    facts = written(own.selectExpr(*needed, "timestamp(NULL) AS loaded_at"), "facts")
+
+    purchases = tally(
+        of_kind(facts, PURCHASE),
+        ["office", "equipment_type"],
+        details=star.equipment,
+        optional=["details"],
+    )
+    by = ["office", "month", "destination"]
+    trips = tally(of_kind(facts, TRIP), by, days=star.calendar, details=star.missions)
+    kinds = tally(facts, ["office", "kind"]).select("office", "kind", "kg")
+    summaries = [
+        panels.footprints(panels.headcounts(star, office), kinds),
+        panels.leaders(purchases),
+        trips.selectExpr(*by, "facts AS missions"),
+    ]
+    footprint, leaders, counts = side_by_side(facts.sparkSession, checkpointed, summaries)
+    destinations = panels.per_office_choice(counts, "destination")
+    return {
+        "footprint": footprint,
+        "equipment": leaders,
+        "monthly": panels.per_office_choice(counts, "month"),
+        "destinations": panels.most_visited(destinations, within=["office"]),
+    }
+
+
+def _stored_tables(spark: SparkSession, release: Release) -> Tables:
+    return {
+        name: spark.read.schema(f"{schema}, office string").parquet(f"{release.folder}/{name}")
         for name, schema in SNAPSHOT_SCHEMAS.items()
     }
-    if office is None:
-        return tables
-    return {name: rows.where(F.col("office") == office) for name, rows in tables.items()}
 
 
-def _loaded_once(star: Star) -> Star:
-    """Parse CSV facts once for all panels. Parquet and cached facts are cheaper to scan again."""
-    if star.root and star.root.holds_csv(FACTS) and not star.table(FACTS).is_cached:
-        return star.with_table(FACTS, written(star.table(FACTS), "facts"))
-    return star
+def _of_choice(tables: Tables, office: str) -> Tables:
+    """Trips have pooled rows for ``ALL_OFFICES``. The other panels then show every office."""
+    whole = ("footprint", "equipment") if office == ALL_OFFICES else ()
+    return {
+        name: rows if name in whole else rows.where(F.col("office") == office)
+        for name, rows in tables.items()
+    }
+
+
+def _page(tables: Tables) -> DataFrame:
+    """A page numbers its own rows, and names the most emitting type without its tonnes."""
+    order = Window.partitionBy("panel").orderBy("place", "label")
+    return _as_panel_rows(tables).select(
+        "panel",
+        F.row_number().over(order).alias("place"),
+        "office",
+        "label",
+        F.expr("IF(panel = 'most_emitting', NULL, figure) AS figure"),
+    )
 
 
-def _as_panel_rows(
-    key: str, footprint: DataFrame, leaders: DataFrame, months: DataFrame, destinations: DataFrame
-) -> DataFrame:
-    """Stack the panel tables into ``<key>, panel, label, figure``."""
-    figures = footprint.unpivot([key, "label"], _FOOTPRINT_FIGURES, "panel", "figure")
+def _as_panel_rows(tables: Tables) -> DataFrame:
+    """Stack the tables into ``office, place, panel, label, figure``. Months have no place."""
+    figures = ", ".join(f"'{name}', string(NULL), double({name})" for name in _FOOTPRINT_FIGURES)
+    offices = tables["footprint"].join(tables["equipment"], "office", "left")
+    stacked = offices.selectExpr(
+        "office",
+        "place",
+        f"""stack({len(_FOOTPRINT_FIGURES) + 2}, {figures},
+            'most_purchased', most_purchased, double(purchases),
+            'most_emitting', most_emitting, most_emitting_t) AS (panel, label, figure)""",
+        "purchases",
+    )
     parts = [
-        figures.select(key, "panel", "label", "figure"),
-        leaders.selectExpr(
-            key,
-            """stack(2,
-                'most_purchased', most_purchased, double(purchases),
-                'most_emitting', most_emitting, most_emitting_t)""",
+        stacked.where(F.col("panel").isin(_FOOTPRINT_FIGURES) | F.isnotnull("purchases")),
+        tables["monthly"].selectExpr("office", "NULL", "'month' AS panel", "month", "missions"),
+        tables["destinations"].selectExpr(
+            "office", "place", "'destination' AS panel", "destination", "missions"
         ),
-        months.selectExpr(key, "'month' AS panel", "month", "double(missions)"),
-        destinations.selectExpr(key, "'destination' AS panel", "destination", "double(missions)"),
     ]
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, (part.drop("purchases") for part in parts))

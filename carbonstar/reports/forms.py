@@ -39,6 +39,7 @@ def equipment_impact(
         staff=star.selected_staff(jobs, offices),
         days=star.days(Period(start, end)),
         details=star.equipment_of_type(equipment_type),
+        selective=True,
     )
     return total.select(tonnes_or_zero("kg").alias("total_t"))
 
@@ -60,6 +61,7 @@ def mission_impact(
         staff=star.selected_staff(jobs, offices),
         days=star.days(Period(start, end)),
         details=star.selected_missions(mission_types),
+        selective=True,
     )
     return total.select(tonnes_or_zero("kg").alias("total_t"))
 
@@ -84,6 +86,7 @@ def top_mission_types(
         staff=star.selected_staff(jobs, offices),
         days=star.days(Period(start, end) if end else Period.month_of(start)),
         details=star.missions,
+        selective=True,
     )
     return by_tonnes(totals, "mission_type", top_n)
 
@@ -140,6 +143,7 @@ def age_totals(
         staff=star.staff.where("birth_date IS NOT NULL"),
         days=star.days(period),
         details=missions,
+        selective=period is not None,
     )
     return trips.groupBy(*by).agg(
         F.sum("weight").alias("ages"),

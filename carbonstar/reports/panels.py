@@ -106,7 +106,7 @@ def purchase_totals(star: Star, office: str = ALL_OFFICES) -> DataFrame:
         ["office", "equipment_type"],
         staff=star.listed_staff(office),
         details=star.equipment,
-        keep_unmatched=True,
+        optional=["details"],
     )
 
 

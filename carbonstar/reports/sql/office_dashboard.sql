@@ -1,34 +1,38 @@
-WITH local_staff AS (
-    SELECT * FROM staff WHERE office = 'PARIS'
-), local_facts AS (
-    SELECT * FROM trips_and_purchases JOIN local_staff USING (id_personnel)
-), figures AS (
-    SELECT 'employees' AS panel, count(DISTINCT id_personnel)::DOUBLE AS figure FROM local_staff
-    UNION ALL SELECT 'mission_t', sum(kg) / 1000 FROM local_facts WHERE kind = 'mission'
-    UNION ALL SELECT 'equipment_t', sum(kg) / 1000 FROM local_facts WHERE kind <> 'mission'
-    UNION ALL SELECT 'total_t', sum(kg) / 1000 FROM local_facts
+WITH charged AS (
+    SELECT * FROM trips_and_purchases JOIN listed_staff USING (id_personnel)
+), offices AS (
+    SELECT *, row_number() OVER (ORDER BY coalesce(total_kg, 0) DESC, office)::INT AS place
+    FROM (SELECT office, count(DISTINCT id_personnel) AS employees FROM listed_staff GROUP BY ALL)
+    LEFT JOIN (
+        SELECT office, sum(kg) AS total_kg, sum(kg) FILTER (kind = 'mission') AS mission_kg,
+               sum(kg) FILTER (kind <> 'mission') AS equipment_kg
+        FROM charged GROUP BY ALL
+    ) USING (office)
 ), bought AS (
-    SELECT equipment_type, count(*) AS items, sum(kg) AS kg
-    FROM local_facts LEFT JOIN equipment USING (id_emission)
+    SELECT office, place, equipment_type, count(*) AS items, sum(kg) AS kg
+    FROM charged JOIN offices USING (office) LEFT JOIN equipment USING (id_emission)
     WHERE kind <> 'mission'
     GROUP BY ALL
 ), travelled AS (
     SELECT month, destination
-    FROM local_facts JOIN missions USING (id_emission) JOIN calendar USING (date_id)
+    FROM charged JOIN missions USING (id_emission) JOIN calendar USING (date_id)
     WHERE kind = 'mission'
 )
-SELECT panel, 1 AS place, NULL::VARCHAR AS label, coalesce(figure, 0) AS figure
-FROM figures WHERE EXISTS (FROM local_staff)
+SELECT 'employees' AS panel, place, office, NULL::VARCHAR AS label, employees::DOUBLE AS figure
+FROM offices
+UNION ALL SELECT 'mission_t', place, office, NULL, coalesce(mission_kg, 0) / 1000 FROM offices
+UNION ALL SELECT 'equipment_t', place, office, NULL, coalesce(equipment_kg, 0) / 1000 FROM offices
+UNION ALL SELECT 'total_t', place, office, NULL, coalesce(total_kg, 0) / 1000 FROM offices
 UNION ALL
-(SELECT 'most_purchased', 1, equipment_type, items FROM bought
- ORDER BY items DESC, equipment_type LIMIT 1)
+SELECT 'most_purchased', place, office, equipment_type, items
+FROM bought QUALIFY row_number() OVER (PARTITION BY office ORDER BY items DESC, equipment_type) = 1
 UNION ALL
-(SELECT 'most_emitting', 1, equipment_type, NULL FROM bought
- ORDER BY kg DESC, equipment_type LIMIT 1)
+SELECT 'most_emitting', place, office, equipment_type, NULL
+FROM bought QUALIFY row_number() OVER (PARTITION BY office ORDER BY kg DESC, equipment_type) = 1
 UNION ALL
-SELECT 'month', row_number() OVER (ORDER BY month NULLS FIRST)::INT, month, count(*)
+SELECT 'month', row_number() OVER (ORDER BY month NULLS FIRST)::INT, 'ALL_OFFICES', month, count(*)
 FROM travelled GROUP BY month
 UNION ALL
 SELECT 'destination', row_number() OVER (ORDER BY count(*) DESC, destination)::INT AS place,
-       destination, count(*)
+       'ALL_OFFICES', destination, count(*)
 FROM travelled GROUP BY destination QUALIFY place <= 5

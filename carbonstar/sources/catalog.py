@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonstar.functions.parsing import parse_day, parse_kg
 from carbonstar.plans.parallel import side_by_side
 from carbonstar.sources import schemas
+from carbonstar.sources.csv_folders import CsvFormat
 from carbonstar.sources.star import Source, Star, open_star
 
 # The view under which SQL finds each table.
@@ -33,7 +34,8 @@ class Catalog:
 
     A load fixes the set of files. Files that arrive later stay invisible until a forced load, even
     if cached rows are lost with an executor and have to be read again. Turn ``cache`` off for a
-    star that is much larger than the cluster's memory and is in Parquet already.
+    star that is much larger than the cluster's memory and is in Parquet already. ``csv_format``
+    describes the CSV files under a root; a star that is already open has its own.
     """
 
     def __init__(
@@ -43,9 +45,10 @@ class Catalog:
         *,
         tables: Sequence[str] = schemas.STAR_TABLES,
         cache: bool = True,
+        csv_format: CsvFormat = CsvFormat(),
     ) -> None:
         self._spark = spark
-        self._source = open_star(spark, source)
+        self._source = open_star(spark, source, csv_format)
         self._names = tables
         self._cache = cache
         self._star: Star | None = None
@@ -56,7 +59,7 @@ class Catalog:
         A reload that fails on a missing folder or column leaves the previous star in service.
         """
         if self._star is None or force:
-            star = self._source.pinned()
+            star = self._source.reopened(pin_files=True)
             tables = side_by_side(self._spark, star.table, self._names)
             # Spark finds cached rows by path, so the old ones must go before the new are cached.
             self.close()

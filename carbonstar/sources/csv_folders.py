@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from carbonstar.sources.files import literal_path
+from carbonstar.plans.parallel import side_by_side
+from carbonstar.sources.files import Location, input_files, literal_path
 from carbonstar.sources.schemas import SCHEMAS, SourceError, require_columns, text_columns
 
 SEPARATOR = ";"
@@ -30,7 +31,8 @@ class CsvFormat:
 
     ``aliases`` maps header names to this library's column names. ``escape`` is the character that
     precedes a quote inside a quoted value. ``multi_line`` says whether values hold line breaks,
-    which keeps Spark from splitting a file over tasks. By default that is found out for each file.
+    which keeps Spark from splitting a file over tasks. Unless it is declared, that takes an extra
+    pass over the files to find out.
     """
 
     aliases: Mapping[str, str] = field(default_factory=dict)
@@ -46,8 +48,6 @@ class CsvFormat:
 
     def may_continue(self, line: Column) -> Column:
         """Whether a quoted value may run on from this line into the next."""
-        if self.multi_line is not None:
-            return F.lit(self.multi_line)
         escape = re.escape(self.escape)
         escaped = '""' if self.escape == '"' else f"{escape}."
         value = f'(?:"(?:[^"{escape}]++|{escaped})*+"|[^";][^;]*+)?+'
@@ -108,6 +108,25 @@ def header_binding(
 def _files_by_layout(
     spark: SparkSession, folder: str, key: str, csv_format: CsvFormat
 ) -> dict[tuple[Header, bool], list[str]]:
+    lines = spark.read.text(folder)
+
+    def declared(uri: str) -> tuple[str, str | None, bool]:
+        return uri, Location(spark, unquote(uri)).first_line(), csv_format.multi_line
+
+    if csv_format.multi_line is None:
+        layouts = _found_layouts(lines, key, csv_format).collect()
+    else:
+        layouts = side_by_side(spark, declared, input_files(lines))
+    files = defaultdict(list)
+    for uri, first_line, multi_line in sorted(layouts):
+        if first_line is not None:
+            names = first_line.lower().removeprefix(BYTE_ORDER_MARK)
+            (header,) = csv.reader([names], delimiter=SEPARATOR)
+            files[tuple(header), multi_line].append(unquote(uri))
+    return files
+
+
+def _found_layouts(lines: DataFrame, key: str, csv_format: CsvFormat) -> DataFrame:
     """Executors find each file's first line, and whether one of its values spans several lines.
 
     One short row per file comes back, like a listing. Lines that do not name the table's key cannot
@@ -115,9 +134,8 @@ def _files_by_layout(
     """
     line, in_first_block = F.lower("value"), F.expr("_metadata.file_block_start = 0")
     could_be_header = in_first_block & reduce(or_, map(line.contains, csv_format.names_of(key)))
-    layouts = (
-        spark.read.text(folder)
-        .where("value != ''")
+    return (
+        lines.where("value != ''")
         .select(
             "_metadata.file_path",
             F.when(could_be_header, line).otherwise("").alias("line"),
@@ -129,8 +147,3 @@ def _files_by_layout(
         .groupBy("file_path")
         .agg(F.coalesce(F.min_by("line", "position"), F.lit("")), F.max("continues"))
     )
-    files = defaultdict(list)
-    for uri, first_line, multi_line in sorted(layouts.collect()):
-        (header,) = csv.reader([first_line.removeprefix(BYTE_ORDER_MARK)], delimiter=SEPARATOR)
-        files[tuple(header), multi_line].append(unquote(uri))
-    return files

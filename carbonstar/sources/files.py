@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 _PATH = "org.apache.hadoop.fs.Path"
+_CODECS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 _PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 
 
@@ -48,6 +49,19 @@ class Location:
         """Have the folder removed when the application ends. Only for scratch that it has made."""
         self._system.deleteOnExit(self._path)
 
+    def remove_early(self) -> None:
+        """Carry out a ``remove_at_exit`` now. Without one, nothing is removed."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
+    def first_line(self) -> str | None:
+        """The first line that is not empty of a UTF-8 file, which may be compressed."""
+        codec = getattr(self._jvm, _CODECS)(self._configuration).getCodec(self._path)
+        stream, java = self._system.open(self._path), self._jvm.java.io
+        text = java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(java.BufferedReader(text)) as lines:
+            return next(filter(None, iter(lines.readLine, None)), None)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.plans.parallel import side_by_side
-from carbonstar.plans.sizing import has_frequent_key
 from carbonstar.sources.schemas import EQUIPMENT, FACTS, MISSIONS
 from carbonstar.sources.star import Star
 
@@ -29,12 +28,9 @@ def store_bucketed(
     """Save facts, missions and equipment as new bucketed tables of an existing ``database``.
 
     Add ``date_id`` to ``partition_facts_by`` if a day fills a file per bucket: reports on a period
-    then read only its days. A bucket is joined in one task and cannot be split, so a star in which
-    one trip or item has hundreds of rows is refused. The usual layout serves it better.
+    then read only its days. A bucket is joined in one task and cannot be split, so the usual layout
+    serves a star better if one trip or item has many more rows than a bucket should.
     """
-    for table, key in _BUCKET_KEYS.items():
-        if has_frequent_key(star.table(table), key):
-            raise ValueError(f"{table} has a very frequent {key}, which would overload one bucket")
 
     def save(table: str) -> None:
         key = _BUCKET_KEYS[table]

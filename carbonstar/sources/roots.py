@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonstar.sources.csv_folders import CsvFormat, read_csv_table
+from carbonstar.sources.fact_store import FactStore
 from carbonstar.sources.files import Location
 from carbonstar.sources.parquet_files import read_parquet_table
 from carbonstar.sources.schemas import SCHEMAS, STAR_TABLES, SourceError
-from carbonstar.sources.store import Table
+from carbonstar.sources.store import Table, latest_release
 
 ROOT_VARIABLE = "CARBONSTAR_DATA_ROOT"
 DEFAULT_ROOT = "data"
@@ -30,14 +33,21 @@ class DataRoot:
     pin_files: bool = False
 
     def read(self, table: str) -> DataFrame:
-        """Read ``<table>.parquet``, or else the folder ``<table>``: published, or of CSV files."""
+        """Read ``<table>.parquet``, or else the folder ``<table>``: published, or of CSV files.
+
+        A root under which releases are published stands for the latest of them.
+        """
         if parquet := self.parquet_path(table):
             return read_parquet_table(self.spark, parquet, table, self.pin_files)
         folder = f"{self.path}/{table}"
-        if self.holds_csv(table):
+        for published in (Table(self.spark, folder), FactStore(self.spark, folder)):
+            if published.exists:
+                declared = (F.col(column.name).cast(column.dataType) for column in SCHEMAS[table])
+                return published.read().select(*declared)
+        if table in STAR_TABLES and Location(self.spark, folder).exists():
             return read_csv_table(self.spark, folder, table, self.csv_format)
-        if (published := Table(self.spark, folder)).exists:
-            return published.read().select(*SCHEMAS[table].names)
+        if self._release:
+            return self._release.read(table)
         raise SourceError(
             f"table {table} is missing: {self.path} has neither {table}.parquet nor {table}/"
         )
@@ -46,11 +56,8 @@ class DataRoot:
         path = f"{self.path}/{table}.parquet"
         return path if Location(self.spark, path).exists() else None
 
-    def holds_csv(self, table: str) -> bool:
-        folder = f"{self.path}/{table}"
-        return (
-            table in STAR_TABLES
-            and not self.parquet_path(table)
-            and Location(self.spark, folder).exists()
-            and not Table(self.spark, folder).exists
-        )
+    @cached_property
+    def _release(self) -> DataRoot | None:
+        """Looked up once, so that all tables come from the same release."""
+        release = latest_release(self.spark, self.path)
+        return release and replace(self, path=release.folder)

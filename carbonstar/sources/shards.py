@@ -1,34 +1,31 @@
-"""Tables divided by the hash of one column, so that a change reads and rewrites only its part."""
+"""Tables laid out by the hash of one column, so that a lookup reads only the keys' part."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.plans.sizing import estimated_bytes
 from carbonstar.sources.store import Table
 
-SHARD_BYTES = 128 * 1024 * 1024
-MAX_SHARDS = 4096
-
-
-def shards_for(rows: DataFrame) -> int:
-    """A number of shards that suits a table of about the size of ``rows``."""
-    size = min(estimated_bytes(rows), MAX_SHARDS * SHARD_BYTES)
-    return max(1, math.ceil(size / SHARD_BYTES))
+# With this many slots, nearly every day of a calendar has one to itself.
+SLOTS = 8_192
+SHARDS = 16
 
 
 class ShardedTable:
-    """A ``Table`` sharded on ``key``. An existing table keeps the count it was created with."""
+    """A ``Table`` in which each value of ``key`` has a slot, the same however large the table is.
+
+    Slots are dealt to a few folders, the shards, and files are sorted by slot. A read of some slots
+    opens only their shards, and there Parquet's statistics skip the pages of all other slots. A
+    write makes a few files, where a folder per key would make one for each of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, shards: int = 1) -> None:
-        self._table = Table(spark, path, partition_by="shard")
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        self._table = Table(spark, path, partition_by="shard", sort_by="slot")
         self._key = key
-        self.shards = self._table.notes.get("shards", shards)
 
     @property
     def exists(self) -> bool:
@@ -39,32 +36,28 @@ class ShardedTable:
         return self._table.notes
 
     def touched_by(self, rows: DataFrame) -> list[int]:
-        """The shards to which ``rows`` belong."""
-        if self.shards == 1:
-            return [0]
-        return [shard for (shard,) in rows.select(self._shard()).distinct().collect()]
+        """The slots to which ``rows`` belong."""
+        return [slot for (slot,) in rows.select(self._slot()).distinct().collect()]
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        return self._table.read(shards).drop("shard")
+    def read(self, slots: Collection[int] | None = None) -> DataFrame:
+        if slots is None:
+            return self._table.read().drop("shard", "slot")
+        rows = self._table.read({slot % SHARDS for slot in slots})
+        wanted = f"slot IN ({', '.join(map(str, slots))})" if slots else "false"
+        return rows.where(wanted).drop("shard", "slot")
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> ShardedTable:
-        self._table.append(self._laid_out(rows), {**(notes or {}), "shards": self.shards})
+        self._table.append(self._laid_out(rows), notes)
         return self
 
-    def replace(
-        self,
-        rows: DataFrame,
-        shards: Collection[int] | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> ShardedTable:
-        self._table.replace(self._laid_out(rows), shards, {**(notes or {}), "shards": self.shards})
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> ShardedTable:
+        self._table.replace(self._laid_out(rows), notes=notes)
         return self
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(self.shards)).cast("int")
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(SLOTS)).cast("int")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if self.shards == 1:
-            return rows.withColumn("shard", F.lit(0))
         # Rebalancing gives each shard few files, and spreads a large shard over several tasks.
-        return rows.withColumn("shard", self._shard()).hint("rebalance", "shard")
+        placed = rows.withColumn("slot", self._slot()).withColumn("shard", F.col("slot") % SHARDS)
+        return placed.hint("rebalance", "shard")

@@ -52,6 +52,7 @@ class Star:
     ) -> None:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._days: dict[Period | None, DataFrame] = {}
         self.scope = scope
         self.root = root
 
@@ -84,11 +85,11 @@ class Star:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
-    def pinned(self) -> Star:
-        """The same star opened anew, with each table keeping to the files that it finds first."""
+    def reopened(self, pin_files: bool = False) -> Star:
+        """The same star opened anew. With ``pin_files``, a table keeps to its first files."""
         if self.root is None:
             return Star(self._open_table, self.scope)
-        root = dataclasses.replace(self.root, pin_files=True)
+        root = dataclasses.replace(self.root, pin_files=pin_files)
         return Star(root.read, self.scope, root)
 
     @cached_property
@@ -180,13 +181,43 @@ class Star:
 
     def days(self, period: Period | None = None) -> DataFrame:
         """Calendar rows with a readable day, optionally only those of a period."""
-        if period is None:
-            return self.calendar.where("day IS NOT NULL")
-        return self.calendar.where(f"day BETWEEN DATE '{period.start}' AND DATE '{period.end}'")
+        if period not in self._days:
+            within = period and f"day BETWEEN DATE '{period.start}' AND DATE '{period.end}'"
+            self._days[period] = self.calendar.where(within or "day IS NOT NULL")
+        return self._days[period]
 
     def with_table(self, name: str, rows: DataFrame) -> Star:
         """The same star with one raw table swapped, such as the facts for one batch of them."""
-        return Star(lambda table: rows if table == name else self.table(table), self.scope)
+
+        def open_table(table: str) -> DataFrame:
+            return rows if table == name else self.table(table)
+
+        if name == schemas.FACTS:
+            return _OtherFacts(open_table, self)
+        return Star(open_table, self.scope)
+
+
+class _OtherFacts(Star):
+    """Shares the dimensions of another star, and so what has been found out about them."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame], original: Star) -> None:
+        super().__init__(open_table, original.scope)
+        self._original = original
+
+    @property
+    def missions(self) -> DataFrame:
+        return self._original.missions
+
+    @property
+    def equipment(self) -> DataFrame:
+        return self._original.equipment
+
+    @property
+    def calendar(self) -> DataFrame:
+        return self._original.calendar
+
+    def days(self, period: Period | None = None) -> DataFrame:
+        return self._original.days(period)
 
 
 Source = Star | str | os.PathLike | None
@@ -196,6 +227,8 @@ def of_kind(facts: DataFrame, *kinds: str) -> DataFrame:
     return facts.where(F.col("kind").isin(*kinds))
 
 
-def open_star(spark: SparkSession, source: Source = None) -> Star:
+def open_star(
+    spark: SparkSession, source: Source = None, csv_format: CsvFormat = CsvFormat()
+) -> Star:
     """Every job takes a data root or a star that is already open; this gives the star."""
-    return source if isinstance(source, Star) else Star.at(spark, source)
+    return source if isinstance(source, Star) else Star.at(spark, source, csv_format=csv_format)

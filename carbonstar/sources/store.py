@@ -11,7 +11,7 @@ import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -59,21 +59,33 @@ def _partition_of(folder: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
+class Release(NamedTuple):
+    folder: str
+    notes: Mapping[str, Any]
+
+
 @contextmanager
-def new_release(spark: SparkSession, path: str) -> Iterator[str]:
+def new_release(
+    spark: SparkSession, path: str, notes: Mapping[str, Any] | None = None
+) -> Iterator[str]:
     """A folder for files that replace the previous release together, once the block has ended."""
     version = _Manifest.latest(spark, path).version + 1
     folder = _WHOLE + uuid4().hex
     yield f"{path}/{folder}"
-    _Manifest(version, [folder]).publish(spark, path)
+    _Manifest(version, [folder], notes=dict(notes or {})).publish(spark, path)
+
+
+def latest_release(spark: SparkSession, path: str) -> Release | None:
+    """The last complete release under ``path``, if there is any."""
+    manifest = _Manifest.latest(spark, path)
+    return Release(f"{path}/{manifest.folders[0]}", manifest.notes) if manifest.folders else None
 
 
 def current_release(spark: SparkSession, path: str) -> str:
     """The folder of the last complete release under ``path``."""
-    folders = _Manifest.latest(spark, path).folders
-    if not folders:
+    if (release := latest_release(spark, path)) is None:
         raise FileNotFoundError(f"nothing is published under {path}")
-    return f"{path}/{folders[0]}"
+    return release.folder
 
 
 class Table:
@@ -85,10 +97,17 @@ class Table:
 
     appends_per_merge = 64
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._manifest = _Manifest.latest(spark, self.path)
 
     @property
@@ -171,6 +190,8 @@ class Table:
 
     def _write(self, rows: DataFrame, prefix: str = _WHOLE) -> list[str]:
         folder = prefix + uuid4().hex
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         return self._partitions_in(folder) if self.partition_by else [folder]
 

@@ -10,11 +10,12 @@ from carbonstar.functions.measures import sum_where, tonnes, zero_filled
 from carbonstar.operators.lookup import lookup
 from carbonstar.operators.running import running_totals
 from carbonstar.operators.star_join import attach
-from carbonstar.plans.lineage import written
+from carbonstar.plans.lineage import scratch, written
 from carbonstar.sources.schemas import FACTS
 from carbonstar.sources.star import Source
 from carbonstar.sources.store import Table
 from carbonstar.streaming.job import StreamJob, applied, lacks
+from carbonstar.streaming.keyed import KeyedTable
 
 _ACCOUNT = ["id_personnel", "year"]
 # What is kept of an account between batches. Instants are microseconds since 1970, because Parquet
@@ -27,37 +28,44 @@ class AllowanceAlerts(StreamJob):
 
     A row that comes out of order can move that moment or, as a refund, withdraw the alert. The job
     therefore keeps the kg of every arrival, beside each account's total and alert. A batch winds
-    the totals back to its earliest row and replays only what arrived since. In a feed that is in
-    order, that is the batch itself.
+    each of its own accounts back to its earliest row there, replays what arrived since, and writes
+    those accounts alone. In a feed that is in order, only the batch itself is replayed.
     """
 
     allowance_kg = 20_000
     # An account with more arrivals than this to replay is summed hour by hour, in many tasks.
     arrivals_per_task = 100_000
 
+    @scratch()
     def apply(self, batch: DataFrame, number: int) -> None:
         history = self.table("arrivals", partition_by="year")
         if lacks(history, number):
             new = self._arrivals(batch).withColumn("batch", F.lit(number))
             history.append(new, applied(number))
 
-        accounts = self.table("accounts", partition_by="year")
-        if lacks(accounts, number):
-            recent = _since_latest_batch_began(history)
-            stored = accounts.read(history.added) if accounts.exists else _no_accounts(recent)
-            rewound = written(self._rewound(stored, recent, number), "accounts")
+        accounts = self._accounts()
+        if lacks(accounts.table, number):
+            starts = history.read_added().groupBy(*_ACCOUNT).agg(F.min("arrived").alias("start"))
+            starts = written(starts, "starts")
+            recent = _since(starts, history)
+            stored = accounts.read(starts) if accounts.table.exists else _no_accounts(recent)
+            rewound = written(self._rewound(stored.drop("batch"), recent, number), "accounts")
             settled = rewound.where("NOT at_risk").select(*_ACCOUNT, *_STANDING)
             judged = self._judged(rewound.where("at_risk"), recent)
-            accounts.replace(settled.unionByName(judged), history.added, applied(number))
+            changes = settled.unionByName(judged).withColumn("batch", F.lit(number))
+            accounts.upsert(changes, applied(number))
 
-    def result(self) -> DataFrame:
-        alerts = self.table("accounts").read().where("crossed IS NOT NULL")
+    def stored_result(self) -> DataFrame:
+        alerts = self._accounts().read().where("crossed IS NOT NULL")
         return alerts.select(
             *_ACCOUNT,
             F.timestamp_micros("crossed").alias("crossed_at"),
             tonnes("crossed_kg").alias("crossed_t"),
         )
 
+    def _accounts(self) -> KeyedTable:
+        return KeyedTable(self.table("accounts"), _ACCOUNT, ["batch"])
+
     def _arrivals(self, batch: DataFrame) -> DataFrame:
         trips = self.star.with_table(FACTS, batch).trips.where("id_personnel IS NOT NULL")
         arrivals = attach(trips.where("kg IS NOT NULL"), ["year"], days=self.star.days())
@@ -69,7 +77,7 @@ class AllowanceAlerts(StreamJob):
         """Each account's new total, and as ``opening_kg`` its total before the recent arrivals.
 
         An alert stands unless the batch brought a row from its instant or earlier. Without one that
-        stands, an account is ``at_risk`` if the batch touched it and its positive amounts suffice.
+        stands, an account is ``at_risk`` if its positive amounts suffice.
         """
         is_new = F.col("batch") == number
         total_kg = zero_filled(F.sum("total_kg"))
@@ -86,7 +94,7 @@ class AllowanceAlerts(StreamJob):
                 (F.count("kg") > self.arrivals_per_task).alias("busy"),
             )
         )
-        undecided = F.expr("first_new IS NOT NULL AND (crossed < first_new) IS NOT TRUE")
+        undecided = F.expr("(crossed < first_new) IS NOT TRUE")
         return accounts.withColumns(
             {
                 "at_risk": undecided & (F.expr("opening_kg + rise_kg") > self.allowance_kg),
@@ -113,10 +121,11 @@ class AllowanceAlerts(StreamJob):
         )
 
 
-def _since_latest_batch_began(history: Table) -> DataFrame:
-    """The latest batch's arrivals, and the stored ones that are not older than all of them."""
-    (earliest,) = history.read_added().agg(F.min("arrived")).first()
-    return history.read(history.added).where(F.col("arrived") >= F.lit(earliest))
+def _since(starts: DataFrame, history: Table) -> DataFrame:
+    """Each account's arrivals from its ``start`` on. The earliest lets the scan skip files."""
+    (earliest,) = starts.agg(F.min("start")).first()
+    stored = history.read(history.added).where(F.col("arrived") >= F.lit(earliest))
+    return lookup(stored, starts, _ACCOUNT).where("arrived >= start").drop("start")
 
 
 def _no_accounts(arrivals: DataFrame) -> DataFrame:

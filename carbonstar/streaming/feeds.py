@@ -6,14 +6,21 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
 
+from carbonstar.functions.dates import utc_day
+from carbonstar.operators.differences import surplus
+from carbonstar.operators.star_join import unfolded
+from carbonstar.plans.lineage import scratch, written
 from carbonstar.sources.csv_folders import CsvFormat, header_binding
 from carbonstar.sources.files import Location, input_files
-from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, SCHEMAS
+from carbonstar.sources.parquet_files import read_parquet_table
+from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, SCHEMAS, SourceError
 from carbonstar.sources.star import Star
-from carbonstar.sources.store import current_release, new_release
 
 _FILES_PER_BATCH = 4
+# By default Spark ignores a file that was last modified over a week before the newest one.
+_ANY_AGE = {"maxFileAge": "100000d"}
 
 
 def read_feed(
@@ -21,7 +28,7 @@ def read_feed(
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, under the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
 def read_csv_feed(
@@ -39,6 +46,7 @@ def read_csv_feed(
     schema, columns = header_binding(FACTS, tuple(map(str.lower, header)), csv_format, folder)
     reader = spark.readStream.schema(schema).options(
         **csv_format.options(),
+        **_ANY_AGE,
         multiLine=bool(csv_format.multi_line),
         enforceSchema=False,
         maxFilesPerTrigger=files_per_batch,
@@ -49,25 +57,37 @@ def read_csv_feed(
 def replay(spark: SparkSession, star: Star, table: str, staging: str, batches: int) -> DataFrame:
     """Stream all rows of a stored table, unchanged, in about ``batches`` micro-batches.
 
-    A folder of enough Parquet files is streamed where it lies, and a resumed stream also takes in
-    its new files. Any other table is first cut into files under ``staging``, once, and a resumed
-    stream keeps to those.
+    A folder of Parquet files is streamed where it lies. Any other table, such as a single file, CSV
+    or a published table, is cut into files under ``staging``, which each call brings up to date.
+    Either way a resumed stream takes in all that was added since. It cannot take rows back, so a
+    staged row that has left the source or changed there is an error.
     """
-    rows = star.table(table)
     folder = star.root.parquet_path(table) if star.root else None
-    files = len(input_files(rows)) if folder and not Location(spark, staging).exists() else 0
-    if files < batches:
-        folder = _cut_into_files(rows, staging, batches * _FILES_PER_BATCH)
-        files = len(Location(spark, folder).names())
+    if not folder or not Location(spark, folder).is_folder() or Location(spark, staging).exists():
+        _stage(star.reopened().table(table), table, staging, batches * _FILES_PER_BATCH)
+        folder = staging
+    files = len(input_files(read_parquet_table(spark, folder, table)))
     # Even shares, but never so large that the last batch would be left without a file.
     share = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
     return read_feed(spark, table, folder, max(1, share))
 
 
-def _cut_into_files(rows: DataFrame, staging: str, files: int) -> str:
-    try:
-        return current_release(rows.sparkSession, staging)
-    except FileNotFoundError:
-        with new_release(rows.sparkSession, staging) as folder:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
-        return folder
+@scratch()
+def _stage(source: DataFrame, table: str, staging: str, files: int) -> None:
+    """Add the rows that ``staging`` lacks. After a stop, that is whatever did not get there."""
+    spark, schema = source.sparkSession, SCHEMAS[table]
+    rows = source.select(*schema.names)
+    rows_per_file = math.ceil(rows.count() / files)
+    if Location(spark, staging).exists():
+        (instant,) = (field.name for field in schema if field.dataType == TimestampType())
+        staged = read_parquet_table(spark, staging, table)
+        changes = written(surplus(rows, staged, utc_day(instant)), "changes")
+        if not changes.where("weight < 0").isEmpty():
+            raise SourceError(
+                f"table {table}: rows staged under {staging} have since been changed or removed; "
+                "run the stream into a new folder"
+            )
+        if changes.isEmpty():
+            return
+        rows = unfolded(changes)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(staging)

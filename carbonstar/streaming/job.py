@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from copy import copy
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carbonstar.plans.lineage import fresh_folder
-from carbonstar.sources.schemas import FACTS
+from carbonstar.sources.files import Location
+from carbonstar.sources.schemas import FACTS, SCHEMAS
 from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.star import Source, Star, open_star
 from carbonstar.sources.store import Table
@@ -36,17 +39,29 @@ class StreamJob(ABC):
         """Merge one micro-batch into the tables that lack it."""
 
     @abstractmethod
+    def stored_result(self) -> DataFrame:
+        """The result in the tables, which a first batch must have made."""
+
     def result(self) -> DataFrame:
-        """The result as of the last finished batch."""
+        """The result as of the last finished batch. Before the first, that of an empty feed."""
+        try:
+            return self.stored_result()
+        except FileNotFoundError:
+            blank = copy(self)
+            blank.path = fresh_folder(self.spark, "blank")
+            feeds = [self.spark.createDataFrame([], SCHEMAS[feed]).limit(0) for feed in self.feeds]
+            blank.apply(_as_one(feeds), 0)
+            Location(self.spark, blank.path).remove_at_exit()
+            return blank.stored_result()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow one stream per feed: ``every`` such as ``"5 minutes"``, or until caught up."""
         if len(streams) != len(self.feeds):
             raise ValueError(f"expected one stream for each of {', '.join(self.feeds)}")
-        stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.apply)
+            _as_one(streams)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -79,3 +94,7 @@ def lacks(table: Table | ShardedTable, number: int) -> bool:
 def applied(number: int) -> dict[str, int]:
     """The note under which a write records its batch."""
     return {"batch": number}
+
+
+def _as_one(feeds: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)

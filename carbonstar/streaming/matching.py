@@ -42,7 +42,7 @@ class CorrectionMatch(StreamJob):
         if lacks(pairs, number):
             pairs.append(_completed_pairs(*stored, number), applied(number))
 
-    def result(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.table("pairs").read()
 
     def _store(self, name: str, rows: DataFrame, instant: str, number: int) -> Table:

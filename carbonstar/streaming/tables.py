@@ -1,4 +1,4 @@
-"""Streams that keep a large keyed table current. A batch reads only the shards that it touches."""
+"""Streams that keep a large keyed table current. A batch writes only what it changes."""
 
 from __future__ import annotations
 
@@ -9,31 +9,18 @@ from carbonstar.functions.parsing import parse_kg
 from carbonstar.maintenance.personnel import usable_changes
 from carbonstar.operators.lookup import unseen
 from carbonstar.operators.ranking import latest
-from carbonstar.sources.schemas import FACT_COLUMNS, FACTS, PERSONNEL, PERSONNEL_CHANGES
-from carbonstar.sources.shards import ShardedTable, shards_for
-from carbonstar.sources.star import Source, Star
+from carbonstar.sources.schemas import FACT_COLUMNS, PERSONNEL_CHANGES
+from carbonstar.sources.shards import ShardedTable
+from carbonstar.sources.star import Source
 from carbonstar.streaming.job import StreamJob, applied, lacks
+from carbonstar.streaming.keyed import KeyedTable
 
 
-class ShardedStreamJob(StreamJob):
-    """Without a number of ``shards``, a new table is sized like its counterpart in the star."""
-
-    def __init__(
-        self, spark: SparkSession, star: Star, path: str, shards: int | None = None
-    ) -> None:
-        super().__init__(spark, star, path)
-        self._shards = shards
-
-    def sharded(self, name: str, key: str, sized_like: str) -> ShardedTable:
-        self._shards = self._shards or shards_for(self.star.table(sized_like))
-        return ShardedTable(self.spark, f"{self.path}/{name}", key, self._shards)
-
-
-class FactIngest(ShardedStreamJob):
+class FactIngest(StreamJob):
     """Holds each fact once, however often and however late it is sent again.
 
-    Rows are the same fact if their five text columns are equal. Copies therefore share a date key
-    and a shard, and a batch is compared only with the shards of the days that it concerns.
+    Rows are the same fact if their five text columns are equal. Copies therefore share a date key,
+    and a batch is compared only with the stored facts of the days that it concerns.
     """
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -44,41 +31,37 @@ class FactIngest(ShardedStreamJob):
             new = unseen(rows, stored, FACT_COLUMNS)
             facts.append(new.withColumn("kg", parse_kg("kg_co2e")), applied(number))
 
-    def result(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self._facts().read().withColumn("kg", F.col("kg").cast("double"))
 
     def _facts(self) -> ShardedTable:
-        return self.sharded("facts", key="date_id", sized_like=FACTS)
+        return ShardedTable(self.spark, f"{self.path}/facts", key="date_id")
 
 
-class PersonnelUpsert(ShardedStreamJob):
+class PersonnelUpsert(StreamJob):
     """Holds each employee's latest office and job, starting from the star's personnel.
 
     A stored row keeps the order of the change behind it, so an older change that arrives later, or
-    a repeated one, has no effect.
+    a repeated one, has no effect. A batch after the first writes only the employees that it names.
     """
 
     feeds = (PERSONNEL_CHANGES,)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         employees = self._employees()
-        if lacks(employees, number):
-            changes = usable_changes(batch)
-            shards = employees.touched_by(changes) if employees.exists else None
-            before = employees.read(shards) if employees.exists else self._on_file()
-            after = latest(
-                before.unionByName(changes, allowMissingColumns=True),
-                ["id_personnel"],
-                ["effective_date", "recorded_at", "change_id"],
-            )
-            employees.replace(after, shards, applied(number))
-
-    def result(self) -> DataFrame:
+        if lacks(employees.table, number):
+            rows = usable_changes(batch)
+            if not employees.table.exists:
+                rows = rows.unionByName(self._on_file(), allowMissingColumns=True)
+            employees.upsert(latest(rows, employees.keys, employees.order), applied(number))
+
+    def stored_result(self) -> DataFrame:
         stored = self._employees().read()
         return stored.select("id_personnel", "office", "job", "effective_date", "change_id")
 
-    def _employees(self) -> ShardedTable:
-        return self.sharded("employees", key="id_personnel", sized_like=PERSONNEL)
+    def _employees(self) -> KeyedTable:
+        order = ["effective_date", "recorded_at", "change_id"]
+        return KeyedTable(self.table("employees"), ["id_personnel"], order)
 
     def _on_file(self) -> DataFrame:
         """Of an employee's personnel rows, the first by office and then job, nulls last."""

@@ -46,7 +46,7 @@ class RunningTotals(StreamJob):
             sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
             totals.replace(rows.groupBy(*self.keys).agg(*sums), notes=applied(number))
 
-    def result(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.table("totals").read()
 
 
@@ -66,10 +66,10 @@ class OfficeFootprint(RunningTotals):
             return panels.headcounts(batch).unionByName(emitted, allowMissingColumns=True)
         return emitted
 
-    def result(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         parts = ("mission", "equipment", "total")
         figures = (tonnes_or_zero(f"{part}_kg").alias(f"{part}_t") for part in parts)
-        return super().result().select("office", "employees", *figures)
+        return super().stored_result().select("office", "employees", *figures)
 
 
 class MonthlyMissions(RunningTotals):
@@ -106,10 +106,10 @@ class TopDestinations(RunningTotals):
         super().apply(batch, number)
         leaderboard = self.table("leaderboard")
         if lacks(leaderboard, number):
-            counts = panels.per_office_choice(super().result(), "destination")
+            counts = panels.per_office_choice(super().stored_result(), "destination")
             leaderboard.replace(panels.most_visited(counts, ["office"]), notes=applied(number))
 
-    def result(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         return self.table("leaderboard").read()
 
 
@@ -134,9 +134,9 @@ class FeedHealth(RunningTotals):
         starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
         return daily.withColumn("window_start", F.explode(starts)).drop("day")
 
-    def result(self) -> DataFrame:
+    def stored_result(self) -> DataFrame:
         alert = F.expr(f"100 * unusable > {ALERT_PERCENT} * facts")
-        return super().result().withColumn("alert", alert).drop("unusable")
+        return super().stored_result().withColumn("alert", alert).drop("unusable")
 
 
 def stream_office_footprint(

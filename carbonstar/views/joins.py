@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonstar.domain import ALL_OFFICES
-from carbonstar.operators.star_join import attach, unfolded
+from carbonstar.operators.star_join import joined
 from carbonstar.sources.star import Selection, Source, open_star
 from carbonstar.views.slices import shown
 
@@ -47,8 +47,10 @@ def trips_of_types(
 def purchases_with_type(spark: SparkSession, source: Source = None) -> DataFrame:
     """Every purchase with its equipment type, which is null for an unknown item."""
     star = open_star(spark, source)
-    return _joined(star.purchases, ["equipment_type"], details=star.equipment, keep_unmatched=True)
+    return _joined(star.purchases, ["equipment_type"], details=star.equipment, optional=["details"])
 
 
-def _joined(facts: DataFrame, attributes: list[str], **dimensions: DataFrame | bool) -> DataFrame:
-    return shown(unfolded(attach(facts, attributes, **dimensions)), attributes)
+def _joined(
+    facts: DataFrame, attributes: list[str], **dimensions: DataFrame | list[str]
+) -> DataFrame:
+    return shown(joined(facts, attributes, **dimensions), attributes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonstar.domain import Period
-from carbonstar.operators.star_join import attach, unfolded
+from carbonstar.operators.star_join import joined
 from carbonstar.sources.star import Selection, Source, open_star
 
 
@@ -40,7 +40,7 @@ def facts_in_period(
 ) -> DataFrame:
     """The facts whose day lies in a period, both ends included."""
     star = open_star(spark, source)
-    return shown(unfolded(attach(star.facts, ["day"], days=star.days(Period(start, end)))), ["day"])
+    return shown(joined(star.facts, ["day"], days=star.days(Period(start, end))), ["day"])
 
 
 def staff_in_scope(spark: SparkSession, source: Source = None) -> DataFrame:

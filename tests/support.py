@@ -89,6 +89,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def no_jobs(spark: SparkSession) -> Iterator[None]:
+    """Expect the block to start no Spark job."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    yield
+    assert scheduler.numTotalJobs() == before
+
+
 def run_sql(root: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
@@ -14,7 +15,6 @@ from carbonstar.analytics.routes import robust_route_factors, route_pareto
 from carbonstar.analytics.spellings import destination_spelling_groups, merged_top_destinations
 from carbonstar.analytics.travel import co_travel_groups
 from carbonstar.domain import PURCHASE, TRIP
-from carbonstar.functions.text import fold
 from tests.support import (
     assert_same_rows,
     data_folder,
@@ -44,6 +44,10 @@ def circles_by_brute_force(root: str) -> list[tuple]:
     ]
 
 
+def fold(text: str) -> str:
+    return "".join(filter(str.isalnum, unicodedata.normalize("NFKD", text).lower()))
+
+
 def test_circles_of_the_sample_data(spark):
     root = data_folder("sf0.001")
     assert_same_rows(co_travel_groups(spark, root), circles_by_brute_force(root))
@@ -112,8 +116,7 @@ def trimmed_exactly(amounts: list[str]) -> tuple[int, int, float, int]:
     return len(amounts), len(kept), float(sum(kept) / len(kept)), trims
 
 
-@pytest.mark.parametrize("amounts_per_task", [200_000, 2])
-def test_route_factors_equal_exact_trimming_in_one_task_or_spread_out(spark, amounts_per_task):
+def test_route_factors_equal_exact_trimming(spark):
     rng = random.Random(4)
     routes = {
         "all equal": ["0.1"] * 30,
@@ -136,7 +139,7 @@ def test_route_factors_equal_exact_trimming_in_one_task_or_spread_out(spark, amo
         for city, amounts in routes.items()
         if len(amounts) * copies >= 10
     ]
-    assert_same_rows(robust_route_factors(spark, star, amounts_per_task=amounts_per_task), expected)
+    assert_same_rows(robust_route_factors(spark, star), expected)
 
 
 def test_a_route_that_starts_exactly_at_the_core_share_is_not_core(spark):

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 import hypothesis
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -145,13 +146,13 @@ def test_a_day_stands_for_its_whole_month():
 
 
 def test_folding_ignores_case_accents_spaces_and_punctuation():
-    assert fold(" Saint-Étienne 2") == fold("SAINT E\N{COMBINING ACUTE ACCENT}TIENNE²")
-    assert fold("Łódź") == "łodz"
-    assert fold("--") == ""
+    spellings = [" Saint-Étienne 2", "SAINT E\N{COMBINING ACUTE ACCENT}TIENNE²", "ΟΔΟΣ", "οδός"]
+    expected = ["saintetienne2"] * 2 + ["οδοσ"] * 2 + ["łodz", "", None]
+    assert fold(pa.array([*spellings, "Łódź", "--", None])).to_pylist() == expected
 
 
 @hypothesis.settings(deadline=None, derandomize=True, max_examples=500)
-@hypothesis.given(st.text("abé", max_size=5), st.text("abé", max_size=5))
+@hypothesis.given(st.text("ab\0é", max_size=5), st.text("ab\0é", max_size=5))
 def test_texts_share_a_wildcard_key_exactly_when_at_most_one_edit_apart(first, second):
-    share_a_key = not set(keys_one_edit_away(first)).isdisjoint(keys_one_edit_away(second))
-    assert share_a_key == (edit_distance(first, second) <= 1)
+    left, _, right = keys_one_edit_away(pa.array([first, None, second])).to_pylist()
+    assert (not set(left).isdisjoint(right)) == (edit_distance(first, second) <= 1)

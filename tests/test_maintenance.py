@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
@@ -13,13 +15,17 @@ from carbonstar.audits.bookings import double_booking_audit
 from carbonstar.audits.dimensions import dimension_key_audit, unlisted_value_audit
 from carbonstar.definitions import definition
 from carbonstar.domain import TRIP
-from carbonstar.maintenance.corrections import fact_corrections_merge
-from carbonstar.maintenance.deliveries import fact_delivery_append, fact_file_ingest
-from carbonstar.maintenance.fact_store import as_uncorrected, open_fact_store
+from carbonstar.maintenance.close import read_close, reporting_close
+from carbonstar.maintenance.corrections import fact_corrections_merge, open_fact_store
+from carbonstar.maintenance.deliveries import fact_delivery_append, fact_file_ingest, read_ingested
 from carbonstar.maintenance.increments import incremental_monthly_totals
 from carbonstar.maintenance.ledger import emission_ledger
+from carbonstar.maintenance.migration import migrate_star
 from carbonstar.maintenance.personnel import personnel_history
 from carbonstar.maintenance.repairs import star_repair
+from carbonstar.reports.forms import mean_traveller_age, office_ranking
+from carbonstar.sources.csv_folders import CsvFormat, write_csv
+from carbonstar.sources.fact_store import FactStore
 from carbonstar.sources.schemas import (
     CALENDAR,
     CORRECTIONS,
@@ -28,13 +34,13 @@ from carbonstar.sources.schemas import (
     FACTS,
     MISSIONS,
     PERSONNEL,
+    STAR_TABLES,
+    SourceError,
 )
-from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.store import Table, current_release
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
-    frame,
     rows_of,
     star_of,
     stopped_at_commit,
@@ -50,21 +56,26 @@ def star(spark, awkward_root) -> Star:
 @pytest.fixture
 def sharded_store(spark, star, tmp_path) -> str:
     path = str(tmp_path / FACTS)
-    ShardedTable(spark, path, "date_id", shards=5).replace(as_uncorrected(star.table(FACTS)))
+    open_fact_store(spark, path, star)
     return path
 
 
+def lines_of(file_name: str, *facts: tuple) -> list[tuple]:
+    return [(file_name, n, ";".join(fields)) for n, fields in enumerate([FACT_COLUMNS, *facts])]
+
+
 def test_ingest_keeps_the_raw_text_of_what_it_sets_aside(spark, tmp_path):
     header = "kg_co2e;ID_EMISSION;type_emission;id_personnel;date_id"
     texts = [header, '12,5;"M;1";mission; P1;""', "", header, "1;2", '1;M"2;mission;P1;D1']
     lines = [("a.csv", number, text) for number, text in enumerate(texts, start=7)]
     lines += [("b.csv", 1, "id_emission"), ("b.csv", 2, "M3")]
     fact_file_ingest(spark, star_of(spark, lines=lines), str(tmp_path))
-    assert rows_of(Table(spark, tmp_path / "facts").read()) == [
-        ("a.csv", 8, "ok", "M;1", "mission", " P1", None, None)
-    ]
+    with stopped_at_commit():
+        fact_file_ingest(spark, star_of(spark), str(tmp_path))
+    facts, quarantine = read_ingested(spark, str(tmp_path))
+    assert rows_of(facts) == [("a.csv", 8, "ok", "M;1", "mission", " P1", None, None)]
     assert_same_rows(
-        Table(spark, tmp_path / "quarantine").read(),
+        quarantine,
         [
             ("a.csv", 11, "malformed", texts[4]),
             ("a.csv", 12, "malformed", texts[5]),
@@ -88,7 +99,7 @@ def test_a_delivery_counts_once_however_often_it_is_stopped_or_repeated(
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, star, awkward_root, sharded_store):
-    with stopped_at_commit(2):
+    with stopped_at_commit():
         fact_corrections_merge(spark, star, sharded_store)
     untouched = open_fact_store(spark, sharded_store, star).read()
     assert_same_rows(untouched.select(*FACT_COLUMNS), star.table(FACTS).select(*FACT_COLUMNS))
@@ -97,6 +108,9 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, star, awkward_root
     for _ in range(2):
         merged = fact_corrections_merge(spark, star, sharded_store)
         assert_matches_sql(merged, awkward_root, statement)
+        settled = FactStore(spark, sharded_store).settle().read().drop("loaded_at")
+        assert not [path for path in settled.inputFiles() if "/decisions/" in path]
+        assert_matches_sql(settled, awkward_root, statement)
 
 
 @pytest.mark.parametrize("job", [fact_corrections_merge, emission_ledger])
@@ -117,12 +131,32 @@ def test_a_task_that_is_lost_halfway_changes_nothing(spark, star, awkward_root,
     assert loss.exists()
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, star, sharded_store):
+def test_a_widely_spread_feed_rewrites_no_stored_file(spark, star, sharded_store):
     before = set(open_fact_store(spark, sharded_store, star).read().inputFiles())
-    upsert = (1, utc("2024-01-01"), "upsert", "new", TRIP, "P1", "D1", "5")
-    feed = frame(spark, CORRECTIONS, [upsert])
-    merged = fact_corrections_merge(spark, star.with_table(CORRECTIONS, feed), sharded_store)
-    assert len(before - set(merged.inputFiles())) == 1
+    after = set(fact_corrections_merge(spark, star, sharded_store).inputFiles())
+    assert before < after
+    assert spark.read.parquet(*after - before).count() <= star.table(CORRECTIONS).count()
+
+
+def test_a_file_delivered_again_brings_back_no_corrected_or_deleted_fact(spark, tmp_path):
+    slip, cancelled = ("M1", TRIP, "P", "D1", "5000"), ("M2", TRIP, "P", "D1", "7")
+    mended, final = ("M1", TRIP, "P", "D2", "500"), ("M1", TRIP, "P", "D2", "50")
+    store = str(tmp_path / FACTS)
+
+    def deliver(*facts: tuple) -> list[tuple]:
+        source = star_of(spark, lines=lines_of("a.csv", *facts))
+        return rows_of(fact_delivery_append(spark, source, store).select("appended", "skipped"))
+
+    assert deliver(slip, cancelled) == [(2, 0)]
+    changes = [("upsert", *mended), ("delete", *cancelled), ("upsert", *final)]
+    for number, change in enumerate(changes):
+        feed = [(number, utc("2024-01-01"), *change)]
+        fact_corrections_merge(spark, star_of(spark, corrections=feed), store)
+    assert deliver(slip, cancelled, mended, final) == [(0, 4)]
+    FactStore(spark, store).settle()
+    rebooked = (*cancelled[:-1], "8")
+    assert deliver(slip, cancelled, mended, rebooked) == [(1, 3)]
+    assert_same_rows(open_star(spark, tmp_path).table(FACTS).drop("loaded_at"), [final, rebooked])
 
 
 def test_an_old_correction_in_a_later_feed_does_not_undo_a_deletion(spark, tmp_path):
@@ -147,6 +181,73 @@ def test_increments_resume_top_up_and_are_never_added_twice(spark, star, awkward
         assert_matches_sql(totals, awkward_root, statement)
 
 
+def test_tied_older_and_vanished_facts_change_just_their_own_increment(spark, tmp_path):
+    def update(office: str, *arrivals: str) -> tuple[list[tuple], set[str]]:
+        facts = [("M", TRIP, "P", "D", "1000", utc(at)) for at in arrivals]
+        source = star_of(spark, facts=facts, staff=[("P", office)], calendar=[("D", "2023-01-01")])
+        totals = incremental_monthly_totals(spark, source, str(tmp_path))
+        return rows_of(totals.select("office", "total_t", "increments")), set(totals.inputFiles())
+
+    _, before = update("PARIS", "2023-12-31 23:59:59", "2024-06-01")
+    rows, after = update("PARIS", "2023-12-31 23:59:59", "2024-06-01", "2024-06-01", "2024-01-01")
+    assert rows == [("PARIS", 4.0, 2)]
+    assert before & after == {path for path in before if "increment=2023" in path} != set()
+    assert update("PARIS", "2023-12-31 23:59:59") == ([("PARIS", 1.0, 1)], before & after)
+    assert update("BERLIN", "2023-12-31 23:59:59")[0] == [("BERLIN", 1.0, 1)]
+
+
+def test_touching_a_csv_file_does_not_double_its_facts(spark, small_root, tmp_path):
+    root, out = tmp_path / "root", str(tmp_path / "out")
+    for table in (FACTS, PERSONNEL, CALENDAR):
+        write_csv(open_star(spark, small_root).table(table), str(root / table))
+    before = rows_of(incremental_monthly_totals(spark, root, out).drop("last_loaded_at"))
+    for path in (root / FACTS).glob("*.csv"):
+        os.utime(path, (1e9, 1e9))
+    assert_same_rows(incremental_monthly_totals(spark, root, out).drop("last_loaded_at"), before)
+
+
+def test_a_close_accounts_for_every_fact_and_line_and_is_replaced_whole(spark, tmp_path):
+    old, new = ("M1", TRIP, "P", "D", "9000"), ("M2", TRIP, "P", "D", "2000")
+    mended, stray = ("M1", TRIP, "P", "D", "1000"), ("M2", TRIP, "nobody", "D", "500")
+    source = star_of(
+        spark,
+        facts=[old],
+        lines=lines_of("a.csv", old, new, new, stray, ("torn",)),
+        corrections=[(1, utc("2024-02-01"), "upsert", *mended)],
+        staff=[("P", "PARIS")],
+        missions=[("M1",), ("M2",), ("M2",)],
+        calendar=[("D", "2024-01-01")],
+    )
+    paris = {"opening": 9.0, "delivered": 11.0, "corrected": 3.0, "published": 3.0}
+    totals = [(stage, "PARIS", tonnes) for stage, tonnes in paris.items()]
+    totals += [("delivered", None, 0.5), ("corrected", None, 0.5)]
+    reporting_close(spark, source, str(tmp_path))
+    with stopped_at_commit():
+        reporting_close(spark, star_of(spark), str(tmp_path))
+    release = read_close(spark, str(tmp_path))
+    assert_same_rows(release["totals"].select("stage", "office", "total_t"), totals)
+    assert_same_rows(release["facts"].drop("loaded_at"), [mended, new])
+    assert rows_of(release["quarantined_facts"].drop("loaded_at")) == [(*stray, ["no_employee"])]
+    assert rows_of(release["quarantined_lines"]) == [("a.csv", 5, "malformed", "torn")]
+
+
+def test_a_migrated_export_is_typed_and_gives_the_same_reports(spark, small_root, tmp_path):
+    given, export, out = open_star(spark, small_root), tmp_path / "export", str(tmp_path / "out")
+    csv_format = CsvFormat({"AMOUNT": "kg_co2e"}, escape="\\", multi_line=False)
+    for table in STAR_TABLES:
+        renamed = given.table(table).withColumnRenamed("kg_co2e", "AMOUNT")
+        write_csv(renamed, str(export / table), csv_format)
+    with pytest.raises(SourceError, match="lacks the required column kg_co2e"):
+        migrate_star(spark, export, out)
+
+    migrate_star(spark, star_of(spark), out)
+    migrate_star(spark, export, out, csv_format)
+    stored = Table(spark, f"{current_release(spark, out)}/{FACTS}").read()
+    assert isinstance(stored.agg(F.max("kg_co2e")).first()[0], Decimal)
+    for report in (office_ranking, mean_traveller_age):
+        assert_same_rows(report(spark, out), report(spark, given))
+
+
 def test_rebuilding_some_months_of_the_ledger_leaves_the_others(spark, small_root, tmp_path):
     star = open_star(spark, small_root)
     before = emission_ledger(spark, star, str(tmp_path))

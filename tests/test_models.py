@@ -168,6 +168,28 @@ def test_the_forecast_continues_season_and_growth_and_ignores_what_came_later(sp
     )
 
 
+def forecast_from(spark, yearly_kg: dict[int, float]) -> float:
+    """The forecast for October 2024, from one trip in each of the given Octobers."""
+    star = star_of(
+        spark,
+        facts=[("M", TRIP, "P", str(year), str(kg)) for year, kg in yearly_kg.items()],
+        staff=[("P", "PARIS")],
+        calendar=[(str(year), f"{year}-10-05") for year in yearly_kg],
+    )
+    return max(row[-1] for row in rows_of(monthly_emission_forecast(spark, star, months=1)))
+
+
+def test_the_oldest_of_six_years_informs_the_forecast(spark):
+    steady = dict.fromkeys(range(2018, 2024), 1_000)
+    assert forecast_from(spark, steady) == pytest.approx(1)
+    assert forecast_from(spark, steady | {2018: 200}) > 1.05
+
+
+def test_steep_growth_is_continued_and_an_ancient_date_overflows_nothing(spark):
+    assert forecast_from(spark, {1024: 5, 2022: 1_000, 2023: 5_000}) == pytest.approx(25)
+    assert 0 <= forecast_from(spark, {1024: 5, 2022: 5_000, 2023: 1_000}) < 1
+
+
 def test_effects_equal_least_squares_on_the_single_trips(spark, awkward_root):
     trips = query(
         awkward_root,

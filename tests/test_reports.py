@@ -10,12 +10,21 @@ import pytest
 
 from carbonstar import ALL_OFFICES, Scope, Star
 from carbonstar.domain import TRIP
+from carbonstar.plans.parallel import side_by_side
 from carbonstar.reports import batches, dashboard, export, forms, panels
 from carbonstar.sources.csv_folders import write_csv
 from carbonstar.sources.schemas import FACTS, REQUESTS, STAR_TABLES
 from carbonstar.sources.store import current_release
 from tests.datasets import SMALL_STAR
-from tests.support import assert_same_rows, frame, rows_of, star_of, stopped_at_commit, utc
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    star_of,
+    stopped_at_commit,
+    utc,
+    write_root,
+)
 
 YEAR = {"start": date(2024, 1, 1), "end": date(2024, 12, 31)}
 
@@ -179,12 +188,50 @@ def test_batches_answer_like_the_single_forms(spark, star):
 
 
 def test_the_dashboard_of_all_offices_lists_each_office_and_pools_the_trips(spark, star):
-    rows = rows_of(dashboard.office_dashboard(spark, star, ALL_OFFICES))
-    figures = {(panel, place): (label, figure) for panel, place, label, figure in rows}
+    rows = rows_of(dashboard.office_dashboard(spark, star))
+    figures = {(panel, place): tuple(rest) for panel, place, *rest in rows}
     assert len(figures) == len(rows)
-    assert figures["total_t", 2] == ("LOSANGELES", 1.625)
-    assert figures["most_purchased", 2] == ("Imprimante", 1.0)
-    assert figures["destination", 1] == ("Lima", 2.0)
+    assert figures["total_t", 2] == ("LOSANGELES", None, 1.625)
+    assert figures["most_purchased", 2] == ("LOSANGELES", "Imprimante", 1.0)
+    assert figures["destination", 1] == (ALL_OFFICES, "Lima", 2.0)
+
+
+def test_the_dashboard_reads_each_fact_once(spark, star):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    facts = star.table(FACTS)
+    watched = star.with_table(FACTS, facts.mapInArrow(counted, facts.schema))
+    dashboard.office_dashboard(spark, watched).collect()
+    assert reads.value == len(SMALL_STAR["facts"])
+
+
+def test_stored_pages_equal_the_live_ones_and_need_no_star(spark, star, tmp_path):
+    dashboard.write_snapshot(spark, star, str(tmp_path))
+
+    def compare(office: str) -> None:
+        served = dashboard.serve_dashboard(spark, "no such root", str(tmp_path), office)
+        assert_same_rows(served.drop("built_at"), dashboard.office_dashboard(spark, star, office))
+
+    side_by_side(spark, compare, [ALL_OFFICES, *star.scope.offices, "MADRID"])
+
+
+def test_a_page_is_rebuilt_once_it_is_stale_and_survives_a_stopped_rebuild(spark, tmp_path):
+    def paris_total(now: int) -> list[tuple]:
+        page = dashboard.serve_dashboard(spark, source, str(tmp_path / "pages"), "PARIS", now, 60)
+        return rows_of(page.where("panel = 'total_t'").select("built_at", "figure"))
+
+    source = Star.at(spark, write_root(tmp_path / "root", **SMALL_STAR))
+    assert paris_total(100) == [(100, 6.25)]
+    write_root(tmp_path / "root", **SMALL_STAR | {"facts": SMALL_STAR["facts"] * 2})
+    with stopped_at_commit():
+        paris_total(160)
+    assert paris_total(159) == [(100, 6.25)]
+    assert paris_total(160) == [(160, 12.5)]
 
 
 def test_the_dashboard_is_the_same_from_csv_whose_facts_it_parses_once(spark, star, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from contextlib import closing
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from carbonstar.sources.schemas import (
 )
 from carbonstar.sources.shards import ShardedTable
 from carbonstar.sources.store import Table, current_release, new_release
-from tests.support import assert_same_rows, frame, rows_of, settings, stopped_at_commit
+from tests.support import assert_same_rows, frame, no_jobs, rows_of, settings, stopped_at_commit
 
 HEADER = ";".join(FACT_COLUMNS)
 
@@ -230,9 +231,23 @@ def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
         first.append(spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_a_sharded_table_reads_only_what_a_change_touches(spark, tmp_path):
-    ShardedTable(spark, tmp_path, "id", shards=6).replace(spark.range(600))
-    table = ShardedTable(spark, tmp_path, "id")
+def test_a_sharded_table_that_started_small_reads_only_the_keys_asked_for(spark, tmp_path):
+    ShardedTable(spark, tmp_path, "id").append(spark.range(1))
+    table = ShardedTable(spark, tmp_path, "id").append(spark.range(1, 600))
     touched = table.read(table.touched_by(spark.range(42, 43)))
-    assert table.shards == 6
-    assert (42,) in rows_of(touched) and touched.count() < 200
+    assert rows_of(touched) == [(42,)]
+    assert len(touched.inputFiles()) <= 2 < len(table.read().inputFiles())
+    assert rows_of(table.read([])) == []
+
+
+def test_a_declared_format_is_bound_from_the_start_of_each_file_without_a_job(spark, tmp_path):
+    header = HEADER.replace("kg_co2e", "AMOUNT")
+    deliver(tmp_path, "a [1].csv", "", f"\N{BYTE ORDER MARK}{header}", "M1;mission;P1;D1;1")
+    deliver(tmp_path, "empty.csv")
+    backwards = f"{';'.join(reversed(header.split(';')))}\n2;D2;P2;mission;M2\n"
+    (tmp_path / FACTS / "b.csv.gz").write_bytes(gzip.compress(backwards.encode()))
+    csv_format = CsvFormat({"amount": "kg_co2e"}, multi_line=False)
+    with closing(Catalog(spark, tmp_path, tables=[FACTS], csv_format=csv_format)) as catalog:
+        with no_jobs(spark):
+            star = catalog.load()
+        assert_same_rows(star.facts.select("id_emission", "kg"), [("M1", 1), ("M2", 2)])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import shutil
 from datetime import timedelta
 from itertools import accumulate
 from pathlib import Path
@@ -15,8 +17,12 @@ from pyspark.errors import StreamingQueryException
 from carbonstar import open_star
 from carbonstar.definitions import definition
 from carbonstar.domain import TRIP
+from carbonstar.plans.lineage import shared_folder
+from carbonstar.plans.parallel import side_by_side
 from carbonstar.plans.sizing import fits_broadcast
-from carbonstar.sources.schemas import CORRECTIONS, FACTS
+from carbonstar.sources.csv_folders import write_csv
+from carbonstar.sources.schemas import CORRECTIONS, FACTS, PERSONNEL_CHANGES, SourceError
+from carbonstar.sources.store import Table
 from carbonstar.streaming.allowances import AllowanceAlerts
 from carbonstar.streaming.feeds import read_csv_feed, read_feed
 from carbonstar.streaming.matching import CorrectionMatch
@@ -47,26 +53,26 @@ def arrive(folder: Path, table: str, rows: list[tuple]) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
-@pytest.mark.parametrize(
-    ("job_class", "options", "name", "stop_at"),
-    [
-        (OfficeFootprint, {}, "stream_office_footprint", 1),
-        (MonthlyMissions, {}, "stream_monthly_missions", 1),
-        (TopDestinations, {}, "stream_top_destinations", 2),
-        (FeedHealth, {}, "stream_feed_health", 1),
-        (FactIngest, {"shards": 3}, "stream_fact_ingest", 1),
-        (PersonnelUpsert, {"shards": 3}, "stream_personnel_upsert", 1),
-        (AllowanceAlerts, {}, "stream_allowance_alerts", 2),
-        (CorrectionMatch, {}, "stream_correction_match", 3),
-    ],
-)
+STREAMS = [
+    (OfficeFootprint, "stream_office_footprint", 1),
+    (MonthlyMissions, "stream_monthly_missions", 1),
+    (TopDestinations, "stream_top_destinations", 2),
+    (FeedHealth, "stream_feed_health", 1),
+    (FactIngest, "stream_fact_ingest", 1),
+    (PersonnelUpsert, "stream_personnel_upsert", 1),
+    (AllowanceAlerts, "stream_allowance_alerts", 2),
+    (CorrectionMatch, "stream_correction_match", 3),
+]
+
+
+@pytest.mark.parametrize(("job_class", "name", "stop_at"), STREAMS)
 def test_a_stream_resumes_after_a_stop_in_the_middle_of_a_batch(
-    spark, awkward_root, tmp_path, job_class, options, name, stop_at
+    spark, awkward_root, tmp_path, job_class, name, stop_at
 ):
     """The stop comes just before the first batch's last commit. The second batch is small."""
 
     def catch_up():
-        job = job_class(spark, open_star(spark, awkward_root), tmp_path / "out", **options)
+        job = job_class(spark, open_star(spark, awkward_root), tmp_path / "out")
         return job.catch_up(*(read_feed(spark, feed, str(tmp_path / feed)) for feed in job.feeds))
 
     def deliver(first: bool) -> None:
@@ -209,12 +215,90 @@ def test_a_city_drops_off_the_leaderboard_of_a_running_stream(spark, tmp_path):
         running.stop()
 
 
-def test_a_backfill_reads_a_folder_of_files_in_place_and_picks_up_new_ones(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 2, 3, 4])
+def test_a_backfill_reads_a_folder_in_place_and_picks_up_new_files(spark, tmp_path, files):
     table, out = tmp_path / f"{FACTS}.parquet", tmp_path / "out"
-    for number in range(4):
+    for number in range(files):
         arrive(table, FACTS, [(f"M{number}",), ("again",)])
-    assert stream_fact_ingest(spark, tmp_path, str(out)).count() == 5
+    assert stream_fact_ingest(spark, tmp_path, str(out)).count() == files + 1
     assert not (out / "feeds").exists()
-    assert len(list((out / "checkpoint" / "commits").glob("[0-9]*"))) >= 3
+    assert len(list((out / "checkpoint" / "commits").glob("[0-9]*"))) == files
+
+    known = set(table.iterdir())
     arrive(table, FACTS, [("M9",), ("again",)])
-    assert stream_fact_ingest(spark, tmp_path, str(out)).count() == 6
+    (restored_from_an_archive,) = set(table.iterdir()) - known
+    os.utime(restored_from_an_archive, (1e9, 1e9))
+    assert stream_fact_ingest(spark, tmp_path, str(out)).count() == files + 2
+
+
+def test_every_backfill_of_a_growing_file_equals_a_fresh_run(spark, awkward_root, tmp_path):
+    def follow(stream: tuple) -> None:
+        job_class, name, _ = stream
+        root = str(shutil.copytree(awkward_root, tmp_path / name))
+        for share in (0, 0.6, 1):
+            for feed in job_class.feeds:
+                rows = pq.read_table(f"{awkward_root}/{feed}.parquet")
+                pq.write_table(rows.slice(0, int(share * len(rows))), f"{root}/{feed}.parquet")
+            result = job_class.backfill(spark, root, f"{root}/out", batches=1)
+            assert_matches_sql(result, root, definition("streaming", name))
+
+    side_by_side(spark, follow, STREAMS)
+
+
+@pytest.mark.parametrize("stored_as", ["csv", "table"])
+def test_a_backfill_takes_in_what_is_added_to_other_sources_repeats_too(spark, tmp_path, stored_as):
+    root = tmp_path / "root"
+    arrive(root / "dim_personnel.parquet", "dim_personnel", [("P", "PARIS")])
+    facts, star = frame(spark, FACTS, [("M", TRIP, "P", "D", "1000")]), open_star(spark, root)
+
+    def total() -> float:
+        return OfficeFootprint.backfill(spark, star, str(tmp_path / "out")).first().total_t
+
+    for tonnes in (1, 2):
+        if stored_as == "csv":
+            write_csv(facts, str(root / FACTS))
+        else:
+            Table(spark, root / FACTS).append(facts)
+        assert total() == tonnes
+    assert total() == 2
+
+
+def test_a_backfill_refuses_a_source_whose_streamed_rows_have_changed(spark, tmp_path):
+    stream_fact_ingest(spark, star_of(spark, facts=[("M1",), ("M2",)]), str(tmp_path))
+    with pytest.raises(SourceError, match="changed or removed"):
+        stream_fact_ingest(spark, star_of(spark, facts=[("M1",), (None, "M2")]), str(tmp_path))
+
+
+def test_a_feed_without_files_gives_the_initial_result(spark, tmp_path):
+    job = OfficeFootprint(spark, star_of(spark, staff=[("P", "PARIS")]), tmp_path / "out")
+    (tmp_path / "feed").mkdir()
+    assert rows_of(job.catch_up(read_feed(spark, FACTS, str(tmp_path / "feed")))) == [
+        ("PARIS", 1, 0, 0, 0)
+    ]
+    for job_class, *_ in STREAMS[1:]:
+        expected = [("P", "PARIS", None, None, None)] if job_class is PersonnelUpsert else []
+        assert rows_of(job_class(spark, job.star, tmp_path / "unused").result()) == expected
+
+
+def test_small_batches_of_changes_are_appended_and_only_now_and_then_compacted(spark, tmp_path):
+    staff = [(uuid4().hex, "PARIS") for _ in range(300)]
+    job, rewrites = PersonnelUpsert(spark, star_of(spark, staff=staff), tmp_path), []
+    moved, files = utc("2024-01-01"), set()
+    for number in range(10):
+        changes = [(number, moved, who, moved.date(), f"to {number}") for who, _ in staff[::30]]
+        job.apply(frame(spark, PERSONNEL_CHANGES, changes), number)
+        before, files = files, set(job.result().inputFiles())
+        rewrites.append(not before <= files)
+    assert 1 <= sum(rewrites) <= 2
+    assert_same_rows(job.result().groupBy("office").count(), [("PARIS", 290), ("to 9", 10)])
+
+
+def test_an_old_row_rewrites_only_its_own_account_and_leaves_no_scratch(spark, tmp_path):
+    job = AllowanceAlerts(spark, star_of(spark, calendar=[("D", "2024-01-01")]), tmp_path)
+    scratch = set(Path(shared_folder(spark)).glob("carbonstar/*"))
+    facts = [("M", TRIP, f"P{n}", "D", "20000", utc("2024-06-01")) for n in range(200)]
+    job.apply(frame(spark, FACTS, facts), 0)
+    job.apply(frame(spark, FACTS, [("M", TRIP, "P7", "D", "1", utc("2024-01-01"))]), 1)
+    assert rows_of(job.result()) == [("P7", 2024, utc("2024-06-01"), 20.001)]
+    assert job.table("accounts").read_added().count() == 1
+    assert set(Path(shared_folder(spark)).glob("carbonstar/*")) == scratch
