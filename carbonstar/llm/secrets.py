@@ -21,8 +21,8 @@ from carbonstar.plans.lineage import written
 class SecretRule:
     """A Java pattern that cannot match an empty string.
 
-    Its matches are taken from the left without overlap. Those whose ``group`` is shorter than
-    ``min_length`` are then dropped. A span is always the whole match.
+    Its matches are taken from the left without overlap. The secret is a match's ``group``, which
+    must end where the match does. Secrets shorter than ``min_length`` are then dropped.
     """
 
     kind: str
@@ -55,7 +55,7 @@ FORMAT_RULES = (
     SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("url_login", r"://[^\s:/@]++:[^\s/@]++@"),
+    SecretRule("url_login", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
@@ -131,14 +131,13 @@ def _spans(text: Column, rule: SecretRule, place: int) -> Column:
             F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
         )
         found = F.arrays_zip(
-            matches.alias("match"),
             F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("value"),
             running(steps, operator.add).alias("end"),
-        ).cast("array<struct<match:string,value:string,end:bigint>>")
+        ).cast("array<struct<value:string,end:bigint>>")
         return F.transform(
             F.filter(found, lambda one: F.length(one["value"]) >= rule.min_length),
             lambda one: F.struct(
-                (one["end"] - F.length(one["match"])).alias("start"),
+                (one["end"] - F.length(one["value"])).alias("start"),
                 F.lit(place).alias("rule"),
                 one["end"].alias("end"),
                 F.lit(rule.kind).alias("kind"),

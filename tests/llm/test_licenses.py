@@ -51,7 +51,7 @@ def test_matching_statistics_equal_a_search_of_every_suffix(texts, document):
         length, state = found[end]
         heads = {(n, at): t[:at] for n, t in enumerate(texts) for at in range(len(t) + 1)}
         assert length == len(run)
-        assert sorted(automaton.ends[state]) == [place for place in heads if heads[place].endswith(run)]
+        assert sorted(automaton.ends[state]) == [at for at in heads if heads[at].endswith(run)]
         whole = {n for n in automaton.whole[state] if len(texts[n]) <= length}
         assert whole == {n for n, text in enumerate(texts) if text and run.endswith(text)}
 

@@ -27,7 +27,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     clean = [row for row in TEXTS if row not in toxic]
     clean += [(None, prose(400)), (401, prose(401, 20_000))]
     leaked = (330, f"{prose(330)} password=made-up-value {prose(331)}")
-    redacted = (330, f"{prose(330)} [REDACTED] {prose(331)}")
+    redacted = (330, f"{prose(330)} password=[REDACTED] {prose(331)}")
     root = corpus(spark, tmp_path, [*junk, *toxic, *copies, *clean, leaked], LABELS)
 
     expected = [

@@ -35,7 +35,7 @@ NEAR_MISSES = ["secret=token:abcdefgh", "token=short", ACCESS[:19], HEX[:23], "t
 
 def spans_by_full_scan(text: str | None, rules=RULES) -> list[tuple]:
     return sorted(
-        (match.start(), place, match.end(), rule.kind)
+        (match.start(rule.group), place, match.end(), rule.kind)
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -87,13 +87,15 @@ def test_only_rules_without_trigrams_reach_documents_outside_the_index(spark):
 def test_a_long_text_with_many_secrets(spark):
     text = f"é token={HEX} " * 30_000
     assert found(scan_secrets(table(spark, [(1, text)]))) == [(1, spans_by_full_scan(text))]
-    assert rows_of(redact_secrets(table(spark, [(1, text)]))) == [(1, "é [REDACTED] " * 30_000)]
+    redacted = redact_secrets(table(spark, [(1, text)]))
+    assert rows_of(redacted) == [(1, "é token=[REDACTED] " * 30_000)]
 
 
 def test_redaction_merges_overlaps_and_leaves_other_rows(spark):
     rows = [(1, f"{ACCESS}\ufeff😀 token={HEX}", 0), (2, "clean", 99), (None, None, None)]
     documents = table(spark, rows, "doc_id bigint, text string, n_chars bigint")
-    assert_same_rows(redact_secrets(documents, placeholder="_"), [(1, "_\ufeff😀 _", 5), *rows[1:]])
+    redacted = redact_secrets(documents, placeholder="_")
+    assert_same_rows(redacted, [(1, "_\ufeff😀 token=_", 11), *rows[1:]])
 
 
 def test_an_empty_table_and_rules_without_any_trigram(spark):
