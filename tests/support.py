@@ -101,10 +101,9 @@ def no_jobs(spark: SparkSession) -> Iterator[None]:
 def run_sql(root: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in schemas.SCHEMAS:
-            path = f"{root}/{table}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(root).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
