@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ URL_RULES = (
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def definition(name: str) -> str:
+    """A report that plain SQL can state, in DuckDB's dialect over views named like the tables."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its secrets of each generic kind, a digest of those spans, and all spans."""
 
