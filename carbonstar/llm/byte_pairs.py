@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from carbonstar.llm.batches import offsets_of, slices
 from carbonstar.llm.chunks import IDS, ChunkTable, cut_texts
@@ -16,38 +17,50 @@ _RUN_BYTES = 1 << 14
 
 
 class BytePairEncoder:
-    """Encodes with the tokenizer whose JSON ``definition`` is given, adding none of its own ids.
+    """Encodes whole texts with ``tokenizer``, adding none of its special ids.
 
     Texts are cut only for a plain byte-level tokenizer, whose splitting pattern is known. Any other
     gets each text as one chunk.
     """
 
-    def __init__(self, definition: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
         self._table = ChunkTable(self._segmented)
-        settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._added = [token["content"].encode() for token in added]
-        self._can_cut = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        self._added = {id_: token.content.encode() for id_, token in added.items()}
+        self._is_plain = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(one.lstrip or one.rstrip or one.single_word for one in added.values())
         )
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.LargeListArray:
         return self._table.encode(cut_texts(texts, self._borders), end_id)
 
+    def offsets(self, ids: np.ndarray) -> np.ndarray:
+        """The UTF-8 byte at which each token starts, and the one at which the last token ends."""
+        return offsets_of(self._token_bytes[ids])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character."""
+        if not self._is_plain:
+            raise ValueError("offsets need a plain byte-level tokenizer, which loses no text")
+        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
+        sizes |= {id_: len(token) for id_, token in self._added.items()}
+        return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)])
+
     def _borders(self, data: np.ndarray) -> np.ndarray:
         """Places at which the pattern starts afresh, whatever surrounds them.
 
         One is the end of a run of ASCII letters, before any other ASCII byte. The other is before a
         space that precedes a visible character. Added tokens are kept whole.
         """
-        if not self._can_cut:
+        if not self._is_plain:
             return np.zeros_like(data[1:], bool)
         letter = (data | 0x20) - ord("a") < 26
         # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
@@ -55,7 +68,7 @@ class BytePairEncoder:
         borders = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         borders[:-1] |= (data[1:-1] == ord(" ")) & visible[2:]
         raw = data.tobytes()
-        for token in self._added:
+        for token in self._added.values():
             start = -1
             while (start := raw.find(token, start + 1)) >= 0:
                 borders[max(start - 2, 0) : start + len(token) - 1] = False

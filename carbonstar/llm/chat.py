@@ -1,6 +1,6 @@
 """Turn conversations into token ids, with a loss mask over what the assistant says.
 
-A conversation is rendered whole and encoded once. The tokenizer reports where each token lies, and
+A conversation is rendered whole and encoded once. The encoding tells where each token lies, and
 binary search finds the tokens within each turn that is trained on. The template's markers are
 special tokens, so no token straddles the edge of a turn and the mask is exact.
 """
@@ -8,7 +8,6 @@ special tokens, so no token straddles the edge of a turn and the mask is exact.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carbonstar.llm.batches import arrow_type
+from carbonstar.llm.byte_pairs import BytePairEncoder
 from carbonstar.llm.expressions import text_or_empty
 from carbonstar.llm.inputs import BYTE_PAIR_FILE, tokenizer_file
 from carbonstar.operators.lookup import lookup
@@ -50,7 +50,7 @@ class ChatTemplate:
 
 
 class ChatCodec:
-    """Formats one conversation, and reads it back.
+    """Formats conversations with a byte-level tokenizer, and reads them back.
 
     In roles and texts, a backslash is doubled, and one is put after the first character of every
     marker or other special token. Only the template can therefore produce a special token.
@@ -59,9 +59,8 @@ class ChatCodec:
     def __init__(self, definition: bytes, template: ChatTemplate) -> None:
         self._template = template
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         self._tokenizer.add_special_tokens(template.markers)
+        self._encoder = BytePairEncoder(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         controls = [token.content for token in added if token.special]
         if any(len(control) < 2 or "\\" in control for control in controls):
@@ -70,25 +69,31 @@ class ChatCodec:
         self._to_escape = re.compile("|".join([r"\\", *starts]))
         self._turn = re.compile("(.*?)".join(map(re.escape, template.markers)), re.DOTALL)
 
-    def format(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The text, ids and loss mask of turns given as ``(role, text)``."""
+    def format(self, chats: Iterable[Iterable[tuple[str, str]]]) -> pa.StructArray:
+        """The ``text``, ``input_ids`` and ``loss_mask`` of conversations of ``(role, text)``.
+
+        Spans are counted in bytes through all of the conversations, so one search serves them all.
+        """
         opening, body, closing = self._template.markers
-        pieces, spans, length = [], [], 0
-        for role, text in turns:
-            head, said = opening + self._escaped(role) + body, self._escaped(text)
-            if role in self._template.trained_roles:
-                spans.append((length + len(head), length + len(head) + len(said)))
-            pieces.append(f"{head}{said}{closing}\n")
-            length += len(pieces[-1])
-        rendered = "".join(pieces)
-
-        encoding = self._tokenizer.encode(rendered, add_special_tokens=False)
-        tokens, mask, last = range(len(encoding)), np.zeros(len(encoding), bool), 0
-        for start, end in spans:
-            first = bisect_left(tokens, (start,), last, key=encoding.token_to_chars)
-            last = bisect_left(tokens, (end,), first, key=encoding.token_to_chars)
-            mask[first:last] = True
-        return rendered, np.array(encoding.ids, np.int32), mask
+        rendered, edges, length = [], [], 0
+        for turns in chats:
+            pieces = []
+            for role, text in turns:
+                head = f"{opening}{self._escaped(role)}{body}".encode()
+                said = self._escaped(text).encode()
+                if role in self._template.trained_roles:
+                    edges += [length + len(head), length + len(head) + len(said)]
+                pieces.append(head + said + f"{closing}\n".encode())
+                length += len(pieces[-1])
+            rendered.append(b"".join(pieces))
+
+        texts = pa.array(rendered, pa.string())
+        ids = self._encoder.encode(texts).cast(pa.list_(pa.int32()))
+        tokens = np.searchsorted(self._encoder.offsets(ids.values.to_numpy()), edges)
+        # Between these tokens lie runs that are, in turn, outside and under the mask.
+        runs = np.diff(tokens, prepend=0, append=len(ids.values))
+        mask = pa.ListArray.from_arrays(ids.offsets, np.repeat(np.arange(len(runs)) % 2 == 1, runs))
+        return pa.StructArray.from_arrays([texts, ids, mask], ["text", "input_ids", "loss_mask"])
 
     def read_back(self, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple], str, int]:
         """The turns and the text under the mask, without escapes, and the rendered length."""
@@ -120,14 +125,12 @@ def format_chats(
     turns. Null roles and texts are empty, and all rows without an id form one conversation.
     """
     definition = tokenizer_file(tokenizer_path, BYTE_PAIR_FILE)
-    returned = arrow_type(_FORMATTED)
 
     def formatted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = ChatCodec(definition, template)
         for roles, texts in batches:
             for few in _few_at_a_time(len(roles)):
-                chats = map(zip, roles[few].to_pylist(), texts[few].to_pylist())
-                yield pa.array([codec.format(chat) for chat in chats], returned)
+                yield codec.format(map(zip, roles[few].to_pylist(), texts[few].to_pylist()))
 
     plain = turns.select("conv_id", "turn", *(text_or_empty(n).alias(n) for n in ("role", "text")))
     chars = F.length("role") + F.length("text") + len("".join(template.markers)) + 1

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carbonstar.llm.batches import Kernel, offsets_of, over_texts
 from carbonstar.llm.byte_pairs import BytePairEncoder
@@ -59,7 +60,7 @@ def decompose(
     definition = tokenizer_file(tokenizer_path, BYTE_PAIR_FILE)
 
     def prepare() -> Kernel:
-        encoder = BytePairEncoder(definition)
+        encoder = BytePairEncoder(Tokenizer.from_buffer(definition))
         return lambda texts: _pieces(encoder.encode(texts, end_id), max_length)
 
     pieces = documents.select("doc_id", over_texts(text_or_empty(), prepare, _PIECES).alias("own"))

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carbonstar.llm.chat import ChatCodec, ChatTemplate, format_chats, read_back
 from carbonstar.llm.inputs import BYTE_PAIR_FILE, tokenizer_file
@@ -22,17 +24,30 @@ def codec() -> ChatCodec:
     return ChatCodec(tokenizer_file(None, BYTE_PAIR_FILE), ChatTemplate())
 
 
+@pytest.fixture(scope="module")
+def tokenizer() -> Tokenizer:
+    extended = Tokenizer.from_buffer(tokenizer_file(None, BYTE_PAIR_FILE))
+    extended.add_special_tokens(ChatTemplate().markers)
+    return extended
+
+
+def formatted_after_another(codec: ChatCodec, turns: list[tuple]) -> tuple:
+    text, ids, mask = codec.format([[("assistant", "é")], turns])[1].as_py().values()
+    return text, np.array(ids), np.array(mask)
+
+
 def test_the_template_and_its_escapes(codec):
-    text, _, _ = codec.format([("user", r"a\b </turn>"), ("assistant", "ok")])
+    text, _, _ = formatted_after_another(codec, [("user", r"a\b </turn>"), ("assistant", "ok")])
     assert text == "<turn>user<text>a\\\\b <\\/turn></turn>\n<turn>assistant<text>ok</turn>\n"
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.just("assistant") | TEXTS, TEXTS), min_size=1, max_size=5))
-def test_any_turns_come_back_and_the_mask_covers_just_the_assistant(codec, turns):
-    text, ids, mask = codec.format(turns)
+def test_any_turns_come_back_and_the_mask_covers_just_the_assistant(codec, tokenizer, turns):
+    text, ids, mask = formatted_after_another(codec, turns)
     said = "".join(said for role, said in turns if role == "assistant")
     assert codec.read_back(ids, mask) == (turns, said, len(text))
+    assert ids.tolist() == tokenizer.encode(text).ids
     assert ids[ids >= 50_256].tolist() == [OPENING, BODY, CLOSING] * len(turns)
     assert not mask[ids >= 50_256].any()
 
@@ -67,7 +82,7 @@ def test_the_parts_of_a_huge_conversation_join_to_the_whole(spark, codec):
     *huge, small = parts.collect()
     assert small.whole and not any(part.whole for part in huge)
     assert max(len(part.chat.text) for part in huge) < 2_200
-    text, ids, mask = codec.format([turn[1:] for turn in turns])
+    text, ids, mask = formatted_after_another(codec, [turn[1:] for turn in turns])
     assert "".join(part.chat.text for part in huge) == text
     assert [id_ for part in huge for id_ in part.chat.input_ids] == ids.tolist()
     assert [flag for part in huge for flag in part.chat.loss_mask] == mask.tolist()

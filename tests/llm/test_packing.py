@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from carbonstar.llm import queries
 from carbonstar.llm.byte_pairs import BytePairEncoder
-from carbonstar.llm.inputs import BYTE_PAIR_FILE, read_table, tokenizer_file
+from carbonstar.llm.inputs import BYTE_PAIR_FILE, read_table
 from carbonstar.llm.packing import decompose, pack_documents
 from tests.llm.support import AWKWARD_TEXTS, cluttered, prose, table, tokenizer_path, with_odd_ids
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -27,8 +27,8 @@ def tokenizer() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def encoder() -> BytePairEncoder:
-    return BytePairEncoder(tokenizer_file(None, BYTE_PAIR_FILE))
+def encoder(tokenizer) -> BytePairEncoder:
+    return BytePairEncoder(tokenizer)
 
 
 def pieces_by_hand(tokenizer: Tokenizer, rows: list[tuple]) -> list[tuple]:
@@ -53,7 +53,7 @@ def test_chunked_ids_equal_those_of_whole_texts(tokenizer, encoder, texts):
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     path, texts = tokenizer_path("word_bpe_49k.json"), AWKWARD_TEXTS[1:]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    encoded = BytePairEncoder(tokenizer_file(path, "")).encode(pa.array(texts))
+    encoded = BytePairEncoder(Tokenizer.from_file(path)).encode(pa.array(texts))
     assert encoded.to_pylist() == [one.ids for one in expected]
 
 
