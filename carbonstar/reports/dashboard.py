@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,7 +86,7 @@ def write_snapshot(spark: SparkSession, star: Star, path: str, built_at: int | N
     """Publish the four panel tables together, each divided by office choice, with the time."""
     notes = {"built_at": int(time.time()) if built_at is None else built_at}
     with scratch(), new_release(spark, path, notes) as folder:
-        tables = _panel_tables(star, ALL_OFFICES)
+        tables = _panel_tables(star, ALL_OFFICES, reused=checkpointed)
 
         def write(name: str) -> None:
             tables[name].write.parquet(f"{folder}/{name}", partitionBy="office")
@@ -101,8 +102,13 @@ def read_snapshot(spark: SparkSession, path: str, office: str | None = None) ->
     return tables if office is None else _of_choice(tables, office)
 
 
-def _panel_tables(star: Star, office: str) -> Tables:
-    """The source's facts are read, and joined to the chosen staff, once for all panels."""
+def _panel_tables(
+    star: Star, office: str, reused: Callable[[DataFrame], DataFrame] = lambda counts: counts
+) -> Tables:
+    """The source's facts are read, and joined to the chosen staff, once for all panels.
+
+    Two tables share the trip counts. Within one query Spark reuses those; otherwise ``reused`` can.
+    """
     own = attach(star.trips_and_purchases, ["office"], staff=star.listed_staff(office))
     needed = ["office", "kind", "id_emission", "date_id", "kg", "weight AS staff_copies"]
     facts = written(own.selectExpr(*needed, "timestamp(NULL) AS loaded_at"), "facts")
@@ -116,16 +122,11 @@ def _panel_tables(star: Star, office: str) -> Tables:
     by = ["office", "month", "destination"]
     trips = tally(of_kind(facts, TRIP), by, days=star.calendar, details=star.missions)
     kinds = tally(facts, ["office", "kind"]).select("office", "kind", "kg")
-    summaries = [
-        panels.footprints(panels.headcounts(star, office), kinds),
-        panels.leaders(purchases),
-        trips.selectExpr(*by, "facts AS missions"),
-    ]
-    footprint, leaders, counts = side_by_side(facts.sparkSession, checkpointed, summaries)
+    counts = reused(trips.selectExpr(*by, "facts AS missions"))
     destinations = panels.per_office_choice(counts, "destination")
     return {
-        "footprint": footprint,
-        "equipment": leaders,
+        "footprint": panels.footprints(panels.headcounts(star, office), kinds),
+        "equipment": panels.leaders(purchases),
         "monthly": panels.per_office_choice(counts, "month"),
         "destinations": panels.most_visited(destinations, within=["office"]),
     }

@@ -49,7 +49,8 @@ class AllowanceAlerts(StreamJob):
             starts = written(starts, "starts")
             recent = _since(starts, history)
             stored = accounts.read(starts) if accounts.table.exists else _no_accounts(recent)
-            rewound = written(self._rewound(stored.drop("batch"), recent, number), "accounts")
+            stored = stored.where(F.col("year").isin(list(map(int, history.added)))).drop("batch")
+            rewound = written(self._rewound(stored, recent, number), "accounts")
             settled = rewound.where("NOT at_risk").select(*_ACCOUNT, *_STANDING)
             judged = self._judged(rewound.where("at_risk"), recent)
             changes = settled.unionByName(judged).withColumn("batch", F.lit(number))
