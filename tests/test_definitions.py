@@ -14,7 +14,9 @@ from carbonstar.definitions import definition
 from carbonstar.jobs import PACKAGES, Job, jobs_of
 from tests.support import NO_BROADCAST, assert_matches_sql, data_folder, settings
 
-SQL_FILES = {path.stem for path in files("carbonstar").glob("*/sql/*.sql")} - {"typed_star"}
+SQL_FILES = {
+    path.stem for package in PACKAGES for path in files("carbonstar").glob(f"{package}/sql/*.sql")
+} - {"typed_star"}
 DEFINED = {
     package: defined
     for package in PACKAGES
