@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from carbonstar.llm.batches import offsets_of, slices
+from carbonstar.llm.batches import offsets_of
 from carbonstar.llm.chunks import IDS, ChunkTable, cut_texts
 
-# New chunks go to the library in runs of this size, which bounds what it keeps per token.
-_RUN_BYTES = 1 << 14
+# New chunks go to the library in runs of at most this many.
+_CHUNKS_PER_RUN = 200
 
 
 class BytePairEncoder:
@@ -28,15 +31,9 @@ class BytePairEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._table = ChunkTable(self._segmented)
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        added = tokenizer.get_added_tokens_decoder()
         self._added = {id_: token.content.encode() for id_, token in added.items()}
-        self._is_plain = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(one.lstrip or one.rstrip or one.single_word for one in added.values())
-        )
+        self._is_plain = _is_plain(tokenizer)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.LargeListArray:
         return self._table.encode(cut_texts(texts, self._borders), end_id)
@@ -75,10 +72,38 @@ class BytePairEncoder:
         return borders
 
     def _segmented(self, chunks: pa.Array) -> pa.Array:
-        parts = [pa.array([], IDS)]
-        for run in slices(chunks, _RUN_BYTES):
-            words = chunks[run].to_pylist()
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = offsets_of(np.bincount(np.array(found.word_ids, int), minlength=len(words)))
-            parts.append(pa.LargeListArray.from_arrays(bounds, np.array(found.ids, np.int32)))
-        return pa.concat_arrays(parts)
+        """The library is twice as fast on running text as on single words.
+
+        Chunks are therefore strung together wherever the joint is a border, and the tokens'
+        offsets then tell which are whose.
+        """
+        texts = chunks.to_pylist()
+        if not self._is_plain:
+            return pa.array(map(self._ids_of, texts), IDS)
+        data, sizes = "".join(texts).encode(), pc.binary_length(chunks).to_numpy()
+        bounds = offsets_of(sizes)
+        joined = self._borders(np.frombuffer(data, np.uint8))[bounds[1:-1] - 1] & (sizes[1:] > 1)
+        joined[_CHUNKS_PER_RUN::_CHUNKS_PER_RUN] = False
+        cuts = [0, *bounds[1:-1][~joined].tolist(), len(data)]
+        runs = (self._ids_of(data[start:end].decode()) for start, end in pairwise(cuts))
+        ids = np.fromiter(chain.from_iterable(runs), np.int32)
+        return pa.LargeListArray.from_arrays(np.searchsorted(self.offsets(ids), bounds), ids)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _is_plain(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the usual pattern, and its tokens spell just the bytes of the text."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    )
