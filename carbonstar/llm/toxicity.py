@@ -1,7 +1,7 @@
 """Score documents for toxicity, with a subword model fitted on a bounded sample of labelled ones.
 
 Scoring is one pass without a shuffle. The model travels with the tasks, and its size is bounded by
-its settings: at most 24 MB by default, and in practice a few kilobytes.
+its settings: at most 24 MB by default, and usually under 100 kB.
 """
 
 from __future__ import annotations
