@@ -37,7 +37,10 @@ def over_texts(
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = prepare()
         for texts in batches:
-            yield from (kernel(texts[part]) for part in slices(texts, limit))
+            for part in slices(texts, limit):
+                yield kernel(texts[part])
+                # Arrow would keep what the kernel has freed, also while the worker is idle.
+                pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic call into the filters that it infers, and so run it twice.
     return F.arrow_udf(mapped, returns).asNondeterministic()(text)

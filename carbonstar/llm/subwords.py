@@ -93,6 +93,7 @@ def train(
         return SubwordModel(features, np.zeros(0, int), nothing, weights, np.array([np.inf, 0]))
 
     bags = _Bags(texts, features)
+    pa.default_memory_pool().release_unused()
     shares = (0.5 / counts)[labels]
     variance = bags.slopes(shares**2 / bags.sizes)
     buckets = np.flatnonzero(variance)
