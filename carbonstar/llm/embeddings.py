@@ -5,7 +5,8 @@ The method is that of Datar, Immorlica, Indyk and Mirrokni (2004). Unit vectors
 steps, and vectors on the same steps share a bucket. Those of a bucket are checked exactly.
 
 Exact copies are hashed once. Only ids are shuffled to find the buckets with several members, and
-vectors are fetched for these alone.
+vectors are fetched for these alone. Near copies meet again in most tables, so a bucket is skipped
+if its members all have the same home, which is the largest bucket that each of them is in.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonstar.llm.tiles import in_shared_cells, tiled, unpacked, with_components
@@ -111,9 +112,9 @@ def embedding_groups(
         .select("node", "table", F.xxhash64("space", "table", "bucket").alias("cell"))
     )
     tiles = tiled(
-        in_shared_cells(entries).join(shaped, "node"),
+        in_needed_cells(entries).join(shaped, "node"),
         block_size,
-        payload=["embedding", "copies"],
+        payload=["embedding", "copies", "home"],
         shared=["label", "dimensions", "table"],
     )
     checked = tiles.mapInArrow(partial(_linked, hashing), "a long, b long, links long")
@@ -131,6 +132,18 @@ def embedding_groups(
     ).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def in_needed_cells(entries: DataFrame) -> DataFrame:
+    """The entries of shared cells, with each ``node``'s largest cell as its ``home``.
+
+    A cell is left out if all of its members are at home in one other cell, and so meet there. Any
+    two nodes that shared a cell therefore still do.
+    """
+    largest = F.max(F.struct("cell_size", "cell")).over(Window.partitionBy("node"))
+    housed = in_shared_cells(entries).withColumn("home", largest["cell"]).drop("cell_size")
+    is_needed = F.expr("min(home) != max(home) OR min(home) = cell")
+    return in_shared_cells(written(housed, "entries"), having=is_needed)
+
+
 def _is_comparable() -> Column:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -155,11 +168,15 @@ def _hashed(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _linked(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked member ``a``: its root ``b``, and how many rows it links with there."""
+    """Per tile and linked member ``a``: its root ``b``, and how many rows it links with there.
+
+    A pair counts once: in its home if both have the same, else in the first table where they meet.
+    """
     for batch in batches:
         members, tiles = unpacked(batch)
         nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
         vectors, tables = members.field("embedding"), batch["table"].to_pylist()
+        homes, cells = members.field("home").to_numpy(), batch["cell"].to_pylist()
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for tile in tiles:
             own = vectors[tile.members]
@@ -167,12 +184,14 @@ def _linked(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterat
             first, second = tile.pairs(units[tile.left] @ units[tile.right].T >= hashing.min_cosine)
             if not len(first):
                 continue
-            # A pair counts only in the first table in which it shares a bucket.
-            for earlier in hashing.buckets(units).T[: tables[tile.row]]:
-                apart = earlier[first] != earlier[second]
-                first, second = first[apart], second[apart]
-                if not len(first):
-                    break
+            home = homes[tile.members]
+            together = home[first] == home[second]
+            counts = together & (home[first] == cells[tile.row])
+            if len(unmet := np.flatnonzero(~together)):
+                for earlier in hashing.buckets(units).T[: tables[tile.row]]:
+                    unmet = unmet[earlier[first[unmet]] != earlier[second[unmet]]]
+                counts[unmet] = True
+            first, second = first[counts], second[counts]
             for one, other in ((first, second), (second, first)):
                 np.add.at(links[tile.members], one, copies[tile.members][other])
             roots[tile.members] = tile.roots(first, second)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from carbonstar.llm.embeddings import StableHashing, embedding_groups
+from carbonstar.llm.embeddings import StableHashing, embedding_groups, in_needed_cells
 from tests.llm.support import cluttered, table
 from tests.support import assert_same_rows, groups_of, rows_of
 
@@ -48,6 +48,14 @@ def test_the_default_tables_reach_their_recall_at_the_threshold_and_separate_str
     assert (hashing.buckets(first) == hashing.buckets(across)).any(axis=1).mean() < 0.002
 
 
+def test_a_cell_is_skipped_only_if_its_members_meet_in_their_common_home(spark):
+    cells = {10: [1, 2, 3], 11: [1, 2, 3], 12: [1, 2], 13: [3, 4], 14: [4, 5], 15: [6]}
+    rows = [(node, cell) for cell, nodes in cells.items() for node in nodes]
+    needed = in_needed_cells(table(spark, rows, "node bigint, cell bigint"))
+    expected = [(11, node, 11) for node in (1, 2, 3)] + [(14, node, 14) for node in (4, 5)]
+    assert_same_rows(needed.select("cell", "node", "home"), [*expected, (13, 3, 11), (13, 4, 14)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     lonely = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
