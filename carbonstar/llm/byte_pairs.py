@@ -17,6 +17,8 @@ from carbonstar.llm.chunks import IDS, ChunkTable, cut_texts
 
 # New chunks go to the library in runs of at most this many.
 _CHUNKS_PER_RUN = 200
+# A vocabulary spells a printable byte as itself, and the others as the code points from 256 on.
+_UNPRINTABLE = dict(enumerate(sorted({*range(256)} - {*map(ord, ByteLevel.alphabet())}), 256))
 
 
 class BytePairEncoder:
@@ -38,18 +40,28 @@ class BytePairEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.LargeListArray:
         return self._table.encode(cut_texts(texts, self._borders), end_id)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``, special ones included. A broken character becomes U+FFFD."""
+        return b"".join(self._tokens[ids].tolist()).decode(errors="replace")
+
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """The UTF-8 byte at which each token starts, and the one at which the last token ends."""
         return offsets_of(self._token_bytes[ids])
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character."""
+        return np.fromiter(map(len, self._tokens), np.int64)
+
+    @cached_property
+    def _tokens(self) -> np.ndarray:
+        """The bytes that each id stands for."""
         if not self._is_plain:
             raise ValueError("offsets need a plain byte-level tokenizer, which loses no text")
-        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
-        sizes |= {id_: len(token) for id_, token in self._added.items()}
-        return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)])
+        tokens = {
+            id_: self._added.get(id_) or token.translate(_UNPRINTABLE).encode("latin-1", "replace")
+            for token, id_ in self._tokenizer.get_vocab().items()
+        }
+        return np.array([tokens.get(id_, b"") for id_ in range(max(tokens) + 1)], object)
 
     def _borders(self, data: np.ndarray) -> np.ndarray:
         """Places at which the pattern starts afresh, whatever surrounds them.

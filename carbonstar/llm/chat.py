@@ -58,10 +58,10 @@ class ChatCodec:
 
     def __init__(self, definition: bytes, template: ChatTemplate) -> None:
         self._template = template
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.add_special_tokens(template.markers)
-        self._encoder = BytePairEncoder(self._tokenizer)
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.add_special_tokens(template.markers)
+        self._encoder = BytePairEncoder(tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
         controls = [token.content for token in added if token.special]
         if any(len(control) < 2 or "\\" in control for control in controls):
             raise ValueError("special tokens need two characters or more, and no backslash")
@@ -97,10 +97,7 @@ class ChatCodec:
 
     def read_back(self, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple], str, int]:
         """The turns and the text under the mask, without escapes, and the rendered length."""
-        whole, trained = (
-            self._tokenizer.decode(some.tolist(), skip_special_tokens=False)
-            for some in (ids, ids[mask])
-        )
+        whole, trained = self._encoder.decode(ids), self._encoder.decode(ids[mask])
         turns = [(_unescaped(role), _unescaped(text)) for role, text in self._turn.findall(whole)]
         return turns, _unescaped(trained), len(whole)
 

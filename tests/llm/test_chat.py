@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carbonstar.llm.byte_pairs import BytePairEncoder
 from carbonstar.llm.chat import ChatCodec, ChatTemplate, format_chats, read_back
 from carbonstar.llm.inputs import BYTE_PAIR_FILE, tokenizer_file
 from tests.llm.support import cluttered, prose, table
@@ -52,6 +53,13 @@ def test_any_turns_come_back_and_the_mask_covers_just_the_assistant(codec, token
     assert not mask[ids >= 50_256].any()
 
 
+def test_every_id_decodes_as_in_the_library_even_where_characters_break(tokenizer):
+    encoder = BytePairEncoder(tokenizer)
+    shuffled = np.random.default_rng(0).permutation(tokenizer.get_vocab_size())
+    for ids in [shuffled[:0], shuffled, *np.array_split(shuffled, 5_000)]:
+        assert encoder.decode(ids) == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     rows = [
