@@ -9,7 +9,8 @@ then tells on which side it is. The filters are built by aggregations and tested
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,26 @@ from carbonstar.plans.lineage import written
 
 # A rate of one half would give the smallest cascade, but every level costs a few Spark jobs.
 LEVEL_ERROR_RATE = 1 / 64
-MAX_CASCADE_BYTES = 64 << 20
+# Room for some five million keys. A plan that holds a cascade takes ten times its size as text.
+MAX_CASCADE_BYTES = 16 << 20
+
+
+class CascadeTooLarge(ValueError):
+    """The listed keys do not fit into one cascade of the allowed size."""
+
+
+@dataclass(frozen=True)
+class Share:
+    """The keys whose hash leaves ``remainder`` when divided by ``parts``; by default all."""
+
+    parts: int = 1
+    remainder: int = 0
+
+    def holds(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.parts)) == self.remainder
+
+    def halves(self) -> list[Share]:
+        return [Share(2 * self.parts, self.remainder + more) for more in (0, self.parts)]
 
 
 @dataclass(frozen=True)
@@ -45,13 +65,37 @@ class BloomFilter:
 @dataclass(frozen=True)
 class Cascade:
     levels: tuple[BloomFilter, ...]
+    share: Share = Share()
 
     def contains(self, key: Column) -> Column:
         """Whether ``key`` is listed. Outside the cascade's universe, "yes" may be wrong."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for depth, level in reversed(list(enumerate(self.levels))):
             answer = F.when(level.might_contain(key), answer).otherwise(depth % 2 == 1)
-        return answer
+        return self.share.holds(key) & answer
+
+
+def build_cascades(
+    listed: DataFrame,
+    universe: DataFrame,
+    error_rate: float = LEVEL_ERROR_RATE,
+    max_bytes: int = MAX_CASCADE_BYTES,
+) -> Iterator[Cascade]:
+    """Cascades of bounded size for a list of any length. Each listed key is in exactly one.
+
+    Most lists need only one. A longer list is halved by hash until its shares fit, and their
+    cascades are built one at a time, as they are asked for.
+    """
+    shares = [Share()]
+    while shares:
+        share = shares.pop()
+        own = share.holds(F.col("key"))
+        try:
+            cascade = build_cascade(listed.where(own), universe.where(own), error_rate, max_bytes)
+        except CascadeTooLarge:
+            shares += share.halves()
+        else:
+            yield replace(cascade, share=share)
 
 
 def build_cascade(
@@ -64,18 +108,19 @@ def build_cascade(
 
     The first level is made so exact that it errs on about as many keys as are listed. Only those
     are ever shuffled, and the cascade takes about ``1.44 * log2(universe / listed) + 9`` bits per
-    listed key: its size follows the list and not the corpus. It travels with every task, so a list
-    that would take more than ``max_bytes``, some ten million keys, is refused.
+    listed key: its size follows the list and not the corpus. It travels with every task, so
+    several keys that would take more than ``max_bytes`` raise ``CascadeTooLarge``.
     """
     held = written(listed.select("key").dropna().distinct(), "listed")
-    held_count = held.count()
+    listed_count = held_count = held.count()
     others = universe.select("key").dropna()
     rate = min(error_rate, held_count / max(others.count(), 1))
     levels: list[BloomFilter] = []
     while held_count:
         word_count = math.ceil(held_count * -math.log2(rate) / math.log(2) / 64)
-        if 8 * (word_count + sum(len(level.words) for level in levels)) > max_bytes:
-            raise ValueError(f"the list needs a cascade of over {max_bytes} bytes")
+        size = 8 * (word_count + sum(len(level.words) for level in levels))
+        if size > max_bytes and listed_count > 1:
+            raise CascadeTooLarge(f"the list needs a cascade of over {max_bytes} bytes")
         level = _filled(held, len(levels), math.ceil(-math.log2(rate)), word_count)
         mistaken = others.where(level.might_contain(F.col("key")))
         if not levels:

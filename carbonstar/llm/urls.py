@@ -12,8 +12,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from carbonstar.llm.bloom import LEVEL_ERROR_RATE, MAX_CASCADE_BYTES, build_cascade
-from carbonstar.llm.expressions import ascii_lower, let, text_or_empty, with_fields
+from carbonstar.llm.bloom import LEVEL_ERROR_RATE, MAX_CASCADE_BYTES, Cascade, build_cascades
+from carbonstar.llm.expressions import ascii_lower, text_or_empty, unused_name
+from carbonstar.plans.lineage import written
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,7 +47,8 @@ def judge_urls(
     are ignored. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     ``pages`` is read again after the cascade is built, and must then hold no new URLs.
-    ``error_rate`` and ``max_bytes`` size the cascade, and never change a verdict.
+    ``error_rate`` and ``max_bytes`` size the cascade, and never change a verdict. A list too long
+    for one cascade is spread over several, and each further one costs a stored pass over the pages.
     """
     rules = rules.select(
         ascii_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"), "verdict"
@@ -65,19 +67,23 @@ def judge_urls(
         }
     )
     key = _key(F.col("verdict"), F.col("rule")).alias("key")
-    cascade = build_cascade(
+    cascades = build_cascades(
         rules.withColumn("rule", F.concat("host", "path")).select(key),
         parsed.select(F.inline(candidates)).select(key),
         error_rate,
         max_bytes,
     )
-    fitting = F.filter(candidates, lambda one: cascade.contains(_key(one["verdict"], one["rule"])))
 
-    def decision(best: Column) -> Column:
-        verdict = F.coalesce(best["verdict"], F.lit(default))
-        return F.struct(best["rule"].alias("rule"), verdict.alias("verdict"))
+    def best_in(cascade: Cascade) -> Column:
+        fitting = F.filter(candidates, lambda one: cascade.contains(_key(one.verdict, one.rule)))
+        return F.array_max(fitting)
 
-    return with_fields(parsed, let(F.array_max(fitting), decision))
+    best = unused_name(parsed, "best")
+    judged = parsed.withColumn(best, best_in(next(cascades)))
+    for cascade in cascades:
+        judged = written(judged, "pages").withColumn(best, F.greatest(best, best_in(cascade)))
+    verdict = F.coalesce(F.col(best).verdict, F.lit(default))
+    return judged.withColumns({"rule": F.col(best).rule, "verdict": verdict}).drop(best)
 
 
 def _candidates(shapes: Sequence[Row]) -> Column:

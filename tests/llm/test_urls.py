@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carbonstar.llm import queries
-from carbonstar.llm.bloom import build_cascade
+from carbonstar.llm.bloom import MAX_CASCADE_BYTES, build_cascade, build_cascades
 from carbonstar.llm.inputs import read_table
 from carbonstar.llm.urls import judge_urls, rule_table
 from tests.llm.support import cluttered, plan_of, table, uses_python
@@ -52,7 +52,8 @@ def test_the_standing_policy_on_odd_urls(spark):
     assert_same_rows(judged.select(RESULT), [(id_, *expected[url]) for id_, url in rows])
 
 
-def test_a_long_list_gives_the_verdicts_of_trying_every_rule(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 200])
+def test_a_long_list_gives_the_verdicts_of_trying_every_rule(spark, max_bytes):
     chance = random.Random(2)
 
     def address(depth: int) -> tuple[str, str]:
@@ -63,10 +64,22 @@ def test_a_long_list_gives_the_verdicts_of_trying_every_rule(spark):
     rows = [(number, "http://" + "".join(address(5))) for number in range(2_000)]
     unusable = [(None, "/", "block"), ("", "/", "block"), ("a", None, None)]
     listed = table(spark, rules + unusable, "host string, path string, verdict string")
-    judged = judge_urls(table(spark, rows, PAGE), listed, error_rate=0.25).select(RESULT)
+    pages = cluttered(table(spark, rows, PAGE), "best_0", "rule")
+    judged = judge_urls(pages, listed, error_rate=0.25, max_bytes=max_bytes).select(RESULT)
+    assert bool(judged.inputFiles()) == (max_bytes < MAX_CASCADE_BYTES)
+    assert "Join" not in plan_of(judged)
     assert_same_rows(judged, [(id_, *judged_by_every_rule(url, rules)) for id_, url in rows])
 
 
+def test_a_list_too_long_for_one_cascade_is_shared_out_among_bounded_ones(spark):
+    universe = spark.range(2_000, numPartitions=2).selectExpr("id", "string(id) AS key")
+    cascades = list(build_cascades(universe.where("id % 4 = 0"), universe, max_bytes=400))
+    sizes = [8 * sum(len(level.words) for level in one.levels) for one in cascades]
+    assert len(sizes) > 1 and max(sizes) <= 400
+    holders = sum(one.contains(F.col("key")).cast("int") for one in cascades)
+    assert universe.where(holders != F.expr("int(id % 4 = 0)")).isEmpty()
+
+
 def test_deeper_levels_undo_every_mistake_of_the_first(spark):
     universe = spark.range(4_000, numPartitions=2).selectExpr("id", "string(id) AS key")
     cascade = build_cascade(universe.where("id % 4 = 0"), universe, error_rate=0.1)
