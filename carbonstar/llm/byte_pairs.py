@@ -89,7 +89,7 @@ class BytePairEncoder:
         Chunks are therefore strung together wherever the joint is a border, and the tokens'
         offsets then tell which are whose.
         """
-        texts = chunks.to_pylist()
+        texts = chunks.to_numpy(zero_copy_only=False)
         if not self._is_plain:
             return pa.array(map(self._ids_of, texts), IDS)
         data, sizes = "".join(texts).encode(), pc.binary_length(chunks).to_numpy()

@@ -52,21 +52,26 @@ class ChunkTable:
     def encode(self, texts: pa.LargeListArray, end_id: int | None) -> pa.LargeListArray:
         """The ids of each of ``cut_texts``, followed by ``end_id`` if there is one."""
         coded = texts.values.dictionary_encode()
-        in_order = self._ids_of(coded.dictionary).take(coded.indices)
+        found, places = self._ids_of(coded.dictionary)
+        in_order = found.take(places[coded.indices.to_numpy()])
         ids, bounds = in_order.values.to_numpy(), in_order.offsets.take(texts.offsets).to_numpy()
         if end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return pa.LargeListArray.from_arrays(bounds, ids)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+    def _ids_of(self, distinct: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
+        """The ids of the chunks in some order, and each chunk's place among them."""
         # The hash table is built of the few wanted chunks, and probed with the many known ones.
         wanted = pc.index_in(self._chunks, value_set=distinct).fill_null(-1).to_numpy()
         rows = np.flatnonzero(wanted >= 0)
-        missing = np.setdiff1d(np.arange(len(distinct)), wanted[rows], assume_unique=True)
+        places = np.full(len(distinct), -1, np.int32)
+        places[wanted[rows]] = np.arange(len(rows))
+        missing = np.flatnonzero(places < 0)
+        places[missing] = np.arange(len(rows), len(distinct))
         new_chunks = distinct.take(missing)
         new_ids = self._segment(new_chunks)
         found = pa.concat_arrays([self._ids.take(rows), new_ids])
         if self._chunks.nbytes + self._ids.nbytes < TASK_TABLE_BYTES:
             self._chunks = pa.concat_arrays([self._chunks, new_chunks])
             self._ids = pa.concat_arrays([self._ids, new_ids])
-        return found.take(np.argsort(np.concatenate([wanted[rows], missing])))
+        return found, places
