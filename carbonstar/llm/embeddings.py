@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -38,7 +38,7 @@ class StableHashing:
 
     Closer pairs meet more surely. With the defaults, two unrelated vectors share a given table's
     bucket about twice in a million. Each further projection divides that by 3.7, for a fifth more
-    tables, so add one whenever the largest label grows fourfold beyond a million vectors.
+    tables.
     """
 
     min_cosine: float = 0.98
@@ -50,17 +50,29 @@ class StableHashing:
 
     @property
     def tables(self) -> int:
-        ratio = self.step / max(math.sqrt(2 - 2 * self.min_cosine), _GRID)
-        spread = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-        same_bucket = (math.erf(ratio / math.sqrt(2)) - spread) ** self.projections
+        same_bucket = self._same_step(self.min_cosine) ** self.projections
         return math.ceil(math.log1p(-self.recall) / math.log1p(-same_bucket))
 
+    def sized_for(self, vectors: int) -> StableHashing:
+        """With enough projections that a vector meets about one stranger per table, at most.
+
+        The recall stays as it is. With a fixed number, chance meetings would grow quadratically.
+        """
+        needed = math.ceil(math.log(max(vectors, 1)) / -math.log(self._same_step(0.0)))
+        return replace(self, projections=max(self.projections, needed))
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each row of unit vectors, its bucket in each table, as a 64-bit number."""
         directions, shifts, mixers = self._functions(units.shape[1])
         projected = (_on_grid(units) @ directions).reshape(len(units), *shifts.shape)
         return (np.floor(projected / self.step + shifts).astype(np.int64) * mixers).sum(axis=2)
 
+    def _same_step(self, cosine: float) -> float:
+        """The probability that one projection puts two vectors with this cosine on one step."""
+        ratio = self.step / max(math.sqrt(2 - 2 * cosine), _GRID)
+        spread = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
+        return math.erf(ratio / math.sqrt(2)) - spread
+
     def _functions(self, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if dimensions not in self._drawn:
             random, shape = np.random.default_rng(self.seed), (self.tables, self.projections)
@@ -88,7 +100,6 @@ def embedding_groups(
     No pair is ever emitted, but exact counts need every pair of a bucket to be compared. A group of
     n distinct near copies therefore takes n squared steps, spread over tiles of ``block_size``.
     """
-    hashing = hashing or StableHashing()
     rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
     distinct = written(
         rows.where(_is_comparable())
@@ -102,6 +113,8 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
+    (largest,) = distinct.groupBy("label").count().agg(F.max("count")).first()
+    hashing = (hashing or StableHashing()).sized_for(largest or 0)
     shaped = distinct.select("node", "label", "embedding", "copies").withColumn(
         "dimensions", F.size("embedding")
     )

@@ -39,6 +39,17 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_size):
     assert_same_rows(groups, groups_by_all_pairs(values, labels))
 
 
+def test_more_vectors_get_more_projections_at_the_same_recall():
+    assert StableHashing().sized_for(0) == StableHashing().sized_for(100_000) == StableHashing()
+    chance, hashing = np.random.default_rng(6), StableHashing(projections=2).sized_for(5_000)
+    first = units(chance.standard_normal((5_000, 256)))
+    second = units(first + 0.19 * units(chance.standard_normal(first.shape)))
+    buckets = hashing.buckets(first)
+    assert (buckets == hashing.buckets(second)).any(axis=1).mean() > 0.995
+    sizes = np.concatenate([np.unique(own, return_counts=True)[1] for own in buckets.T])
+    assert (sizes * (sizes - 1)).sum() / buckets.size < 1
+
+
 def test_the_default_tables_reach_their_recall_at_the_threshold_and_separate_strangers():
     chance, hashing = np.random.default_rng(4), StableHashing()
     first, other = units(chance.standard_normal((5_000, 64))), chance.standard_normal((5_000, 64))
