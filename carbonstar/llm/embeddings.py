@@ -6,7 +6,8 @@ steps, and vectors on the same steps share a bucket. Those of a bucket are check
 
 Exact copies are hashed once. Only ids are shuffled to find the buckets with several members, and
 vectors are fetched for these alone. Near copies meet again in most tables, so a bucket is skipped
-if its members all have the same home, which is the largest bucket that each of them is in.
+if its members all have the same home, which is the largest bucket that each of them is in. In a
+crowded bucket, the vectors close to a common centre are checked against that and not in pairs.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonstar.llm.cores import tight_cores
 from carbonstar.llm.tiles import in_shared_cells, tiled, unpacked, with_components
 from carbonstar.operators.lookup import lookup
 from carbonstar.plans.lineage import written
@@ -97,8 +99,9 @@ def embedding_groups(
     or non-finite component. Repeated rows are linked with each other. A null id links like any
     other, but names a component only if that has no other id. Further columns are ignored.
 
-    No pair is ever emitted, but exact counts need every pair of a bucket to be compared. A group of
-    n distinct near copies therefore takes n squared steps, spread over tiles of ``block_size``.
+    ``hashing`` is sized for the largest label. No pair is ever emitted. A group of n distinct near
+    copies takes n steps as far as they lie within half the allowed angle of its centre. For exact
+    counts, each looser member is compared with its whole bucket, in tiles of ``block_size``.
     """
     rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
     distinct = written(
@@ -124,14 +127,7 @@ def embedding_groups(
         .select("node", "space", F.posexplode("buckets").alias("table", "bucket"))
         .select("node", "table", F.xxhash64("space", "table", "bucket").alias("cell"))
     )
-    tiles = tiled(
-        in_needed_cells(entries).join(shaped, "node"),
-        block_size,
-        payload=["embedding", "copies", "home"],
-        shared=["label", "dimensions", "table"],
-    )
-    checked = tiles.mapInArrow(partial(_linked, hashing), "a long, b long, links long")
-    links = written(checked.groupBy("a", "b").agg(F.sum("links").alias("links")), "links")
+    links = written(_links(in_needed_cells(entries), shaped, hashing, block_size), "links")
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     nodes = with_components(distinct.drop("label", "embedding"), links.select("a", "b"))
@@ -146,17 +142,65 @@ def embedding_groups(
 
 
 def in_needed_cells(entries: DataFrame) -> DataFrame:
-    """The entries of shared cells, with each ``node``'s largest cell as its ``home``.
+    """The entries of shared cells, with each ``node``'s largest cell as ``home, home_size``.
 
     A cell is left out if all of its members are at home in one other cell, and so meet there. Any
     two nodes that shared a cell therefore still do.
     """
     largest = F.max(F.struct("cell_size", "cell")).over(Window.partitionBy("node"))
-    housed = in_shared_cells(entries).withColumn("home", largest["cell"]).drop("cell_size")
+    housed = in_shared_cells(entries).withColumn("largest", largest).selectExpr(
+        *entries.columns, "largest.cell AS home", "largest.cell_size AS home_size"
+    )
     is_needed = F.expr("min(home) != max(home) OR min(home) = cell")
     return in_shared_cells(written(housed, "entries"), having=is_needed)
 
 
+def _links(
+    entries: DataFrame, vectors: DataFrame, hashing: StableHashing, block_size: int
+) -> DataFrame:
+    """Rows ``a, b, links`` that connect the groups, and add up to the links of each node ``a``."""
+    crowded = entries.where(f"cell_size > {block_size} AND home_size > {block_size}")
+    found = []
+    if crowded.isEmpty():
+        members = entries.join(vectors, "node").withColumn("core", F.col("node"))
+    else:
+        crowds = _crowds(crowded).join(vectors, "node")
+        cores = tight_cores(crowds, ["crowd", "label", "dimensions"], hashing.min_cosine)
+        found.append(cores.selectExpr("node AS a", "core AS b", "links"))
+        members = _with_cores(entries, crowded, cores.drop("links")).join(vectors, "node")
+    tiles = tiled(
+        members,
+        block_size,
+        payload=["embedding", "copies", "home", "core"],
+        shared=["label", "dimensions", "table"],
+    )
+    found.append(tiles.mapInArrow(partial(_linked, hashing), "a long, b long, links long"))
+    return reduce(DataFrame.union, found).groupBy("a", "b").agg(F.sum("links").alias("links"))
+
+
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """``node, crowd``: the largest home among all who are in the node's own home.
+
+    Steps cut a group of near copies into several homes. This brings them together again.
+    """
+    largest = F.max(F.struct("home_size", "home"))["home"].alias("crowd")
+    at_home = crowded.where("cell = home")
+    return lookup(at_home, crowded.groupBy("cell").agg(largest), ["cell"]).select("node", "crowd")
+
+
+def _with_cores(entries: DataFrame, crowded: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add each node's ``core``, or else itself. A crowded cell's largest core is ``settled``."""
+    shares = crowded.join(cores, "node").groupBy("cell", "core").count()
+    leading = shares.groupBy("cell").agg(F.max(F.struct("count", "core")).alias("main"))
+    known = lookup(entries, written(leading, "main-cores"), ["cell"], "left")
+    return known.join(cores, "node", "left").selectExpr(
+        *entries.columns,
+        "coalesce(core, node) AS core",
+        "coalesce(core = main.core, false) AS settled",
+        "coalesce(main.count, 0) AS settled_size",
+    )
+
+
 def _is_comparable() -> Column:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -184,17 +228,20 @@ def _linked(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterat
     """Per tile and linked member ``a``: its root ``b``, and how many rows it links with there.
 
     A pair counts once: in its home if both have the same, else in the first table where they meet.
+    Pairs within a core are counted elsewhere.
     """
     for batch in batches:
         members, tiles = unpacked(batch)
         nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
         vectors, tables = members.field("embedding"), batch["table"].to_pylist()
         homes, cells = members.field("home").to_numpy(), batch["cell"].to_pylist()
+        cores = members.field("core").to_numpy()
         roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for tile in tiles:
-            own = vectors[tile.members]
+            own, core = vectors[tile.members], cores[tile.members]
             units = _units(own.flatten().to_numpy().reshape(len(own), -1))
-            first, second = tile.pairs(units[tile.left] @ units[tile.right].T >= hashing.min_cosine)
+            close = units[tile.left] @ units[tile.right].T >= hashing.min_cosine
+            first, second = tile.pairs(close & (core[tile.left, None] != core[tile.right]))
             if not len(first):
                 continue
             home = homes[tile.members]

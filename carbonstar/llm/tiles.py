@@ -71,10 +71,20 @@ def tiled(
 
     ``entries`` come from ``in_shared_cells``. A member has its ``node``, which must be unique in
     its cell, and the ``payload`` columns. Hashing deals about ``block_size`` members to a block.
+
+    Members may be marked as ``settled``, with their number in the cell as ``settled_size``. They
+    then meet all other members, but not each other.
     """
-    blocks = F.ceil(F.col("cell_size") / block_size)
-    dealt = entries.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
+    if "settled" not in entries.columns:
+        entries = entries.withColumns({"settled": F.lit(False), "settled_size": F.lit(0)})
+    settled, draw = F.col("settled"), F.xxhash64("node")
+    open_blocks = F.ceil((F.col("cell_size") - F.col("settled_size")) / block_size)
+    settled_blocks = F.ceil(F.col("settled_size") / block_size)
+    first = F.when(settled, open_blocks).otherwise(0)
+    choices = F.when(settled, settled_blocks).otherwise(open_blocks)
+    partners = open_blocks + F.when(settled, 0).otherwise(settled_blocks)
+    dealt = entries.withColumn("block", first + F.pmod(draw, choices)).withColumn(
+        "other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
     )
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return dealt.groupBy("cell", *shared, low.alias("low"), high.alias("high")).agg(

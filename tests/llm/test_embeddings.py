@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from carbonstar.llm.cores import tight_cores
 from carbonstar.llm.embeddings import StableHashing, embedding_groups, in_needed_cells
+from carbonstar.llm.tiles import tiled
 from tests.llm.support import cluttered, table
 from tests.support import assert_same_rows, groups_of, rows_of
 
@@ -39,6 +42,43 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block_size):
     assert_same_rows(groups, groups_by_all_pairs(values, labels))
 
 
+def test_crowds_with_a_tight_core_and_a_loose_fringe_equal_all_pairs(spark):
+    chance = np.random.default_rng(5)
+    strangers = chance.standard_normal((40, 24))
+    noise = np.repeat([0.01, 0.08, 0.16], [120, 50, 30])[:, None]
+    crowd = strangers[0] + noise * chance.standard_normal((200, 24))
+    values = chance.permutation(np.vstack([strangers, crowd, crowd[[0, 0, 150, 199]]]))
+    labels = (chance.random(len(values)) < 0.3).astype(int)
+    rows = zip(range(len(values)), values.tolist(), labels.tolist())
+    groups = embedding_groups(table(spark, rows, VECTOR), StableHashing(recall=1 - 1e-7), 32)
+    assert_same_rows(groups, groups_by_all_pairs(values, labels))
+
+
+def test_a_core_ends_at_half_the_allowed_angle_from_its_centre(spark):
+    def pointing(share: float, length: float) -> list[float]:
+        angle = share * math.acos(0.98)
+        return [length * math.cos(angle), length * math.sin(angle)]
+
+    fan = [(1, 0.0, 1.0), (2, 0.49, 1e300), (3, -0.49, 1e-300), (4, 0.51, 1.0), (5, -0.51, 1.0)]
+    rows = [("fan", node, pointing(share, length), node) for node, share, length in fan]
+    rows += [("opposed", 6, [1.0, 0.0], 1), ("opposed", 7, [-1.0, 0.0], 1)]
+    members = table(spark, rows, "crowd string, node long, embedding array<double>, copies long")
+    assert_same_rows(tight_cores(members, ["crowd"], 0.98), [(1, 1, 5), (2, 1, 4), (3, 1, 3)])
+
+
+def test_settled_members_meet_all_others_once_and_never_each_other(spark):
+    rows = [(1, 30, node, node >= 6, 24) for node in range(30)]
+    rows += [(2, 20, node, True, 20) for node in range(30, 50)]
+    schema = "cell int, cell_size int, node int, settled boolean, settled_size int"
+    met = [
+        tuple(sorted((one.node, other.node)))
+        for tile in tiled(table(spark, rows, schema), block_size=4).collect()
+        for one, other in combinations(tile.members, 2)
+        if {one.block, other.block} == {tile.low, tile.high}
+    ]
+    assert sorted(met) == [(a, b) for a, b in combinations(range(30), 2) if a < 6]
+
+
 def test_more_vectors_get_more_projections_at_the_same_recall():
     assert StableHashing().sized_for(0) == StableHashing().sized_for(100_000) == StableHashing()
     chance, hashing = np.random.default_rng(6), StableHashing(projections=2).sized_for(5_000)
