@@ -91,9 +91,9 @@ def embedding_groups(
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding, label``.
 
-    Two rows are linked if they have the same label and length, share a bucket, and their cosine in
-    double precision is at least ``hashing.min_cosine``. ``n_links`` counts the other rows linked
-    directly. ``component_id`` is the smallest id within reach, and rows with that id are ``kept``.
+    Two rows are linked if they have the same label and length, share a bucket or a core, and their
+    cosine in double precision is at least ``hashing.min_cosine``. ``n_links`` counts the other rows
+    linked directly. ``component_id`` is the smallest id within reach, whose rows are ``kept``.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Repeated rows are linked with each other. A null id links like any

@@ -10,7 +10,7 @@ from carbonstar.llm.cores import tight_cores
 from carbonstar.llm.embeddings import StableHashing, embedding_groups, in_needed_cells
 from carbonstar.llm.tiles import tiled
 from tests.llm.support import cluttered, table
-from tests.support import assert_same_rows, groups_of, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, groups_of, rows_of, settings
 
 VECTOR = "vec_id bigint, embedding array<double>, label int"
 
@@ -54,6 +54,16 @@ def test_crowds_with_a_tight_core_and_a_loose_fringe_equal_all_pairs(spark):
     assert_same_rows(groups, groups_by_all_pairs(values, labels))
 
 
+def test_a_third_of_all_rows_as_near_copies_are_all_linked_without_broadcasts(spark):
+    chance = np.random.default_rng(7)
+    values = chance.standard_normal((3_000, 32))
+    values[::3] = values[0] + 0.02 * chance.standard_normal((1_000, 32))
+    vectors = table(spark, [(n, vector, 1) for n, vector in enumerate(values.tolist())], VECTOR)
+    expected = [(n, 0, n, True) if n % 3 else (n, 999, 0, n == 0) for n in range(len(values))]
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(embedding_groups(vectors), expected)
+
+
 def test_a_core_ends_at_half_the_allowed_angle_from_its_centre(spark):
     def pointing(share: float, length: float) -> list[float]:
         angle = share * math.acos(0.98)
