@@ -69,7 +69,8 @@ def simhash_groups(documents: DataFrame, settings: SimHash = SimHash()) -> DataF
 def without_near_copies(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group, with its own columns only: one that has the smallest id.
 
-    Null ids come last. Between different texts under one id, their hash decides.
+    Null ids come last. Between different texts under one id, their hash decides, and between rows
+    that differ only in other columns, a hash of the whole row. Partitioning changes neither.
     """
     name = unused_name(documents, "identity")
     identity = F.struct(
@@ -90,7 +91,9 @@ def without_near_copies(documents: DataFrame, settings: SimHash = SimHash()) ->
 
     rows = documents.withColumn(name, identity)
     alone = lookup(rows, exceptions.select(name), [name], "left_anti")
-    once = lookup(rows, repeated, [name], "left_semi").dropDuplicates([name])
+    twins = lookup(rows, repeated, [name], "left_semi").select(F.struct("*").alias("row"))
+    first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    once = twins.groupBy(F.col("row")[name]).agg(first).select("row.*")
     return alone.unionByName(once).drop(name)
 
 

@@ -6,12 +6,13 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from carbonstar.llm import queries
 from carbonstar.llm.pigeonhole import Partition, cheapest_thresholds, hamming_links, plan_partitions
 from carbonstar.llm.simhash import simhash_groups, without_near_copies
-from tests.llm.support import AWKWARD_TEXTS, cluttered, prose, table, with_odd_ids
+from tests.llm.support import AWKWARD_TEXTS, DOCUMENT, cluttered, prose, table, with_odd_ids
 from tests.support import assert_same_rows, groups_of, rows_of
 
 
@@ -104,3 +105,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(simhash_groups(table(spark, []))) == []
+
+
+def test_the_row_that_stays_of_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, prose(1), source) for source in ("news", None, "forum", "books")]
+    tags = F.create_map(F.lit("from"), "source")
+    tables = (table(spark, some, f"{DOCUMENT}, source string") for some in (rows, rows[::-1]))
+    forwards, backwards = (without_near_copies(one.withColumn("tags", tags)) for one in tables)
+    assert len(kept := forwards.collect()) == 1
+    assert kept == backwards.collect()
