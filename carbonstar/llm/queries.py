@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from dataclasses import replace
 from functools import reduce
 from importlib.resources import files
 
@@ -40,7 +41,10 @@ def definition(name: str) -> str:
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: its secrets of each generic kind, a digest of those spans, and all spans."""
+    """Per document: its secrets of each generic kind, a digest of those spans, and all spans.
+
+    A generic span is the whole match, so that of an assignment starts at its keyword.
+    """
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
@@ -50,7 +54,8 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
         return F.filter("secrets", lambda one: one.kind.isin(*kinds))
 
     generic = [rule.kind for rule in secrets.GENERIC_RULES]
-    return secrets.scan_secrets(read_table(spark, root, "documents")).select(
+    rules = [replace(rule, whole_match=rule.kind in generic) for rule in secrets.RULES]
+    return secrets.scan_secrets(read_table(spark, root, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

@@ -22,13 +22,15 @@ class SecretRule:
     """A Java pattern that cannot match an empty string.
 
     Its matches are taken from the left without overlap. The secret is a match's ``group``, which
-    must end where the match does. Secrets shorter than ``min_length`` are then dropped.
+    must end where the match does. Secrets shorter than ``min_length`` are then dropped. A span
+    covers the secret alone, or with ``whole_match`` also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Shapes that betray a secret whoever issued it.
@@ -125,19 +127,21 @@ def _spans(text: Column, rule: SecretRule, place: int) -> Column:
     Spark reports what matched but not where. Splitting at the same pattern gives what lies between
     the matches, and the running sum of both lengths is where each one ends.
     """
+    covered = "match" if rule.whole_match else "value"
 
     def located(matches: Column) -> Column:
         steps = F.zip_with(
             F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
         )
         found = F.arrays_zip(
+            matches.alias("match"),
             F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("value"),
             running(steps, operator.add).alias("end"),
-        ).cast("array<struct<value:string,end:bigint>>")
+        ).cast("array<struct<match:string,value:string,end:bigint>>")
         return F.transform(
             F.filter(found, lambda one: F.length(one["value"]) >= rule.min_length),
             lambda one: F.struct(
-                (one["end"] - F.length(one["value"])).alias("start"),
+                (one["end"] - F.length(one[covered])).alias("start"),
                 F.lit(place).alias("rule"),
                 one["end"].alias("end"),
                 F.lit(rule.kind).alias("kind"),

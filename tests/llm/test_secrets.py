@@ -33,9 +33,9 @@ SAMPLES = {
 NEAR_MISSES = ["secret=token:abcdefgh", "token=short", ACCESS[:19], HEX[:23], "to\u212aen=abcdefgh"]
 
 
-def spans_by_full_scan(text: str | None, rules=RULES) -> list[tuple]:
+def spans_by_full_scan(text: str | None, rules=RULES, whole=()) -> list[tuple]:
     return sorted(
-        (match.start(rule.group), place, match.end(), rule.kind)
+        (match.start(0 if rule.kind in whole else rule.group), place, match.end(), rule.kind)
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -136,10 +136,21 @@ def test_every_match_satisfies_the_query(pattern, data):
     assert satisfies(trigrams.trigram_query(pattern), text)
 
 
+def test_the_report_places_an_assignment_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, "password = short"), (3, None)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43"
+    digest, empty = (hashlib.sha256(text.encode()).hexdigest() for text in (spans, ""))
+    assert_same_rows(
+        queries.secret_findings(spark, str(tmp_path)),
+        [(1, 1, 0, 1, digest, spans), (2, 0, 0, 0, empty, ""), (3, 0, 0, 0, empty, "")],
+    )
+
+
 def test_the_report_on_the_sample_corpus(spark):
     root, expected = data_folder("sf0.01"), []
     for doc_id, text in rows_of(read_table(spark, root, "documents").select("doc_id", "text")):
-        spans = spans_by_full_scan(text)
+        spans = spans_by_full_scan(text, whole=["assign"])
         listed = [f"{kind}:{start}:{end}" for start, _, end, kind in spans]
         generic = ",".join(one for one, span in zip(listed, spans) if span[1] < 3)
         counts = [sum(span[1] == place for span in spans) for place in range(3)]
