@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from carbonstar.functions.dates import SECONDS_PER_HOUR, time_slot
 from carbonstar.functions.parsing import parse_kg
 from carbonstar.maintenance.corrections import usable_corrections
-from carbonstar.operators.lookup import narrowed
+from carbonstar.operators.lookup import narrowed, sieved
 from carbonstar.plans.parallel import side_by_side
+from carbonstar.plans.sizing import fits_broadcast
 from carbonstar.sources.schemas import BOOKING, CORRECTIONS, FACTS
 from carbonstar.sources.star import Source
 from carbonstar.sources.store import Table
@@ -26,7 +27,8 @@ class CorrectionMatch(StreamJob):
 
     Either side may come first, by any margin, which a stream-to-stream join could allow only by
     holding every fact in its state. Here both sides are stored by time. A batch reads just the
-    spans around its own rows, and appends the pairs whose later half it brought.
+    spans around its own rows, and appends the pairs whose later half it brought. Few facts
+    are ever corrected, so the others are sieved out before they would be shuffled.
     """
 
     feeds = (FACTS, CORRECTIONS)
@@ -49,7 +51,10 @@ class CorrectionMatch(StreamJob):
         table = self.table(name, partition_by="span")
         if lacks(table, number):
             marks = {"batch": F.lit(number), "span": time_slot(instant, _SPAN_SECONDS)}
-            table.append(rows.withColumns(marks).hint("rebalance", "span"), applied(number))
+            marked = rows.withColumns(marks)
+            # The tasks of a large batch fill files of their own, and need not pool their rows.
+            placed = marked.hint("rebalance", "span") if fits_broadcast(rows) else marked
+            table.append(placed, applied(number))
         return table
 
 
@@ -57,14 +62,22 @@ def _completed_pairs(facts: Table, corrections: Table, number: int) -> DataFrame
     """New facts with all corrections, and earlier facts with corrections not seen before."""
     new_facts, new_corrections = facts.read_added(), corrections.read_added()
     later = narrowed(corrections.read(_spans_around(facts, +1)), new_facts, BOOKING)
-    earlier = narrowed(facts.read(_spans_around(corrections, -1)), new_corrections, BOOKING)
+    earlier = facts.read(_spans_around(corrections, -1)).where(F.col("batch") < number)
     with_copies = narrowed(corrections.read(corrections.added), new_corrections, ["correction_id"])
     first_seen = _once_each(with_copies).where(F.col("first_batch") == number)
-    return _pairs(new_facts, _once_each(later)).unionByName(
-        _pairs(earlier.where(F.col("batch") < number), first_seen)
+    return _pairs(_concerned(new_facts, later), _once_each(later)).unionByName(
+        _pairs(_concerned(earlier, new_corrections), first_seen)
     )
 
 
+def _concerned(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """All facts of the corrected bookings, and as few others as a broadcast can tell apart."""
+    matching = narrowed(facts, corrections, BOOKING)
+    if matching is not facts or fits_broadcast(facts):
+        return matching
+    return sieved(facts, corrections, BOOKING)
+
+
 def _spans_around(table: Table, direction: int) -> set[int]:
     """The spans of a table's newest rows, each with its neighbour in one direction."""
     return {int(span) + step for span in table.added for step in (0, direction)}

@@ -98,6 +98,22 @@ def no_jobs(spark: SparkSession) -> Iterator[None]:
     assert scheduler.numTotalJobs() == before
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(root: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

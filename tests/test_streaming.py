@@ -8,6 +8,7 @@ import shutil
 from datetime import timedelta
 from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -39,6 +40,8 @@ from tests.support import (
     assert_same_rows,
     frame,
     rows_of,
+    settings,
+    shuffled_rows,
     star_of,
     stopped_at_commit,
     utc,
@@ -181,6 +184,21 @@ def test_a_pair_is_found_once_whichever_side_comes_first(spark, tmp_path):
     assert sorted(row.correction_id for row in job.result().collect()) == list(range(20))
 
 
+def test_facts_that_no_correction_concerns_are_not_shuffled(spark, tmp_path):
+    job, at = CorrectionMatch(spark, star_of(spark), tmp_path), utc("2024-01-01")
+    facts = [(f"M{n}", TRIP, "P", "D", "1", at) for n in range(20_000)]
+    corrections = [(n, at, "delete", f"M{n}", TRIP, "P") for n in range(0, 20_000, 100)]
+    batches = [(facts[:10_000], corrections[::2]), (facts[10_000:], corrections[1::2])]
+    watched = mock.patch.object(Table, "append", autospec=True, side_effect=Table.append)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}), watched as append:
+        for number, (loaded, issued) in enumerate(batches):
+            both = frame(spark, FACTS, loaded).unionByName(frame(spark, CORRECTIONS, issued), True)
+            job.apply(both, number)
+        shuffled = sum(shuffled_rows(call.args[1]) for call in append.call_args_list)
+    assert shuffled < len(facts) / 4
+    assert_same_rows(job.result().select("correction_id"), [row[:1] for row in corrections])
+
+
 def test_a_small_batch_has_a_known_size_and_can_spare_large_tables_a_shuffle(spark, tmp_path):
     arrive(tmp_path / "feed", FACTS, [("M1",)])
     job, verdicts = OfficeFootprint(spark, star_of(spark), tmp_path / "out"), []
