@@ -16,6 +16,7 @@ from carbonstar.operators.lookup import lookup
 from carbonstar.operators.ranking import ranked
 from carbonstar.operators.star_join import attach, tally
 from carbonstar.plans.lineage import checkpointed
+from carbonstar.plans.sizing import spread_by, tasks_for
 from carbonstar.sources.star import Source, open_star
 
 
@@ -50,7 +51,7 @@ def rolling_travel_peak(spark: SparkSession, source: Source = None, days: int =
     in_order = Window.partitionBy("id_personnel").orderBy(F.unix_date("day"))
     so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
     expired = in_order.rangeBetween(Window.unboundedPreceding, -days)
-    windows = daily.withColumns(
+    windows = spread_by(daily, ["id_personnel"], tasks_for(trips)).withColumns(
         {m: F.sum(m).over(so_far) - zero_filled(F.sum(m).over(expired)) for m in ("priced", "kg")}
     )
     return ranked(windows, "kg", "day", within=["id_personnel"], limit=1).select(
@@ -69,13 +70,14 @@ def back_to_back_trips(
     ``avoidable_t`` is what followed the first day, and what a single stay would have saved.
     """
     star = open_star(spark, source)
-    journey = ["id_personnel", "destination"]
-    daily = tally(star.trips, [*journey, "day"], days=star.days(), details=star.missions)
+    trips, journey = star.trips, ["id_personnel", "destination"]
+    daily = tally(trips, [*journey, "day"], days=star.days(), details=star.missions)
 
     in_order = Window.partitionBy(*journey).orderBy("day")
     gap = F.datediff("day", F.lag("day").over(in_order))
     return (
-        daily.where("id_personnel IS NOT NULL AND destination IS NOT NULL")
+        spread_by(daily, journey, tasks_for(trips))
+        .where("id_personnel IS NOT NULL AND destination IS NOT NULL")
         .withColumn("continues", (gap <= max_gap_days).eqNullSafe(True))
         .withColumn("first_day", F.max(F.when(~F.col("continues"), F.col("day"))).over(in_order))
         .groupBy(*journey, "first_day")

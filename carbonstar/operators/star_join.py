@@ -22,9 +22,12 @@ from carbonstar.functions.measures import sum_kg
 from carbonstar.operators.lookup import lookup, narrowed, sieved
 from carbonstar.plans.sizing import (
     fits_broadcast,
+    has_dominant_key,
     has_frequent_key,
     never_broadcast,
     once_per_table,
+    spread_by,
+    tasks_for,
 )
 
 # The dimensions, and the key on which facts meet each.
@@ -34,6 +37,8 @@ DIMENSIONS = {"staff": "id_personnel", "days": "date_id", "details": "id_emissio
 _MAX_NAMED_DAYS = 800
 # Columns of which an employee's facts have only a few values.
 _COARSE = {"kind", "year"}
+# Columns that leave an employee only a few facts for each value.
+_FINE = {"day", "month", "month_start"}
 # A heavy row is repeated in runs of this length.
 _COPIES_PER_RUN = 4_096
 
@@ -56,6 +61,9 @@ def tally(
 
     Where a large staff is the only join to shuffle and the groups are coarse, the facts are first
     totalled per employee, which leaves that join a few rows for each.
+
+    Totals per employee and day or month are nearly as many as the facts, so combining them before
+    the shuffle would only fill memory. They are made in as many tasks as the facts call for.
     """
     employee = ["id_personnel"]
     if staff is not None and details is None and not optional and not fits_broadcast(staff):
@@ -66,8 +74,9 @@ def tally(
             weighted = {m: F.expr(f"{m} * id_personnel_copies") for m in ("facts", "priced", "kg")}
             return roll_up(totals.join(members, employee).withColumns(weighted), by)
     dimensions = {"staff": staff, "days": days, "details": details}
-    rows = attach(facts, by, **dimensions, optional=optional, selective=selective)
-    return _measured(rows, by)
+    tasks = tasks_for(facts) if "id_personnel" in by and _FINE.intersection(by) else None
+    rows = attach(facts, by, **dimensions, optional=optional, selective=selective, tasks=tasks)
+    return _measured(spread_by(rows, by, tasks) if tasks else rows, by)
 
 
 def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,12 +98,14 @@ def attach(
     details: DataFrame | None = None,
     optional: Collection[str] = (),
     selective: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Single facts with the given dimension columns. A row stands for ``weight`` joined rows.
 
     Calendar and staff come first, as they thin the facts before the large join. Each is broadcast
     if its table is small, or if adaptive execution measures that what is selected of it is. Where
-    a join shuffles, adaptive execution splits its hot keys.
+    a join shuffles, adaptive execution splits its hot keys. An inner join to the details runs in
+    ``tasks`` tasks if that is given, unless the facts have a key that needs such splitting.
     """
     rows, how = facts, {name: "left" if name in optional else "inner" for name in DIMENSIONS}
     if days is not None:
@@ -104,7 +115,7 @@ def attach(
         staff = staff if fits_broadcast(staff) else narrowed(staff, facts, ["id_personnel"])
         rows = _join_dimension(rows, staff, ["id_personnel"], columns, how["staff"])
     if details is not None:
-        rows = _join_details(rows, facts, details, columns, how["details"], selective)
+        rows = _join_details(rows, facts, details, columns, how["details"], selective, tasks)
     counts = [name for name in rows.columns if name.endswith("_copies")]
     weight = " * ".join(f"coalesce({name}, 1)" for name in counts) or "1L"
     return rows.selectExpr(*(n for n in rows.columns if n not in counts), f"{weight} AS weight")
@@ -173,6 +184,7 @@ def _join_details(
     columns: Sequence[str],
     how: str,
     selective: bool,
+    tasks: int | None,
 ) -> DataFrame:
     """Details are about as long as the facts, so counting their copies must not cost a shuffle.
 
@@ -187,7 +199,12 @@ def _join_details(
         return rows.join(_counted(spread, keys, columns).hint("shuffle_hash"), keys, how)
 
     matching = sieved(used, rows, keys) if selective else narrowed(used, facts, keys)
-    if selective or matching is not used or has_frequent_key(details, "id_emission"):
+    count_copies = selective or matching is not used or has_frequent_key(details, "id_emission")
+    if tasks and how == "inner" and not has_dominant_key(facts, "id_emission"):
+        spread = spread_by(matching, keys, tasks)
+        partners = _counted(spread, keys, columns) if count_copies else spread
+        return spread_by(rows, keys, tasks).join(never_broadcast(partners), keys)
+    if count_copies:
         counted = _counted(matching.dropna(subset=keys), keys, columns)
         return lookup(rows, never_broadcast(counted), keys, how)
     return rows.join(never_broadcast(used), keys, how)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import math
+from collections.abc import Callable, Hashable, Sequence
 from functools import wraps
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 
 Finding = TypeVar("Finding")
 
-# A key counts as frequent if a sample of this fraction holds it this often: some 500 copies.
+# The copies of a key are estimated from a sample of this fraction.
 _SAMPLED_FRACTION = 0.01
-_SAMPLED_COPIES = 5
+# A task sorts or groups this many facts in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -61,7 +63,42 @@ def once_per_table(probe: Callable[..., Finding]) -> Callable[..., Finding]:
 
 
 @once_per_table
-def has_frequent_key(rows: DataFrame, key: str) -> bool:
-    """Whether some key has hundreds of copies. It scans that one column and shuffles a sample."""
+def has_frequent_key(rows: DataFrame, key: str, copies: int = 500) -> bool:
+    """Whether some key has ``copies`` or more. It scans that one column and shuffles a sample."""
     sampled = rows.select(key).dropna().sample(_SAMPLED_FRACTION, seed=0)
-    return not sampled.groupBy(key).count().where(f"count >= {_SAMPLED_COPIES}").isEmpty()
+    counts = sampled.groupBy(key).count()
+    return not counts.where(f"count >= {copies * _SAMPLED_FRACTION}").isEmpty()
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks give each a bounded share of ``rows``; None if any shuffle has that many.
+
+    A session's number of shuffle partitions is fixed, so the share of each grows with the input.
+    Rows are counted, as they compress very unevenly, unless their files are too small to matter.
+    """
+    # Adaptive execution may merge a shuffle's partitions until there is one per core.
+    usual = min(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    if estimated_bytes(rows) <= usual * ROWS_PER_TASK:
+        return None
+    needed = math.ceil(_row_count(rows) / ROWS_PER_TASK)
+    return needed if needed > usual else None
+
+
+def has_dominant_key(rows: DataFrame, key: str) -> bool:
+    """Whether one key outweighs a task's share and a usual partition. More tasks cannot help."""
+    usual_share = _row_count(rows) // _shuffle_partitions(rows)
+    return has_frequent_key(rows, key, max(usual_share, ROWS_PER_TASK))
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle ``rows`` by ``keys``. Groupings, windows and joins on them then need no other."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@once_per_table
+def _row_count(rows: DataFrame) -> int:
+    return rows.count()
