@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carbonstar.functions.measures import tonnes_or_zero
 from carbonstar.operators.star_join import tally
 from carbonstar.plans.lineage import fresh_folder
+from carbonstar.plans.sizing import spread_by, tasks_for
 from carbonstar.sources.star import Source, open_star
 from carbonstar.sources.store import Table
 
@@ -21,21 +22,21 @@ def emission_cube(spark: SparkSession, source: Source = None, out: str | None =
     A plain cube with a distinct count would shuffle sixteen copies of its input. Office and job
     depend on the employee alone, so each employee's facts and personnel rows are cubed apart, in
     four copies each. Their join holds an employee once per cell, and a plain count is exact.
+    Employees are dealt to as many tasks as the facts call for, and are cubed and joined there.
     """
     star = open_star(spark, source)
     monthly = tally(star.facts, ["id_personnel", "kind", "month"], days=star.calendar)
-    activity = _cube_per_employee(monthly, "kind", "month").agg(
-        F.expr("2 * grouping(kind) + grouping(month) AS activity_level"),
+    tasks = tasks_for(star.facts)
+    activity = _cube_per_employee(monthly, "kind", "month", "activity_level", tasks).agg(
         F.sum("facts").alias("facts"),
         F.sum("kg").alias("kg"),
     )
-    assignments = _cube_per_employee(star.staff, "office", "job").agg(
-        F.expr("8 * grouping(office) + 4 * grouping(job) AS assignment_level"),
+    assignments = _cube_per_employee(star.staff, "office", "job", "assignment_level", tasks).agg(
         F.count("*").alias("copies"),
     )
     cube = (
         activity.join(assignments, "id_personnel")
-        .withColumn("rolled_up", F.expr("assignment_level + activity_level"))
+        .withColumn("rolled_up", F.expr("4 * assignment_level + activity_level"))
         .groupBy("rolled_up", "office", "job", "kind", "month")
         .agg(
             F.expr("sum(facts * copies) AS facts"),
@@ -46,6 +47,17 @@ def emission_cube(spark: SparkSession, source: Source = None, out: str | None =
     return Table(spark, out or fresh_folder(spark, "cube")).replace(cube).read()
 
 
-def _cube_per_employee(rows: DataFrame, first: str, second: str) -> GroupedData:
-    subsets = ([first, second], [first], [second], [])
-    return rows.groupingSets([["id_personnel", *s] for s in subsets], "id_personnel", first, second)
+def _cube_per_employee(
+    rows: DataFrame, first: str, second: str, level: str, tasks: int | None
+) -> GroupedData:
+    """The column ``level`` adds 2 where ``first`` is left out, and 1 where ``second`` is.
+
+    Spark's own grouping sets forget how their input is partitioned, and would shuffle the copies.
+    """
+    return (
+        spread_by(rows, ["id_personnel"], tasks)
+        .withColumn(level, F.explode(F.lit([0, 1, 2, 3])))
+        .withColumn(first, F.when(F.col(level).isin(0, 1), F.col(first)))
+        .withColumn(second, F.when(F.col(level).isin(0, 2), F.col(second)))
+        .groupBy("id_personnel", level, first, second)
+    )

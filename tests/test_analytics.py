@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import random
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
+from unittest import mock
 
 import pytest
 
+from carbonstar.analytics.cube import emission_cube
 from carbonstar.analytics.employees import travel_cap_for_target
 from carbonstar.analytics.routes import robust_route_factors, route_pareto
 from carbonstar.analytics.spellings import destination_spelling_groups, merged_top_destinations
 from carbonstar.analytics.travel import co_travel_groups
+from carbonstar.definitions import definition
 from carbonstar.domain import PURCHASE, TRIP
+from carbonstar.sources.store import Table
 from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
     assert_same_rows,
     data_folder,
     edit_distance,
     groups_of,
     query,
     rows_of,
+    settings,
     star_of,
     write_root,
 )
@@ -169,3 +177,18 @@ def test_the_travel_cap_meets_its_target(spark, cut):
     assert (travellers, total) == (6, 25)
     assert sum(min(t, cap) for t in tonnes) == pytest.approx((1 - cut) * total)
     assert capped == sum(t > cap for t in tonnes)
+
+
+def test_a_large_cube_is_made_by_many_tasks_that_keep_their_copies(
+    spark, awkward_root, monkeypatch, capsys
+):
+    monkeypatch.setattr("carbonstar.plans.sizing.ROWS_PER_TASK", 100)
+    watched = mock.patch.object(Table, "replace", autospec=True, side_effect=Table.replace)
+    with settings(spark, NO_BROADCAST), watched as write:
+        cube = emission_cube(spark, awkward_root)
+        write.call_args.args[1].explain()
+    assert_matches_sql(cube, awkward_root, definition("analytics", "emission_cube"))
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"Exchange hashpartitioning\((id_personnel.*?), (\d+)\)", plan)
+    assert len(shuffles) == 3
+    assert all(int(tasks) >= 15 and "level" not in keys for keys, tasks in shuffles)
