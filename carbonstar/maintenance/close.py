@@ -76,7 +76,7 @@ def _history(star: Star, delivered: DataFrame) -> DataFrame:
     upserts = upserted_facts(winners).withColumn("first_stage", F.lit(_CORRECTED))
 
     booked = opening.unionByName(new, allowMissingColumns=True)
-    marked = flag_known(booked, winners, BOOKING, "replaced")
+    marked = flag_known(booked, winners, BOOKING, "replaced", selective=True)
     facts = marked.unionByName(upserts, allowMissingColumns=True)
     last_stage = F.when(F.col("replaced"), _DELIVERED).when(F.size("faults") > 0, _CORRECTED)
     judged = with_faults(star.with_table(FACTS, facts), "first_stage", "replaced")

@@ -46,7 +46,7 @@ def restatement_report(spark: SparkSession, source: Source = None) -> DataFrame:
     """
     star = open_star(spark, source)
     feed = usable_corrections(star.table(CORRECTIONS))
-    present = flag_known(star.table(FACTS), feed, BOOKING, "corrected").withColumn(
+    present = flag_known(star.table(FACTS), feed, BOOKING, "corrected", selective=True).withColumn(
         "fate", F.expr("IF(corrected, 'removed', 'kept')")
     )
     added = upserted_facts(winning_corrections(feed)).withColumn("fate", F.lit("added"))

@@ -28,8 +28,18 @@ def lookup(
     return rows.join(summary.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def flag_known(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's keys are in ``dimension``. Null keys never are."""
+def flag_known(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], flag: str, selective: bool = False
+) -> DataFrame:
+    """Add ``flag``: whether the row's keys are in ``dimension``. Null keys never are.
+
+    ``selective`` says that few rows are expected to be. Where the join would shuffle, those that a
+    sieve rules out then go around it, for which ``rows`` is computed twice.
+    """
+    if selective and not fits_broadcast(dimension) and _can_sieve(rows, dimension, keys):
+        possible = flag_known(sieved(rows, dimension, keys), dimension, keys, flag)
+        ruled_out = _join_bitmap(rows, dimension, keys, "left_anti")
+        return possible.unionByName(ruled_out.withColumn(flag, F.lit(False)))
     known = dimension.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
     return lookup(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
@@ -40,7 +50,7 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     It is when ``rows`` are few enough to broadcast and far fewer than the table, as one batch of a
     stream often is. Otherwise the table is returned whole.
     """
-    if fits_broadcast(rows) and _FAR_FEWER * estimated_bytes(rows) < estimated_bytes(table):
+    if fits_broadcast(rows) and _far_fewer(rows, table):
         return lookup(table, F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
     return table
 
@@ -51,14 +61,7 @@ def sieved(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The hashes of their keys are set in a bitmap of the size that the session lets be broadcast.
     However many they turn out to be, no match is lost. ``rows`` is computed once more for this.
     """
-    words = broadcast_limit(rows) // _BITMAP_ROW_BYTES
-    if words < _LEAST_BITMAP_ROWS:
-        return table
-    digest = f"xxhash64({', '.join(keys)})"
-    word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
-    bitmap = rows.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    is_set = F.expr(f"word = {word} AND (bits & {bit}) != 0")
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _join_bitmap(table, rows, keys, "left_semi") if _can_sieve(table, rows, keys) else table
 
 
 def unseen(
@@ -67,9 +70,13 @@ def unseen(
     """One row for each value of ``keys`` that is in ``rows`` but not ``stored``; null equals null.
 
     Both sides go through one aggregation rather than a join, so any number of copies on either side
-    collapses before the shuffle. ``aggregates`` say what to keep of the copies in ``rows``.
+    collapses before the shuffle. ``aggregates`` say what to keep of the copies in ``rows``. If
+    ``stored`` is far the larger, what cannot match is dropped from it first.
     """
-    known = narrowed(stored, rows, keys).selectExpr(*keys, "true AS is_stored")
+    matching = narrowed(stored, rows, keys)
+    if matching is stored and _far_fewer(rows, stored):
+        matching = sieved(stored.select(*keys), rows, keys)
+    known = matching.selectExpr(*keys, "true AS is_stored")
     return (
         rows.unionByName(known, allowMissingColumns=True)
         .groupBy(*keys)
@@ -77,3 +84,22 @@ def unseen(
         .where("is_stored IS NULL")
         .drop("is_stored")
     )
+
+
+def _far_fewer(rows: DataFrame, table: DataFrame) -> bool:
+    return _FAR_FEWER * estimated_bytes(rows) < estimated_bytes(table)
+
+
+def _can_sieve(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> bool:
+    """The bitmap needs room, and equal keys have equal hashes only if their types are the same."""
+    has_room = broadcast_limit(rows) >= _LEAST_BITMAP_ROWS * _BITMAP_ROW_BYTES
+    return has_room and table.select(*keys).dtypes == rows.select(*keys).dtypes
+
+
+def _join_bitmap(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    words = broadcast_limit(rows) // _BITMAP_ROW_BYTES
+    digest = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = rows.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    is_set = F.expr(f"word = {word} AND (bits & {bit}) != 0")
+    return table.join(F.broadcast(bitmap), is_set, how)

@@ -42,6 +42,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     rows_of,
+    settings,
     star_of,
     stopped_at_commit,
     utc,
@@ -321,3 +322,9 @@ def test_the_audits_find_nothing_to_mend_in_a_repaired_star(spark, star, tmp_pat
     star_repair(spark, star, str(tmp_path))
     assert all(findings(star))
     assert findings(current_release(spark, str(tmp_path))) == [0, 0, 0]
+
+
+def test_a_close_whose_corrections_can_only_be_sieved_gives_the_same_totals(spark, awkward_root):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        totals = reporting_close(spark, awkward_root)
+    assert_matches_sql(totals, awkward_root, definition("maintenance", "reporting_close"))
